@@ -1,0 +1,38 @@
+"""Ranking and numbering rows within groups of any size."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelkin.sources.workspace import materialize
+
+
+def top_per_group(rows: DataFrame, group: str, order: list[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``rank`` from 1.
+
+    Spark applies such a limit in every map task before it shuffles, so the task that finishes a
+    huge group receives only ``k`` rows from each of them.
+    """
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def number_within(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0. The order must be free of ties.
+
+    A window would sort a whole group in one task. Here a range partitioning spreads it: each
+    partition numbers its own rows, and is then offset by the group's rows in earlier partitions.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(group, *order)
+        .sortWithinPartitions(group, *order)
+        .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    runs = ranged.groupBy(group, "part").agg(
+        F.min("serial").alias("first_serial"), F.count("*").alias("n")
+    )
+    rows_so_far = F.sum("n").over(Window.partitionBy(group).orderBy("part"))
+    offset = rows_so_far - F.col("n") - F.col("first_serial")
+    offsets = materialize(runs.select(group, "part", offset.alias("offset")))
+    return ranged.join(offsets, [group, "part"]).select(
+        *rows.columns, (F.col("serial") + F.col("offset")).alias("position")
+    )
