@@ -37,9 +37,10 @@ def star_bucket(stars: Column, overflow_bucket: int = 0) -> Column:
     )
 
 
-def weighted_estimate(user_mean: Column, numerator: Column, weight_sum: Column) -> Column:
-    """The mean moved by the weighted deviation and clamped; without any weight, the mean as is."""
-    return F.when(weight_sum > 0, clamp(user_mean + numerator / weight_sum)).otherwise(user_mean)
+def weighted_estimate(numerator: str = "numerator", weight_sum: str = "weight_sum") -> Column:
+    """``user_mean`` moved by the weighted deviation and clamped; without weights, the mean as is."""
+    moved = clamp(F.expr(f"user_mean + {numerator} / {weight_sum}"))
+    return F.when(F.col(weight_sum) > 0, moved).otherwise(F.col("user_mean"))
 
 
 def squared_error(prediction: str = "prediction") -> Column:

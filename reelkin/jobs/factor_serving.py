@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.columns import RATING_KEY
 from reelkin.jobs.model_files import load_model, save_model
-from reelkin.operators.cleaning import distinct_pairs, latest_ratings, distinct_users
+from reelkin.operators.cleaning import distinct_pairs, distinct_users, latest_ratings
 from reelkin.operators.factor_search import nearest_users, top_movies
 from reelkin.operators.recommendation import LIST_LENGTH
-from reelkin.sources.tables import (
-    FEED_SCHEMA,
-    PAIRS_SCHEMA,
-    RATINGS_SCHEMA,
-    read_table,
-    write_table,
-)
+from reelkin.sources.tables import read_feed, read_pairs, read_ratings, write_table
 from reelkin.sources.workspace import materialize, scoped
 
 
@@ -24,8 +18,8 @@ def score_pairs(
     spark: SparkSession, model_path: str, probe_path: str, ratings_path: str, output_path: str
 ) -> DataFrame:
     """Score requested pairs, flagging unknown users and movies, beside any rating they have."""
-    pairs = materialize(distinct_pairs(read_table(spark, probe_path, PAIRS_SCHEMA)))
-    asked = read_table(spark, ratings_path, RATINGS_SCHEMA).join(pairs, RATING_KEY, "left_semi")
+    pairs = materialize(distinct_pairs(read_pairs(spark, probe_path)))
+    asked = read_ratings(spark, ratings_path).join(pairs, RATING_KEY, "left_semi")
     rated = pairs.join(latest_ratings(asked), RATING_KEY, "left")
     scored = load_model(spark, model_path).predict(rated, keep_unknown=True)
     return write_table(scored.select(*RATING_KEY, "status", "rating", "prediction"), output_path)
@@ -41,8 +35,8 @@ def recommend_movies(
     n: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend to each requesting user the best-scoring movies that they have not rated."""
-    users = materialize(distinct_users(read_table(spark, probe_path, PAIRS_SCHEMA)))
-    theirs = read_table(spark, ratings_path, RATINGS_SCHEMA).join(users, "user_id", "left_semi")
+    users = materialize(distinct_users(read_pairs(spark, probe_path)))
+    theirs = read_ratings(spark, ratings_path).join(users, "user_id", "left_semi")
     lists = top_movies(load_model(spark, model_path), users, latest_ratings(theirs), n)
     return write_table(lists, output_path)
 
@@ -52,7 +46,7 @@ def find_neighbors(
     spark: SparkSession, model_path: str, probe_path: str, output_path: str, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Find each requesting user's nearest users by learned taste, shared movies or not."""
-    users = distinct_users(read_table(spark, probe_path, PAIRS_SCHEMA))
+    users = distinct_users(read_pairs(spark, probe_path))
     return write_table(nearest_users(load_model(spark, model_path), users, k), output_path)
 
 
@@ -64,7 +58,7 @@ def fold_in_users(
     Writes and returns the new vectors. The model gets a new version with unchanged movies.
     """
     model = load_model(spark, model_path)
-    arrived = latest_ratings(read_table(spark, feed_path, FEED_SCHEMA))
+    arrived = latest_ratings(read_feed(spark, feed_path))
     newcomers = write_table(model.fold_in(arrived), output_path)
     save_model(replace(model, users=model.users.unionByName(newcomers)), model_path)
     return newcomers

@@ -1,7 +1,9 @@
 """Jobs that turn text files into typed tables, setting rejected lines aside in ``quarantine``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelkin.columns import RATING_KEY
 from reelkin.sources import loaders
 from reelkin.sources.formats import parse_probe_csv
 from reelkin.sources.tables import write_table
@@ -25,14 +27,14 @@ def import_ratings(
 def import_holdout(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load ``userId,movieId`` files into the table ``pairs``, one row per distinct pair."""
     pairs = loaders.load_pairs(spark, input_path, f"{output_path}/quarantine")
-    return write_table(pairs, f"{output_path}/pairs")
+    return _write_pairs(pairs, output_path)
 
 
 @scoped
 def import_probes(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load CSV files whose own headers name their columns into the table ``pairs``."""
     pairs = loaders.load_pairs(spark, input_path, f"{output_path}/quarantine", parse_probe_csv)
-    return write_table(pairs, f"{output_path}/pairs")
+    return _write_pairs(pairs, output_path)
 
 
 @scoped
@@ -40,3 +42,8 @@ def import_weights(spark: SparkSession, input_path: str, output_path: str) -> Da
     """Load ``((user,neighbour),weight)`` files into the table ``weights``."""
     weights = loaders.load_weights(spark, input_path, f"{output_path}/quarantine")
     return write_table(weights, f"{output_path}/weights")
+
+
+def _write_pairs(pairs: DataFrame, output_path: str) -> DataFrame:
+    counted = pairs.groupBy(RATING_KEY).agg(F.count("*").alias("n_lines"))
+    return write_table(counted, f"{output_path}/pairs")

@@ -2,57 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.operators.cleaning import latest_ratings, usable_weights
-from reelkin.operators.matrix import RatingMatrix, hold_out
+from reelkin.operators.cleaning import usable_weights
+from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.presets import Preset
 from reelkin.session import concurrently
 from reelkin.sources.loaders import load_pairs, load_rating_csv, load_weights
-from reelkin.sources.tables import PAIRS_SCHEMA, RATINGS_SCHEMA, WEIGHTS_SCHEMA, read_table
+from reelkin.sources.tables import read_pairs, read_ratings, read_weights
 from reelkin.sources.workspace import materialize
 
 
-def read_current_ratings(spark: SparkSession, path: str, keep_undated: bool = False) -> DataFrame:
-    """The ``latest_ratings`` of a typed ratings table."""
-    return latest_ratings(read_table(spark, path, RATINGS_SCHEMA), keep_undated)
-
-
-def read_holdout(
-    spark: SparkSession, ratings_path: str, holdout_path: str, keep_undated: bool = False
-) -> tuple[RatingMatrix, DataFrame]:
-    """The training matrix and the held-out ratings, from typed tables."""
-    ratings = read_current_ratings(spark, ratings_path, keep_undated)
-    return hold_out(ratings, read_table(spark, holdout_path, PAIRS_SCHEMA))
-
-
-def read_weights(spark: SparkSession, path: str, preset: Preset | None = None) -> DataFrame:
-    """The usable weights of a typed table, stored; with a preset, those that pass its rule."""
-    weights = usable_weights(read_table(spark, path, WEIGHTS_SCHEMA))
-    return materialize(preset.neighbors(weights) if preset else weights)
+def read_matrix(
+    spark: SparkSession, ratings_path: str, holdout_path: str | None, keep_undated: bool = False
+) -> RatingMatrix:
+    """The matrix of a typed ratings table, with the pairs of a second table held out, if given."""
+    pairs = read_pairs(spark, holdout_path) if holdout_path else None
+    return RatingMatrix.of(read_ratings(spark, ratings_path), pairs, keep_undated)
 
 
 def read_neighbor_model(
-    spark: SparkSession, ratings_path: str, weights_path: str, preset: Preset
+    spark: SparkSession,
+    ratings_path: str,
+    weights_path: str,
+    preset: Preset | None,
+    holdout_path: str | None = None,
 ) -> tuple[RatingMatrix, DataFrame]:
-    """All current, dated ratings as a matrix, and the stored weights that pass the preset's rule."""
-    ratings = read_current_ratings(spark, ratings_path).drop("rated_at")
-    matrix, weights = concurrently(
+    """The matrix of the dated ratings, and the usable weights that pass the preset, if given."""
+    weights = usable_weights(read_weights(spark, weights_path))
+    matrix, accepted = concurrently(
         spark,
-        lambda: RatingMatrix.of(materialize(ratings)),
-        lambda: read_weights(spark, weights_path, preset),
+        lambda: read_matrix(spark, ratings_path, holdout_path),
+        lambda: materialize(preset.neighbors(weights) if preset else weights),
     )
-    return matrix, weights
+    return matrix, accepted
 
 
-def load_text_holdout(
+def load_text_matrix(
     spark: SparkSession, ratings_path: str, holdout_path: str, output_path: str, preset: Preset
-) -> tuple[RatingMatrix, DataFrame]:
-    """The training matrix and the held-out ratings, from CSV files, quarantining bad lines."""
+) -> RatingMatrix:
+    """The matrix of ratings CSV files with the pairs of others held out, quarantining bad lines."""
     ratings, pairs = concurrently(
         spark,
         lambda: load_rating_csv(spark, ratings_path, f"{output_path}/quarantine/ratings"),
         lambda: load_pairs(spark, holdout_path, f"{output_path}/quarantine/holdout"),
     )
-    return hold_out(latest_ratings(ratings, preset.keep_undated), pairs)
+    return RatingMatrix.of(ratings, pairs, preset.keep_undated)
 
 
 def load_text_weights(

@@ -6,8 +6,9 @@ Every job sets the lines that it cannot use aside under ``quarantine`` in its ou
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.columns import RATING_KEY
-from reelkin.jobs.inputs import load_text_holdout, load_text_weights
+from reelkin.jobs.inputs import load_text_matrix, load_text_weights
 from reelkin.jobs.reports import write_scored
+from reelkin.operators.cleaning import distinct_pairs
 from reelkin.operators.prediction import estimate, neighbor_terms, predict
 from reelkin.operators.presets import POSITIVE, SIGNED, Preset
 from reelkin.operators.similarity import both_directions, user_similarities
@@ -32,7 +33,7 @@ def precompute_similarities(
     Writes both directions of each pair to the table ``similarities``, and as sorted
     ``((user,neighbour),similarity)`` lines to ``weights_text``, which the other jobs can read.
     """
-    matrix, _ = load_text_holdout(spark, ratings_path, holdout_path, output_path, preset)
+    matrix = load_text_matrix(spark, ratings_path, holdout_path, output_path, preset)
     pairs = both_directions(user_similarities(matrix, preset.min_shared))
     similarities = write_table(pairs, f"{output_path}/similarities")
     export_text(similarities, SIMILARITY_TEXT, f"{output_path}/weights_text")
@@ -53,12 +54,12 @@ def predict_holdout(
     A pair is scored if it has a rating and its user has training ratings. The outputs are those of
     ``write_scored``.
     """
-    (matrix, validation), weights = concurrently(
+    matrix, weights = concurrently(
         spark,
-        lambda: load_text_holdout(spark, ratings_path, holdout_path, output_path, preset),
+        lambda: load_text_matrix(spark, ratings_path, holdout_path, output_path, preset),
         lambda: load_text_weights(spark, weights_path, output_path, preset),
     )
-    return write_scored(predict(matrix, weights, validation), output_path)
+    return write_scored(predict(matrix, weights, matrix.scorable), output_path)
 
 
 @scoped
@@ -77,13 +78,13 @@ def trace_probes(
     weight and deviation of each of its neighbours to ``neighbors``.
     """
     quarantine = f"{output_path}/quarantine/probes"
-    (matrix, _), weights, probes = concurrently(
+    matrix, weights, probes = concurrently(
         spark,
-        lambda: load_text_holdout(spark, ratings_path, holdout_path, output_path, preset),
+        lambda: load_text_matrix(spark, ratings_path, holdout_path, output_path, preset),
         lambda: load_text_weights(spark, weights_path, output_path, preset),
-        lambda: materialize(load_pairs(spark, probe_path, quarantine, parse_probe_csv)),
+        lambda: load_pairs(spark, probe_path, quarantine, parse_probe_csv),
     )
-    targets = matrix.attach_mean(probes)
+    targets = materialize(matrix.attach_mean(distinct_pairs(probes)))
     terms = neighbor_terms(matrix, weights, targets).select(
         *RATING_KEY, "neighbor_id", "weight", "deviation"
     )

@@ -4,29 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY
-from reelkin.jobs.inputs import read_current_ratings
 from reelkin.operators.cleaning import (
     CLEANING_OUTCOMES,
     KEPT,
     RATING_COLUMNS,
     cleaning_outcomes,
-    distinct_pairs,
-    drop_incomplete,
     distinct_users,
     usable_weights,
 )
-from reelkin.operators.matrix import mark_held_out, training_rows, user_means
+from reelkin.operators.matrix import split_ratings, training_ratings, user_means
 from reelkin.operators.presets import STRONG, Preset
 from reelkin.operators.tallies import tally_outcomes
 from reelkin.session import concurrently
 from reelkin.sources.exports import USER_MEAN_TEXT, WEIGHT_TEXT, export_text
-from reelkin.sources.tables import (
-    PAIRS_SCHEMA,
-    RATINGS_SCHEMA,
-    WEIGHTS_SCHEMA,
-    read_table,
-    write_table,
-)
+from reelkin.sources.tables import read_pairs, read_ratings, read_weights, write_table
 from reelkin.sources.workspace import materialize, scoped
 
 
@@ -37,7 +28,7 @@ def clean_ratings(spark: SparkSession, ratings_path: str, output_path: str) -> D
     Writes the table ``ratings``, the dropped rows with their outcome and number of copies to
     ``quarantine``, and the rows and users per outcome to ``report``, which it returns.
     """
-    outcomes = materialize(cleaning_outcomes(read_table(spark, ratings_path, RATINGS_SCHEMA)))
+    outcomes = materialize(cleaning_outcomes(read_ratings(spark, ratings_path)))
     kept = F.col("outcome") == KEPT
     tally = tally_outcomes(outcomes, CLEANING_OUTCOMES, "n_rows")
     report, *_ = concurrently(
@@ -56,9 +47,7 @@ def split_holdout(
 
     One pass writes the two tables ``split=train`` and ``split=validation``.
     """
-    marked = mark_held_out(
-        read_current_ratings(spark, ratings_path), read_table(spark, holdout_path, PAIRS_SCHEMA)
-    )
+    marked = split_ratings(read_ratings(spark, ratings_path), read_pairs(spark, holdout_path))
     split = F.when(F.col("held_out"), "validation").otherwise("train")
     rows = marked.select(*RATING_KEY, "rating", split.alias("split"))
     rows.write.partitionBy("split").parquet(output_path)
@@ -72,8 +61,8 @@ def export_user_means(
 
     Writes the table ``means``, and ``(user,mean)`` lines in user order to ``means_text``.
     """
-    ratings = read_current_ratings(spark, ratings_path, keep_undated=True)
-    train = training_rows(ratings, read_table(spark, holdout_path, PAIRS_SCHEMA))
+    ratings = read_ratings(spark, ratings_path)
+    train = training_ratings(ratings, read_pairs(spark, holdout_path), keep_undated=True)
     means = write_table(user_means(train), f"{output_path}/means")
     export_text(means, USER_MEAN_TEXT, f"{output_path}/means_text")
     return means
@@ -94,14 +83,11 @@ def export_probe_neighbors(
     Writes the table ``neighbors``, and sorted ``((user,neighbour),weight)`` lines to
     ``neighbors_text``. Undated ratings count, and a neighbour need not have any.
     """
-    askers = materialize(distinct_users(read_table(spark, probe_path, PAIRS_SCHEMA)))
-    rated = drop_incomplete(read_table(spark, ratings_path, RATINGS_SCHEMA).drop("rated_at"))
-    train = training_rows(
-        distinct_pairs(rated.join(askers, "user_id", "left_semi")),
-        read_table(spark, holdout_path, PAIRS_SCHEMA),
-    )
+    askers = materialize(distinct_users(read_pairs(spark, probe_path)))
+    theirs = read_ratings(spark, ratings_path).join(askers, "user_id", "left_semi")
+    train = training_ratings(theirs, read_pairs(spark, holdout_path), keep_undated=True)
     targets = materialize(distinct_users(train))
-    weights = read_table(spark, weights_path, WEIGHTS_SCHEMA).join(targets, "user_id", "left_semi")
+    weights = read_weights(spark, weights_path).join(targets, "user_id", "left_semi")
     neighbors = write_table(preset.neighbors(usable_weights(weights)), f"{output_path}/neighbors")
     export_text(neighbors, WEIGHT_TEXT, f"{output_path}/neighbors_text")
     return neighbors

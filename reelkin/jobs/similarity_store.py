@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.columns import WEIGHT_KEY
-from reelkin.jobs.inputs import read_current_ratings
-from reelkin.operators.cleaning import RATING_COLUMNS, drop_incomplete, latest_ratings
+from reelkin.operators.cleaning import distinct_users, usable_ratings
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.similarity import MIN_SHARED, pairs_involving, user_similarities
 from reelkin.session import concurrently
-from reelkin.sources.tables import FEED_SCHEMA, read_table, write_table
+from reelkin.sources.tables import read_feed, read_ratings, write_table
 from reelkin.sources.versions import DELETED, VersionedTable, new_version
 from reelkin.sources.workspace import materialize, scoped
 
@@ -64,19 +63,15 @@ def refresh_similarities(
     users in the feed are recomputed. Each run lists its changes in a version under ``changes``.
     """
     table = similarity_table(spark, f"{output_path}/store")
-    feed = drop_incomplete(read_table(spark, feed_path, FEED_SCHEMA).select(RATING_COLUMNS))
-    old_ratings, active = concurrently(
-        spark,
-        lambda: materialize(read_current_ratings(spark, ratings_path)),
-        lambda: materialize(feed.select("user_id").distinct()),
-    )
+    ratings, feed = read_ratings(spark, ratings_path), usable_ratings(read_feed(spark, feed_path))
+    active = materialize(distinct_users(feed))
 
     def build_once() -> None:
         if not table.has_version():
-            table.commit(user_similarities(RatingMatrix.of(old_ratings), min_shared).drop("n_shared"))
+            table.commit(user_similarities(RatingMatrix.of(ratings), min_shared).drop("n_shared"))
 
     def recompute() -> DataFrame:
-        matrix = RatingMatrix.of(materialize(latest_ratings(old_ratings.unionByName(feed))))
+        matrix = RatingMatrix.of(ratings.unionByName(feed))
         return materialize(user_similarities(matrix, min_shared, involving=active))
 
     _, fresh = concurrently(spark, build_once, recompute)

@@ -4,7 +4,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.jobs.inputs import read_holdout
+from reelkin.jobs.inputs import read_matrix
 from reelkin.jobs.reports import write_scored
 from reelkin.operators.prediction import predict
 from reelkin.operators.presets import POSITIVE, Preset
@@ -50,7 +50,7 @@ def run_two_stage(
     if stage == Stage.PREDICTION and not find_result(spark, store, recipe):
         raise FileNotFoundError(f"{store} has no complete similarity table for these inputs.")
 
-    matrix, validation = read_holdout(spark, ratings_path, holdout_path, preset.keep_undated)
+    matrix = read_matrix(spark, ratings_path, holdout_path, preset.keep_undated)
     stored = ensure_result(
         spark,
         store,
@@ -63,5 +63,5 @@ def run_two_stage(
 
     weights = preset.neighbors(as_weights(similarities))
     with new_version(spark, f"{output_path}/predictions") as folder:
-        scored, _ = write_scored(predict(matrix, weights, validation), folder)
+        scored, _ = write_scored(predict(matrix, weights, matrix.scorable), folder)
     return scored

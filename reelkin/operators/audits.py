@@ -140,11 +140,9 @@ def similarity_bands(matrix: RatingMatrix, similarities: DataFrame) -> DataFrame
     return row_per_label(counts, "band", SIMILARITY_BANDS, measures)
 
 
-def coverage(
-    matrix: RatingMatrix, weights: DataFrame, validation: DataFrame, holdout_pairs: DataFrame
-) -> DataFrame:
+def coverage(matrix: RatingMatrix, weights: DataFrame, holdout_pairs: DataFrame) -> DataFrame:
     """How many held-out pairs get a neighbour-based score, and why each of the others does not."""
-    movies = materialize(matrix.ratings.select("movie_id", F.lit(True).alias("trained")).distinct())
+    movies = materialize(matrix.train.select("movie_id", F.lit(True).alias("trained")).distinct())
     outcome = (
         F.when(F.col("user_mean").isNull(), "unknown_user")
         .when(F.col("rating").isNull(), "unrated")
@@ -152,9 +150,10 @@ def coverage(
         .when(F.col("n_neighbors") == 0, "no_neighbor")
         .otherwise("supported")
     )
+    scored = predict(matrix, weights, matrix.scorable).select(*RATING_KEY, "rating", "n_neighbors")
     outcomes = (
-        predict(matrix, weights, distinct_pairs(holdout_pairs), keep_unknown=True)
-        .join(validation, RATING_KEY, "left")
+        matrix.attach_mean(distinct_pairs(holdout_pairs), keep_unknown=True)
+        .join(scored, RATING_KEY, "left")
         .join(movies, "movie_id", "left")
         .select("user_id", outcome.alias("outcome"), F.lit(1).alias("n_pairs"))
     )

@@ -1,8 +1,5 @@
 """Reducing raw ratings, pairs and weights to one usable row per key."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +13,7 @@ CLEANING_OUTCOMES = ("null_id", "null_rating", "null_time", "repeat", "supersede
 
 def is_complete(columns: list[str]) -> Column:
     """Whether none of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -32,14 +29,16 @@ def recency(rated_at: str = "rated_at", rating: str = "rating") -> Column:
     return F.struct(F.col(rated_at).alias("rated_at"), F.col(rating).alias("rating"))
 
 
-def latest_ratings(ratings: DataFrame, keep_undated: bool = False) -> DataFrame:
-    """Each user's current rating of each movie: user_id, movie_id, rating, rated_at.
-
-    Rows without ids or a rating are dropped, and so are undated ones unless ``keep_undated``.
-    """
+def usable_ratings(ratings: DataFrame, keep_undated: bool = False) -> DataFrame:
+    """The rows that have both ids, a rating and, unless ``keep_undated``, a time."""
     required = [*RATING_KEY, "rating"] if keep_undated else RATING_COLUMNS
+    return ratings.select(RATING_COLUMNS).where(is_complete(required))
+
+
+def latest_ratings(ratings: DataFrame, keep_undated: bool = False) -> DataFrame:
+    """Each user's most recent usable rating of each movie: user_id, movie_id, rating, rated_at."""
     return (
-        ratings.where(is_complete(required))
+        usable_ratings(ratings, keep_undated)
         .groupBy(RATING_KEY)
         .agg(F.max(recency()).alias("latest"))
         .select(*RATING_KEY, "latest.rating", "latest.rated_at")

@@ -16,7 +16,7 @@ from reelkin.functions.stars import (
     weighted_estimate,
 )
 from reelkin.operators.matrix import RatingMatrix
-from reelkin.operators.prediction import neighbor_terms, weighted_sums
+from reelkin.operators.prediction import neighbor_terms, per_target, weighted_sums
 from reelkin.operators.tallies import row_per_label, total
 
 SUPPORT_STEPS = (0, 1, 2, 3, 5, 10, 20)
@@ -62,13 +62,9 @@ def prediction_report(
 
 
 def compare_rules(
-    matrix: RatingMatrix,
-    weights: DataFrame,
-    validation: DataFrame,
-    name: str,
-    rules: Mapping[Any, Column],
+    matrix: RatingMatrix, weights: DataFrame, name: str, rules: Mapping[Any, Column]
 ) -> DataFrame:
-    """One row per neighbour rule: its label as ``name``, n_scored, n_supported and rmse.
+    """The hold-out result of each neighbour rule: ``name``, n_scored, n_supported and rmse.
 
     A rule is a condition on the columns of ``weights``. All rules share one join, so trying ten
     costs little more than trying one.
@@ -79,14 +75,13 @@ def compare_rules(
         numerator, weight_sum = weighted_sums(rule)
         aggregates.append(numerator.alias(f"numerator_{places[label]}"))
         aggregates.append(weight_sum.alias(f"weight_sum_{places[label]}"))
-    sums = neighbor_terms(matrix, weights, validation).groupBy(RATING_KEY).agg(*aggregates)
-    predictions = {
-        f"prediction_{place}": weighted_estimate(
-            F.col("user_mean"), F.col(f"numerator_{place}"), F.col(f"weight_sum_{place}")
-        )
-        for place in places.values()
-    }
-    scored = matrix.attach_mean(validation).join(sums, RATING_KEY, "left").withColumns(predictions)
+    terms = neighbor_terms(matrix, weights, matrix.scorable)
+    scored = per_target(matrix.scorable, terms, *aggregates).withColumns(
+        {
+            f"prediction_{place}": weighted_estimate(f"numerator_{place}", f"weight_sum_{place}")
+            for place in places.values()
+        }
+    )
 
     def measures(label: Any) -> list[Column]:
         return [

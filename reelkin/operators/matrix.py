@@ -1,33 +1,31 @@
 """The sparse user by movie matrix that models are trained on, and the split that produces it."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY
-from reelkin.operators.cleaning import distinct_pairs
+from reelkin.operators.cleaning import drop_incomplete, recency, usable_ratings
+from reelkin.operators.grouping import Grouping
 from reelkin.sources.workspace import materialize
 
 
-def training_rows(ratings: DataFrame, holdout_pairs: DataFrame) -> DataFrame:
-    """The rows whose user and movie are not among the pairs."""
-    return ratings.join(distinct_pairs(holdout_pairs), RATING_KEY, "left_anti")
+def split_ratings(
+    raw_ratings: DataFrame, holdout_pairs: DataFrame | None, keep_undated: bool = False
+) -> DataFrame:
+    """The ``latest_ratings`` with ``held_out``: whether user and movie are among the pairs."""
+    return _settle(_with_holdout_marks(raw_ratings, holdout_pairs, keep_undated))
 
 
-def mark_held_out(ratings: DataFrame, holdout_pairs: DataFrame) -> DataFrame:
-    """Add ``held_out``: whether a rating's user and movie are among the pairs."""
-    flags = distinct_pairs(holdout_pairs).withColumn("held_out", F.lit(True))
-    marked = ratings.join(flags, RATING_KEY, "left")
-    return marked.withColumn("held_out", F.col("held_out").isNotNull())
-
-
-def split_ratings(ratings: DataFrame, holdout_pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training ratings and the held-out ratings, computed together and only once."""
-    marked = materialize(mark_held_out(ratings, holdout_pairs))
-    held_out = F.col("held_out")
-    return marked.where(~held_out).drop("held_out"), marked.where(held_out).drop("held_out")
+def training_ratings(
+    raw_ratings: DataFrame, holdout_pairs: DataFrame | None, keep_undated: bool = False
+) -> DataFrame:
+    """The ``latest_ratings`` that are not held out: user_id, movie_id, rating."""
+    ratings = split_ratings(raw_ratings, holdout_pairs, keep_undated)
+    return ratings.where("NOT held_out").select(*RATING_KEY, "rating")
 
 
 def user_means(ratings: DataFrame) -> DataFrame:
@@ -41,27 +39,62 @@ def user_means(ratings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Training ratings, at most one per user and movie, together with their ``user_means``."""
+    """Current ratings, split into training and held-out ones, in one stored table.
 
-    ratings: DataFrame
-    users: DataFrame
+    Every row carries the number and the sum of its user's training ratings, so centring a rating
+    or finding the mean behind a held-out one needs no join.
+    """
 
-    @classmethod
-    def of(cls, ratings: DataFrame) -> Self:
-        """Compute the means of ``ratings``, which are read often and so should be stored."""
-        return cls(ratings.select(*RATING_KEY, "rating"), materialize(user_means(ratings)))
+    rows: DataFrame
 
-    def centered(self) -> DataFrame:
-        """Each rating with its user's mean and its ``deviation`` from that mean."""
-        deviation = F.col("rating") - F.col("user_mean")
-        return self.attach_mean(self.ratings).withColumn("deviation", deviation)
+    @classmethod
+    def of(
+        cls,
+        raw_ratings: DataFrame,
+        holdout_pairs: DataFrame | None = None,
+        keep_undated: bool = False,
+    ) -> Self:
+        """Clean, split and centre raw ratings. Unless a user is hot, this takes a single shuffle."""
+        marked = _with_holdout_marks(raw_ratings, holdout_pairs, keep_undated)
+        by_user = Grouping.of(marked, "user_id")
+        return cls.from_split(_settle(by_user.colocate(marked)).drop("rated_at"), by_user)
 
-    def deviations(self, user_column: str = "user_id") -> DataFrame:
-        """Just the user (under the given name), the movie and the deviation of each rating."""
-        return self.centered().select(F.col("user_id").alias(user_column), "movie_id", "deviation")
+    @classmethod
+    def from_split(cls, ratings: DataFrame, by_user: Grouping) -> Self:
+        """Centre ratings that are unique and have ``held_out``. Further columns are kept."""
+        rows = by_user.with_totals(
+            ratings,
+            n_ratings=F.expr("count(if(held_out, NULL, rating))"),
+            rating_sum=F.expr("sum(if(held_out, NULL, rating))"),
+            first_movie=F.expr("min(if(held_out, NULL, movie_id))"),
+        )
+        flagged = rows.withColumn("is_first", F.expr("movie_id = first_movie")).drop("first_movie")
+        mean = F.expr("try_divide(rating_sum, n_ratings)")
+        return cls(materialize(flagged).withColumn("user_mean", mean))
+
+    @cached_property
+    def train(self) -> DataFrame:
+        """The training ratings, with their user's totals and their ``deviation`` from the mean."""
+        training = self.rows.where("NOT held_out").drop("held_out", "is_first")
+        return training.withColumn("deviation", F.expr("rating - user_mean"))
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """The ``user_means`` of the training ratings."""
+        return self.rows.where("is_first").select("user_id", "n_ratings", "rating_sum", "user_mean")
+
+    @cached_property
+    def held_out(self) -> DataFrame:
+        """The held-out ratings with their user_mean, which is null if the user is not in train."""
+        return self.rows.where("held_out").drop("held_out", "is_first", "n_ratings", "rating_sum")
+
+    @cached_property
+    def scorable(self) -> DataFrame:
+        """The held-out ratings that can be predicted, because their user has a mean."""
+        return self.held_out.where("user_mean IS NOT NULL")
 
     def attach_mean(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        """Add ``user_mean``. Users without ratings are dropped, or get null if ``keep_unknown``."""
+        """Add ``user_mean``. Users outside train are dropped, or get null if ``keep_unknown``."""
         means = self.users.select("user_id", "user_mean")
         return pairs.join(means, "user_id", "left" if keep_unknown else "inner")
 
@@ -73,8 +106,7 @@ class RatingMatrix:
         """
         rated = F.sort_array(F.collect_list(F.struct("movie_id", "deviation")))
         return (
-            self.centered()
-            .groupBy("user_id", "user_mean")
+            self.train.groupBy("user_id", "user_mean")
             .agg(F.count("*").alias("n_movies"), rated.alias("rated"))
             .select(
                 "user_id",
@@ -86,7 +118,24 @@ class RatingMatrix:
         )
 
 
-def hold_out(ratings: DataFrame, holdout_pairs: DataFrame) -> tuple[RatingMatrix, DataFrame]:
-    """Split current ratings into a training matrix and the held-out ratings to score it on."""
-    train, validation = split_ratings(ratings.select(*RATING_KEY, "rating"), holdout_pairs)
-    return RatingMatrix.of(train), validation
+def _with_holdout_marks(
+    raw_ratings: DataFrame, holdout_pairs: DataFrame | None, keep_undated: bool
+) -> DataFrame:
+    """The usable ratings, and one row without a rating for each held-out pair.
+
+    The marks reach their ratings in the aggregation that picks the latest, which saves a join.
+    """
+    ratings = usable_ratings(raw_ratings, keep_undated)
+    if holdout_pairs is None:
+        return ratings
+    marks = drop_incomplete(holdout_pairs.select(RATING_KEY))
+    return ratings.unionByName(marks, allowMissingColumns=True)
+
+
+def _settle(marked: DataFrame) -> DataFrame:
+    return (
+        marked.groupBy(RATING_KEY)
+        .agg(F.max(recency()).alias("latest"), F.expr("bool_or(rating IS NULL) AS held_out"))
+        .where("latest.rating IS NOT NULL")
+        .select(*RATING_KEY, "latest.rating", "latest.rated_at", "held_out")
+    )

@@ -1,6 +1,6 @@
 """Cosines between the rows of a sparse matrix, each taken over the features that both rows have.
 
-The matrix comes as cells: ``id``, ``feature`` and ``value``, with the row's number of cells as
+The matrix comes as stored cells: ``id``, ``feature`` and ``value``, with the row's number of cells as
 ``size``. To compare users, ids are users and features are movies; to compare movies, the roles
 swap. A self-join on the feature would be quadratic in the most popular feature, so the cells take
 one of three routes, whose sums add up to the exact result.
@@ -14,14 +14,14 @@ Stripes
     An ordinary feature has a short member list. Each member is sent the rest of the list as one
     array, and its pairs are summed where these arrays arrive, without shuffling a row per pair.
 Tiles
-    What remains are popular features beyond the carried ones, and pairs of very long rows. They go
-    through a salted join and are summed before they are shuffled.
+    What remains are crowded features beyond the carried ones. They go through a salted join and
+    are summed before they are shuffled.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.salting import block_count, block_of, every_block
@@ -39,11 +39,11 @@ _SUMS = ("n_shared", "product", "own_square", "other_square")
 class OverlapLimits:
     """Where the routes divide. These affect the cost and never the result.
 
-    A feature with more than ``popular_above`` rows is popular, and a row with more than
-    ``hub_above`` cells is a hub. ``max_carried`` bounds the cells that one row carries.
+    A row with more than ``hub_above`` cells is a hub. A feature is crowded if it has more than
+    ``crowded_above`` rows or several hubs. ``max_carried`` bounds the cells that a row carries.
     """
 
-    popular_above: int = 1_000
+    crowded_above: int = 1_000
     hub_above: int = 10_000
     max_carried: int = 8
     tile_size: int = 256
@@ -73,26 +73,26 @@ def shared_cosines(
         .when(F.lit(True) if wanted is None else wanted, _WANTED)
         .otherwise(_UNWANTED)
     )
-    safe_to_carry = min(min_shared - 1, limits.max_carried)
-    n_carried = safe_to_carry if exact else limits.max_carried
-    cells = materialize(
-        cells.where(F.col("size") >= min_shared).select(
-            "id",
-            "feature",
-            standing.alias("standing"),
-            F.expr(f"least({n_carried}, greatest({safe_to_carry}, size DIV 2)) AS capacity"),
-            *(f"value{layer}" for layer in layers),
-        )
+    cells = cells.where(F.col("size") >= min_shared).withColumn("standing", standing)
+    n_safe = min(min_shared - 1, limits.max_carried)
+    crowded = (
+        cells.groupBy("feature")
+        .agg(F.expr("count(*) AS n_members"), F.expr(f"count_if(standing = {_HUB}) AS n_hubs"))
+        .where(f"n_members > {limits.crowded_above} OR n_hubs > 1")
+        .drop("n_hubs")
     )
 
-    members = cells.groupBy("feature").agg(F.count("*").alias("n_members"))
-    popular = materialize(members.where(F.col("n_members") > limits.popular_above))
-    heavy = _heavy_cells(cells, popular)
-
-    striped = _striped_terms(cells.join(popular, "feature", "left_anti"), layers)
-    tiled = _add_up(_tiled_terms(heavy, layers, limits.tile_size)).repartition("id")
-    sums = _add_up(striped.unionByName(tiled))
-    sums = _add_carried(sums, heavy.where("carried"), layers, min_shared)
+    if exact and len(few := crowded.take(n_safe + 1)) <= n_safe:
+        is_crowded = F.col("feature").isin([row.feature for row in few])
+        terms, carried = _striped_terms(cells.where(~is_crowded), layers), cells.where(is_crowded)
+    else:
+        capacity = n_safe if exact else f"least({limits.max_carried}, greatest({n_safe}, size / 2))"
+        crowded = materialize(crowded)
+        heavy = materialize(_choose_carried(cells.join(crowded, "feature"), capacity))
+        striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers)
+        tiled = _add_up(_tiled_terms(heavy, layers, limits.tile_size)).repartition("id")
+        terms, carried = striped.unionByName(tiled), heavy.where("carried")
+    sums = _add_carried(_add_up(terms), carried, layers, min_shared)
 
     similarities = {f"similarity{layer}": cosine(min_shared, layer) for layer in layers}
     return (
@@ -141,22 +141,14 @@ def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
 
 
-def _heavy_cells(cells: DataFrame, popular: DataFrame) -> DataFrame:
-    """The cells of popular features and of hubs, flagged as ``carried`` or not."""
-    by_popularity = Window.partitionBy("id").orderBy(F.desc("n_members"), "feature")
-    of_popular = cells.join(popular, "feature").withColumn(
-        "carried", F.row_number().over(by_popularity) <= F.col("capacity")
-    )
-    of_hubs = (
-        cells.where(F.col("standing") == _HUB)
-        .join(popular, "feature", "left_anti")
-        .withColumns({"n_members": F.lit(1), "carried": F.lit(False)})
-    )
-    return of_popular.unionByName(of_hubs)
+def _choose_carried(heavy: DataFrame, capacity: int | str) -> DataFrame:
+    """Flag as ``carried`` each row's cells on its ``capacity`` most popular crowded features."""
+    popularity_rank = "row_number() OVER (PARTITION BY id ORDER BY n_members DESC, feature)"
+    return heavy.withColumn("carried", F.expr(f"{popularity_rank} <= {capacity}"))
 
 
 def _striped_terms(ordinary: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """The terms of ordinary features, for all pairs but those of two hubs; partitioned by id."""
+    """The terms of the features that are not crowded, partitioned by id."""
     values = [f"value{layer}" for layer in layers]
     fields = ["id", *values]
     lists = (
@@ -189,7 +181,7 @@ def _striped_terms(ordinary: DataFrame, layers: Sequence[str]) -> DataFrame:
 
 
 def _tiled_terms(heavy: DataFrame, layers: Sequence[str], tile_size: int) -> DataFrame:
-    """The terms between heavy cells of which at least one is not carried."""
+    """The terms between cells of crowded features of which at least one is not carried."""
     fields = ["id", *(f"value{layer}" for layer in layers)]
     tile = ["feature", "block"]
     n_blocks = block_count(F.col("n_members"), tile_size)

@@ -1,8 +1,11 @@
 """Neighbour-based rating prediction (Resnick et al., CSCW 1994).
 
 A prediction is the user's mean plus ``sum(weight * deviation) / sum(|weight|)`` over the neighbours
-who have rated the movie. Weights are directed, from user_id to neighbor_id, one row per pair. The
-caller has already applied the neighbour rule to them and stored them, as they are read twice.
+who have rated the movie.
+
+Weights are directed, from user_id to neighbor_id, one row per pair. The caller has applied the
+neighbour rule to them and stored them, as they are read twice. Targets are distinct user and movie
+pairs with their user_mean, such as ``matrix.scorable`` or the result of ``matrix.attach_mean``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,15 +33,16 @@ _SUMMATION_NOISE = 1e-12
 
 
 def fit_weights(
-    matrix: RatingMatrix, preset: Preset = POSITIVE, for_pairs: DataFrame | None = None
+    matrix: RatingMatrix, preset: Preset = POSITIVE, targets: DataFrame | None = None
 ) -> DataFrame:
     """Compute and store the weights that a preset derives from the ratings themselves.
 
-    With ``for_pairs``, the weights between users who have none of these pairs are not computed.
+    With ``targets``, the weights between users who have none of them are not computed.
     """
-    users = None if for_pairs is None else materialize(distinct_users(for_pairs))
+    users = None if targets is None else materialize(distinct_users(targets))
     similarities = user_similarities(matrix, preset.min_shared, involving=users)
-    return materialize(preset.neighbors(as_weights(similarities)).select(*WEIGHT_KEY, "weight"))
+    accepted = similarities.where(preset.accepts("similarity")).drop("n_shared")
+    return as_weights(materialize(accepted))
 
 
 def nearest_weights(matrix: RatingMatrix, k: int = N_NEAREST) -> DataFrame:
@@ -49,7 +53,7 @@ def nearest_weights(matrix: RatingMatrix, k: int = N_NEAREST) -> DataFrame:
 
 def neighbor_terms(matrix: RatingMatrix, weights: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per pair and neighbour who rated its movie: the weight's columns and the deviation."""
-    raters = matrix.deviations("neighbor_id")
+    raters = matrix.train.selectExpr("user_id AS neighbor_id", "movie_id", "deviation")
     return join_shared(pairs.select(RATING_KEY), weights, raters, "neighbor_id")
 
 
@@ -59,30 +63,39 @@ def weighted_sums(included: Column | None = None) -> tuple[Column, Column]:
     return F.sum(weight * F.col("deviation")), F.sum(F.abs(weight))
 
 
-def estimate(targets: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add n_neighbors, numerator, weight_sum and prediction to pairs that have their user_mean."""
-    numerator, weight_sum = weighted_sums()
-    sums = terms.groupBy(RATING_KEY).agg(
-        F.count("*").alias("n_neighbors"),
-        numerator.alias("numerator"),
-        weight_sum.alias("weight_sum"),
+def per_target(targets: DataFrame, terms: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add aggregates over each target's terms to the targets, also to those without terms.
+
+    Each target takes part in the aggregation as a row of its own, which saves an outer join.
+    """
+    carried = [name for name in targets.columns if name not in RATING_KEY]
+    rows = terms.drop(*carried).unionByName(
+        targets.withColumn("is_target", F.lit(True)), allowMissingColumns=True
     )
-    prediction = weighted_estimate(F.col("user_mean"), F.col("numerator"), F.col("weight_sum"))
     return (
-        targets.join(sums, RATING_KEY, "left")
-        .fillna(0, ["n_neighbors", "numerator", "weight_sum"])
-        .withColumn("prediction", prediction)
+        rows.groupBy(RATING_KEY)
+        .agg(*(F.max(name).alias(name) for name in ["is_target", *carried]), *aggregates)
+        .where("is_target")
+        .drop("is_target")
     )
 
 
-def predict(
-    matrix: RatingMatrix, weights: DataFrame, pairs: DataFrame, keep_unknown: bool = False
-) -> DataFrame:
-    """Predict distinct pairs: their columns, user_mean and the columns that ``estimate`` adds.
+def estimate(targets: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add n_neighbors, numerator, weight_sum and prediction to the targets, from their terms."""
+    numerator, weight_sum = weighted_sums()
+    sums = per_target(
+        targets,
+        terms,
+        F.count("deviation").alias("n_neighbors"),
+        F.zeroifnull(numerator).alias("numerator"),
+        F.zeroifnull(weight_sum).alias("weight_sum"),
+    )
+    return sums.withColumn("prediction", weighted_estimate())
 
-    Users without ratings are dropped, or get a null prediction if ``keep_unknown``.
-    """
-    return estimate(matrix.attach_mean(pairs, keep_unknown), neighbor_terms(matrix, weights, pairs))
+
+def predict(matrix: RatingMatrix, weights: DataFrame, targets: DataFrame) -> DataFrame:
+    """The targets with the columns that ``estimate`` adds. A null mean gives a null prediction."""
+    return estimate(targets, neighbor_terms(matrix, weights, targets))
 
 
 def contributions(terms: DataFrame) -> DataFrame:
@@ -96,14 +109,12 @@ def contributions(terms: DataFrame) -> DataFrame:
 
 
 def predict_with_fallback(matrix: RatingMatrix, weights: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Answer every pair from the first ``source`` that knows anything about it.
+    """Answer every distinct pair from the first ``source`` that knows anything about it.
 
     The sources are the neighbours, the user's mean, the movie's mean and the mean of all ratings.
     """
-    movie_means = materialize(
-        matrix.ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
-    )
-    global_mean = matrix.users.agg(F.sum("rating_sum") / F.sum("n_ratings")).scalar()
+    movie_means = matrix.train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    global_mean = matrix.train.agg(F.avg("rating")).scalar()
     source = (
         F.when(F.col("user_mean").isNotNull() & (F.col("n_neighbors") > 0), "neighbors")
         .when(F.col("user_mean").isNotNull(), "user_mean")
@@ -111,8 +122,8 @@ def predict_with_fallback(matrix: RatingMatrix, weights: DataFrame, pairs: DataF
         .otherwise("global_mean")
     )
     return (
-        predict(matrix, weights, pairs, keep_unknown=True)
-        .join(movie_means, "movie_id", "left")
+        estimate(matrix.attach_mean(pairs, keep_unknown=True), neighbor_terms(matrix, weights, pairs))
+        .join(materialize(movie_means), "movie_id", "left")
         .select(
             *RATING_KEY,
             F.coalesce("prediction", "movie_mean", global_mean).alias("prediction"),
@@ -122,13 +133,13 @@ def predict_with_fallback(matrix: RatingMatrix, weights: DataFrame, pairs: DataF
 
 
 def predict_from_movies(
-    matrix: RatingMatrix, similarities: DataFrame, pairs: DataFrame, floor: float = WEIGHT_FLOOR
+    matrix: RatingMatrix, similarities: DataFrame, targets: DataFrame, floor: float = WEIGHT_FLOOR
 ) -> DataFrame:
-    """Like ``predict``, but from the user's own ratings of movies similar to the pair's movie."""
+    """Like ``predict``, but from the user's own ratings of movies similar to the target's."""
     close = similarities.where(F.col("similarity") >= floor - _SUMMATION_NOISE)
-    weights = both_directions(close, MOVIE_PAIR).select(
-        *MOVIE_PAIR, F.col("similarity").alias("weight")
+    weights = materialize(close.select(*MOVIE_PAIR, F.col("similarity").alias("weight")))
+    history = matrix.train.selectExpr("user_id", "movie_id AS similar_movie_id", "deviation")
+    terms = join_shared(
+        targets.select(RATING_KEY), history, both_directions(weights, MOVIE_PAIR), "similar_movie_id"
     )
-    history = matrix.deviations().withColumnRenamed("movie_id", "similar_movie_id")
-    terms = join_shared(pairs.select(RATING_KEY), history, materialize(weights), "similar_movie_id")
-    return estimate(matrix.attach_mean(pairs), terms)
+    return estimate(targets, terms)

@@ -6,13 +6,14 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.columns import RATING_KEY
+from reelkin.columns import RATING_KEY, WEIGHT_KEY
 from reelkin.functions.salting import block_count, block_of, every_block
 from reelkin.functions.stars import nine_decimals, weighted_estimate
+from reelkin.operators.grouping import Grouping, top_per_group
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.prediction import weighted_sums
-from reelkin.operators.ranking import top_per_group
 from reelkin.session import shuffle_partitions
+from reelkin.sources.workspace import materialize
 
 LIST_LENGTH = 10
 LIKED_FROM = 4.0
@@ -26,38 +27,48 @@ def recommend(
     """Each user's ``n`` best unrated movies: user_id, rank, movie_id, prediction, n_neighbors.
 
     Only movies that a neighbour has rated are candidates, so the work follows the weights and not
-    the size of the catalogue. A long history is joined in blocks of ``block_size`` ratings. Ties
-    go to the movie with more neighbours, then to the lower id.
+    the size of the catalogue. Ties go to the movie with more neighbours, then to the lower id.
+
+    Each user is sent their neighbours' histories, as arrays of about ``block_size`` ratings, and
+    their list is made where these arrive. Their own history comes too, without a weight, to rule
+    out what they have rated.
     """
     tile = ["neighbor_id", "block"]
     n_blocks = block_count(F.col("n_ratings"), block_size)
     n_partitions = shuffle_partitions(weights.sparkSession)
-    neighbors = matrix.users.withColumnRenamed("user_id", "neighbor_id")
-    opinions = (
-        matrix.ratings.withColumnRenamed("user_id", "neighbor_id")
-        .join(neighbors, "neighbor_id")
-        .select(
-            "neighbor_id",
-            block_of("movie_id", n_blocks).alias("block"),
-            "movie_id",
-            (F.col("rating") - F.col("user_mean")).alias("deviation"),
-        )
-    )
-    listeners = (
-        matrix.attach_mean(weights)
-        .join(neighbors.select("neighbor_id", "n_ratings"), "neighbor_id")
-        .withColumn("block", every_block(n_blocks))
+    histories = (
+        matrix.train.withColumnRenamed("user_id", "neighbor_id")
+        .withColumn("block", block_of("movie_id", n_blocks))
+        .repartition(n_partitions, *tile)
+        .groupBy(tile)
+        .agg(F.collect_list(F.struct("movie_id", "deviation")).alias("history"))
+        .selectExpr(*tile, "history.movie_id AS movie_ids", "history.deviation AS deviations")
     )
-    terms = listeners.repartition(n_partitions, *tile).join(
-        opinions.repartition(n_partitions, *tile), tile
+    lengths = matrix.users.selectExpr("user_id AS neighbor_id", "n_ratings")
+    others = matrix.attach_mean(weights.select(*WEIGHT_KEY, "weight")).join(lengths, "neighbor_id")
+    themselves = matrix.users.selectExpr("user_id", "user_id AS neighbor_id", "n_ratings")
+    readers = materialize(others.unionByName(themselves, allowMissingColumns=True))
+    deliveries = (
+        readers.withColumn("block", every_block(n_blocks))
+        .repartition(n_partitions, *tile)
+        .join(histories.hint("merge"), tile)
     )
+    numerator, weight_sum = weighted_sums()
     candidates = (
-        terms.groupBy(RATING_KEY)
+        Grouping.of(readers, "user_id", size="n_ratings")
+        .colocate(deliveries)
+        .selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
+        .selectExpr("*", "deviations[place] AS deviation")
+        .groupBy(RATING_KEY)
         .agg(
-            weighted_estimate(F.max("user_mean"), *weighted_sums()).alias("prediction"),
+            F.max("user_mean").alias("user_mean"),
             F.count("*").alias("n_neighbors"),
+            numerator.alias("numerator"),
+            weight_sum.alias("weight_sum"),
+            F.expr("bool_or(weight IS NULL) AS rated"),
         )
-        .join(matrix.ratings, RATING_KEY, "left_anti")
+        .where("NOT rated")
+        .select(*RATING_KEY, weighted_estimate().alias("prediction"), "n_neighbors")
     )
     order = [nine_decimals(F.col("prediction")).desc(), F.desc("n_neighbors"), "movie_id"]
     return top_per_group(candidates, "user_id", order, n).select(

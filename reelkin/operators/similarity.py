@@ -10,13 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.columns import WEIGHT_KEY
+from reelkin.columns import RATING_KEY, WEIGHT_KEY
 from reelkin.functions.salting import block_of, every_block
 from reelkin.functions.stars import nine_decimals
+from reelkin.operators.grouping import top_per_group
 from reelkin.operators.joins import join_shared
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.overlap import OverlapLimits, cosine, cosine_sums, shared_cosines
-from reelkin.operators.ranking import top_per_group
 from reelkin.sources.workspace import materialize
 
 MIN_SHARED = 4
@@ -26,15 +26,15 @@ MOVIE_PAIR = ["movie_id", "similar_movie_id"]
 _DENSE_BLOCK = 1_000
 
 
-def scaled_deviation(n_ratings: Column, rating_sum: Column) -> Column:
+def scaled_deviation(n_ratings: str, rating_sum: str) -> Column:
     """A rating's deviation from its user's mean, times the user's number of ratings.
 
     The factor cancels in a user similarity and leaves no division, so the sums are exact for half
     stars and a similarity that lies on a threshold is never pushed across it. For other ratings,
     what floating point leaves of a zero deviation is set to zero.
     """
-    scaled = n_ratings * F.col("rating") - rating_sum
-    return F.when(F.abs(scaled) > 1e-12 * F.abs(rating_sum), scaled).otherwise(0.0)
+    scaled = f"{n_ratings} * rating - {rating_sum}"
+    return F.expr(f"if(abs({scaled}) > 1e-12 * abs({rating_sum}), {scaled}, 0)")
 
 
 def user_similarities(
@@ -47,13 +47,13 @@ def user_similarities(
 
     With ``involving``, a stored table of distinct user_id, only these users' pairs are computed.
     """
-    ratings, wanted = _scaled_ratings(matrix), None
-    if involving is not None:
-        flags = involving.select("user_id", F.lit(True).alias("involved"))
-        ratings, wanted = ratings.join(flags, "user_id", "left"), F.col("involved")
-    cosines = shared_cosines(_user_cells(ratings), min_shared, wanted=wanted, limits=limits)
-    pairs = _named_pairs(cosines, WEIGHT_KEY)
-    return pairs if involving is None else pairs_involving(pairs, involving)
+    if involving is None:
+        cosines = shared_cosines(_user_cells(matrix), min_shared, limits=limits)
+        return _named_pairs(cosines, WEIGHT_KEY)
+    flags = involving.selectExpr("user_id AS id", "true AS involved")
+    cells = materialize(_user_cells(matrix).join(flags, "id", "left"))
+    cosines = shared_cosines(cells, min_shared, wanted=F.col("involved"), limits=limits)
+    return pairs_involving(_named_pairs(cosines, WEIGHT_KEY), involving)
 
 
 def most_user_similarities(
@@ -64,8 +64,8 @@ def most_user_similarities(
     The movies with more than ``mainstream_above`` raters cause most of the work and say least
     about taste. A user's most popular ones therefore count in similarities but find no pairs.
     """
-    cells = _user_cells(_scaled_ratings(matrix))
-    limits = OverlapLimits(popular_above=mainstream_above)
+    cells = _user_cells(matrix)
+    limits = OverlapLimits(crowded_above=mainstream_above)
     return _named_pairs(shared_cosines(cells, min_shared, limits=limits, exact=False), WEIGHT_KEY)
 
 
@@ -73,12 +73,9 @@ def movie_similarities(
     matrix: RatingMatrix, min_shared: int = MIN_SHARED, limits: OverlapLimits = OverlapLimits()
 ) -> DataFrame:
     """Every pair of movies that has a similarity over its shared raters' deviations, once."""
-    sizes = materialize(matrix.ratings.groupBy("movie_id").agg(F.count("*").alias("size")))
-    cells = (
-        matrix.deviations()
-        .join(sizes, "movie_id")
-        .withColumnsRenamed({"movie_id": "id", "user_id": "feature", "deviation": "value"})
-    )
+    cells = matrix.train.selectExpr("movie_id AS id", "user_id AS feature", "deviation AS value")
+    sizes = materialize(cells.groupBy("id").agg(F.count("*").alias("size")))
+    cells = materialize(cells.join(sizes, "id"))
     return _named_pairs(shared_cosines(cells, min_shared, limits=limits), MOVIE_PAIR)
 
 
@@ -112,7 +109,7 @@ def pairs_involving(pairs: DataFrame, users: DataFrame) -> DataFrame:
 
 def co_ratings(matrix: RatingMatrix, user_pairs: DataFrame) -> DataFrame:
     """One row per given user pair and movie that both have rated, with both deviations."""
-    return _co_rated(user_pairs, matrix.deviations(), "deviation")
+    return _co_rated(user_pairs, matrix.train.select(*RATING_KEY, "deviation"), "deviation")
 
 
 def pair_similarities(
@@ -122,7 +119,7 @@ def pair_similarities(
     unordered = {"low": F.least(*WEIGHT_KEY), "high": F.greatest(*WEIGHT_KEY)}
     keyed = user_pairs.withColumns(unordered)
     once = keyed.select(*unordered).distinct().toDF(*WEIGHT_KEY)
-    shared = _co_rated(once, _scaled_ratings(matrix).drop("n_ratings"), "scaled")
+    shared = _co_rated(once, _scaled_ratings(matrix), "scaled")
     found = _summarize(shared, min_shared).withColumnsRenamed(dict(zip(WEIGHT_KEY, unordered)))
     return _zero_filled(keyed.join(found, list(unordered), "left").drop(*unordered))
 
@@ -145,21 +142,19 @@ def dense_rows(matrix: RatingMatrix, users: DataFrame, min_shared: int = MIN_SHA
         .select(F.explode("user_ids").alias("user_id"), "neighbor_id")
         .where(F.col("user_id") != F.col("neighbor_id"))
     )
-    own, theirs = _two_sides(_scaled_ratings(matrix).drop("n_ratings"), "scaled")
+    own, theirs = _two_sides(_scaled_ratings(matrix), "scaled")
     shared = materialize(own.join(listed, "user_id")).join(theirs, "movie_id")
     return _zero_filled(grid.join(_summarize(shared, min_shared), WEIGHT_KEY, "left"))
 
 
-def _scaled_ratings(matrix: RatingMatrix) -> DataFrame:
-    scaled = scaled_deviation(F.col("n_ratings"), F.col("rating_sum"))
-    ratings = matrix.ratings.join(matrix.users, "user_id")
-    return ratings.select("user_id", "movie_id", "n_ratings", scaled.alias("scaled"))
+def _user_cells(matrix: RatingMatrix) -> DataFrame:
+    scaled = scaled_deviation("n_ratings", "rating_sum")
+    cells = matrix.train.select("user_id", "movie_id", "n_ratings", scaled)
+    return cells.toDF("id", "feature", "size", "value")
 
 
-def _user_cells(scaled_ratings: DataFrame) -> DataFrame:
-    return scaled_ratings.withColumnsRenamed(
-        {"user_id": "id", "movie_id": "feature", "n_ratings": "size", "scaled": "value"}
-    )
+def _scaled_ratings(matrix: RatingMatrix) -> DataFrame:
+    return _user_cells(matrix).drop("size").toDF("user_id", "movie_id", "scaled")
 
 
 def _named_pairs(cosines: DataFrame, key: list[str]) -> DataFrame:
@@ -177,7 +172,7 @@ def _two_sides(ratings: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _co_rated(user_pairs: DataFrame, ratings: DataFrame, value: str) -> DataFrame:
-    own, theirs = _two_sides(materialize(ratings), value)
+    own, theirs = _two_sides(ratings, value)
     return join_shared(user_pairs.select(WEIGHT_KEY), own, theirs, "movie_id")
 
 

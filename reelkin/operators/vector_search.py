@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.arrow import Batches, map_batches, to_matrix
 from reelkin.functions.salting import block_count, block_of
-from reelkin.operators.ranking import top_per_group
+from reelkin.operators.grouping import top_per_group
 from reelkin.session import shuffle_partitions
 from reelkin.sources.workspace import materialize
 

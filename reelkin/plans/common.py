@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.jobs.inputs import read_holdout, read_neighbor_model, read_weights
+from reelkin.jobs.inputs import read_matrix, read_neighbor_model
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.presets import POSITIVE, Preset
-from reelkin.session import concurrently
 from reelkin.sources.tables import TABLE_SCHEMAS, read_table
 
 
@@ -19,21 +18,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, *paths(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def holdout(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix, DataFrame]:
-    """The training matrix and the held-out ratings."""
-    return read_holdout(spark, *paths(data_dir, "ratings", "holdout_pairs"))
+def holdout_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
+    """The current ratings, split by the hold-out pairs."""
+    return read_matrix(spark, *paths(data_dir, "ratings", "holdout_pairs"))
 
 
-def holdout_with_weights(
+def holdout_model(
     spark: SparkSession, data_dir: str, preset: Preset | None
-) -> tuple[RatingMatrix, DataFrame, DataFrame]:
-    """The training matrix, the stored weights that pass the preset, and the held-out ratings."""
-    (matrix, validation), weights = concurrently(
-        spark,
-        lambda: holdout(spark, data_dir),
-        lambda: read_weights(spark, *paths(data_dir, "neighbor_weights"), preset),
-    )
-    return matrix, weights, validation
+) -> tuple[RatingMatrix, DataFrame]:
+    """The ``holdout_matrix``, and the stored weights that pass the preset, if one is given."""
+    ratings, weights, holdout = paths(data_dir, "ratings", "neighbor_weights", "holdout_pairs")
+    return read_neighbor_model(spark, ratings, weights, preset, holdout)
 
 
 def full_model(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix, DataFrame]:

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.audits import coverage
 from reelkin.operators.baseline import fit_biases
-from reelkin.operators.cleaning import distinct_pairs, distinct_users, latest_ratings
+from reelkin.operators.cleaning import distinct_pairs, distinct_users
 from reelkin.operators.evaluation import (
     compare_rules,
     confusion_matrix,
     error_per_support,
     worst_movies,
 )
-from reelkin.operators.matrix import training_rows
+from reelkin.operators.matrix import training_ratings
 from reelkin.operators.prediction import nearest_weights, predict
 from reelkin.operators.presets import POSITIVE, PRESETS, SIGNED
 from reelkin.operators.recommendation import LIKED_FROM, list_quality, recommend
 from reelkin.operators.similarity import as_weights, user_similarities
 from reelkin.operators.validation import backtest, cross_validate, sampled_error
-from reelkin.plans.common import holdout, holdout_with_weights, table
+from reelkin.plans.common import holdout_matrix, holdout_model, table
 from reelkin.sources.workspace import materialize
 
 FLOOR_PCTS = range(0, 100, 10)
@@ -28,43 +28,43 @@ NEIGHBOR_COUNTS = (5, 10, 20, 50, 100)
 
 def preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error and coverage of the three presets, and of the user's mean alone."""
-    matrix, validation = holdout(spark, data_dir)
+    matrix = holdout_matrix(spark, data_dir)
     fewest = min(preset.min_shared for preset in PRESETS.values())
     weights = as_weights(materialize(user_similarities(matrix, fewest)))
     rules = {
         name: preset.accepts() & (F.col("n_shared") >= preset.min_shared)
         for name, preset in PRESETS.items()
     }
-    return compare_rules(matrix, weights, validation, "method", rules | {"user_mean": F.lit(False)})
+    return compare_rules(matrix, weights, "method", rules | {"user_mean": F.lit(False)})
 
 
 def weight_floor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error and coverage of the stored weights at ten floors."""
-    matrix, weights, validation = holdout_with_weights(spark, data_dir, SIGNED)
+    matrix, weights = holdout_model(spark, data_dir, SIGNED)
     rules = {pct: F.col("weight") >= pct / 100 for pct in FLOOR_PCTS}
-    return compare_rules(matrix, weights.where("weight > 0"), validation, "floor_pct", rules)
+    return compare_rules(matrix, weights.where("weight > 0"), "floor_pct", rules)
 
 
 def min_overlap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error and coverage for six numbers of movies that a similarity needs."""
-    matrix, validation = holdout(spark, data_dir)
+    matrix = holdout_matrix(spark, data_dir)
     similarities = user_similarities(matrix, min(MIN_SHARED_CHOICES))
-    weights = materialize(POSITIVE.neighbors(as_weights(similarities)))
+    weights = as_weights(materialize(similarities.where(POSITIVE.accepts("similarity"))))
     rules = {least: F.col("n_shared") >= least for least in MIN_SHARED_CHOICES}
-    return compare_rules(matrix, weights, validation, "min_shared", rules)
+    return compare_rules(matrix, weights, "min_shared", rules)
 
 
 def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error and coverage for five numbers of nearest users."""
-    matrix, validation = holdout(spark, data_dir)
+    matrix = holdout_matrix(spark, data_dir)
     weights = nearest_weights(matrix, max(NEIGHBOR_COUNTS))
     rules = {k: F.col("rank") <= k for k in NEIGHBOR_COUNTS}
-    return compare_rules(matrix, weights, validation, "k", rules)
+    return compare_rules(matrix, weights, "k", rules)
 
 
 def user_cf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on each of five folds, with means and similarities refitted for each."""
-    return cross_validate(latest_ratings(table(spark, data_dir, "ratings")))
+    return cross_validate(table(spark, data_dir, "ratings"))
 
 
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,22 +74,22 @@ def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_rmse_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error, estimated from a random tenth of the scorable pairs."""
-    return sampled_error(*holdout(spark, data_dir), fraction=0.1)
+    return sampled_error(holdout_matrix(spark, data_dir), fraction=0.1)
 
 
 def holdout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out pairs get a neighbour-based score, only a mean, or nothing at all."""
-    matrix, weights, validation = holdout_with_weights(spark, data_dir, POSITIVE)
-    return coverage(matrix, weights, validation, table(spark, data_dir, "holdout_pairs"))
+    matrix, weights = holdout_model(spark, data_dir, POSITIVE)
+    return coverage(matrix, weights, table(spark, data_dir, "holdout_pairs"))
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and NDCG of each user's top ten against the held-out movies they liked."""
-    matrix, weights, validation = holdout_with_weights(spark, data_dir, POSITIVE)
-    liked = validation.where(F.col("rating") >= LIKED_FROM)
+    matrix, weights = holdout_model(spark, data_dir, POSITIVE)
+    liked = matrix.scorable.where(F.col("rating") >= LIKED_FROM)
     users = materialize(distinct_users(liked))
     lists = recommend(matrix, weights.join(users, "user_id", "left_semi"))
-    return list_quality(lists, matrix.attach_mean(liked))
+    return list_quality(lists, liked)
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +110,10 @@ def worst_predicted_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def bias_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out pairs predicted from user and movie offsets alone, as a baseline."""
     pairs = table(spark, data_dir, "holdout_pairs")
-    ratings = latest_ratings(table(spark, data_dir, "ratings")).drop("rated_at")
-    return fit_biases(materialize(training_rows(ratings, pairs))).predict(distinct_pairs(pairs))
+    train = materialize(training_ratings(table(spark, data_dir, "ratings"), pairs))
+    return fit_biases(train).predict(distinct_pairs(pairs))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predict(*holdout_with_weights(spark, data_dir, POSITIVE))
+    matrix, weights = holdout_model(spark, data_dir, POSITIVE)
+    return predict(matrix, weights, matrix.scorable)

@@ -18,7 +18,7 @@ from reelkin.operators.prediction import (
 from reelkin.operators.presets import POSITIVE, SIGNED, STRONG, Preset
 from reelkin.operators.recommendation import exposure, recommend
 from reelkin.operators.similarity import movie_similarities
-from reelkin.plans.common import full_model, holdout, holdout_with_weights, paths, table
+from reelkin.plans.common import full_model, holdout_matrix, holdout_model, paths, table
 from reelkin.sources.workspace import new_folder
 
 
@@ -60,15 +60,15 @@ def user_cf_two_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings, predicted from each user's ten nearest users."""
-    matrix, validation = holdout(spark, data_dir)
-    scored = predict(matrix, nearest_weights(matrix), validation)
+    matrix = holdout_matrix(spark, data_dir)
+    scored = predict(matrix, nearest_weights(matrix), matrix.scorable)
     return scored.select(*RATING_KEY, "rating", "prediction", "n_neighbors")
 
 
 def movie_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ratings, predicted from each user's own ratings of similar movies."""
-    matrix, validation = holdout(spark, data_dir)
-    scored = predict_from_movies(matrix, movie_similarities(matrix), validation)
+    matrix = holdout_matrix(spark, data_dir)
+    scored = predict_from_movies(matrix, movie_similarities(matrix), matrix.scorable)
     return scored.select(*RATING_KEY, "rating", "prediction", "n_neighbors")
 
 
@@ -80,7 +80,7 @@ def cold_start_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which neighbours moved each requested prediction, in which direction and how far."""
-    matrix, weights, _ = holdout_with_weights(spark, data_dir, SIGNED)
+    matrix, weights = holdout_model(spark, data_dir, SIGNED)
     targets = matrix.attach_mean(distinct_pairs(table(spark, data_dir, "probe_pairs")))
     return contributions(neighbor_terms(matrix, weights, targets))
 
@@ -94,7 +94,7 @@ def user_cf_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each movie is recommended beside how often it is rated, to show popularity bias."""
     matrix, weights = full_model(spark, data_dir)
-    return exposure(matrix.ratings, recommend(matrix, weights))
+    return exposure(matrix.train, recommend(matrix, weights))
 
 
 def _predict_files(

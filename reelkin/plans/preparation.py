@@ -6,10 +6,10 @@ from reelkin.columns import RATING_KEY
 from reelkin.jobs.preparation import clean_ratings, export_user_means, split_holdout
 from reelkin.jobs.rating_store import upsert_ratings
 from reelkin.operators.audits import matrix_summary
-from reelkin.operators.cleaning import drop_incomplete, latest_ratings
-from reelkin.operators.matrix import training_rows
+from reelkin.operators.cleaning import drop_incomplete
+from reelkin.operators.matrix import training_ratings
 from reelkin.operators.sketches import monthly_growth
-from reelkin.plans.common import holdout, paths, table
+from reelkin.plans.common import holdout_matrix, paths, table
 from reelkin.sources.workspace import new_folder
 
 
@@ -27,19 +27,19 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, density and skew of the training matrix, for sizing a run."""
-    ratings = latest_ratings(table(spark, data_dir, "ratings"))
-    return matrix_summary(training_rows(ratings, table(spark, data_dir, "holdout_pairs")))
+    ratings = table(spark, data_dir, "ratings")
+    return matrix_summary(training_ratings(ratings, table(spark, data_dir, "holdout_pairs")))
 
 
 def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training rating less its user's mean, which makes harsh and kind raters comparable."""
-    matrix, _ = holdout(spark, data_dir)
-    return matrix.centered().select(*RATING_KEY, "rating", "user_mean", "deviation")
+    matrix = holdout_matrix(spark, data_dir)
+    return matrix.train.select(*RATING_KEY, "rating", "user_mean", "deviation")
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's training movies and deviations in one row, for lookup and export."""
-    matrix, _ = holdout(spark, data_dir)
+    matrix = holdout_matrix(spark, data_dir)
     return matrix.profiles()
 
 

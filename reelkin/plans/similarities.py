@@ -15,7 +15,7 @@ from reelkin.operators.similarity import (
     nearest,
     user_similarities,
 )
-from reelkin.plans.common import holdout, paths, table
+from reelkin.plans.common import holdout_matrix, paths, table
 from reelkin.sources.workspace import new_folder
 
 
@@ -37,34 +37,34 @@ def similarity_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_k_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten nearest users."""
-    matrix, _ = holdout(spark, data_dir)
+    matrix = holdout_matrix(spark, data_dir)
     neighbors = nearest(user_similarities(matrix))
     return neighbors.select("user_id", "rank", "neighbor_id", "n_shared", "similarity")
 
 
 def approx_top_k_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most of every user's ten nearest users, with their true similarities, for less work."""
-    matrix, _ = holdout(spark, data_dir)
+    matrix = holdout_matrix(spark, data_dir)
     neighbors = nearest(most_user_similarities(matrix))
     return neighbors.select("user_id", "rank", "neighbor_id", "similarity")
 
 
 def movie_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's ten most similar movies."""
-    matrix, _ = holdout(spark, data_dir)
+    matrix = holdout_matrix(spark, data_dir)
     neighbors = nearest(movie_similarities(matrix), key=MOVIE_PAIR)
     return neighbors.select("movie_id", "rank", "similar_movie_id", "n_shared", "similarity")
 
 
 def dense_similarity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of each user under audit to every other user, zeros included."""
-    matrix, _ = holdout(spark, data_dir)
+    matrix = holdout_matrix(spark, data_dir)
     return dense_rows(matrix, distinct_users(table(spark, data_dir, "audit_pairs")))
 
 
 def similarity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of all ordered user pairs fall on each side of the neighbour thresholds."""
-    matrix, _ = holdout(spark, data_dir)
+    matrix = holdout_matrix(spark, data_dir)
     return similarity_bands(matrix, user_similarities(matrix))
 
 

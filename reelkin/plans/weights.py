@@ -11,7 +11,7 @@ from reelkin.operators.graph import linked_groups, mutual_links, strongest_paths
 from reelkin.operators.presets import SIGNED, STRONG
 from reelkin.operators.similarity import co_ratings
 from reelkin.operators.sketches import weight_percentiles
-from reelkin.plans.common import holdout_with_weights, paths, table
+from reelkin.plans.common import holdout_model, paths, table
 from reelkin.sources.workspace import new_folder
 
 
@@ -28,20 +28,20 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weight beside the similarity that the training ratings give now."""
-    matrix, weights, _ = holdout_with_weights(spark, data_dir, preset=None)
+    matrix, weights = holdout_model(spark, data_dir, preset=None)
     return weight_drift(matrix, weights)
 
 
 def co_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each strong weight: the movies both users rated, with both deviations."""
-    matrix, weights, _ = holdout_with_weights(spark, data_dir, STRONG)
+    matrix, weights = holdout_model(spark, data_dir, STRONG)
     shared = co_ratings(matrix, weights)
     return shared.select(*WEIGHT_KEY, "movie_id", "user_deviation", "neighbor_deviation")
 
 
 def neighbor_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's usable neighbours under each rule; a user with none can only get their mean."""
-    matrix, weights, _ = holdout_with_weights(spark, data_dir, SIGNED)
+    matrix, weights = holdout_model(spark, data_dir, SIGNED)
     return neighbor_counts(matrix, weights)
 
 

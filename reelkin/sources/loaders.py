@@ -49,9 +49,8 @@ def load_pairs(
     quarantine_path: str,
     line_format: LineFormat = formats.parse_pair_csv,
 ) -> DataFrame:
-    """The distinct user and movie pairs of text files, each with the number of its lines."""
-    rows = _accept(line_format(read_lines(spark, path)), quarantine_path)
-    return rows.groupBy(RATING_KEY).agg(F.count("*").alias("n_lines"))
+    """One row per line of text files that gives a user and a movie; repeats are kept."""
+    return _accept(line_format(read_lines(spark, path)), quarantine_path).select(RATING_KEY)
 
 
 def load_weights(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:

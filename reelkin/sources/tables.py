@@ -27,6 +27,26 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """A table of raw ratings."""
+    return read_table(spark, path, RATINGS_SCHEMA)
+
+
+def read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """A table of raw user and movie pairs."""
+    return read_table(spark, path, PAIRS_SCHEMA)
+
+
+def read_weights(spark: SparkSession, path: str) -> DataFrame:
+    """A table of raw user-to-user weights."""
+    return read_table(spark, path, WEIGHTS_SCHEMA)
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A table of raw rating events."""
+    return read_table(spark, path, FEED_SCHEMA)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the written rows. An existing path is an error."""
     rows.write.parquet(path)

@@ -41,7 +41,7 @@ def track_daily_error(
     days = VersionedTable(spark, f"{output_path}/daily_error", _ERRORS_SCHEMA, ["day"])
 
     def score(events: DataFrame, number: int) -> None:
-        pairs = materialize(distinct_pairs(events))
+        pairs = materialize(matrix.attach_mean(distinct_pairs(events)))
         predictions = predict(matrix, weights.join(pairs, "user_id", "left_semi"), pairs)
         increments = (
             events.join(predictions, RATING_KEY, "left")

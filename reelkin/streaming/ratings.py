@@ -9,7 +9,7 @@ from reelkin.session import concurrently
 from reelkin.sources.formats import parse_rating_csv
 from reelkin.sources.lines import is_line_table, number_lines, with_file_position
 from reelkin.sources.loaders import QUARANTINE_SCHEMA, sort_out
-from reelkin.sources.tables import FEED_SCHEMA, LINES_SCHEMA, RATINGS_SCHEMA, read_table
+from reelkin.sources.tables import FEED_SCHEMA, LINES_SCHEMA, read_ratings
 from reelkin.sources.versions import VersionedTable
 from reelkin.sources.workspace import materialize
 from reelkin.streaming.runner import Pace, run_batches, stream_table, stream_text
@@ -75,7 +75,7 @@ def track_user_means(
         store.commit(changes, number)
 
     if not means.has_version():
-        store.load_once(read_table(spark, ratings_path, RATINGS_SCHEMA))
+        store.load_once(read_ratings(spark, ratings_path))
         adjust_means(store.table.read().withColumn("replaced_rating", F.lit(None).cast("double")), 0)
     run_batches(stream_table(spark, feed_path, FEED_SCHEMA, pace), update, output_path, pace)
     return means.read().drop("rating_sum")

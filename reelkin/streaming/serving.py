@@ -32,7 +32,7 @@ def answer_requests(
     answers = VersionedTable(spark, f"{output_path}/predictions", schema)
 
     def answer(batch: DataFrame, number: int) -> None:
-        pairs = materialize(distinct_pairs(batch))
+        pairs = materialize(matrix.attach_mean(distinct_pairs(batch)))
         if answers.has_version():
             repeated = answers.read().join(pairs, RATING_KEY, "left_semi")
             pairs = materialize(pairs.join(repeated, RATING_KEY, "left_anti"))
