@@ -1,14 +1,91 @@
-"""Comparing results, and querying a data folder with DuckDB."""
+"""Building test inputs, comparing results, and querying a data folder with DuckDB."""
 
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.sources.tables import TABLE_SCHEMAS
+from reelkin.operators.matrix import RatingMatrix
+from reelkin.sources.tables import PAIRS_SCHEMA, RATINGS_SCHEMA, TABLE_SCHEMAS
+from tests.samples import NEW_YEAR
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<double>": pa.list_(pa.float64()),
+}
+
+
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    """Tuples as an Arrow table with a Spark schema such as 'id bigint, name string'."""
+    fields = [column.split() for column in schema.split(", ")]
+    arrow_schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Tuples as a DataFrame that needs no Python worker to be read."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def dated(ratings: dict) -> list[tuple]:
+    """Stars by (user, movie) as rows of a ratings table."""
+    return [(*pair, float(stars), NEW_YEAR) for pair, stars in ratings.items()]
+
+
+def matrix_of(spark: SparkSession, ratings: dict, holdout: Iterable[tuple] = ()) -> RatingMatrix:
+    """The matrix of stars by (user, movie)."""
+    raw = frame(spark, dated(ratings), RATINGS_SCHEMA)
+    return RatingMatrix.of(raw, frame(spark, holdout, PAIRS_SCHEMA))
+
+
+def write_rows(path: Path, rows: Iterable[tuple], schema: str) -> str:
+    """Write tuples as one Parquet file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+    return str(path)
+
+
+def write_folder(folder: Path, **tables: list[tuple]) -> str:
+    """Write tables of a data folder and return its path."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", rows, TABLE_SCHEMAS[name])
+    return str(folder)
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write a text file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
+@contextmanager
+def started_together(function, cases: Iterable) -> Iterator[dict[object, Future]]:
+    """Start ``function(case)`` for all cases; one at a time, tiny Spark jobs leave cores idle."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(function, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_close(actual: dict, expected: dict, tolerance: float = 1e-9) -> None:
+    """Both have the same keys, and numbers or tuples of numbers that agree."""
+    assert actual.keys() == expected.keys()
+    for key, value in expected.items():
+        assert actual[key] == pytest.approx(value, abs=tolerance), key
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
