@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY, WEIGHT_KEY
+from reelkin.operators.grouping import Grouping
 
 RATING_COLUMNS = [*RATING_KEY, "rating", "rated_at"]
 
@@ -75,28 +76,30 @@ def cleaning_outcomes(ratings: DataFrame) -> DataFrame:
     """What ``latest_ratings`` does with each raw row: its columns, ``outcome`` and ``n_rows``.
 
     Equal rows with the same outcome are counted in ``n_rows`` and not listed, so a flood of copies
-    collapses before the first shuffle.
+    collapses before it is shuffled.
     """
-    copies = ratings.groupBy(RATING_COLUMNS).agg(F.count("*").alias("n_copies"))
-    complete = is_complete(RATING_COLUMNS)
-    incomplete = copies.where(~complete).select(
-        *RATING_COLUMNS,
+    fault = (
         F.when(~is_complete(RATING_KEY), "null_id")
         .when(F.col("rating").isNull(), "null_rating")
         .otherwise("null_time")
-        .alias("outcome"),
-        F.col("n_copies").alias("n_rows"),
     )
-    versions = copies.where(complete)
-    winners = versions.groupBy(RATING_KEY).agg(F.max(recency()).alias("winner"))
+    incomplete = (
+        ratings.where(~is_complete(RATING_COLUMNS))
+        .groupBy(*RATING_COLUMNS, fault.alias("outcome"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+    complete = usable_ratings(ratings)
+    by_pair = Grouping.of(complete, *RATING_KEY)
+    versions = by_pair.colocate(complete).groupBy(RATING_COLUMNS).count()
     first_copy = F.struct(
         F.when(recency() == F.col("winner"), KEPT).otherwise("superseded").alias("outcome"),
         F.lit(1).cast("bigint").alias("n_rows"),
     )
-    other_copies = F.struct(
-        F.lit("repeat").alias("outcome"), (F.col("n_copies") - 1).alias("n_rows")
-    )
-    sorted_out = versions.join(winners.hint("rebalance"), RATING_KEY).select(
-        *RATING_COLUMNS, F.inline(F.array(first_copy, other_copies))
+    other_copies = F.struct(F.lit("repeat").alias("outcome"), (F.col("count") - 1).alias("n_rows"))
+    return (
+        by_pair.with_totals(versions, winner=F.max(recency()))
+        .select(*RATING_COLUMNS, F.inline(F.array(first_copy, other_copies)))
+        .where(F.col("n_rows") > 0)
+        .unionByName(incomplete)
     )
-    return incomplete.unionByName(sorted_out.where(F.col("n_rows") > 0))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY
+from reelkin.functions.sampling import uniform_hash
 from reelkin.functions.stars import (
     BUCKET_LABELS,
     nine_decimals,
@@ -138,5 +139,4 @@ def worst_movies(scored: DataFrame, n: int) -> DataFrame:
 
 def in_sample(fraction: float, seed: int = 0) -> Column:
     """Whether a pair is drawn. Unlike ``sample``, the draw does not depend on the partitioning."""
-    uniform = F.xxhash64(F.lit(seed), *RATING_KEY) / 2.0**64 + 0.5
-    return uniform < fraction
+    return uniform_hash(*RATING_KEY, seed=seed) < fraction

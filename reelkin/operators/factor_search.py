@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.columns import RATING_KEY
 from reelkin.functions.vectors import unit_vector
 from reelkin.operators.factorization import FactorModel
+from reelkin.operators.grouping import top_per_group
 from reelkin.operators.vector_search import VectorIndex
 from reelkin.session import concurrently
 from reelkin.sources.workspace import materialize
@@ -35,9 +36,12 @@ def nearest_users(model: FactorModel, users: DataFrame, k: int) -> DataFrame:
     """
     size = model.settings.n_factors
     tastes = model.users.select("user_id", unit_vector("factors", size).alias("vector"))
+    # Users with the same ratings have the same vector and tie everywhere, and no list needs more
+    # than k of them besides its own user.
+    contenders = top_per_group(tastes, "vector", ["user_id"], k + 1).drop("rank")
     index, queries = concurrently(
         users.sparkSession,
-        lambda: VectorIndex.of(tastes.toDF("item_id", "vector"), size),
+        lambda: VectorIndex.of(materialize(contenders.toDF("item_id", "vector")), size),
         lambda: materialize(tastes.join(users, "user_id", "left_semi").toDF("query_id", "vector")),
     )
     themselves = queries.select("query_id", F.col("query_id").alias("item_id"))

@@ -13,32 +13,35 @@ HOT_GROUP_SIZE = 100_000
 
 @dataclass(frozen=True)
 class Grouping:
-    """A key column, and whether any of its groups is too large to be given to a single task."""
+    """Key columns, and whether any of their groups is too large to be given to a single task."""
 
-    key: str
+    keys: tuple[str, ...]
     has_hot_group: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, size: str | None = None) -> Self:
-        """Measure the groups, by their number of rows or by the sum of a ``size`` column."""
-        amounts = rows.groupBy(key).agg((F.sum(size) if size else F.count("*")).alias("amount"))
-        return cls(key, not amounts.where(f"amount > {HOT_GROUP_SIZE}").isEmpty())
+    def of(cls, rows: DataFrame, *keys: str, size: str | None = None) -> Self:
+        """Measure the groups, by their number of rows or by the sum of a ``size`` column.
+
+        The keys must not be null, here or in the rows that the other methods are given.
+        """
+        amounts = rows.groupBy(*keys).agg((F.sum(size) if size else F.count("*")).alias("amount"))
+        return cls(keys, not amounts.where(f"amount > {HOT_GROUP_SIZE}").isEmpty())
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Bring each group together, unless one is hot.
 
-        Aggregations and windows whose keys include this one then need no shuffle of their own.
+        Aggregations and windows whose keys include these then need no shuffle of their own.
         """
-        return rows if self.has_hot_group else rows.repartition(self.key)
+        return rows if self.has_hot_group else rows.repartition(*self.keys)
 
     def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         """Add aggregates over each row's whole group."""
         if not self.has_hot_group:
-            group = Window.partitionBy(self.key)
+            group = Window.partitionBy(*self.keys)
             return rows.withColumns({name: total.over(group) for name, total in totals.items()})
         rows = materialize(rows)
-        summary = rows.groupBy(self.key).agg(*(total.alias(name) for name, total in totals.items()))
-        return rows.join(materialize(summary), self.key)
+        named = [total.alias(name) for name, total in totals.items()]
+        return rows.join(materialize(rows.groupBy(*self.keys).agg(*named)), list(self.keys))
 
     def with_position(self, rows: DataFrame, *order: str) -> DataFrame:
         """Add each row's ``position`` in its group, from 0. The order must be free of ties.
@@ -46,17 +49,19 @@ class Grouping:
         A hot group is spread by range. Each partition numbers its own rows, and is then offset by
         the group's rows in earlier partitions.
         """
+        group = Window.partitionBy(*self.keys)
         if not self.has_hot_group:
-            in_order = Window.partitionBy(self.key).orderBy(*order)
-            return rows.withColumn("position", F.row_number().over(in_order).cast("bigint") - 1)
-        run = [self.key, "part"]
+            number = F.row_number().over(group.orderBy(*order))
+            return rows.withColumn("position", number.cast("bigint") - 1)
+        run = [*self.keys, "part"]
         ranged = materialize(
-            rows.repartitionByRange(self.key, *order)
-            .sortWithinPartitions(self.key, *order)
-            .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+            rows.repartitionByRange(*self.keys, *order)
+            .sortWithinPartitions(*self.keys, *order)
+            .withColumn("part", F.spark_partition_id())
+            .withColumn("serial", F.monotonically_increasing_id())
         )
         runs = ranged.groupBy(run).agg(F.min("serial").alias("first"), F.count("*").alias("n"))
-        rows_so_far = F.sum("n").over(Window.partitionBy(self.key).orderBy("part"))
+        rows_so_far = F.sum("n").over(group.orderBy("part"))
         offsets = runs.select(*run, (rows_so_far - F.col("n") - F.col("first")).alias("offset"))
         return ranged.join(materialize(offsets), run).select(
             *rows.columns, (F.col("serial") + F.col("offset")).alias("position")
@@ -66,8 +71,8 @@ class Grouping:
 def top_per_group(rows: DataFrame, group: str, order: list[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies such a limit in every map task before it shuffles, so the task that finishes a
-    huge group receives only ``k`` rows from each of them.
+    For k below 1,000, Spark applies this limit in every map task before it shuffles, so the task
+    that finishes a huge group receives only ``k`` rows from each of them.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.salting import block_count, block_of, every_block
+from reelkin.operators.grouping import top_per_group
 from reelkin.session import shuffle_partitions
 from reelkin.sources.workspace import materialize
 
@@ -65,8 +66,8 @@ def shared_cosines(
     value columns, which are null where a variant lacks the cell, and the two results carry the
     same suffixes. If ``wanted`` picks some rows, pairs without any of them may be left out.
 
-    Unless ``exact``, a row carries up to half of its cells. That saves the costliest joins but
-    misses the pairs that share only carried features. Every pair found still has its true cosine.
+    Unless ``exact``, two shortcuts are taken that lose some pairs but alter no cosine. A row
+    carries up to half of its cells, and pairs that disagree on their other features are dropped.
     """
     standing = (
         F.when(F.col("size") > limits.hub_above, _HUB)
@@ -82,18 +83,25 @@ def shared_cosines(
         .drop("n_hubs")
     )
 
+    # Usually so few features are crowded that every row can carry all of them.
     if exact and len(few := crowded.take(n_safe + 1)) <= n_safe:
         is_crowded = F.col("feature").isin([row.feature for row in few])
-        terms, carried = _striped_terms(cells.where(~is_crowded), layers), cells.where(is_crowded)
+        bundles = _bundles(cells.where(is_crowded), layers)
+        terms = _striped_terms(cells.where(~is_crowded), layers)
     else:
-        capacity = n_safe if exact else f"least({limits.max_carried}, greatest({n_safe}, size / 2))"
         crowded = materialize(crowded)
-        heavy = materialize(_choose_carried(cells.join(crowded, "feature"), capacity))
+        heavy = cells.join(crowded, "feature")
+        ranked = top_per_group(heavy, "id", [F.desc("n_members"), "feature"], limits.max_carried)
+        capacity = n_safe if exact else f"greatest({n_safe}, size / 2)"
+        bundles = _bundles(ranked.where(f"rank <= {capacity}"), layers)
+        tiled = _add_up(_tiled_terms(heavy, bundles, layers, limits.tile_size))
         striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers)
-        tiled = _add_up(_tiled_terms(heavy, layers, limits.tile_size)).repartition("id")
-        terms, carried = striped.unionByName(tiled), heavy.where("carried")
-    sums = _add_carried(_add_up(terms), carried, layers, min_shared)
+        terms = striped.unionByName(tiled.repartition("id"))
 
+    sums = _add_up(terms)
+    if not exact:
+        sums = sums.where(" OR ".join(f"product{layer} >= 0" for layer in layers))
+    sums = _add_carried(sums, bundles, layers, min_shared)
     similarities = {f"similarity{layer}": cosine(min_shared, layer) for layer in layers}
     return (
         sums.withColumns(similarities)
@@ -141,10 +149,11 @@ def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
 
 
-def _choose_carried(heavy: DataFrame, capacity: int | str) -> DataFrame:
-    """Flag as ``carried`` each row's cells on its ``capacity`` most popular crowded features."""
-    popularity_rank = "row_number() OVER (PARTITION BY id ORDER BY n_members DESC, feature)"
-    return heavy.withColumn("carried", F.expr(f"{popularity_rank} <= {capacity}"))
+def _bundles(carried: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """Store each row's few carried cells as one map from feature to values."""
+    entry = F.struct("feature", F.struct(*(f"value{layer}" for layer in layers)))
+    bundle = F.map_from_entries(F.collect_list(entry))
+    return materialize(carried.groupBy("id").agg(bundle.alias("bundle")))
 
 
 def _striped_terms(ordinary: DataFrame, layers: Sequence[str]) -> DataFrame:
@@ -180,12 +189,16 @@ def _striped_terms(ordinary: DataFrame, layers: Sequence[str]) -> DataFrame:
     return _select_terms(matches, layers)
 
 
-def _tiled_terms(heavy: DataFrame, layers: Sequence[str], tile_size: int) -> DataFrame:
+def _tiled_terms(
+    heavy: DataFrame, bundles: DataFrame, layers: Sequence[str], tile_size: int
+) -> DataFrame:
     """The terms between cells of crowded features of which at least one is not carried."""
     fields = ["id", *(f"value{layer}" for layer in layers)]
     tile = ["feature", "block"]
     n_blocks = block_count(F.col("n_members"), tile_size)
     n_partitions = shuffle_partitions(heavy.sparkSession)
+    is_carried = F.expr("bundle IS NOT NULL AND map_contains_key(bundle, feature)")
+    heavy = heavy.join(bundles, "id", "left").withColumn("carried", is_carried)
     own = heavy.where(~F.col("carried")).select(
         "feature", every_block(n_blocks).alias("block"), "standing", *fields
     )
@@ -208,13 +221,9 @@ def _tiled_terms(heavy: DataFrame, layers: Sequence[str], tile_size: int) -> Dat
 
 
 def _add_carried(
-    sums: DataFrame, carried: DataFrame, layers: Sequence[str], min_shared: int
+    sums: DataFrame, bundles: DataFrame, layers: Sequence[str], min_shared: int
 ) -> DataFrame:
     """Add the features that both rows carry to the sums of the pairs that can still qualify."""
-    entry = F.struct("feature", F.struct(*(f"value{layer}" for layer in layers)))
-    bundles = materialize(
-        carried.groupBy("id").agg(F.map_from_entries(F.collect_list(entry)).alias("bundle"))
-    )
     within_reach = " OR ".join(
         f"n_shared{layer} + nvl2(bundle, size(bundle), 0) >= {min_shared}" for layer in layers
     )

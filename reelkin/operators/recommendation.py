@@ -19,47 +19,42 @@ LIST_LENGTH = 10
 LIKED_FROM = 4.0
 
 HISTORY_BLOCK = 256
+LONG_HISTORY = 5_000
 
 
 def recommend(
-    matrix: RatingMatrix, weights: DataFrame, n: int = LIST_LENGTH, block_size: int = HISTORY_BLOCK
+    matrix: RatingMatrix,
+    weights: DataFrame,
+    n: int = LIST_LENGTH,
+    block_size: int = HISTORY_BLOCK,
+    long_history: int = LONG_HISTORY,
 ) -> DataFrame:
     """Each user's ``n`` best unrated movies: user_id, rank, movie_id, prediction, n_neighbors.
 
     Only movies that a neighbour has rated are candidates, so the work follows the weights and not
     the size of the catalogue. Ties go to the movie with more neighbours, then to the lower id.
 
-    Each user is sent their neighbours' histories, as arrays of about ``block_size`` ratings, and
-    their list is made where these arrive. Their own history comes too, without a weight, to rule
-    out what they have rated.
+    Each user is sent their neighbours' histories, and their list is made where these arrive. Their
+    own history comes too, without a weight, to rule out what they have rated. If their busiest
+    neighbour has more than ``long_history`` ratings, they get only the part that can matter.
     """
-    tile = ["neighbor_id", "block"]
-    n_blocks = block_count(F.col("n_ratings"), block_size)
-    n_partitions = shuffle_partitions(weights.sparkSession)
-    histories = (
-        matrix.train.withColumnRenamed("user_id", "neighbor_id")
-        .withColumn("block", block_of("movie_id", n_blocks))
-        .repartition(n_partitions, *tile)
-        .groupBy(tile)
-        .agg(F.collect_list(F.struct("movie_id", "deviation")).alias("history"))
-        .selectExpr(*tile, "history.movie_id AS movie_ids", "history.deviation AS deviations")
-    )
     lengths = matrix.users.selectExpr("user_id AS neighbor_id", "n_ratings")
     others = matrix.attach_mean(weights.select(*WEIGHT_KEY, "weight")).join(lengths, "neighbor_id")
     themselves = matrix.users.selectExpr("user_id", "user_id AS neighbor_id", "n_ratings")
-    readers = materialize(others.unionByName(themselves, allowMissingColumns=True))
-    deliveries = (
-        readers.withColumn("block", every_block(n_blocks))
-        .repartition(n_partitions, *tile)
-        .join(histories.hint("merge"), tile)
-    )
+    sources = materialize(others.unionByName(themselves, allowMissingColumns=True))
+    long_sources = sources.where(f"weight IS NOT NULL AND n_ratings > {long_history}")
+    if long_sources.isEmpty():
+        terms = _whole_histories(matrix, sources, block_size)
+    else:
+        busiest = top_per_group(long_sources, "user_id", [F.desc("n_ratings"), "neighbor_id"], 1)
+        hubs = materialize(busiest)
+        others = materialize(sources.join(hubs, WEIGHT_KEY, "left_anti"))
+        terms = materialize(_whole_histories(matrix, others, block_size))
+        terms = terms.unionByName(_decisive_ratings(matrix, hubs, terms, n))
+
     numerator, weight_sum = weighted_sums()
     candidates = (
-        Grouping.of(readers, "user_id", size="n_ratings")
-        .colocate(deliveries)
-        .selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
-        .selectExpr("*", "deviations[place] AS deviation")
-        .groupBy(RATING_KEY)
+        terms.groupBy(RATING_KEY)
         .agg(
             F.max("user_mean").alias("user_mean"),
             F.count("*").alias("n_neighbors"),
@@ -108,3 +103,62 @@ def list_quality(lists: DataFrame, relevant: DataFrame, n: int = LIST_LENGTH) ->
             (F.col("gain") / best_gain).alias(f"ndcg_at_{n}"),
         )
     )
+
+
+def _whole_histories(matrix: RatingMatrix, sources: DataFrame, block_size: int) -> DataFrame:
+    """One term per source and rating of its neighbour.
+
+    Histories travel as arrays of about ``block_size`` ratings, and are expanded after the shuffle.
+    """
+    tile = ["neighbor_id", "block"]
+    n_blocks = block_count(F.col("n_ratings"), block_size)
+    n_partitions = shuffle_partitions(sources.sparkSession)
+    histories = (
+        matrix.train.withColumnRenamed("user_id", "neighbor_id")
+        .withColumn("block", block_of("movie_id", n_blocks))
+        .repartition(n_partitions, *tile)
+        .groupBy(tile)
+        .agg(F.collect_list(F.struct("movie_id", "deviation")).alias("history"))
+        .selectExpr(*tile, "history.movie_id AS movie_ids", "history.deviation AS deviations")
+    )
+    deliveries = (
+        sources.withColumn("block", every_block(n_blocks))
+        .repartition(n_partitions, *tile)
+        .join(histories.hint("merge"), tile)
+    )
+    return (
+        Grouping.of(sources, "user_id", size="n_ratings")
+        .colocate(deliveries)
+        .selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
+        .selectExpr(*RATING_KEY, "user_mean", "weight", "deviations[place] AS deviation")
+    )
+
+
+def _decisive_ratings(
+    matrix: RatingMatrix, hubs: DataFrame, other_terms: DataFrame, n: int
+) -> DataFrame:
+    """The terms of each user's one very busy neighbour that can affect the user's top ``n``.
+
+    These are its terms on movies that have ``other_terms``, and a few more. Movies that it alone
+    has rated tie if they have the same stars, so of each such level only the lowest ids can win.
+    """
+    level = ["neighbor_id", "rating"]
+    hub_ids = materialize(hubs.select("neighbor_id").distinct())
+    history = matrix.train.selectExpr("user_id AS neighbor_id", "movie_id", "rating", "deviation")
+    by_level = Grouping(tuple(level), has_hot_group=True)
+    history = materialize(by_level.with_position(history.join(hub_ids, "neighbor_id"), "movie_id"))
+
+    contested = materialize(
+        other_terms.select(RATING_KEY)
+        .distinct()
+        .join(hubs, "user_id")
+        .join(history, ["neighbor_id", "movie_id"])
+    )
+    leading = (
+        hubs.join(materialize(history.select(level).distinct()), "neighbor_id")
+        .join(contested.groupBy("user_id", "rating").count(), ["user_id", "rating"], "left")
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.zeroifnull("count") + n - 1)))
+        .join(history, [*level, "position"])
+    )
+    columns = other_terms.columns
+    return contested.select(columns).unionByName(leading.select(columns)).distinct()

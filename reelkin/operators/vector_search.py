@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.arrow import Batches, map_batches, to_matrix
-from reelkin.functions.salting import block_count, block_of
+from reelkin.functions.salting import block_count, block_of, every_block
+from reelkin.functions.sampling import uniform_hash
 from reelkin.operators.grouping import top_per_group
 from reelkin.session import shuffle_partitions
 from reelkin.sources.workspace import materialize
@@ -159,7 +160,7 @@ class VectorIndex:
                 block["vector"] = to_matrix(batch["vector"], size)
                 for name in ("query_id", "depth", "to_beat"):
                     block[name] = batch[name]
-                yield from _visits(block, cells, exhaustive)
+                yield _visits(block, cells, exhaustive)
 
         def score(batches: Batches) -> Batches:
             for batch in batches:
@@ -179,9 +180,11 @@ class VectorIndex:
         visits = map_batches(
             queries.select(*record.names).repartition(n_partitions, "query_id"),
             route,
-            "direction int, band int, shard int, block binary",
+            "direction int, band int, n_shards int, block binary",
+        )
+        work = visits.withColumn("shard", every_block(F.col("n_shards"))).join(
+            self.shards, ["direction", "band", "shard"]
         )
-        work = visits.join(self.shards, ["direction", "band", "shard"])
         return map_batches(
             work.select("block", "item_ids", "item_vectors"),
             score,
@@ -194,10 +197,12 @@ def _cell_layout(items: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     The sample only shapes the cells. A poor one makes the search slower, never wrong.
     """
-    n_directions = min(_MAX_DIRECTIONS, math.isqrt(items.count()) + 1)
-    drawn = items.orderBy(F.xxhash64("item_id")).limit(n_directions * _SAMPLES_PER_DIRECTION)
-    sample = np.array([row.vector for row in drawn.collect()]).reshape(-1, size)
-    units, lengths = _directions(sample)
+    n_items = max(1, items.count())
+    n_directions = min(_MAX_DIRECTIONS, math.isqrt(n_items))
+    n_samples = n_directions * _SAMPLES_PER_DIRECTION
+    lot = uniform_hash("item_id")
+    drawn = items.where(lot < n_samples / n_items).orderBy(lot).limit(n_samples).toArrow()
+    units, lengths = _directions(to_matrix(drawn["vector"].combine_chunks(), size))
     units = units[lengths > 0]
     if not len(units):
         return np.eye(1, size), np.empty(0)
@@ -236,20 +241,24 @@ def _place(items: DataFrame, size: int, centers: np.ndarray, band_edges: np.ndar
     )
 
 
-def _visits(block: np.ndarray, cells: _Cells, exhaustive: bool) -> Batches:
-    """One row per shard that some of a block's queries must visit, holding just those queries."""
+def _visits(block: np.ndarray, cells: _Cells, exhaustive: bool) -> pa.RecordBatch:
+    """One row per cell that some of a block's queries must visit, holding just those queries.
+
+    The first pass looks at one shard of a cell, and the ``exhaustive`` one at all of them.
+    """
     if exhaustive:
         chosen = cells.best_possible(block["vector"]) > block["to_beat"][:, None]
     else:
         chosen = cells.promising(block["vector"], block["depth"])
-    rows = []
-    for cell in np.flatnonzero(chosen.any(axis=0)):
-        visitors = block[chosen[:, cell]].tobytes()
-        shards = np.arange(cells.n_shards[cell] if exhaustive else 1, dtype=np.int32)
-        rows += [(cells.direction[cell], cells.band[cell], shard, visitors) for shard in shards]
-    if rows:
-        columns = [pa.array(values) for values in zip(*rows)]
-        yield pa.record_batch(columns, ["direction", "band", "shard", "block"])
+    visited = np.flatnonzero(chosen.any(axis=0))
+    return pa.record_batch(
+        {
+            "direction": cells.direction[visited],
+            "band": cells.band[visited],
+            "n_shards": cells.n_shards[visited] if exhaustive else np.ones_like(visited, np.int32),
+            "block": pa.array([block[chosen[:, cell]].tobytes() for cell in visited], pa.binary()),
+        }
+    )
 
 
 def _best_matches(

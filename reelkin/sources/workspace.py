@@ -25,13 +25,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelkin-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelkin-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

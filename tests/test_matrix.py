@@ -63,7 +63,7 @@ def test_a_spread_group_gets_the_same_totals_and_positions(spark):
 
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        assert_same_rows(annotate(Grouping("key", True)), annotate(Grouping("key", False)))
+        assert_same_rows(*(annotate(Grouping(("key",), is_hot)) for is_hot in (True, False)))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 

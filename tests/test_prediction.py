@@ -9,6 +9,7 @@ from reelkin.columns import RATING_KEY
 from reelkin.functions.stars import BUCKET_LABELS, star_bucket
 from reelkin.operators.evaluation import prediction_report
 from reelkin.operators.joins import join_shared
+from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.prediction import contributions, fit_weights, neighbor_terms, predict
 from reelkin.operators.presets import PRESETS, SIGNED
 from reelkin.operators.recommendation import recommend
@@ -18,7 +19,7 @@ from reelkin.plans.predictions_sql import USER_CF_TOP_N
 from reelkin.sources.tables import PAIRS_SCHEMA, WEIGHTS_SCHEMA
 from reelkin.sources.workspace import materialize
 from tests.helpers import as_dict, assert_close, assert_same_rows, frame, matrix_of, run_sql
-from tests.samples import WORKED_HOLDOUT, WORKED_RATINGS
+from tests.samples import NEW_YEAR, WORKED_HOLDOUT, WORKED_RATINGS
 
 # Predictions of the worked example under the positive, signed and strong presets.
 WORKED_PREDICTIONS = {
@@ -108,9 +109,22 @@ def test_shared_values_are_found_from_either_side(spark, long_list):
     }
 
 
-def test_lists_do_not_depend_on_the_block_size(spark, awkward_dir):
-    lists = recommend(*full_model(spark, awkward_dir), block_size=3)
-    assert_same_rows(lists, run_sql(awkward_dir, USER_CF_TOP_N))
+@pytest.mark.parametrize("n", [1, 10])
+def test_lists_do_not_depend_on_how_histories_are_cut(spark, data_dir, n):
+    lists = recommend(*full_model(spark, data_dir), n, block_size=3, long_history=20)
+    assert_same_rows(lists, run_sql(data_dir, f"{USER_CF_TOP_N} WHERE rank <= {n}"))
+
+
+def test_a_neighbor_of_everyone_who_rated_everything_is_not_expanded(spark):
+    """Sending user 0's whole history to every user would take two billion rows."""
+    bot = spark.range(100_000).selectExpr("0L", "id", "double(id % 5 + 1)")
+    people = spark.range(1, 20_001).selectExpr("id", "9L", "1D")
+    ratings = bot.union(people).toDF(*RATING_KEY, "rating").withColumn("rated_at", F.lit(NEW_YEAR))
+    weights = people.selectExpr("id AS user_id", "0L AS neighbor_id", "0.5D AS weight")
+
+    lists = recommend(RatingMatrix.of(ratings), materialize(weights), n=2)
+
+    assert as_dict(lists.groupBy("rank", "movie_id").count(), 2) == {(1, 4): 20_000, (2, 14): 20_000}
 
 
 @pytest.mark.parametrize("overflow_bucket", [0, 4])
