@@ -38,7 +38,7 @@ def star_bucket(stars: Column, overflow_bucket: int = 0) -> Column:
 
 
 def weighted_estimate(numerator: str = "numerator", weight_sum: str = "weight_sum") -> Column:
-    """``user_mean`` moved by the weighted deviation and clamped; without weights, the mean as is."""
+    """``user_mean`` moved by the weighted deviation and clamped; without weights, just itself."""
     moved = clamp(F.expr(f"user_mean + {numerator} / {weight_sum}"))
     return F.when(F.col(weight_sum) > 0, moved).otherwise(F.col("user_mean"))
 

@@ -71,11 +71,11 @@ def trace_probes(
     weights_path: str,
     output_path: str,
     preset: Preset = SIGNED,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Predict the pairs of probe files, rated or not, and show the terms behind each prediction.
 
-    Writes each pair's mean, sums and prediction to ``predictions``, which it returns, and the
-    weight and deviation of each of its neighbours to ``neighbors``.
+    Writes and returns two tables: ``predictions`` has each pair's mean, sums and prediction, and
+    ``neighbors`` the weight and deviation of each of its neighbours.
     """
     quarantine = f"{output_path}/quarantine/probes"
     matrix, weights, probes = concurrently(
@@ -88,7 +88,8 @@ def trace_probes(
     terms = neighbor_terms(matrix, weights, targets).select(
         *RATING_KEY, "neighbor_id", "weight", "deviation"
     )
-    traced = estimate(targets, write_table(terms, f"{output_path}/neighbors")).select(
+    neighbors = write_table(terms, f"{output_path}/neighbors")
+    traced = estimate(targets, neighbors).select(
         *RATING_KEY, "user_mean", "n_neighbors", "numerator", "weight_sum", "prediction"
     )
-    return write_table(traced, f"{output_path}/predictions")
+    return write_table(traced, f"{output_path}/predictions"), neighbors

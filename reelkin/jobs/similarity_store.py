@@ -38,7 +38,7 @@ def similarity_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_changes(table: VersionedTable, changes: DataFrame) -> None:
-    """Merge ``similarity_changes`` into the table. They state end values, so repeats are harmless."""
+    """Merge in ``similarity_changes``. They state end values, so a repeat is harmless."""
     table.commit(
         changes.select(
             *WEIGHT_KEY,

@@ -57,7 +57,7 @@ def matrix_summary(ratings: DataFrame) -> DataFrame:
 
 
 def weight_faults(raw_weights: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row that counts a stored weight table's bad rows, and the oddities of its usable pairs."""
+    """One row that counts a weight table's bad rows, and the oddities of its usable pairs."""
     kind = (
         F.when(~is_complete([*WEIGHT_KEY, "weight"]), "null")
         .when(~is_finite(F.col("weight")), "not_finite")

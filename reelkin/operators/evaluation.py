@@ -109,14 +109,15 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     side = len(BUCKET_LABELS)
     cell = star_bucket(F.col("rating")) * side + star_bucket(F.col("prediction"))
     counts = scored.groupBy(cell.alias("cell")).count()
-    filled = row_per_label(
-        counts, "cell", range(side * side), lambda c: [total("count", F.col("cell") == c).alias("n")]
-    )
-    return filled.select(
-        F.floor(F.col("cell") / side).cast("int").alias("rating_bucket"),
-        (F.col("cell") % side).alias("prediction_bucket"),
-        "n",
-    )
+
+    def measures(number: int) -> list[Column]:
+        return [
+            F.lit(number // side).alias("rating_bucket"),
+            F.lit(number % side).alias("prediction_bucket"),
+            total("count", F.col("cell") == number).alias("n"),
+        ]
+
+    return row_per_label(counts, "cell", range(side * side), measures).drop("cell")
 
 
 def worst_movies(scored: DataFrame, n: int) -> DataFrame:

@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     members = stars
     for labels in reversed(passes):
         merged = labels.join(members.toDF("label", "merged_into"), "label", "left")
-        members = materialize(merged.select("node", F.coalesce("merged_into", "label").alias("label")))
+        members = materialize(merged.selectExpr("node", "coalesce(merged_into, label) AS label"))
     return members
 
 
@@ -128,7 +128,8 @@ def strongest_paths(
             F.min("hops").alias("hops"), F.max("weight").alias("weight")
         )
 
-    reached = frontier = links.join(start_users, "user_id", "left_semi").withColumn("hops", F.lit(1))
+    first_steps = links.join(start_users, "user_id", "left_semi")
+    reached = frontier = first_steps.withColumn("hops", F.lit(1))
     for hops in range(2, max_hops + 1):
         frontier = (
             frontier.withColumnRenamed("neighbor_id", "via")

@@ -54,7 +54,7 @@ class RatingMatrix:
         holdout_pairs: DataFrame | None = None,
         keep_undated: bool = False,
     ) -> Self:
-        """Clean, split and centre raw ratings. Unless a user is hot, this takes a single shuffle."""
+        """Clean, split and centre raw ratings, in a single shuffle unless a user is hot."""
         marked = _with_holdout_marks(raw_ratings, holdout_pairs, keep_undated)
         by_user = Grouping.of(marked, "user_id")
         return cls.from_split(_settle(by_user.colocate(marked)).drop("rated_at"), by_user)

@@ -1,7 +1,7 @@
 """Cosines between the rows of a sparse matrix, each taken over the features that both rows have.
 
-The matrix comes as stored cells: ``id``, ``feature`` and ``value``, with the row's number of cells as
-``size``. To compare users, ids are users and features are movies; to compare movies, the roles
+The matrix comes as stored cells: ``id``, ``feature`` and ``value``, with the row's number of cells
+as ``size``. To compare users, ids are users and features are movies; to compare movies, the roles
 swap. A self-join on the feature would be quadratic in the most popular feature, so the cells take
 one of three routes, whose sums add up to the exact result.
 

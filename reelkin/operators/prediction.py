@@ -52,7 +52,7 @@ def nearest_weights(matrix: RatingMatrix, k: int = N_NEAREST) -> DataFrame:
 
 
 def neighbor_terms(matrix: RatingMatrix, weights: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per pair and neighbour who rated its movie: the weight's columns and the deviation."""
+    """One row per pair and neighbour who rated its movie, with their weight and deviation."""
     raters = matrix.train.selectExpr("user_id AS neighbor_id", "movie_id", "deviation")
     return join_shared(pairs.select(RATING_KEY), weights, raters, "neighbor_id")
 
@@ -121,8 +121,9 @@ def predict_with_fallback(matrix: RatingMatrix, weights: DataFrame, pairs: DataF
         .when(F.col("movie_mean").isNotNull(), "movie_mean")
         .otherwise("global_mean")
     )
+    targets = matrix.attach_mean(pairs, keep_unknown=True)
     return (
-        estimate(matrix.attach_mean(pairs, keep_unknown=True), neighbor_terms(matrix, weights, pairs))
+        estimate(targets, neighbor_terms(matrix, weights, pairs))
         .join(materialize(movie_means), "movie_id", "left")
         .select(
             *RATING_KEY,
@@ -137,9 +138,8 @@ def predict_from_movies(
 ) -> DataFrame:
     """Like ``predict``, but from the user's own ratings of movies similar to the target's."""
     close = similarities.where(F.col("similarity") >= floor - _SUMMATION_NOISE)
-    weights = materialize(close.select(*MOVIE_PAIR, F.col("similarity").alias("weight")))
+    stored = materialize(close.select(*MOVIE_PAIR, F.col("similarity").alias("weight")))
+    weights = both_directions(stored, MOVIE_PAIR)
     history = matrix.train.selectExpr("user_id", "movie_id AS similar_movie_id", "deviation")
-    terms = join_shared(
-        targets.select(RATING_KEY), history, both_directions(weights, MOVIE_PAIR), "similar_movie_id"
-    )
+    terms = join_shared(targets.select(RATING_KEY), history, weights, "similar_movie_id")
     return estimate(targets, terms)

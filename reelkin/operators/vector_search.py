@@ -237,7 +237,8 @@ def _place(items: DataFrame, size: int, centers: np.ndarray, band_edges: np.ndar
     return map_batches(
         items.select("item_id", "vector"),
         place,
-        "item_id bigint, vector array<double>, direction int, band int, cosine double, length double",
+        "item_id bigint, vector array<double>, "
+        "direction int, band int, cosine double, length double",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.columns import RATING_KEY
-from reelkin.jobs.neighborhood import predict_holdout, trace_probes
+from reelkin.jobs.neighborhood import precompute_similarities, predict_holdout, trace_probes
 from reelkin.jobs.recommending import recommend_movies
 from reelkin.jobs.two_stage import run_two_stage
 from reelkin.operators.cleaning import distinct_pairs
@@ -46,10 +46,32 @@ def user_cf_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("n_predictions")
 
 
+def user_cf_signed_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-bucket histogram and the error of ``user_cf_signed_job``."""
+    _, report = _predict_files(spark, data_dir, SIGNED)
+    return report.drop("n_predictions")
+
+
+def user_cf_fresh_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From text files, the held-out ratings predicted from weight files that are computed first."""
+    inputs = paths(data_dir, "rating_lines", "holdout_lines")
+    output = new_folder(spark, "user_cf_fresh_weights_job")
+    precompute_similarities(spark, *inputs, f"{output}/weights")
+    weight_files = f"{output}/weights/weights_text"
+    scored, _ = predict_holdout(spark, *inputs, weight_files, f"{output}/predictions")
+    return scored
+
+
 def probe_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction of each pair in the probe files, with the mean and the sums behind it."""
-    inputs = paths(data_dir, "rating_lines", "holdout_lines", "probe_lines", "similarity_lines")
-    return trace_probes(spark, *inputs, new_folder(spark, "probe_trace_job"))
+    predictions, _ = _trace_files(spark, data_dir)
+    return predictions
+
+
+def probe_trace_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight and deviation of every neighbour behind a prediction of ``probe_trace_job``."""
+    _, neighbors = _trace_files(spark, data_dir)
+    return neighbors
 
 
 def user_cf_two_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +124,8 @@ def _predict_files(
 ) -> tuple[DataFrame, DataFrame]:
     inputs = paths(data_dir, "rating_lines", "holdout_lines", "similarity_lines")
     return predict_holdout(spark, *inputs, new_folder(spark, f"user_cf_{preset.name}"), preset)
+
+
+def _trace_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    inputs = paths(data_dir, "rating_lines", "holdout_lines", "probe_lines", "similarity_lines")
+    return trace_probes(spark, *inputs, new_folder(spark, "probe_trace"))

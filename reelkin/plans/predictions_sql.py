@@ -21,25 +21,36 @@ WITH {text_holdout(keep_undated)}, {LOADED_WEIGHTS}, {predicted("loaded_weights"
 SELECT user_id, movie_id, rating, prediction FROM predicted"""
 
 
-USER_CF_POSITIVE_JOB = _scored_files(keep_undated=False, rule="weight >= 0.1")
-USER_CF_SIGNED_JOB = _scored_files(keep_undated=True, rule="weight <> 0")
-USER_CF_STRONG_JOB = _scored_files(keep_undated=False, rule="weight > 0.5")
-
-USER_CF_REPORT_JOB = f"""
+def _report(scored: str) -> str:
+    return f"""
 WITH scored AS (
   SELECT pow(rating - prediction, 2) AS miss, floor(round(prediction, 9)) AS whole,
          if(whole BETWEEN 0 AND 5, least(whole, 4), 0)::INT AS bucket
-  FROM ({USER_CF_POSITIVE_JOB})),
+  FROM ({scored})),
 buckets(bucket, label) AS (
   VALUES (0, '>=0 and <1'), (1, '>=1 and <2'), (2, '>=2 and <3'), (3, '>=3 and <4'), (4, '>=4'))
 SELECT bucket, label, count(miss) AS n, (SELECT count(*) FROM scored) AS n_scored,
        (SELECT avg(miss) FROM scored) AS mse, (SELECT sqrt(avg(miss)) FROM scored) AS rmse
 FROM buckets LEFT JOIN scored USING (bucket) GROUP BY bucket, label"""
 
-PROBE_TRACE_JOB = f"""
-WITH {text_holdout(keep_undated=True)}, {LOADED_WEIGHTS}, {LOADED_PROBES},
-{predicted("loaded_weights", "weight <> 0", "loaded_probes")}
-SELECT * EXCLUDE (n_lines) FROM predicted"""
+
+USER_CF_POSITIVE_JOB = _scored_files(keep_undated=False, rule="weight >= 0.1")
+USER_CF_SIGNED_JOB = _scored_files(keep_undated=True, rule="weight <> 0")
+USER_CF_STRONG_JOB = _scored_files(keep_undated=False, rule="weight > 0.5")
+USER_CF_REPORT_JOB = _report(USER_CF_POSITIVE_JOB)
+USER_CF_SIGNED_REPORT_JOB = _report(USER_CF_SIGNED_JOB)
+
+USER_CF_FRESH_WEIGHTS_JOB = f"""
+WITH {text_holdout(keep_undated=False)}, {similarities()},
+{predicted("similarities", "weight >= 0.1")}
+SELECT user_id, movie_id, rating, prediction FROM predicted"""
+
+_TRACED = f"""
+{text_holdout(keep_undated=True)}, {LOADED_WEIGHTS}, {LOADED_PROBES},
+{predicted("loaded_weights", "weight <> 0", "loaded_probes")}"""
+
+PROBE_TRACE_JOB = f"WITH {_TRACED} SELECT * EXCLUDE (n_lines) FROM predicted"
+PROBE_TRACE_NEIGHBORS = f"WITH {_TRACED} SELECT * FROM terms SEMI JOIN means USING (user_id)"
 
 USER_CF_TWO_STAGE_JOB = f"""
 WITH {HOLDOUT}, {similarities()}, {predicted("similarities", "weight >= 0.1")}
@@ -73,7 +84,8 @@ FROM requested LEFT JOIN predicted p USING (user_id, movie_id) LEFT JOIN movies
 NEIGHBOR_CONTRIBUTIONS = f"""
 WITH {HOLDOUT}, {WEIGHTS}, {complete_pairs("probe_pairs")},
 {predicted("weights", "weight <> 0", "requested")}
-SELECT *, weight * deviation / sum(abs(weight)) OVER (PARTITION BY user_id, movie_id) AS contribution
+SELECT *,
+       weight * deviation / sum(abs(weight)) OVER (PARTITION BY user_id, movie_id) AS contribution
 FROM terms SEMI JOIN means USING (user_id)"""
 
 USER_CF_TOP_N = f"WITH {NOTHING_HELD_OUT}, {WEIGHTS}, {LISTS} SELECT * FROM lists"

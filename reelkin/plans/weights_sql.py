@@ -40,7 +40,8 @@ STORED_WEIGHT_DRIFT = f"""
 WITH {HOLDOUT}, {WEIGHTS}, {similarities()}, {_CO_RATED},
 shared AS (SELECT user_id, neighbor_id, count(*) AS n FROM co_rated GROUP BY ALL)
 SELECT user_id, neighbor_id, w.weight, coalesce(n, 0) AS n_shared,
-       coalesce(s.weight, 0) AS similarity, (w.weight >= 0.1) <> (similarity >= 0.1) AS crosses_floor
+       coalesce(s.weight, 0) AS similarity,
+       (w.weight >= 0.1) <> (similarity >= 0.1) AS crosses_floor
 FROM weights w
 LEFT JOIN shared USING (user_id, neighbor_id)
 LEFT JOIN similarities s USING (user_id, neighbor_id)"""

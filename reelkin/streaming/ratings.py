@@ -76,6 +76,6 @@ def track_user_means(
 
     if not means.has_version():
         store.load_once(read_ratings(spark, ratings_path))
-        adjust_means(store.table.read().withColumn("replaced_rating", F.lit(None).cast("double")), 0)
+        adjust_means(store.table.read().selectExpr("*", "double(NULL) AS replaced_rating"), 0)
     run_batches(stream_table(spark, feed_path, FEED_SCHEMA, pace), update, output_path, pace)
     return means.read().drop("rating_sum")

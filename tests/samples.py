@@ -54,7 +54,7 @@ _BROKEN_LINES = [
 
 
 def skewed_ratings(seed: int, n_users: int = 40, n_movies: int = 25) -> dict:
-    """Half stars by (user, movie). Most users rate the first movies, and two users rate nearly all."""
+    """Half stars by (user, movie). Most users rate the first movies, and two rate nearly all."""
     chance = random.Random(seed)
     return {
         (user, movie): chance.randint(1, 10) / 2

@@ -66,7 +66,8 @@ def test_percentiles_are_within_a_thousandth_by_rank(spark, larger_dir):
     assert sorted(row.pct for row in rows) == [1, 5, 10, 25, 50, 75, 90, 95, 99]
     for pct, n_weights, estimate in rows:
         assert n_weights == len(weights) and estimate in weights
-        assert np.mean(weights < estimate) - 0.001 <= pct / 100 <= np.mean(weights <= estimate) + 0.001
+        assert np.mean(weights < estimate) <= pct / 100 + 0.001
+        assert np.mean(weights <= estimate) >= pct / 100 - 0.001
 
 
 def test_sampled_error_is_the_exact_error_of_a_fair_sample(spark, larger_dir):

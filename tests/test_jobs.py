@@ -1,5 +1,6 @@
 """Whole jobs, from files to files. The broken lines here are made up for the tests."""
 
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -31,8 +32,19 @@ from tests.helpers import (
 from tests.samples import NEW_YEAR, WORKED_HOLDOUT, WORKED_RATINGS, awkward_tables, skewed_ratings
 
 
-def stop(*_):
-    raise KeyboardInterrupt
+@contextmanager
+def stopped_before_completing(table_path: str):
+    """Interrupt the block after it has written a version's rows but before it marks them."""
+    write_text = versions.write_text
+
+    def interrupt(spark, path, text):
+        if path.startswith(table_path):
+            raise KeyboardInterrupt
+        write_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(versions, "write_text", interrupt)
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -70,10 +82,9 @@ def test_a_trace_lists_the_neighbors_behind_each_prediction(spark, text_inputs,
     ratings, holdout, weights = text_inputs
     probes = write_lines(tmp_path / "probes.csv", ["movieId,userId", "6,1", "7,2", "1,8"])
 
-    traced = trace_probes(spark, ratings, holdout, probes, weights, str(tmp_path / "out"))
+    traced, neighbors = trace_probes(spark, ratings, holdout, probes, weights, str(tmp_path))
 
     assert as_dict(traced, 2) == {(1, 6): (4, 2, -3, 1.5, 2), (2, 7): (3, 0, 0, 0, 3)}
-    neighbors = spark.read.parquet(str(tmp_path / "out/neighbors"))
     assert as_dict(neighbors, 3) == {(1, 6, 3): (-1, 2), (1, 6, 4): (0.5, -2)}
 
 
@@ -93,12 +104,11 @@ def test_cleaning_accounts_for_every_row(spark, awkward_dir, tmp_path):
     assert kept.count() + n_dropped == run_sql(awkward_dir, "FROM ratings").num_rows
 
 
-def test_two_stage_job_resumes_from_a_complete_table_only(spark, typed_inputs, tmp_path, monkeypatch):
+def test_only_a_complete_similarity_table_is_reused(spark, typed_inputs, tmp_path, monkeypatch):
     def run(stage):
         return two_stage.run_two_stage(spark, *typed_inputs, str(tmp_path / "out"), stage)
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(versions, "write_text", stop)
+    with stopped_before_completing(str(tmp_path / "out/similarities")):
         run(two_stage.Stage.BOTH)
     with pytest.raises(FileNotFoundError):
         run(two_stage.Stage.PREDICTION)
@@ -112,16 +122,14 @@ def test_two_stage_job_resumes_from_a_complete_table_only(spark, typed_inputs, t
         run(two_stage.Stage.PREDICTION)
 
 
-def test_upserts_survive_a_stop_any_batching_and_a_repeat(spark, awkward_dir, tmp_path, monkeypatch):
+def test_upserts_survive_a_stop_any_batching_and_a_repeat(spark, awkward_dir, tmp_path):
     ratings, whole_feed = paths(awkward_dir, "ratings", "rating_feed")
     half_feed = write_rows(tmp_path / "half", awkward_tables()["rating_feed"][::-2], FEED_SCHEMA)
     output = str(tmp_path / "out")
     store = RatingStore(spark, f"{output}/store").table
     halfway = upsert_ratings(spark, ratings, half_feed, output)
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        write_text = versions.write_text
-        patch.setattr(versions, "write_text", lambda *a: (stop if "/store/" in a[1] else write_text)(*a))
+    with stopped_before_completing(store.path):
         upsert_ratings(spark, ratings, whole_feed, output)
     assert_same_rows(store.read(), halfway)
 

@@ -31,7 +31,8 @@ def test_latest_rating_wins_and_ties_go_to_the_higher(spark, keep_undated):
         (None, 1, 1.0, LATER),
     ]
     latest = latest_ratings(frame(spark, rows, RATINGS_SCHEMA), keep_undated).drop("rated_at")
-    assert as_dict(latest, 2) == {(1, 1): 2.0, (1, 2): 3.0} | ({(1, 3): 4.5} if keep_undated else {})
+    undated = {(1, 3): 4.5} if keep_undated else {}
+    assert as_dict(latest, 2) == {(1, 1): 2.0, (1, 2): 3.0} | undated
 
 
 def test_train_and_held_out_partition_the_ratings(worked_example):

@@ -49,7 +49,9 @@ def test_worked_example(spark, worked_example, place, name):
     assert_close(found, {pair: row[place] for pair, row in WORKED_PREDICTIONS.items()}, 1e-6)
 
 
-@pytest.mark.parametrize("name, expected", [("positive", 3.583333), ("signed", 3.75), ("strong", 4)])
+@pytest.mark.parametrize(
+    "name, expected", [("positive", 3.583333), ("signed", 3.75), ("strong", 4)]
+)
 def test_rules_at_their_thresholds(spark, worked_example, name, expected):
     weights = PRESETS[name].neighbors(frame(spark, BOUNDARY_WEIGHTS, WEIGHTS_SCHEMA))
     assert_close(predictions_of(spark, worked_example, weights, [(7, 3)]), {(7, 3): expected}, 1e-6)
@@ -63,7 +65,8 @@ def test_zero_weights_change_nothing(spark, worked_example):
 
 
 def test_held_out_ratings_affect_no_prediction(spark):
-    matrix = matrix_of(spark, WORKED_RATINGS | dict.fromkeys(WORKED_HOLDOUT, 0.5), WORKED_HOLDOUT * 2)
+    altered = WORKED_RATINGS | dict.fromkeys(WORKED_HOLDOUT, 0.5)
+    matrix = matrix_of(spark, altered, WORKED_HOLDOUT * 2)
     found = predictions_of(spark, matrix, fit_weights(matrix, SIGNED), WORKED_HOLDOUT)
     assert_close(found, {pair: row[1] for pair, row in WORKED_PREDICTIONS.items()}, 1e-6)
 
@@ -124,7 +127,8 @@ def test_a_neighbor_of_everyone_who_rated_everything_is_not_expanded(spark):
 
     lists = recommend(RatingMatrix.of(ratings), materialize(weights), n=2)
 
-    assert as_dict(lists.groupBy("rank", "movie_id").count(), 2) == {(1, 4): 20_000, (2, 14): 20_000}
+    counts = as_dict(lists.groupBy("rank", "movie_id").count(), 2)
+    assert counts == {(1, 4): 20_000, (2, 14): 20_000}
 
 
 @pytest.mark.parametrize("overflow_bucket", [0, 4])

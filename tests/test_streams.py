@@ -28,7 +28,7 @@ from tests.helpers import (
 )
 from tests.samples import NEW_YEAR, awkward_tables
 
-# Per stream: its job, its static tables, the streamed table, and the table that a batch commits last.
+# Per stream: its job, its static tables, the streamed table, and what a batch commits last.
 STREAMS = {
     "ingest": (ingest_rating_files, [], "rating_lines", "store"),
     "means": (track_user_means, ["ratings"], "rating_feed", "store"),

@@ -128,7 +128,7 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
 
 
 def test_weights_are_written_in_order_and_read_back_exactly(spark, tmp_path):
-    weights = {(user, other): (user + 1) / (other + 7) for user in (100, -3, 20) for other in (9, 10)}
+    weights = {(u, v): (u + 1) / (v + 7) for u in (100, -3, 20) for v in (9, 10)}
     weights[2**40, 1] = 1e-5
     rows = frame(spark, [(*pair, weight) for pair, weight in weights.items()], WEIGHTS_SCHEMA)
 

@@ -48,9 +48,9 @@ def searches(spark):
         def vectors(matrix, key):
             return frame(spark, enumerate(matrix.tolist()), f"{key} bigint, vector array<double>")
 
-        found = VectorIndex.of(vectors(items, "item_id"), 6, shard_size=16).search(
-            vectors(queries, "query_id"), K, frame(spark, excluded, "query_id bigint, item_id bigint")
-        )
+        index = VectorIndex.of(vectors(items, "item_id"), 6, shard_size=16)
+        barred = frame(spark, excluded, "query_id bigint, item_id bigint")
+        found = index.search(vectors(queries, "query_id"), K, barred)
         return scores, sorted(found.collect())
 
     with started_together(search, SHAPES) as running:
