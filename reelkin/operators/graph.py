@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelkin.columns import WEIGHT_KEY
 from reelkin.functions.arrow import Batches, map_batches
 from reelkin.functions.salting import block_count, block_of, every_block
-from reelkin.session import shuffle_partitions
+from reelkin.operators.partitioning import fan_out_partitions
 from reelkin.sources.workspace import materialize
 
 EDGES_PER_TASK = 500_000
@@ -114,7 +114,7 @@ def strongest_paths(
     n_blocks = block_count(F.count("*"), block_size).alias("n_blocks")
     fan_outs = materialize(links.groupBy(F.col("user_id").alias("via")).agg(n_blocks))
     tile = ["via", "block"]
-    n_partitions = shuffle_partitions(links.sparkSession)
+    n_partitions = fan_out_partitions(links)
     onward = (
         links.toDF("via", "neighbor_id", "link_weight")
         .join(fan_outs, "via")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.salting import block_count, block_of, every_block
 from reelkin.operators.grouping import top_per_group
-from reelkin.session import shuffle_partitions
+from reelkin.operators.partitioning import fan_out_partitions
 from reelkin.sources.workspace import materialize
 
 # A pair is summed under the row that comes first by (standing, id). Hubs, the very long rows, come
@@ -75,6 +75,7 @@ def shared_cosines(
         .otherwise(_UNWANTED)
     )
     cells = cells.where(F.col("size") >= min_shared).withColumn("standing", standing)
+    n_partitions = fan_out_partitions(cells)
     n_safe = min(min_shared - 1, limits.max_carried)
     crowded = (
         cells.groupBy("feature")
@@ -87,16 +88,16 @@ def shared_cosines(
     if exact and len(few := crowded.take(n_safe + 1)) <= n_safe:
         is_crowded = F.col("feature").isin([row.feature for row in few])
         bundles = _bundles(cells.where(is_crowded), layers)
-        terms = _striped_terms(cells.where(~is_crowded), layers)
+        terms = _striped_terms(cells.where(~is_crowded), layers, n_partitions)
     else:
         crowded = materialize(crowded)
         heavy = cells.join(crowded, "feature")
         ranked = top_per_group(heavy, "id", [F.desc("n_members"), "feature"], limits.max_carried)
         capacity = n_safe if exact else f"greatest({n_safe}, size / 2)"
         bundles = _bundles(ranked.where(f"rank <= {capacity}"), layers)
-        tiled = _add_up(_tiled_terms(heavy, bundles, layers, limits.tile_size))
-        striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers)
-        terms = striped.unionByName(tiled.repartition("id"))
+        tiled = _add_up(_tiled_terms(heavy, bundles, layers, limits.tile_size, n_partitions))
+        striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers, n_partitions)
+        terms = striped.unionByName(tiled.repartition(n_partitions, "id"))
 
     sums = _add_up(terms)
     if not exact:
@@ -156,12 +157,12 @@ def _bundles(carried: DataFrame, layers: Sequence[str]) -> DataFrame:
     return materialize(carried.groupBy("id").agg(bundle.alias("bundle")))
 
 
-def _striped_terms(ordinary: DataFrame, layers: Sequence[str]) -> DataFrame:
+def _striped_terms(ordinary: DataFrame, layers: Sequence[str], n_partitions: int) -> DataFrame:
     """The terms of the features that are not crowded, partitioned by id."""
     values = [f"value{layer}" for layer in layers]
     fields = ["id", *values]
     lists = (
-        ordinary.repartition(shuffle_partitions(ordinary.sparkSession), "feature")
+        ordinary.repartition(n_partitions, "feature")
         .groupBy("feature")
         .agg(
             F.sort_array(F.collect_list(F.struct("standing", *fields))).alias("members"),
@@ -181,7 +182,7 @@ def _striped_terms(ordinary: DataFrame, layers: Sequence[str]) -> DataFrame:
         )
     )
     matches = (
-        stripes.repartition("id")
+        stripes.repartition(n_partitions, "id")
         .sortWithinPartitions("id")
         .selectExpr("*", "posexplode(later_id) AS (place, other_id)")
         .selectExpr("*", *(f"later_{value}[place] AS other_{value}" for value in values))
@@ -190,13 +191,12 @@ def _striped_terms(ordinary: DataFrame, layers: Sequence[str]) -> DataFrame:
 
 
 def _tiled_terms(
-    heavy: DataFrame, bundles: DataFrame, layers: Sequence[str], tile_size: int
+    heavy: DataFrame, bundles: DataFrame, layers: Sequence[str], tile_size: int, n_partitions: int
 ) -> DataFrame:
     """The terms between cells of crowded features of which at least one is not carried."""
     fields = ["id", *(f"value{layer}" for layer in layers)]
     tile = ["feature", "block"]
     n_blocks = block_count(F.col("n_members"), tile_size)
-    n_partitions = shuffle_partitions(heavy.sparkSession)
     is_carried = F.expr("bundle IS NOT NULL AND map_contains_key(bundle, feature)")
     heavy = heavy.join(bundles, "id", "left").withColumn("carried", is_carried)
     own = heavy.where(~F.col("carried")).select(

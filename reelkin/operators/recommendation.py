@@ -11,8 +11,8 @@ from reelkin.functions.salting import block_count, block_of, every_block
 from reelkin.functions.stars import nine_decimals, weighted_estimate
 from reelkin.operators.grouping import Grouping, top_per_group
 from reelkin.operators.matrix import RatingMatrix
+from reelkin.operators.partitioning import fan_out_partitions
 from reelkin.operators.prediction import weighted_sums
-from reelkin.session import shuffle_partitions
 from reelkin.sources.workspace import materialize
 
 LIST_LENGTH = 10
@@ -108,11 +108,12 @@ def list_quality(lists: DataFrame, relevant: DataFrame, n: int = LIST_LENGTH) ->
 def _whole_histories(matrix: RatingMatrix, sources: DataFrame, block_size: int) -> DataFrame:
     """One term per source and rating of its neighbour.
 
-    Histories travel as arrays of about ``block_size`` ratings, and are expanded after the shuffle.
+    Histories travel as arrays of about ``block_size`` ratings, and are expanded where their user
+    is. If that would overload a task, they are expanded where they were joined.
     """
     tile = ["neighbor_id", "block"]
     n_blocks = block_count(F.col("n_ratings"), block_size)
-    n_partitions = shuffle_partitions(sources.sparkSession)
+    n_partitions = fan_out_partitions(matrix.train)
     histories = (
         matrix.train.withColumnRenamed("user_id", "neighbor_id")
         .withColumn("block", block_of("movie_id", n_blocks))
@@ -126,12 +127,10 @@ def _whole_histories(matrix: RatingMatrix, sources: DataFrame, block_size: int)
         .repartition(n_partitions, *tile)
         .join(histories.hint("merge"), tile)
     )
-    return (
-        Grouping.of(sources, "user_id", size="n_ratings")
-        .colocate(deliveries)
-        .selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
-        .selectExpr(*RATING_KEY, "user_mean", "weight", "deviations[place] AS deviation")
-    )
+    if not Grouping.of(sources, "user_id", size="n_ratings").has_hot_group:
+        deliveries = deliveries.repartition(n_partitions, "user_id")
+    terms = deliveries.selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
+    return terms.selectExpr(*RATING_KEY, "user_mean", "weight", "deviations[place] AS deviation")
 
 
 def _decisive_ratings(

@@ -22,7 +22,7 @@ from reelkin.functions.arrow import Batches, map_batches, to_matrix
 from reelkin.functions.salting import block_count, block_of, every_block
 from reelkin.functions.sampling import uniform_hash
 from reelkin.operators.grouping import top_per_group
-from reelkin.session import shuffle_partitions
+from reelkin.operators.partitioning import fan_out_partitions
 from reelkin.sources.workspace import materialize
 
 SHARD_SIZE = 2_048
@@ -176,7 +176,7 @@ class VectorIndex:
                     columns = [np.concatenate(parts) for parts in zip(*found)]
                     yield pa.record_batch(columns, ["query_id", "item_id", "score"])
 
-        n_partitions = shuffle_partitions(queries.sparkSession)
+        n_partitions = fan_out_partitions(queries)
         visits = map_batches(
             queries.select(*record.names).repartition(n_partitions, "query_id"),
             route,

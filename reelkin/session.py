@@ -28,15 +28,6 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The partition count to pin before a step that multiplies rows.
-
-    Adaptive execution sizes partitions by their input, so it would merge them just before the
-    expensive step.
-    """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order.
 

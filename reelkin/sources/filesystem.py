@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file or folder is replaced, grows or shrinks; no data is read."""
     file_system, location = resolve(spark, path)
