@@ -38,7 +38,8 @@ def nearest_users(model: FactorModel, users: DataFrame, k: int) -> DataFrame:
     tastes = model.users.select("user_id", unit_vector("factors", size).alias("vector"))
     # Users with the same ratings have the same vector and tie everywhere, and no list needs more
     # than k of them besides its own user.
-    contenders = top_per_group(tastes, "vector", ["user_id"], k + 1).drop("rank")
+    hashed = tastes.withColumn("taste", F.xxhash64("vector"))
+    contenders = top_per_group(hashed, "taste", ["user_id"], k + 1).select(tastes.columns)
     index, queries = concurrently(
         users.sparkSession,
         lambda: VectorIndex.of(materialize(contenders.toDF("item_id", "vector")), size),

@@ -1,5 +1,6 @@
 """Per-group work that takes one shuffle while groups are small, and spreads them when not."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,6 +11,20 @@ from reelkin.sources.workspace import materialize
 
 HOT_GROUP_SIZE = 100_000
 
+# A group at the limit is seen about this often, which tells its size to within a tenth or so.
+_SIGHTINGS = 100
+
+
+def has_large_group(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether some group has more than about ``limit`` rows.
+
+    The answer only chooses between two plans with the same result, so an estimate is enough, and
+    next to nothing is shuffled for it.
+    """
+    fraction = min(1.0, _SIGHTINGS / max(1, limit))
+    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return not sightings.where(f"count > {limit * fraction}").isEmpty()
+
 
 @dataclass(frozen=True)
 class Grouping:
@@ -19,13 +34,9 @@ class Grouping:
     has_hot_group: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, size: str | None = None) -> Self:
-        """Measure the groups, by their number of rows or by the sum of a ``size`` column.
-
-        The keys must not be null, here or in the rows that the other methods are given.
-        """
-        amounts = rows.groupBy(*keys).agg((F.sum(size) if size else F.count("*")).alias("amount"))
-        return cls(keys, not amounts.where(f"amount > {HOT_GROUP_SIZE}").isEmpty())
+    def of(cls, rows: DataFrame, *keys: str) -> Self:
+        """Measure the groups. No key may be null, here or in the rows given to other methods."""
+        return cls(keys, has_large_group(rows, keys, HOT_GROUP_SIZE))
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Bring each group together, unless one is hot.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.grouping import has_large_group
 from reelkin.session import concurrently
 from reelkin.sources.workspace import materialize
 
@@ -20,7 +21,7 @@ def join_shared(
 
     A pair walks its left list and looks each value up on the right, so a huge right list costs
     nothing. If its left list is longer than ``long_list``, it walks the shorter of the two. No
-    pair thus yields more intermediate rows than ``long_list`` or its shorter list.
+    pair thus yields many more intermediate rows than ``long_list`` or its shorter list.
     """
     left_key = [name for name in left.columns if name in pairs.columns]
     right_key = [name for name in right.columns if name in pairs.columns]
@@ -31,14 +32,13 @@ def join_shared(
     def walk_right(rows: DataFrame) -> DataFrame:
         return rows.join(right, right_key).join(left, [*left_key, shared])
 
-    left_sizes = left.groupBy(left_key).agg(F.count("*").alias("left_size"))
-    long_lists = left_sizes.where(F.col("left_size") > long_list)
-    if long_lists.isEmpty():
+    if not has_large_group(left, left_key, long_list):
         return walk_left(pairs)
 
+    left_sizes = left.groupBy(left_key).agg(F.count("*").alias("left_size"))
     long_sizes, right_sizes = concurrently(
         pairs.sparkSession,
-        lambda: materialize(long_lists),
+        lambda: materialize(left_sizes.where(F.col("left_size") > long_list)),
         lambda: materialize(right.groupBy(right_key).agg(F.count("*").alias("right_size"))),
     )
     right_is_shorter = F.coalesce(F.col("right_size") < F.col("left_size"), F.lit(False))

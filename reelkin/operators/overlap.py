@@ -38,7 +38,7 @@ _SUMS = ("n_shared", "product", "own_square", "other_square")
 
 @dataclass(frozen=True)
 class OverlapLimits:
-    """Where the routes divide. These affect the cost and never the result.
+    """Where the routes divide. These affect the cost of an exact search, never its result.
 
     A row with more than ``hub_above`` cells is a hub. A feature is crowded if it has more than
     ``crowded_above`` rows or several hubs. ``max_carried`` bounds the cells that a row carries.
@@ -85,16 +85,18 @@ def shared_cosines(
     )
 
     # Usually so few features are crowded that every row can carry all of them.
-    if exact and len(few := crowded.take(n_safe + 1)) <= n_safe:
+    few = crowded.take(n_safe + 1)
+    if len(few) <= n_safe:
         is_crowded = F.col("feature").isin([row.feature for row in few])
-        bundles = _bundles(cells.where(is_crowded), layers)
+        bundles, most_carried = _bundles(cells.where(is_crowded), layers), len(few)
         terms = _striped_terms(cells.where(~is_crowded), layers, n_partitions)
     else:
         crowded = materialize(crowded)
         heavy = cells.join(crowded, "feature")
-        ranked = top_per_group(heavy, "id", [F.desc("n_members"), "feature"], limits.max_carried)
-        capacity = n_safe if exact else f"greatest({n_safe}, size / 2)"
-        bundles = _bundles(ranked.where(f"rank <= {capacity}"), layers)
+        most_carried = n_safe if exact else limits.max_carried
+        ranked = top_per_group(heavy, "id", [F.desc("n_members"), "feature"], most_carried)
+        carried = ranked.where(f"rank <= greatest({n_safe}, size / 2)")
+        bundles = materialize(_bundles(carried, layers))
         tiled = _add_up(_tiled_terms(heavy, bundles, layers, limits.tile_size, n_partitions))
         striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers, n_partitions)
         terms = striped.unionByName(tiled.repartition(n_partitions, "id"))
@@ -102,7 +104,9 @@ def shared_cosines(
     sums = _add_up(terms)
     if not exact:
         sums = sums.where(" OR ".join(f"product{layer} >= 0" for layer in layers))
-    sums = _add_carried(sums, bundles, layers, min_shared)
+    if most_carried:
+        hopeful = sums.where(_within_reach(layers, min_shared, most_carried))
+        sums = _add_carried(hopeful, bundles, layers, min_shared)
     similarities = {f"similarity{layer}": cosine(min_shared, layer) for layer in layers}
     return (
         sums.withColumns(similarities)
@@ -151,10 +155,10 @@ def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _bundles(carried: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """Store each row's few carried cells as one map from feature to values."""
+    """Each row's few carried cells as one map from feature to values."""
     entry = F.struct("feature", F.struct(*(f"value{layer}" for layer in layers)))
     bundle = F.map_from_entries(F.collect_list(entry))
-    return materialize(carried.groupBy("id").agg(bundle.alias("bundle")))
+    return carried.groupBy("id").agg(bundle.alias("bundle"))
 
 
 def _striped_terms(ordinary: DataFrame, layers: Sequence[str], n_partitions: int) -> DataFrame:
@@ -220,22 +224,27 @@ def _tiled_terms(
     return _select_terms(matches, layers)
 
 
+def _within_reach(layers: Sequence[str], min_shared: int, n_more: int | str) -> str:
+    """SQL for whether a pair would share enough in some layer, given so many more features."""
+    return " OR ".join(f"n_shared{layer} + {n_more} >= {min_shared}" for layer in layers)
+
+
 def _add_carried(
     sums: DataFrame, bundles: DataFrame, layers: Sequence[str], min_shared: int
 ) -> DataFrame:
     """Add the features that both rows carry to the sums of the pairs that can still qualify."""
-    within_reach = " OR ".join(
-        f"n_shared{layer} + nvl2(bundle, size(bundle), 0) >= {min_shared}" for layer in layers
-    )
     totals = [
         F.expr(f"max({name}{layer}) + sum({term}) AS {name}{layer}")
         for layer in layers
         for name, term in zip(_SUMS, _terms(f"own.value{layer}", f"other.value{layer}"))
     ]
+    # A hub is the other side of many pairs. Spark splits such a join only if both of its inputs
+    # come straight from a shuffle, which the hint ensures.
+    other_bundles = _as_other(bundles, bundles.columns).hint("rebalance")
     return (
         sums.join(bundles, "id", "left")
-        .where(within_reach)
-        .join(_as_other(bundles, bundles.columns), "other_id", "left")
+        .where(_within_reach(layers, min_shared, "nvl2(bundle, size(bundle), 0)"))
+        .join(other_bundles, "other_id", "left")
         .select("*", F.explode_outer("bundle").alias("feature", "own"))
         .withColumn("other", F.try_element_at("other_bundle", "feature"))
         .groupBy("id", "other_id")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from reelkin.sources.filesystem import file_size
 
-# Stored bytes per task. They typically grow thirty times or more on the way.
-_BYTES_PER_TASK = 2**21
+# Stored bytes per task. They grow about a hundredfold on the way into a hash table.
+_BYTES_PER_TASK = 2**19
 _MAX_WAVES = 16
 
 

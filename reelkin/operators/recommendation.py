@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelkin.columns import RATING_KEY, WEIGHT_KEY
 from reelkin.functions.salting import block_count, block_of, every_block
 from reelkin.functions.stars import nine_decimals, weighted_estimate
+from reelkin.operators import grouping
 from reelkin.operators.grouping import Grouping, top_per_group
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.partitioning import fan_out_partitions
@@ -127,7 +128,8 @@ def _whole_histories(matrix: RatingMatrix, sources: DataFrame, block_size: int)
         .repartition(n_partitions, *tile)
         .join(histories.hint("merge"), tile)
     )
-    if not Grouping.of(sources, "user_id", size="n_ratings").has_hot_group:
+    loads = sources.groupBy("user_id").agg(F.sum("n_ratings").alias("load"))
+    if loads.where(F.col("load") > grouping.HOT_GROUP_SIZE).isEmpty():
         deliveries = deliveries.repartition(n_partitions, "user_id")
     terms = deliveries.selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
     return terms.selectExpr(*RATING_KEY, "user_mean", "weight", "deviations[place] AS deviation")

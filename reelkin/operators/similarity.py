@@ -56,17 +56,17 @@ def user_similarities(
     return pairs_involving(_named_pairs(cosines, WEIGHT_KEY), involving)
 
 
-def most_user_similarities(
-    matrix: RatingMatrix, min_shared: int = MIN_SHARED, mainstream_above: int = 64
+def likely_neighbors(
+    matrix: RatingMatrix, min_shared: int = MIN_SHARED, limits: OverlapLimits = OverlapLimits()
 ) -> DataFrame:
-    """Most rows of ``user_similarities``, at lower cost.
+    """Most of the positive rows of ``user_similarities``, at lower cost.
 
-    The movies with more than ``mainstream_above`` raters cause most of the work and say least
-    about taste. A user's most popular ones therefore count in similarities but find no pairs.
+    Hit movies cause most of the work and say least about taste. A user's biggest hits therefore
+    count in a similarity, but only for pairs who agree on other movies. The more hits a catalogue
+    has, the more this saves.
     """
-    cells = _user_cells(matrix)
-    limits = OverlapLimits(crowded_above=mainstream_above)
-    return _named_pairs(shared_cosines(cells, min_shared, limits=limits, exact=False), WEIGHT_KEY)
+    cosines = shared_cosines(_user_cells(matrix), min_shared, limits=limits, exact=False)
+    return _named_pairs(cosines, WEIGHT_KEY)
 
 
 def movie_similarities(

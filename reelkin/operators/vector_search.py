@@ -8,7 +8,6 @@ costs a query one shard, not the whole crowd.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -34,6 +33,7 @@ _SAMPLES_PER_DIRECTION = 16
 _BAND_QUANTILES = (0.5, 0.75, 0.9, 0.97)
 
 _FIRST_PASS_CELLS = 4
+_QUERIES_PER_VISIT = 1_000
 _MATRIX_ENTRIES = 2_000_000
 _SCORE_TOLERANCE = 1e-9
 
@@ -138,12 +138,13 @@ class VectorIndex:
             return top_per_group(allowed, "query_id", [F.desc("score"), "item_id"], k)
 
         no_score = F.lit(-math.inf)
-        first = materialize(best(self._scan(queries.withColumn("to_beat", no_score), False)))
+        uninformed = queries.withColumn("to_beat", no_score)
+        first = materialize(best(self._scan(uninformed, exhaustive=False)))
         kth = first.where(F.col("rank") == k).select("query_id", "score")
         informed = queries.join(kth, "query_id", "left").withColumn(
             "to_beat", F.coalesce(F.col("score") + _SCORE_TOLERANCE, no_score)
         )
-        matches = first.drop("rank").unionByName(self._scan(informed, True))
+        matches = first.drop("rank").unionByName(self._scan(informed, exhaustive=True))
         return best(matches).select("query_id", "rank", "item_id", "score")
 
     def _scan(self, queries: DataFrame, exhaustive: bool) -> DataFrame:
@@ -155,7 +156,7 @@ class VectorIndex:
 
         def route(batches: Batches) -> Batches:
             cells = _Cells(**summary.value)
-            for batch in _sliced(batches, len(cells.direction)):
+            for batch in batches:
                 block = np.empty(batch.num_rows, record)
                 block["vector"] = to_matrix(batch["vector"], size)
                 for name in ("query_id", "depth", "to_beat"):
@@ -182,8 +183,9 @@ class VectorIndex:
             route,
             "direction int, band int, n_shards int, block binary",
         )
+        # Spark would take the visits to be as small as the queries, and broadcast them.
         work = visits.withColumn("shard", every_block(F.col("n_shards"))).join(
-            self.shards, ["direction", "band", "shard"]
+            self.shards.hint("merge"), ["direction", "band", "shard"]
         )
         return map_batches(
             work.select("block", "item_ids", "item_vectors"),
@@ -243,21 +245,32 @@ def _place(items: DataFrame, size: int, centers: np.ndarray, band_edges: np.ndar
 
 
 def _visits(block: np.ndarray, cells: _Cells, exhaustive: bool) -> pa.RecordBatch:
-    """One row per cell that some of a block's queries must visit, holding just those queries.
+    """A block's queries regrouped by the cells they must visit, in rows of bounded size.
 
     The first pass looks at one shard of a cell, and the ``exhaustive`` one at all of them.
     """
-    if exhaustive:
-        chosen = cells.best_possible(block["vector"]) > block["to_beat"][:, None]
-    else:
-        chosen = cells.promising(block["vector"], block["depth"])
-    visited = np.flatnonzero(chosen.any(axis=0))
+    visitors, visited = [], []
+    for numbers in _chunks(np.arange(len(block)), len(cells.direction)):
+        chunk = block[numbers]
+        if exhaustive:
+            chosen = cells.best_possible(chunk["vector"]) > chunk["to_beat"][:, None]
+        else:
+            chosen = cells.promising(chunk["vector"], chunk["depth"])
+        row, cell = np.nonzero(chosen)
+        visitors.append(numbers[row])
+        visited.append(cell)
+
+    by_cell = np.argsort(np.concatenate(visited))
+    visitors, visited = np.concatenate(visitors)[by_cell], np.concatenate(visited)[by_cell]
+    place_in_cell = np.arange(len(visited)) - np.searchsorted(visited, visited)
+    starts = np.flatnonzero(place_in_cell % _QUERIES_PER_VISIT == 0)
+    cell, parties = visited[starts], np.split(visitors, starts)[1:]
     return pa.record_batch(
         {
-            "direction": cells.direction[visited],
-            "band": cells.band[visited],
-            "n_shards": cells.n_shards[visited] if exhaustive else np.ones_like(visited, np.int32),
-            "block": pa.array([block[chosen[:, cell]].tobytes() for cell in visited], pa.binary()),
+            "direction": cells.direction[cell],
+            "band": cells.band[cell],
+            "n_shards": cells.n_shards[cell] if exhaustive else np.ones_like(cell, np.int32),
+            "block": pa.array([block[party].tobytes() for party in parties], pa.binary()),
         }
     )
 
@@ -276,15 +289,13 @@ def _best_matches(
     return block["query_id"][row], item_ids[order[row, place]], scores[row, place]
 
 
-def _sliced(batches: Batches, n_columns: int) -> Iterator[pa.RecordBatch]:
-    """Batches short enough that a matrix of their rows by ``n_columns`` stays small."""
-    step = max(1, _MATRIX_ENTRIES // max(1, n_columns))
-    for batch in batches:
-        yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+def _chunks(rows: np.ndarray, n_columns: int) -> list[np.ndarray]:
+    """The rows in pieces short enough that a matrix of a piece by ``n_columns`` stays small."""
+    return np.array_split(rows, 1 + len(rows) * n_columns // _MATRIX_ENTRIES)
 
 
 def _nearest_center(units: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    chunks = np.array_split(units, 1 + len(units) * len(centers) // _MATRIX_ENTRIES)
+    chunks = _chunks(units, len(centers))
     return np.concatenate([(chunk @ centers.T).argmax(axis=1) for chunk in chunks])
 
 

@@ -10,7 +10,7 @@ from reelkin.operators.presets import POSITIVE, SIGNED, Preset
 from reelkin.operators.similarity import (
     MOVIE_PAIR,
     dense_rows,
-    most_user_similarities,
+    likely_neighbors,
     movie_similarities,
     nearest,
     user_similarities,
@@ -45,7 +45,7 @@ def top_k_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_k_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most of every user's ten nearest users, with their true similarities, for less work."""
     matrix = holdout_matrix(spark, data_dir)
-    neighbors = nearest(most_user_similarities(matrix))
+    neighbors = nearest(likely_neighbors(matrix))
     return neighbors.select("user_id", "rank", "neighbor_id", "similarity")
 
 

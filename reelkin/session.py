@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_CONCURRENT_ACTIONS = 6
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; the master comes from spark-submit."""
@@ -33,7 +35,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     The threads inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 
 from reelkin.operators.evaluation import in_sample
+from reelkin.operators.overlap import OverlapLimits
+from reelkin.operators.similarity import likely_neighbors, nearest
 from reelkin.operators.sketches import monthly_growth
 from reelkin.plans import common_sql
+from reelkin.plans.common import holdout_matrix
 from reelkin.plans.evaluation import sampled_rmse_estimate
 from reelkin.plans.predictions_sql import USER_CF_TWO_STAGE_JOB
 from reelkin.plans.preparation import approx_monthly_counts
@@ -23,7 +26,13 @@ def larger_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-def test_most_nearest_users_are_found_with_their_true_similarity(spark, larger_dir):
+def with_many_hits(spark, data_dir):
+    matrix = holdout_matrix(spark, data_dir)
+    return nearest(likely_neighbors(matrix, limits=OverlapLimits(crowded_above=64)))
+
+
+@pytest.mark.parametrize("search", [approx_top_k_neighbors, with_many_hits])
+def test_most_nearest_users_are_found_with_their_true_similarity(spark, larger_dir, search):
     exact = run_sql(
         larger_dir, f"WITH {common_sql.HOLDOUT}, {common_sql.similarities()} FROM similarities"
     )
@@ -33,7 +42,7 @@ def test_most_nearest_users_are_found_with_their_true_similarity(spark, larger_d
             positive[row["user_id"]][row["neighbor_id"]] = row["weight"]
     lists = {user: sorted(values.values(), reverse=True)[:10] for user, values in positive.items()}
 
-    found = approx_top_k_neighbors(spark, larger_dir).collect()
+    found = search(spark, larger_dir).collect()
 
     assert all(math.isclose(r.similarity, positive[r.user_id][r.neighbor_id]) for r in found)
     hits = sum(row.similarity >= lists[row.user_id][-1] - 1e-9 for row in found)

@@ -51,9 +51,9 @@ def test_means_come_from_training_ratings_only(worked_example):
 
 
 def test_a_group_is_hot_above_the_limit(spark):
-    rows = spark.range(grouping.HOT_GROUP_SIZE + 1).selectExpr("0 AS same", "id % 2 AS half")
-    assert Grouping.of(rows, "same").has_hot_group
-    assert not Grouping.of(rows, "half").has_hot_group
+    rows = spark.range(3 * grouping.HOT_GROUP_SIZE).selectExpr("id % 2 AS half", "id % 5 AS fifth")
+    assert Grouping.of(rows, "half").has_hot_group
+    assert not Grouping.of(rows, "fifth").has_hot_group
 
 
 def test_a_spread_group_gets_the_same_totals_and_positions(spark):

@@ -1,5 +1,7 @@
 """Streams end with the same tables whatever the batching, and however they are interrupted."""
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -103,6 +105,29 @@ def test_text_files_are_ingested_and_an_older_rating_never_wins(spark, tmp_path)
     assert as_dict(quarantine.drop("file_name"), 1) == {3: ("missing rating", "1,2,,5")}
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    feed, output = tmp_path / "feed", str(tmp_path / "out")
+    feed.mkdir()
+    seen = VersionedTable(spark, f"{output}/seen_events", "event_id bigint")
+
+    def run(pace):
+        return track_movie_activity(spark, str(feed), output, pace=pace)
+
+    with started_together(run, [Pace(poll_interval="100 milliseconds")]) as runs:
+        (running,) = runs.values()
+        try:
+            for number in (1, 2):
+                event = (number, 1, 7, float(number), NEW_YEAR, NEW_YEAR)
+                os.rename(write_rows(tmp_path / "next", [event], FEED_SCHEMA), feed / str(number))
+                while not seen.has_version(number) and not running.done():
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        assert as_dict(running.result().drop("day"), 1) == {7: (2, 1.5, 0)}
+
+
 def test_the_live_model_learns_a_newcomer_only_after_predicting_them(spark, tmp_path, power_cuts):
     two_camps = {(u, m): 5.0 if (u + m) % 2 else 1.0 for u in range(12) for m in range(10)}
     ratings = write_rows(tmp_path / "ratings.parquet", dated(two_camps), RATINGS_SCHEMA)
