@@ -19,8 +19,8 @@ def score_pairs(
 ) -> DataFrame:
     """Score requested pairs, flagging unknown users and movies, beside any rating they have."""
     pairs = materialize(distinct_pairs(read_pairs(spark, probe_path)))
-    asked = read_ratings(spark, ratings_path).join(pairs, RATING_KEY, "left_semi")
-    rated = pairs.join(latest_ratings(asked), RATING_KEY, "left")
+    asked = latest_ratings(read_ratings(spark, ratings_path)).join(pairs, RATING_KEY, "left_semi")
+    rated = pairs.join(asked, RATING_KEY, "left")
     scored = load_model(spark, model_path).predict(rated, keep_unknown=True)
     return write_table(scored.select(*RATING_KEY, "status", "rating", "prediction"), output_path)
 
@@ -36,8 +36,8 @@ def recommend_movies(
 ) -> DataFrame:
     """Recommend to each requesting user the best-scoring movies that they have not rated."""
     users = materialize(distinct_users(read_pairs(spark, probe_path)))
-    theirs = read_ratings(spark, ratings_path).join(users, "user_id", "left_semi")
-    lists = top_movies(load_model(spark, model_path), users, latest_ratings(theirs), n)
+    rated = latest_ratings(read_ratings(spark, ratings_path)).join(users, "user_id", "left_semi")
+    lists = top_movies(load_model(spark, model_path), users, rated, n)
     return write_table(lists, output_path)
 
 

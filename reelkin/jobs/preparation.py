@@ -83,11 +83,12 @@ def export_probe_neighbors(
     Writes the table ``neighbors``, and sorted ``((user,neighbour),weight)`` lines to
     ``neighbors_text``. Undated ratings count, and a neighbour need not have any.
     """
+    ratings, holdout = read_ratings(spark, ratings_path), read_pairs(spark, holdout_path)
     askers = materialize(distinct_users(read_pairs(spark, probe_path)))
-    theirs = read_ratings(spark, ratings_path).join(askers, "user_id", "left_semi")
-    train = training_ratings(theirs, read_pairs(spark, holdout_path), keep_undated=True)
-    targets = materialize(distinct_users(train))
-    weights = read_weights(spark, weights_path).join(targets, "user_id", "left_semi")
-    neighbors = write_table(preset.neighbors(usable_weights(weights)), f"{output_path}/neighbors")
+    train = training_ratings(ratings, holdout, keep_undated=True)
+    targets = materialize(distinct_users(train).join(askers, "user_id", "left_semi"))
+    weights = preset.neighbors(usable_weights(read_weights(spark, weights_path)))
+    theirs = weights.join(targets, "user_id", "left_semi")
+    neighbors = write_table(theirs, f"{output_path}/neighbors")
     export_text(neighbors, WEIGHT_TEXT, f"{output_path}/neighbors_text")
     return neighbors

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelkin.columns import WEIGHT_KEY
 from reelkin.functions.arrow import Batches, map_batches
 from reelkin.functions.salting import block_count, block_of, every_block
-from reelkin.operators.partitioning import fan_out_partitions
+from reelkin.operators.partitioning import fan_out_partitions, splittable
 from reelkin.sources.workspace import materialize
 
 EDGES_PER_TASK = 500_000
@@ -128,7 +128,7 @@ def strongest_paths(
             F.min("hops").alias("hops"), F.max("weight").alias("weight")
         )
 
-    first_steps = links.join(start_users, "user_id", "left_semi")
+    first_steps = links.join(splittable(start_users), "user_id", "left_semi")
     reached = frontier = first_steps.withColumn("hops", F.lit(1))
     for hops in range(2, max_hops + 1):
         frontier = (

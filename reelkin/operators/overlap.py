@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.salting import block_count, block_of, every_block
 from reelkin.operators.grouping import top_per_group
-from reelkin.operators.partitioning import fan_out_partitions
+from reelkin.operators.partitioning import fan_out_partitions, splittable
 from reelkin.sources.workspace import materialize
 
 # A pair is summed under the row that comes first by (standing, id). Hubs, the very long rows, come
@@ -238,13 +238,10 @@ def _add_carried(
         for layer in layers
         for name, term in zip(_SUMS, _terms(f"own.value{layer}", f"other.value{layer}"))
     ]
-    # A hub is the other side of many pairs. Spark splits such a join only if both of its inputs
-    # come straight from a shuffle, which the hint ensures.
-    other_bundles = _as_other(bundles, bundles.columns).hint("rebalance")
     return (
         sums.join(bundles, "id", "left")
         .where(_within_reach(layers, min_shared, "nvl2(bundle, size(bundle), 0)"))
-        .join(other_bundles, "other_id", "left")
+        .join(splittable(_as_other(bundles, bundles.columns)), "other_id", "left")
         .select("*", F.explode_outer("bundle").alias("feature", "own"))
         .withColumn("other", F.try_element_at("other_bundle", "feature"))
         .groupBy("id", "other_id")

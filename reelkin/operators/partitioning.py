@@ -1,4 +1,4 @@
-"""Choosing the number of partitions for a step that multiplies its rows."""
+"""Helping adaptive execution where it would otherwise give one task too much."""
 
 from urllib.parse import unquote
 
@@ -27,3 +27,12 @@ def fan_out_partitions(stored: DataFrame) -> int:
         if n_bytes >= most * _BYTES_PER_TASK:
             return most
     return n_cores * max(1, round(n_bytes / _BYTES_PER_TASK / n_cores))
+
+
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows in which its key may be hot.
+
+    Spark splits a skewed join only if both inputs come straight from a shuffle. A stored table
+    does, but an aggregate on the join key does not.
+    """
+    return aggregate.hint("rebalance")

@@ -17,6 +17,7 @@ from reelkin.operators.grouping import top_per_group
 from reelkin.operators.joins import join_shared
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.overlap import OverlapLimits, cosine, cosine_sums, shared_cosines
+from reelkin.operators.partitioning import fan_out_partitions
 from reelkin.sources.workspace import materialize
 
 MIN_SHARED = 4
@@ -127,24 +128,31 @@ def pair_similarities(
 def dense_rows(matrix: RatingMatrix, users: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """Complete rows of the user by user matrix, zeros included, for a short list of users.
 
-    The result has one row per listed user and other user. The list travels in blocks of bounded
-    size to where the other users are stored, and is expanded there.
+    The result has one row per listed user and other user, so its size is the product of the two.
     """
     listed = materialize(matrix.users.join(users, "user_id", "left_semi").select("user_id"))
+    own, theirs = _two_sides(_scaled_ratings(matrix), "scaled")
+    shared = materialize(own.join(listed, "user_id")).join(theirs, "movie_id")
+    grid = _dense_grid(listed, matrix.users)
+    return _zero_filled(grid.join(_summarize(shared, min_shared), WEIGHT_KEY, "left"))
+
+
+def _dense_grid(listed: DataFrame, everyone: DataFrame) -> DataFrame:
+    """The keys of dense rows. The list is sent, in bounded blocks, to each share of everyone."""
+    n_shares = F.lit(fan_out_partitions(everyone))
     n_blocks = F.lit(max(1, math.ceil(listed.count() / _DENSE_BLOCK)))
-    blocks = listed.groupBy(block_of("user_id", n_blocks).alias("block")).agg(
-        F.collect_list("user_id").alias("user_ids")
+    blocks = (
+        listed.groupBy(block_of("user_id", n_blocks))
+        .agg(F.collect_list("user_id").alias("user_ids"))
+        .withColumn("share", every_block(n_shares))
     )
-    grid = (
-        matrix.users.select(F.col("user_id").alias("neighbor_id"))
-        .withColumn("block", every_block(n_blocks))
-        .join(blocks, "block")
+    return (
+        everyone.selectExpr("user_id AS neighbor_id")
+        .withColumn("share", block_of("neighbor_id", n_shares))
+        .join(blocks, "share")
         .select(F.explode("user_ids").alias("user_id"), "neighbor_id")
-        .where(F.col("user_id") != F.col("neighbor_id"))
+        .where("user_id != neighbor_id")
     )
-    own, theirs = _two_sides(_scaled_ratings(matrix), "scaled")
-    shared = materialize(own.join(listed, "user_id")).join(theirs, "movie_id")
-    return _zero_filled(grid.join(_summarize(shared, min_shared), WEIGHT_KEY, "left"))
 
 
 def _user_cells(matrix: RatingMatrix) -> DataFrame:

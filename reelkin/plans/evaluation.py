@@ -13,6 +13,7 @@ from reelkin.operators.evaluation import (
     worst_movies,
 )
 from reelkin.operators.matrix import training_ratings
+from reelkin.operators.partitioning import splittable
 from reelkin.operators.prediction import nearest_weights, predict
 from reelkin.operators.presets import POSITIVE, PRESETS, SIGNED
 from reelkin.operators.recommendation import LIKED_FROM, list_quality, recommend
@@ -87,9 +88,8 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and NDCG of each user's top ten against the held-out movies they liked."""
     matrix, weights = holdout_model(spark, data_dir, POSITIVE)
     liked = matrix.scorable.where(F.col("rating") >= LIKED_FROM)
-    users = materialize(distinct_users(liked))
-    lists = recommend(matrix, weights.join(users, "user_id", "left_semi"))
-    return list_quality(lists, liked)
+    theirs = weights.join(splittable(distinct_users(liked)), "user_id", "left_semi")
+    return list_quality(recommend(matrix, materialize(theirs)), liked)
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def track_daily_error(
 
     def score(events: DataFrame, number: int) -> None:
         pairs = materialize(matrix.attach_mean(distinct_pairs(events)))
-        predictions = predict(matrix, weights.join(pairs, "user_id", "left_semi"), pairs)
+        predictions = predict(matrix, weights, pairs)
         increments = (
             events.join(predictions, RATING_KEY, "left")
             .groupBy(utc_day("received_at").alias("day"))

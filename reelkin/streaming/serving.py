@@ -36,7 +36,7 @@ def answer_requests(
         if answers.has_version():
             repeated = answers.read().join(pairs, RATING_KEY, "left_semi")
             pairs = materialize(pairs.join(repeated, RATING_KEY, "left_anti"))
-        predictions = predict(matrix, weights.join(pairs, "user_id", "left_semi"), pairs)
+        predictions = predict(matrix, weights, pairs)
         answers.commit(predictions.select(*RATING_KEY, "prediction", "n_neighbors"), number)
 
     run_batches(stream_table(spark, requests_path, PAIRS_SCHEMA, pace), answer, output_path, pace)
