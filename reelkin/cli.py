@@ -105,7 +105,7 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     """Add the option for a parameter, or one option per field if it is a settings object."""
     if kind is Preset:
-        details = {"choices": list(PRESETS), "default": default.name}
+        details = {"choices": list(PRESETS), "default": default.rule.value}
     elif is_dataclass(kind):
         for field in fields(kind):
             _add_option(command, field.name, field.type, getattr(default, field.name))

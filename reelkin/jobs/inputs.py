@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.cleaning import usable_weights
 from reelkin.operators.matrix import RatingMatrix
-from reelkin.operators.presets import Preset
+from reelkin.operators.presets import Preset, Rule
 from reelkin.session import concurrently
 from reelkin.sources.loaders import load_pairs, load_rating_csv, load_weights
 from reelkin.sources.tables import read_pairs, read_ratings, read_weights
@@ -23,15 +23,15 @@ def read_neighbor_model(
     spark: SparkSession,
     ratings_path: str,
     weights_path: str,
-    preset: Preset | None,
+    rule: Rule | None,
     holdout_path: str | None = None,
 ) -> tuple[RatingMatrix, DataFrame]:
-    """The matrix of the dated ratings, and the usable weights that pass the preset, if given."""
+    """The matrix of the dated ratings, and the usable weights that pass the rule, if given."""
     weights = usable_weights(read_weights(spark, weights_path))
     matrix, accepted = concurrently(
         spark,
         lambda: read_matrix(spark, ratings_path, holdout_path),
-        lambda: materialize(preset.neighbors(weights) if preset else weights),
+        lambda: materialize(rule.neighbors(weights) if rule else weights),
     )
     return matrix, accepted
 
@@ -49,8 +49,8 @@ def load_text_matrix(
 
 
 def load_text_weights(
-    spark: SparkSession, weights_path: str, output_path: str, preset: Preset
+    spark: SparkSession, weights_path: str, output_path: str, rule: Rule
 ) -> DataFrame:
-    """The weights of text files that pass the preset's rule, stored, quarantining bad lines."""
+    """The weights of text files that pass the rule, stored, quarantining bad lines."""
     weights = load_weights(spark, weights_path, f"{output_path}/quarantine/weights")
-    return materialize(preset.neighbors(weights).drop("n_lines"))
+    return materialize(rule.neighbors(weights).drop("n_lines"))

@@ -57,7 +57,7 @@ def predict_holdout(
     matrix, weights = concurrently(
         spark,
         lambda: load_text_matrix(spark, ratings_path, holdout_path, output_path, preset),
-        lambda: load_text_weights(spark, weights_path, output_path, preset),
+        lambda: load_text_weights(spark, weights_path, output_path, preset.rule),
     )
     return write_scored(predict(matrix, weights, matrix.scorable), output_path)
 
@@ -81,7 +81,7 @@ def trace_probes(
     matrix, weights, probes = concurrently(
         spark,
         lambda: load_text_matrix(spark, ratings_path, holdout_path, output_path, preset),
-        lambda: load_text_weights(spark, weights_path, output_path, preset),
+        lambda: load_text_weights(spark, weights_path, output_path, preset.rule),
         lambda: load_pairs(spark, probe_path, quarantine, parse_probe_csv),
     )
     targets = materialize(matrix.attach_mean(distinct_pairs(probes)))

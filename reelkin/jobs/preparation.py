@@ -13,7 +13,7 @@ from reelkin.operators.cleaning import (
     usable_weights,
 )
 from reelkin.operators.matrix import split_ratings, training_ratings, user_means
-from reelkin.operators.presets import STRONG, Preset
+from reelkin.operators.presets import Rule
 from reelkin.operators.tallies import tally_outcomes
 from reelkin.session import concurrently
 from reelkin.sources.exports import USER_MEAN_TEXT, WEIGHT_TEXT, export_text
@@ -76,7 +76,7 @@ def export_probe_neighbors(
     probe_path: str,
     weights_path: str,
     output_path: str,
-    preset: Preset = STRONG,
+    rule: Rule = Rule.STRONG,
 ) -> DataFrame:
     """Export the neighbours of the users who ask for predictions and have training ratings.
 
@@ -87,7 +87,7 @@ def export_probe_neighbors(
     askers = materialize(distinct_users(read_pairs(spark, probe_path)))
     train = training_ratings(ratings, holdout, keep_undated=True)
     targets = materialize(distinct_users(train).join(askers, "user_id", "left_semi"))
-    weights = preset.neighbors(usable_weights(read_weights(spark, weights_path)))
+    weights = rule.neighbors(usable_weights(read_weights(spark, weights_path)))
     theirs = weights.join(targets, "user_id", "left_semi")
     neighbors = write_table(theirs, f"{output_path}/neighbors")
     export_text(neighbors, WEIGHT_TEXT, f"{output_path}/neighbors_text")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.jobs.inputs import read_neighbor_model
-from reelkin.operators.presets import POSITIVE, Preset
+from reelkin.operators.presets import Rule
 from reelkin.operators.recommendation import LIST_LENGTH, recommend
 from reelkin.sources.tables import write_table
 from reelkin.sources.workspace import scoped
@@ -16,8 +16,8 @@ def recommend_movies(
     weights_path: str,
     output_path: str,
     n: int = LIST_LENGTH,
-    preset: Preset = POSITIVE,
+    rule: Rule = Rule.POSITIVE,
 ) -> DataFrame:
     """Recommend to every user the unrated movies that their neighbours predict highest."""
-    matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, preset)
+    matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, rule)
     return write_table(recommend(matrix, weights, n), output_path)

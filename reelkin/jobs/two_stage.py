@@ -61,7 +61,7 @@ def run_two_stage(
     if stage == Stage.SIMILARITY:
         return similarities
 
-    weights = preset.neighbors(as_weights(similarities))
+    weights = preset.rule.neighbors(as_weights(similarities))
     with new_version(spark, f"{output_path}/predictions") as folder:
         scored, _ = write_scored(predict(matrix, weights, matrix.scorable), folder)
     return scored

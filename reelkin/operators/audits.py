@@ -8,7 +8,7 @@ from reelkin.functions.stars import nine_decimals
 from reelkin.operators.cleaning import distinct_pairs, is_complete, is_finite
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.prediction import predict
-from reelkin.operators.presets import POSITIVE, SIGNED, STRONG, STRONG_WEIGHT, WEIGHT_FLOOR
+from reelkin.operators.presets import STRONG_WEIGHT, WEIGHT_FLOOR, Rule
 from reelkin.operators.similarity import pair_similarities
 from reelkin.operators.tallies import row_per_label, tally_outcomes, total
 from reelkin.session import concurrently
@@ -99,13 +99,13 @@ def weight_faults(raw_weights: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def weight_drift(matrix: RatingMatrix, weights: DataFrame) -> DataFrame:
     """Each stored weight beside today's similarity, and whether they differ about the floor."""
-    crosses_floor = POSITIVE.accepts("weight") != POSITIVE.accepts("similarity")
+    crosses_floor = Rule.POSITIVE.accepts("weight") != Rule.POSITIVE.accepts("similarity")
     return pair_similarities(matrix, weights).withColumn("crosses_floor", crosses_floor)
 
 
 def neighbor_counts(matrix: RatingMatrix, weights: DataFrame) -> DataFrame:
-    """Per user with ratings: how many neighbours with ratings each preset's rule leaves them."""
-    counts = {f"n_{preset.name}": preset.accepts() for preset in (SIGNED, POSITIVE, STRONG)}
+    """Per user with ratings: how many neighbours with ratings each rule leaves them."""
+    counts = {f"n_{rule}": rule.accepts() for rule in Rule}
     raters = matrix.users.select(F.col("user_id").alias("neighbor_id"))
     usable = (
         weights.join(raters, "neighbor_id", "left_semi")

@@ -41,7 +41,7 @@ def fit_weights(
     """
     users = None if targets is None else materialize(distinct_users(targets))
     similarities = user_similarities(matrix, preset.min_shared, involving=users)
-    accepted = similarities.where(preset.accepts("similarity")).drop("n_shared")
+    accepted = similarities.where(preset.rule.accepts("similarity")).drop("n_shared")
     return as_weights(materialize(accepted))
 
 

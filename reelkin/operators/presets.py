@@ -1,7 +1,7 @@
 """The named variants of neighbour-based prediction."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +10,39 @@ WEIGHT_FLOOR = 0.1
 STRONG_WEIGHT = 0.5
 
 
-@dataclass(frozen=True)
-class Preset:
-    """Which ratings count, how many movies a similarity needs, and which weights are used."""
+class Rule(StrEnum):
+    """Which weights make a neighbour: all but 0, those of at least 0.1, or those above 0.5."""
 
-    name: str
-    keep_undated: bool
-    min_shared: int
-    rule: Callable[[Column], Column]
+    SIGNED = "signed"
+    POSITIVE = "positive"
+    STRONG = "strong"
 
     def accepts(self, weight: str = "weight") -> Column:
-        """Whether a weight column passes the neighbour rule."""
-        return self.rule(F.col(weight))
+        """Whether a weight column passes the rule."""
+        match self:
+            case Rule.SIGNED:
+                return F.col(weight) != 0
+            case Rule.POSITIVE:
+                return F.col(weight) >= WEIGHT_FLOOR
+            case Rule.STRONG:
+                return F.col(weight) > STRONG_WEIGHT
 
     def neighbors(self, weights: DataFrame) -> DataFrame:
-        """The weights that pass the neighbour rule."""
+        """The weights that pass the rule."""
         return weights.where(self.accepts())
 
 
-POSITIVE = Preset("positive", keep_undated=False, min_shared=4, rule=lambda w: w >= WEIGHT_FLOOR)
-SIGNED = Preset("signed", keep_undated=True, min_shared=3, rule=lambda w: w != 0)
-STRONG = Preset("strong", keep_undated=False, min_shared=4, rule=lambda w: w > STRONG_WEIGHT)
+@dataclass(frozen=True)
+class Preset:
+    """A neighbour rule, the shared movies a similarity needs, and whether undated ratings count."""
+
+    rule: Rule
+    min_shared: int
+    keep_undated: bool
+
+
+POSITIVE = Preset(Rule.POSITIVE, min_shared=4, keep_undated=False)
+SIGNED = Preset(Rule.SIGNED, min_shared=3, keep_undated=True)
+STRONG = Preset(Rule.STRONG, min_shared=4, keep_undated=False)
 
-PRESETS = {preset.name: preset for preset in (POSITIVE, SIGNED, STRONG)}
+PRESETS = {preset.rule.value: preset for preset in (POSITIVE, SIGNED, STRONG)}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.jobs.inputs import read_matrix, read_neighbor_model
 from reelkin.operators.matrix import RatingMatrix
-from reelkin.operators.presets import POSITIVE, Preset
+from reelkin.operators.presets import Rule
 from reelkin.sources.tables import TABLE_SCHEMAS, read_table
 
 
@@ -24,13 +24,14 @@ def holdout_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
 
 
 def holdout_model(
-    spark: SparkSession, data_dir: str, preset: Preset | None
+    spark: SparkSession, data_dir: str, rule: Rule | None
 ) -> tuple[RatingMatrix, DataFrame]:
-    """The ``holdout_matrix``, and the stored weights that pass the preset, if one is given."""
+    """The ``holdout_matrix``, and the stored weights that pass the rule, if one is given."""
     ratings, weights, holdout = paths(data_dir, "ratings", "neighbor_weights", "holdout_pairs")
-    return read_neighbor_model(spark, ratings, weights, preset, holdout)
+    return read_neighbor_model(spark, ratings, weights, rule, holdout)
 
 
 def full_model(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix, DataFrame]:
     """The matrix of all current ratings, and the stored weights of at least 0.1."""
-    return read_neighbor_model(spark, *paths(data_dir, "ratings", "neighbor_weights"), POSITIVE)
+    ratings, weights = paths(data_dir, "ratings", "neighbor_weights")
+    return read_neighbor_model(spark, ratings, weights, Rule.POSITIVE)

@@ -15,7 +15,7 @@ from reelkin.operators.evaluation import (
 from reelkin.operators.matrix import training_ratings
 from reelkin.operators.partitioning import splittable
 from reelkin.operators.prediction import nearest_weights, predict
-from reelkin.operators.presets import POSITIVE, PRESETS, SIGNED
+from reelkin.operators.presets import PRESETS, Rule
 from reelkin.operators.recommendation import LIKED_FROM, list_quality, recommend
 from reelkin.operators.similarity import as_weights, user_similarities
 from reelkin.operators.validation import backtest, cross_validate, sampled_error
@@ -33,7 +33,7 @@ def preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     fewest = min(preset.min_shared for preset in PRESETS.values())
     weights = as_weights(materialize(user_similarities(matrix, fewest)))
     rules = {
-        name: preset.accepts() & (F.col("n_shared") >= preset.min_shared)
+        name: preset.rule.accepts() & (F.col("n_shared") >= preset.min_shared)
         for name, preset in PRESETS.items()
     }
     return compare_rules(matrix, weights, "method", rules | {"user_mean": F.lit(False)})
@@ -41,7 +41,7 @@ def preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_floor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error and coverage of the stored weights at ten floors."""
-    matrix, weights = holdout_model(spark, data_dir, SIGNED)
+    matrix, weights = holdout_model(spark, data_dir, Rule.SIGNED)
     rules = {pct: F.col("weight") >= pct / 100 for pct in FLOOR_PCTS}
     return compare_rules(matrix, weights.where("weight > 0"), "floor_pct", rules)
 
@@ -50,7 +50,7 @@ def min_overlap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error and coverage for six numbers of movies that a similarity needs."""
     matrix = holdout_matrix(spark, data_dir)
     similarities = user_similarities(matrix, min(MIN_SHARED_CHOICES))
-    weights = as_weights(materialize(similarities.where(POSITIVE.accepts("similarity"))))
+    weights = as_weights(materialize(similarities.where(Rule.POSITIVE.accepts("similarity"))))
     rules = {least: F.col("n_shared") >= least for least in MIN_SHARED_CHOICES}
     return compare_rules(matrix, weights, "min_shared", rules)
 
@@ -80,13 +80,13 @@ def sampled_rmse_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out pairs get a neighbour-based score, only a mean, or nothing at all."""
-    matrix, weights = holdout_model(spark, data_dir, POSITIVE)
+    matrix, weights = holdout_model(spark, data_dir, Rule.POSITIVE)
     return coverage(matrix, weights, table(spark, data_dir, "holdout_pairs"))
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and NDCG of each user's top ten against the held-out movies they liked."""
-    matrix, weights = holdout_model(spark, data_dir, POSITIVE)
+    matrix, weights = holdout_model(spark, data_dir, Rule.POSITIVE)
     liked = matrix.scorable.where(F.col("rating") >= LIKED_FROM)
     theirs = weights.join(splittable(distinct_users(liked)), "user_id", "left_semi")
     return list_quality(recommend(matrix, materialize(theirs)), liked)
@@ -115,5 +115,5 @@ def bias_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrix, weights = holdout_model(spark, data_dir, POSITIVE)
+    matrix, weights = holdout_model(spark, data_dir, Rule.POSITIVE)
     return predict(matrix, weights, matrix.scorable)

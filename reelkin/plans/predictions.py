@@ -15,7 +15,7 @@ from reelkin.operators.prediction import (
     predict_from_movies,
     predict_with_fallback,
 )
-from reelkin.operators.presets import POSITIVE, SIGNED, STRONG, Preset
+from reelkin.operators.presets import POSITIVE, SIGNED, STRONG, Preset, Rule
 from reelkin.operators.recommendation import exposure, recommend
 from reelkin.operators.similarity import movie_similarities
 from reelkin.plans.common import full_model, holdout_matrix, holdout_model, paths, table
@@ -102,7 +102,7 @@ def cold_start_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which neighbours moved each requested prediction, in which direction and how far."""
-    matrix, weights = holdout_model(spark, data_dir, SIGNED)
+    matrix, weights = holdout_model(spark, data_dir, Rule.SIGNED)
     targets = matrix.attach_mean(distinct_pairs(table(spark, data_dir, "probe_pairs")))
     return contributions(neighbor_terms(matrix, weights, targets))
 
@@ -123,7 +123,7 @@ def _predict_files(
     spark: SparkSession, data_dir: str, preset: Preset
 ) -> tuple[DataFrame, DataFrame]:
     inputs = paths(data_dir, "rating_lines", "holdout_lines", "similarity_lines")
-    return predict_holdout(spark, *inputs, new_folder(spark, f"user_cf_{preset.name}"), preset)
+    return predict_holdout(spark, *inputs, new_folder(spark, f"user_cf_{preset.rule}"), preset)
 
 
 def _trace_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -70,5 +70,5 @@ def similarity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _precompute(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
     inputs = paths(data_dir, "rating_lines", "holdout_lines")
-    output = new_folder(spark, f"similarities_{preset.name}")
+    output = new_folder(spark, f"similarities_{preset.rule}")
     return precompute_similarities(spark, *inputs, output, preset)

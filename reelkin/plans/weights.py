@@ -8,7 +8,7 @@ from reelkin.jobs.preparation import export_probe_neighbors
 from reelkin.operators.audits import neighbor_counts, weight_drift, weight_faults
 from reelkin.operators.cleaning import distinct_users, usable_weights
 from reelkin.operators.graph import linked_groups, mutual_links, strongest_paths
-from reelkin.operators.presets import SIGNED, STRONG
+from reelkin.operators.presets import Rule
 from reelkin.operators.similarity import co_ratings
 from reelkin.operators.sketches import weight_percentiles
 from reelkin.plans.common import holdout_model, paths, table
@@ -28,20 +28,20 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weight beside the similarity that the training ratings give now."""
-    matrix, weights = holdout_model(spark, data_dir, preset=None)
+    matrix, weights = holdout_model(spark, data_dir, rule=None)
     return weight_drift(matrix, weights)
 
 
 def co_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each strong weight: the movies both users rated, with both deviations."""
-    matrix, weights = holdout_model(spark, data_dir, STRONG)
+    matrix, weights = holdout_model(spark, data_dir, Rule.STRONG)
     shared = co_ratings(matrix, weights)
     return shared.select(*WEIGHT_KEY, "movie_id", "user_deviation", "neighbor_deviation")
 
 
 def neighbor_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's usable neighbours under each rule; a user with none can only get their mean."""
-    matrix, weights = holdout_model(spark, data_dir, SIGNED)
+    matrix, weights = holdout_model(spark, data_dir, Rule.SIGNED)
     return neighbor_counts(matrix, weights)
 
 
@@ -65,4 +65,4 @@ def indirect_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _strong_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pair's greatest weight is strong if any of its weights is, so the filter can come first."""
-    return usable_weights(STRONG.neighbors(table(spark, data_dir, "neighbor_weights")))
+    return usable_weights(Rule.STRONG.neighbors(table(spark, data_dir, "neighbor_weights")))

@@ -19,6 +19,8 @@ from reelkin.sources.filesystem import resolve
 
 Job = TypeVar("Job", bound=Callable)
 
+_DICTIONARY = "parquet.enable.dictionary"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -75,8 +77,9 @@ def materialize(rows: DataFrame) -> DataFrame:
         path = f"{scope}/{uuid.uuid4().hex}"
     else:
         path = new_folder(spark, "scratch")
-    # Ids and sums rarely repeat, so building dictionaries would only slow the write down.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    # Ids and sums rarely repeat, so only text is worth the time it takes to build dictionaries.
+    of_text = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    rows.write.options(**{_DICTIONARY: False}, **of_text).parquet(path)
     if not scope:
         file_system, location = resolve(spark, path)
         file_system.deleteOnExit(location)

@@ -9,7 +9,7 @@ from reelkin.functions.stars import squared_error
 from reelkin.jobs.inputs import read_neighbor_model
 from reelkin.operators.cleaning import distinct_pairs
 from reelkin.operators.prediction import predict
-from reelkin.operators.presets import POSITIVE, Preset
+from reelkin.operators.presets import Rule
 from reelkin.sources.tables import FEED_SCHEMA
 from reelkin.sources.versions import VersionedTable
 from reelkin.sources.workspace import materialize, scoped
@@ -30,14 +30,14 @@ def track_daily_error(
     weights_path: str,
     feed_path: str,
     output_path: str,
-    preset: Preset = POSITIVE,
+    rule: Rule = Rule.POSITIVE,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Score arriving ratings against a frozen neighbour model, and keep the RMSE of each day.
 
     The table ``daily_error`` has one row per UTC day of arrival.
     """
-    matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, preset)
+    matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, rule)
     days = VersionedTable(spark, f"{output_path}/daily_error", _ERRORS_SCHEMA, ["day"])
 
     def score(events: DataFrame, number: int) -> None:

@@ -6,7 +6,7 @@ from reelkin.columns import RATING_KEY
 from reelkin.jobs.inputs import read_neighbor_model
 from reelkin.operators.cleaning import distinct_pairs
 from reelkin.operators.prediction import predict
-from reelkin.operators.presets import SIGNED, Preset
+from reelkin.operators.presets import Rule
 from reelkin.sources.tables import PAIRS_SCHEMA
 from reelkin.sources.versions import VersionedTable
 from reelkin.sources.workspace import materialize, scoped
@@ -20,14 +20,14 @@ def answer_requests(
     weights_path: str,
     requests_path: str,
     output_path: str,
-    preset: Preset = SIGNED,
+    rule: Rule = Rule.SIGNED,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Predict arriving pairs from stored ratings and weights, appending to ``predictions``.
 
     A pair is answered once, however often it is requested, and only if its user has ratings.
     """
-    matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, preset)
+    matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, rule)
     schema = f"{PAIRS_SCHEMA}, prediction double, n_neighbors bigint"
     answers = VersionedTable(spark, f"{output_path}/predictions", schema)
 

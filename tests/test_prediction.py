@@ -11,7 +11,7 @@ from reelkin.operators.evaluation import prediction_report
 from reelkin.operators.joins import join_shared
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.prediction import contributions, fit_weights, neighbor_terms, predict
-from reelkin.operators.presets import PRESETS, SIGNED
+from reelkin.operators.presets import PRESETS, SIGNED, Rule
 from reelkin.operators.recommendation import recommend
 from reelkin.operators.similarity import dense_rows
 from reelkin.plans.common import full_model
@@ -53,7 +53,7 @@ def test_worked_example(spark, worked_example, place, name):
     "name, expected", [("positive", 3.583333), ("signed", 3.75), ("strong", 4)]
 )
 def test_rules_at_their_thresholds(spark, worked_example, name, expected):
-    weights = PRESETS[name].neighbors(frame(spark, BOUNDARY_WEIGHTS, WEIGHTS_SCHEMA))
+    weights = Rule(name).neighbors(frame(spark, BOUNDARY_WEIGHTS, WEIGHTS_SCHEMA))
     assert_close(predictions_of(spark, worked_example, weights, [(7, 3)]), {(7, 3): expected}, 1e-6)
 
 
