@@ -45,31 +45,16 @@ def recommend(
     sources = materialize(others.unionByName(themselves, allowMissingColumns=True))
     long_sources = sources.where(f"weight IS NOT NULL AND n_ratings > {long_history}")
     if long_sources.isEmpty():
-        terms = _whole_histories(matrix, sources, block_size)
-    else:
-        busiest = top_per_group(long_sources, "user_id", [F.desc("n_ratings"), "neighbor_id"], 1)
-        hubs = materialize(busiest)
-        others = materialize(sources.join(hubs, WEIGHT_KEY, "left_anti"))
-        terms = materialize(_whole_histories(matrix, others, block_size))
-        terms = terms.unionByName(_decisive_ratings(matrix, hubs, terms, n))
+        return _best_candidates(_whole_histories(matrix, sources, block_size), n)
 
-    numerator, weight_sum = weighted_sums()
-    candidates = (
-        terms.groupBy(RATING_KEY)
-        .agg(
-            F.max("user_mean").alias("user_mean"),
-            F.count("*").alias("n_neighbors"),
-            numerator.alias("numerator"),
-            weight_sum.alias("weight_sum"),
-            F.expr("bool_or(weight IS NULL) AS rated"),
-        )
-        .where("NOT rated")
-        .select(*RATING_KEY, weighted_estimate().alias("prediction"), "n_neighbors")
-    )
-    order = [nine_decimals(F.col("prediction")).desc(), F.desc("n_neighbors"), "movie_id"]
-    return top_per_group(candidates, "user_id", order, n).select(
-        "user_id", "rank", "movie_id", "prediction", "n_neighbors"
-    )
+    by_length = [F.desc("n_ratings"), "neighbor_id"]
+    hubs = materialize(top_per_group(long_sources, "user_id", by_length, 1))
+    unaffected = materialize(sources.join(hubs, "user_id", "left_anti"))
+    beside_hubs = sources.join(hubs, "user_id", "left_semi").join(hubs, WEIGHT_KEY, "left_anti")
+    terms = materialize(_whole_histories(matrix, materialize(beside_hubs), block_size))
+    with_hubs = _best_candidates(terms.unionByName(_decisive_ratings(matrix, hubs, terms, n)), n)
+    without_hubs = _best_candidates(_whole_histories(matrix, unaffected, block_size), n)
+    return without_hubs.unionByName(with_hubs)
 
 
 def exposure(ratings: DataFrame, lists: DataFrame) -> DataFrame:
@@ -106,6 +91,27 @@ def list_quality(lists: DataFrame, relevant: DataFrame, n: int = LIST_LENGTH) ->
     )
 
 
+def _best_candidates(terms: DataFrame, n: int) -> DataFrame:
+    """Each user's top ``n`` from their terms, where a term without a weight rules its movie out."""
+    numerator, weight_sum = weighted_sums()
+    candidates = (
+        terms.groupBy(RATING_KEY)
+        .agg(
+            F.max("user_mean").alias("user_mean"),
+            F.count("*").alias("n_neighbors"),
+            numerator.alias("numerator"),
+            weight_sum.alias("weight_sum"),
+            F.expr("bool_or(weight IS NULL) AS rated"),
+        )
+        .where("NOT rated")
+        .select(*RATING_KEY, weighted_estimate().alias("prediction"), "n_neighbors")
+    )
+    order = [nine_decimals(F.col("prediction")).desc(), F.desc("n_neighbors"), "movie_id"]
+    return top_per_group(candidates, "user_id", order, n).select(
+        "user_id", "rank", "movie_id", "prediction", "n_neighbors"
+    )
+
+
 def _whole_histories(matrix: RatingMatrix, sources: DataFrame, block_size: int) -> DataFrame:
     """One term per source and rating of its neighbour.
 
