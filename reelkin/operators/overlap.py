@@ -75,6 +75,36 @@ def shared_cosines(
         .otherwise(_UNWANTED)
     )
     cells = cells.where(F.col("size") >= min_shared).withColumn("standing", standing)
+    sums, bundles, most_carried = _route(cells, min_shared, layers, limits, exact)
+    if not exact:
+        sums = sums.where(" OR ".join(f"product{layer} >= 0" for layer in layers))
+    if most_carried:
+        hopeful = sums.where(_within_reach(layers, min_shared, most_carried))
+        sums = _add_carried(hopeful, bundles, layers, min_shared)
+    similarities = {f"similarity{layer}": cosine(min_shared, layer) for layer in layers}
+    return (
+        sums.withColumns(similarities)
+        .where(F.coalesce(*similarities).isNotNull())
+        .select("id", "other_id", *(f"n_shared{layer}" for layer in layers), *similarities)
+    )
+
+
+def cosine_sums(own: str, other: str) -> list[Column]:
+    """Aggregates: the sums that ``cosine`` needs, over rows that hold both sides' values."""
+    return [F.expr(f"sum({term}) AS {name}") for name, term in zip(_SUMS, _terms(own, other))]
+
+
+def cosine(min_shared: int, layer: str = "") -> Column:
+    """The cosine from its sums; null if too little is shared or either norm is zero."""
+    n_shared, product, own_square, other_square = (F.col(name + layer) for name in _SUMS)
+    defined = (n_shared >= min_shared) & (own_square > 0) & (other_square > 0)
+    return F.when(defined, product / F.sqrt(own_square * other_square))
+
+
+def _route(
+    cells: DataFrame, min_shared: int, layers: Sequence[str], limits: OverlapLimits, exact: bool
+) -> tuple[DataFrame, DataFrame, int]:
+    """The pairs' sums over stripes and tiles, the carried ``_bundles``, and their largest size."""
     n_partitions = fan_out_partitions(cells)
     n_safe = min(min_shared - 1, limits.max_carried)
     crowded = (
@@ -100,31 +130,7 @@ def shared_cosines(
         tiled = _add_up(_tiled_terms(heavy, bundles, layers, limits.tile_size, n_partitions))
         striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers, n_partitions)
         terms = striped.unionByName(tiled.repartition(n_partitions, "id"))
-
-    sums = _add_up(terms)
-    if not exact:
-        sums = sums.where(" OR ".join(f"product{layer} >= 0" for layer in layers))
-    if most_carried:
-        hopeful = sums.where(_within_reach(layers, min_shared, most_carried))
-        sums = _add_carried(hopeful, bundles, layers, min_shared)
-    similarities = {f"similarity{layer}": cosine(min_shared, layer) for layer in layers}
-    return (
-        sums.withColumns(similarities)
-        .where(F.coalesce(*similarities).isNotNull())
-        .select("id", "other_id", *(f"n_shared{layer}" for layer in layers), *similarities)
-    )
-
-
-def cosine_sums(own: str, other: str) -> list[Column]:
-    """Aggregates: the sums that ``cosine`` needs, over rows that hold both sides' values."""
-    return [F.expr(f"sum({term}) AS {name}") for name, term in zip(_SUMS, _terms(own, other))]
-
-
-def cosine(min_shared: int, layer: str = "") -> Column:
-    """The cosine from its sums; null if too little is shared or either norm is zero."""
-    n_shared, product, own_square, other_square = (F.col(name + layer) for name in _SUMS)
-    defined = (n_shared >= min_shared) & (own_square > 0) & (other_square > 0)
-    return F.when(defined, product / F.sqrt(own_square * other_square))
+    return _add_up(terms), bundles, most_carried
 
 
 def _terms(own: str, other: str) -> list[str]:

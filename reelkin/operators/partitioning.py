@@ -1,10 +1,8 @@
 """Helping adaptive execution where it would otherwise give one task too much."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from reelkin.sources.filesystem import file_size
+from reelkin.sources.filesystem import file_size, input_files
 
 # Stored bytes per task. They grow about a hundredfold on the way into a hash table.
 _BYTES_PER_TASK = 2**19
@@ -22,8 +20,8 @@ def fan_out_partitions(stored: DataFrame) -> int:
     n_cores = spark.sparkContext.defaultParallelism
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_WAVES * n_cores)
     n_bytes = 0
-    for uri in stored.inputFiles():
-        n_bytes += file_size(spark, unquote(uri))
+    for path in input_files(stored):
+        n_bytes += file_size(spark, path)
         if n_bytes >= most * _BYTES_PER_TASK:
             return most
     return n_cores * max(1, round(n_bytes / _BYTES_PER_TASK / n_cores))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.jobs.inputs import read_matrix, read_neighbor_model
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.presets import Rule
-from reelkin.sources.tables import TABLE_SCHEMAS, read_table
+from reelkin.sources.tables import TABLE_SCHEMAS, read_input
 
 
 def paths(data_dir: str, *tables: str) -> list[str]:
@@ -15,7 +15,7 @@ def paths(data_dir: str, *tables: str) -> list[str]:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of a data folder's table, as they are stored."""
-    return read_table(spark, *paths(data_dir, name), TABLE_SCHEMAS[name])
+    return read_input(spark, *paths(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def holdout_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:

@@ -1,6 +1,9 @@
 """Small file operations on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -21,6 +24,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The paths of the files that a DataFrame reads."""
+    return [unquote(uri) for uri in rows.inputFiles()]
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in a Parquet file's footer, read without starting a job."""
+    _, location = resolve(spark, path)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
     file_system, location = resolve(spark, path)
@@ -36,12 +52,11 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}: {n_bytes} bytes, modified {modified}"
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder does not exist."""
-    file_system, location = resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder from last to first, fetched as needed; none if it does not exist."""
+    file_system, pattern = resolve(spark, f"{folder}/*")
+    in_order = file_system.globStatus(pattern) or []
+    return (entry.getPath().getName() for entry in reversed(in_order))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.columns import RATING_KEY
+from reelkin.sources.filesystem import input_files, parquet_columns
+from reelkin.sources.versions import VersionedTable, is_versioned
+
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"
 PAIRS_SCHEMA = "user_id bigint, movie_id bigint"
 WEIGHTS_SCHEMA = "user_id bigint, neighbor_id bigint, weight double"
@@ -23,28 +27,40 @@ TABLE_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet table with a known schema, which spares the job that would infer it."""
+    """Read a Parquet table whose schema is certain, which spares the job that would infer it."""
     return spark.read.schema(schema).parquet(path)
 
 
+def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a schema's columns from a table made elsewhere. A missing one is an error, not null."""
+    rows = read_table(spark, path, schema)
+    if files := input_files(rows):
+        stored = {name.lower() for name in parquet_columns(spark, files[0])}
+        if missing := [name for name in rows.columns if name not in stored]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
+    return rows
+
+
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """A table of raw ratings."""
-    return read_table(spark, path, RATINGS_SCHEMA)
+    """A table of raw ratings, or the current rows of a rating store."""
+    if is_versioned(spark, path):
+        return VersionedTable(spark, path, RATINGS_SCHEMA, RATING_KEY).read()
+    return read_input(spark, path, RATINGS_SCHEMA)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """A table of raw user and movie pairs."""
-    return read_table(spark, path, PAIRS_SCHEMA)
+    return read_input(spark, path, PAIRS_SCHEMA)
 
 
 def read_weights(spark: SparkSession, path: str) -> DataFrame:
     """A table of raw user-to-user weights."""
-    return read_table(spark, path, WEIGHTS_SCHEMA)
+    return read_input(spark, path, WEIGHTS_SCHEMA)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """A table of raw rating events."""
-    return read_table(spark, path, FEED_SCHEMA)
+    return read_input(spark, path, FEED_SCHEMA)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.sources.filesystem import child_names, exists, read_text, write_text
+from reelkin.sources.filesystem import exists, names_descending, read_text, write_text
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -35,9 +35,15 @@ class Version:
     folder: str
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds versions and not a plain table."""
+    last_visible = next((name for name in names_descending(spark, path) if name[0] != "_"), "")
+    return _FOLDER_NAME.fullmatch(last_visible) is not None
+
+
 def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """The complete versions under ``path``, newest first."""
-    for name in sorted(child_names(spark, path), reverse=True):
+    for name in names_descending(spark, path):
         match = _FOLDER_NAME.fullmatch(name)
         if match and exists(spark, f"{path}/{name}/{_MARKER}"):
             yield Version(int(match[1]), match[2], f"{path}/{name}")

@@ -22,7 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

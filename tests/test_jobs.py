@@ -16,7 +16,7 @@ from reelkin.operators.presets import SIGNED
 from reelkin.plans import common_sql, preparation_sql
 from reelkin.plans.common import paths
 from reelkin.sources import versions
-from reelkin.sources.tables import FEED_SCHEMA
+from reelkin.sources.tables import FEED_SCHEMA, WEIGHTS_SCHEMA, read_ratings, read_weights
 from tests import brute_force
 from tests.helpers import (
     as_dict,
@@ -95,6 +95,12 @@ def test_a_job_does_not_overwrite_its_output(spark, typed_inputs, tmp_path):
     assert text_lines(tmp_path / "out/means_text")[:2] == ["(1,4.0)", "(2,3.0)"]
 
 
+def test_a_table_without_a_needed_column_is_rejected(spark, tmp_path):
+    path = write_rows(tmp_path / "w", [(1, 2, 0.5)], WEIGHTS_SCHEMA.replace("weight", "score"))
+    with pytest.raises(ValueError, match="lacks the columns weight"):
+        read_weights(spark, path)
+
+
 def test_cleaning_accounts_for_every_row(spark, awkward_dir, tmp_path):
     clean_ratings(spark, *paths(awkward_dir, "ratings"), str(tmp_path))
 
@@ -135,6 +141,7 @@ def test_upserts_survive_a_stop_any_batching_and_a_repeat(spark, awkward_dir, tm
 
     merged = upsert_ratings(spark, ratings, whole_feed, output)
     assert_same_rows(merged, run_sql(awkward_dir, preparation_sql.RATING_STORE_UPSERT))
+    assert_same_rows(read_ratings(spark, store.path), merged.drop("status"))
     version = store.version()
     upsert_ratings(spark, ratings, whole_feed, output)
     assert store.version() == version

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from reelkin.session import concurrently
+from reelkin.sources.filesystem import input_files
 from reelkin.sources.versions import CHANGES, DELETED, VersionedTable, ensure_result, new_version
 from reelkin.sources.workspace import materialize, scratch_scope, shared_root
 from tests.helpers import as_dict, frame
@@ -58,7 +59,7 @@ def test_a_result_is_reused_only_for_the_same_recipe(spark, tmp_path):
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     def file_of(rows) -> Path:
-        return Path(urlparse(rows.inputFiles()[0]).path)
+        return Path(urlparse(input_files(rows)[0]).path)
 
     outside = file_of(materialize(spark.range(3)))
     with scratch_scope(spark):
