@@ -10,6 +10,7 @@ from reelkin.columns import RATING_KEY
 from reelkin.functions.sampling import uniform_hash
 from reelkin.functions.stars import (
     BUCKET_LABELS,
+    TOP_BUCKET,
     nine_decimals,
     rmse,
     squared_error,
@@ -67,15 +68,25 @@ def compare_rules(
 ) -> DataFrame:
     """The hold-out result of each neighbour rule: ``name``, n_scored, n_supported and rmse.
 
-    A rule is a condition on the columns of ``weights``. All rules share one join, so trying ten
-    costs little more than trying one.
+    A rule is a condition on the columns of ``weights``.
     """
-    places = {label: place for place, label in enumerate(rules)}
+    weightings = {label: F.when(rule, F.col("weight")) for label, rule in rules.items()}
+    return compare_weightings(matrix, weights, name, weightings)
+
+
+def compare_weightings(
+    matrix: RatingMatrix, weights: DataFrame, name: str, weightings: Mapping[Any, Column]
+) -> DataFrame:
+    """Like ``compare_rules``, for expressions that give each neighbour's weight, or null for none.
+
+    All of them share one join, so trying ten costs little more than trying one.
+    """
+    places = {label: place for place, label in enumerate(weightings)}
     aggregates = []
-    for label, rule in rules.items():
-        numerator, weight_sum = weighted_sums(rule)
-        aggregates.append(numerator.alias(f"numerator_{places[label]}"))
-        aggregates.append(weight_sum.alias(f"weight_sum_{places[label]}"))
+    for place, weight in enumerate(weightings.values()):
+        numerator, weight_sum = weighted_sums(weight)
+        aggregates.append(numerator.alias(f"numerator_{place}"))
+        aggregates.append(weight_sum.alias(f"weight_sum_{place}"))
     terms = neighbor_terms(matrix, weights, matrix.scorable)
     scored = per_target(matrix.scorable, terms, *aggregates).withColumns(
         {
@@ -91,7 +102,7 @@ def compare_rules(
             rmse(f"prediction_{places[label]}").alias("rmse"),
         ]
 
-    return row_per_label(scored, name, rules, measures)
+    return row_per_label(scored, name, weightings, measures)
 
 
 def error_per_support(scored: DataFrame, steps: Sequence[int] = SUPPORT_STEPS) -> DataFrame:
@@ -104,6 +115,19 @@ def error_per_support(scored: DataFrame, steps: Sequence[int] = SUPPORT_STEPS) -
     )
 
 
+def error_histogram(scored: DataFrame) -> DataFrame:
+    """How many predictions miss by under one star, by one to two, and so on, and their share."""
+    miss = star_bucket(F.expr("abs(rating - prediction)"), overflow_bucket=TOP_BUCKET)
+    buckets = scored.select(miss.alias("miss"))
+
+    def measures(number: int) -> list[Column]:
+        n = F.count_if(F.col("miss") == number)
+        label = F.lit(BUCKET_LABELS[number]).alias("label")
+        return [label, n.alias("n"), F.try_divide(n, F.count("*")).alias("share")]
+
+    return row_per_label(buckets, "bucket", range(len(BUCKET_LABELS)), measures)
+
+
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """The number of scored rows for each of the 25 pairs of rating and prediction bucket."""
     side = len(BUCKET_LABELS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelkin.sources.filesystem import file_size, input_files
+from reelkin.sources.filesystem import input_files, stored_bytes
 
 # Stored bytes per task. They grow about a hundredfold on the way into a hash table.
 _BYTES_PER_TASK = 2**19
@@ -21,7 +21,7 @@ def fan_out_partitions(stored: DataFrame) -> int:
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_WAVES * n_cores)
     n_bytes = 0
     for path in input_files(stored):
-        n_bytes += file_size(spark, path)
+        n_bytes += stored_bytes(spark, path)
         if n_bytes >= most * _BYTES_PER_TASK:
             return most
     return n_cores * max(1, round(n_bytes / _BYTES_PER_TASK / n_cores))

@@ -57,9 +57,9 @@ def neighbor_terms(matrix: RatingMatrix, weights: DataFrame, pairs: DataFrame) -
     return join_shared(pairs.select(RATING_KEY), weights, raters, "neighbor_id")
 
 
-def weighted_sums(included: Column | None = None) -> tuple[Column, Column]:
+def weighted_sums(weight: Column | None = None) -> tuple[Column, Column]:
     """Aggregates over terms: an estimate's numerator and weight sum, null without any term."""
-    weight = F.col("weight") if included is None else F.when(included, F.col("weight"))
+    weight = F.col("weight") if weight is None else weight
     return F.sum(weight * F.col("deviation")), F.sum(F.abs(weight))
 
 

@@ -117,6 +117,10 @@ lists AS (
   FROM candidates ANTI JOIN centered USING (user_id, movie_id)
   QUALIFY rank <= 10)"""
 
+BUCKETS = """
+buckets(bucket, label) AS (
+  VALUES (0, '>=0 and <1'), (1, '>=1 and <2'), (2, '>=2 and <3'), (3, '>=3 and <4'), (4, '>=4'))"""
+
 RATINGS_AND_FEED = """(
   SELECT user_id, movie_id, rating, rated_at FROM ratings
   UNION ALL SELECT user_id, movie_id, rating, rated_at FROM rating_feed)"""

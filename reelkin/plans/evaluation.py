@@ -8,7 +8,9 @@ from reelkin.operators.baseline import fit_biases
 from reelkin.operators.cleaning import distinct_pairs, distinct_users
 from reelkin.operators.evaluation import (
     compare_rules,
+    compare_weightings,
     confusion_matrix,
+    error_histogram,
     error_per_support,
     worst_movies,
 )
@@ -25,6 +27,7 @@ from reelkin.sources.workspace import materialize
 FLOOR_PCTS = range(0, 100, 10)
 MIN_SHARED_CHOICES = (3, 4, 5, 8, 12, 20)
 NEIGHBOR_COUNTS = (5, 10, 20, 50, 100)
+SHRINKAGES = (0, 2, 5, 10, 25, 100)
 
 
 def preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,17 @@ def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_rules(matrix, weights, "k", rules)
 
 
+def shrinkage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out error when similarities that rest on few shared movies are trusted less.
+
+    Each similarity of at least 0.1 is multiplied by n_shared / (n_shared + shrinkage).
+    """
+    matrix = holdout_matrix(spark, data_dir)
+    similarities = user_similarities(matrix).where(Rule.POSITIVE.accepts("similarity"))
+    shrunk = {s: F.expr(f"weight * n_shared / (n_shared + {s})") for s in SHRINKAGES}
+    return compare_weightings(matrix, as_weights(materialize(similarities)), "shrinkage", shrunk)
+
+
 def user_cf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on each of five folds, with means and similarities refitted for each."""
     return cross_validate(table(spark, data_dir, "ratings"))
@@ -97,6 +111,11 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_per_support(_scored(spark, data_dir))
 
 
+def absolute_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out predictions in five buckets by how many stars they miss the rating."""
+    return error_histogram(_scored(spark, data_dir))
+
+
 def rating_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted rating buckets, to show where predictions run high or low."""
     return confusion_matrix(_scored(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from reelkin.plans.common_sql import (
     ACCURACY,
+    BUCKETS,
     HOLDOUT,
     LISTS,
     NEAREST,
@@ -25,6 +26,15 @@ def _sweep(weights: str, name: str, rules: dict) -> str:
     )
 
 
+def _shrunk(shrinkage: int) -> str:
+    return f"""(
+WITH shrunk AS (
+  SELECT user_id, neighbor_id, weight * n_shared / (n_shared + {shrinkage}) AS weight
+  FROM similarities s WHERE s.weight >= 0.1),
+{predicted("shrunk", "true")}
+SELECT {shrinkage} AS shrinkage, {ACCURACY} FROM predicted)"""
+
+
 def _fold(number: int) -> str:
     return f"""(
 WITH train AS (SELECT * FROM dealt WHERE fold <> {number}),
@@ -68,6 +78,10 @@ NEIGHBOR_COUNT_SWEEP = f"WITH {HOLDOUT}, {similarities()}, {NEAREST} " + _sweep(
     "nearest_users", "k", {k: f"rank <= {k}" for k in (5, 10, 20, 50, 100)}
 )
 
+SHRINKAGE_SWEEP = f"""
+WITH {HOLDOUT}, {similarities()}
+{" UNION ALL ".join(map(_shrunk, (0, 2, 5, 10, 25, 100)))}"""
+
 USER_CF_CROSS_VALIDATION = f"""
 WITH {current()},
 dealt AS (
@@ -118,6 +132,13 @@ SELECT list_max([s FOR s IN [0, 1, 2, 3, 5, 10, 20] IF s <= n_neighbors]) AS sup
        sqrt(avg(pow(rating - user_mean, 2))) AS mean_only_rmse
 FROM predicted GROUP BY support_from"""
 
+ABSOLUTE_ERROR_HISTOGRAM = f"""
+WITH {_SCORED}, {BUCKETS}
+SELECT bucket, label, count(prediction) AS n,
+       count(prediction) / nullif((SELECT count(*) FROM predicted), 0) AS share
+FROM buckets LEFT JOIN predicted ON bucket = least(floor(round(abs(rating - prediction), 9)), 4)
+GROUP BY bucket, label"""
+
 RATING_CONFUSION_MATRIX = f"""
 WITH {_SCORED},
 cells AS (SELECT r::INT AS rating_bucket, unnest([0, 1, 2, 3, 4]) AS prediction_bucket

@@ -1,6 +1,7 @@
 """SQL statements of the queries that predict ratings and recommend movies."""
 
 from reelkin.plans.common_sql import (
+    BUCKETS,
     HOLDOUT,
     LISTS,
     NEAREST,
@@ -27,8 +28,7 @@ WITH scored AS (
   SELECT pow(rating - prediction, 2) AS miss, floor(round(prediction, 9)) AS whole,
          if(whole BETWEEN 0 AND 5, least(whole, 4), 0)::INT AS bucket
   FROM ({scored})),
-buckets(bucket, label) AS (
-  VALUES (0, '>=0 and <1'), (1, '>=1 and <2'), (2, '>=2 and <3'), (3, '>=3 and <4'), (4, '>=4'))
+{BUCKETS}
 SELECT bucket, label, count(miss) AS n, (SELECT count(*) FROM scored) AS n_scored,
        (SELECT avg(miss) FROM scored) AS mse, (SELECT sqrt(avg(miss)) FROM scored) AS rmse
 FROM buckets LEFT JOIN scored USING (bucket) GROUP BY bucket, label"""

@@ -37,10 +37,10 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str]:
     return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     file_system, location = resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    return file_system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

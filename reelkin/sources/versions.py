@@ -15,20 +15,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.sources.filesystem import exists, names_descending, read_text, write_text
+from reelkin.sources.filesystem import exists, names_descending, read_text, stored_bytes, write_text
 
+# The kinds of version: all rows, all changes since the snapshot, and one commit's changes. Among
+# versions with the same number, the one whose kind comes later in the alphabet is the newer.
 SNAPSHOT = "snapshot"
+DIGEST = "digest"
 CHANGES = "changes"
+
 DELETED = "is_deleted"
 
 _MARKER = "_COMPLETE"
 _RECIPE = "_recipe.json"
-_FOLDER_NAME = re.compile(rf"([0-9]{{12}})-({SNAPSHOT}|{CHANGES})-[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"([0-9]{{12}})-({SNAPSHOT}|{DIGEST}|{CHANGES})-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class Version:
-    """A completely written folder: a whole snapshot, or the changes since the version before."""
+    """A completely written folder."""
 
     number: int
     kind: str
@@ -41,11 +45,11 @@ def is_versioned(spark: SparkSession, path: str) -> bool:
     return _FOLDER_NAME.fullmatch(last_visible) is not None
 
 
-def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
-    """The complete versions under ``path``, newest first."""
+def complete_versions(spark: SparkSession, path: str, kind: str | None = None) -> Iterator[Version]:
+    """The complete versions under ``path``, of one kind or of all, newest first."""
     for name in names_descending(spark, path):
         match = _FOLDER_NAME.fullmatch(name)
-        if match and exists(spark, f"{path}/{name}/{_MARKER}"):
+        if match and kind in (None, match[2]) and exists(spark, f"{path}/{name}/{_MARKER}"):
             yield Version(int(match[1]), match[2], f"{path}/{name}")
 
 
@@ -96,7 +100,8 @@ class VersionedTable:
     """A table that takes upserts at the cost of the changed rows, not of the whole table.
 
     A changed row replaces the stored row with the same ``keys``; without keys, rows are appended.
-    After ``max_change_sets`` commits, the next one writes a new snapshot to keep reads cheap.
+    To keep reads cheap, the changes are merged after every ``max_change_sets`` commits. The whole
+    table is rewritten only once they have grown to ``rewrite_share`` of its size.
     """
 
     spark: SparkSession
@@ -104,6 +109,7 @@ class VersionedTable:
     schema: str
     keys: Sequence[str] = ()
     max_change_sets: int = 32
+    rewrite_share: float = 0.25
 
     def version(self) -> int:
         """The number of the last commit, -1 before the first."""
@@ -133,22 +139,33 @@ class VersionedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         live = self._live_versions()
         if len(live) > self.max_change_sets:
-            with new_version(self.spark, self.path, live[0].number) as folder:
-                self._merge(live).write.parquet(folder)
+            self._compact(live)
         if not live:
             changes = changes.where(~F.col(DELETED)).drop(DELETED)
         with new_version(self.spark, self.path, number, CHANGES if live else SNAPSHOT) as folder:
             changes.write.parquet(folder)
 
     def _live_versions(self) -> list[Version]:
-        """The change sets since the last snapshot, newest first, and then that snapshot."""
+        """What a read needs, newest first: change sets, perhaps a digest, and the last snapshot."""
         live = []
         for version in complete_versions(self.spark, self.path):
             live.append(version)
-            if version.kind == SNAPSHOT:
+            if version.kind == DIGEST:
+                live.append(next(complete_versions(self.spark, self.path, SNAPSHOT)))
+            if version.kind != CHANGES:
                 break
         return live
 
+    def _compact(self, live: list[Version]) -> None:
+        *changed, snapshot = (version.folder for version in live)
+        changed_bytes = sum(stored_bytes(self.spark, folder) for folder in changed)
+        if changed_bytes < self.rewrite_share * stored_bytes(self.spark, snapshot):
+            kind, rows = DIGEST, self._last_changes(changed)
+        else:
+            kind, rows = SNAPSHOT, self._merge(live)
+        with new_version(self.spark, self.path, live[0].number, kind) as folder:
+            rows.write.parquet(folder)
+
     def _merge(self, live: list[Version]) -> DataFrame:
         folders = [version.folder for version in live]
         if not folders:
@@ -164,7 +181,7 @@ class VersionedTable:
     def _last_changes(self, folders: list[str]) -> DataFrame:
         """Each key's newest change. File paths sort by version, because folder names do."""
         changes = self.spark.read.schema(f"{self.schema}, {DELETED} boolean").parquet(*folders)
-        if len(folders) == 1:
+        if len(folders) == 1 or not self.keys:
             return changes
         newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path")
         return changes.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")

@@ -15,28 +15,30 @@ from tests.helpers import as_dict, frame
 SCHEMA = "key bigint, value string"
 
 
-def test_changes_replace_insert_and_delete_across_compaction(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], max_change_sets=2)
+@pytest.mark.parametrize("rewrite_share, n_snapshots", [(0, 2), (100, 1)])
+def test_changes_replace_insert_and_delete(spark, tmp_path, rewrite_share, n_snapshots):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], 2, rewrite_share)
     assert table.read().isEmpty()
     expected = {}
     for changes in (
         {1: "a", 2: "a", 3: "a", 9: None},
         {1: "b", 2: None, 4: "b"},
-        {1: "c", 2: "c", 4: None},
-        {3: None, 5: "d"},
+        {1: "c", 2: "c", 3: None, 4: None},
+        {2: None, 5: "d"},
+        {4: "e"},
     ):
         rows = [(key, value, value is None) for key, value in changes.items()]
         table.commit(frame(spark, rows, f"{SCHEMA}, {DELETED} boolean"))
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert as_dict(table.read(), 1) == expected
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == n_snapshots
 
 
 def test_a_replayed_commit_counts_once(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA)
-    for number in (1, 2, 2, 1):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, max_change_sets=2, rewrite_share=100)
+    for number in (1, 2, 2, 1, 3, 4, 4, 5):
         table.commit(frame(spark, [(number, "row")], SCHEMA), number)
-    assert as_dict(table.read(), 1) == {1: "row", 2: "row"}
+    assert as_dict(table.read(), 1) == dict.fromkeys(range(1, 6), "row")
 
 
 def test_an_unfinished_version_is_invisible(spark, tmp_path):
