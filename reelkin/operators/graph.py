@@ -1,6 +1,7 @@
 """The weight table as a graph: connected groups of users, and paths between users."""
 
 import math
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from reelkin.columns import WEIGHT_KEY
 from reelkin.functions.arrow import Batches, map_batches
 from reelkin.functions.salting import block_count, block_of, every_block
-from reelkin.operators.partitioning import fan_out_partitions, splittable
+from reelkin.operators.partitioning import fan_out_partitions
+from reelkin.session import concurrently
 from reelkin.sources.workspace import materialize
 
 EDGES_PER_TASK = 500_000
@@ -110,7 +112,11 @@ def strongest_paths(
     which must lie in (0, 1]. Paths are merged after every step, so their number never compounds.
     A user's many links are followed in blocks of ``block_size``.
     """
-    links = materialize(links.select(*WEIGHT_KEY, "weight"))
+    links, start_users = concurrently(
+        links.sparkSession,
+        partial(materialize, links.select(*WEIGHT_KEY, "weight")),
+        partial(materialize, start_users),
+    )
     n_blocks = block_count(F.count("*"), block_size).alias("n_blocks")
     fan_outs = materialize(links.groupBy(F.col("user_id").alias("via")).agg(n_blocks))
     tile = ["via", "block"]
@@ -123,12 +129,7 @@ def strongest_paths(
         .repartition(n_partitions, *tile)
     )
 
-    def best(paths: DataFrame) -> DataFrame:
-        return paths.groupBy(WEIGHT_KEY).agg(
-            F.min("hops").alias("hops"), F.max("weight").alias("weight")
-        )
-
-    first_steps = links.join(splittable(start_users), "user_id", "left_semi")
+    first_steps = links.join(start_users, "user_id", "left_semi")
     reached = frontier = first_steps.withColumn("hops", F.lit(1))
     for hops in range(2, max_hops + 1):
         frontier = (
@@ -145,6 +146,11 @@ def strongest_paths(
             )
         )
         if hops < max_hops:
-            frontier = materialize(best(frontier))
+            frontier = materialize(_merge_paths(frontier))
         reached = reached.unionByName(frontier)
-    return best(reached)
+    return _merge_paths(reached)
+
+
+def _merge_paths(paths: DataFrame) -> DataFrame:
+    best = [F.min("hops").alias("hops"), F.max("weight").alias("weight")]
+    return paths.groupBy(WEIGHT_KEY).agg(*best)

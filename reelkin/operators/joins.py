@@ -32,7 +32,7 @@ def join_shared(
     def walk_right(rows: DataFrame) -> DataFrame:
         return rows.join(right, right_key).join(left, [*left_key, shared])
 
-    if not has_large_group(left, left_key, long_list):
+    if long_list and not has_large_group(left, left_key, long_list):
         return walk_left(pairs)
 
     left_sizes = left.groupBy(left_key).agg(F.count("*").alias("left_size"))

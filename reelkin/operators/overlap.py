@@ -79,8 +79,7 @@ def shared_cosines(
     if not exact:
         sums = sums.where(" OR ".join(f"product{layer} >= 0" for layer in layers))
     if most_carried:
-        hopeful = sums.where(_within_reach(layers, min_shared, most_carried))
-        sums = _add_carried(hopeful, bundles, layers, min_shared)
+        sums = _add_carried(sums, bundles, most_carried, layers, min_shared)
     similarities = {f"similarity{layer}": cosine(min_shared, layer) for layer in layers}
     return (
         sums.withColumns(similarities)
@@ -236,20 +235,25 @@ def _within_reach(layers: Sequence[str], min_shared: int, n_more: int | str) ->
 
 
 def _add_carried(
-    sums: DataFrame, bundles: DataFrame, layers: Sequence[str], min_shared: int
+    sums: DataFrame, bundles: DataFrame, most_carried: int, layers: Sequence[str], min_shared: int
 ) -> DataFrame:
     """Add the features that both rows carry to the sums of the pairs that can still qualify."""
-    totals = [
-        F.expr(f"max({name}{layer}) + sum({term}) AS {name}{layer}")
-        for layer in layers
-        for name, term in zip(_SUMS, _terms(f"own.value{layer}", f"other.value{layer}"))
-    ]
-    return (
-        sums.join(bundles, "id", "left")
+    slots = range(most_carried)
+    aligned = (
+        sums.where(_within_reach(layers, min_shared, most_carried))
+        .join(bundles, "id", "left")
         .where(_within_reach(layers, min_shared, "nvl2(bundle, size(bundle), 0)"))
         .join(splittable(_as_other(bundles, bundles.columns)), "other_id", "left")
-        .select("*", F.explode_outer("bundle").alias("feature", "own"))
-        .withColumn("other", F.try_element_at("other_bundle", "feature"))
-        .groupBy("id", "other_id")
-        .agg(*totals)
+        .selectExpr(
+            *sums.columns,
+            *(f"get(map_values(bundle), {s}) AS a{s}" for s in slots),
+            *(f"try_element_at(other_bundle, get(map_keys(bundle), {s})) AS b{s}" for s in slots),
+        )
     )
+    totals = []
+    for layer in layers:
+        by_slot = [_terms(f"a{s}.value{layer}", f"b{s}.value{layer}") for s in slots]
+        for name, *terms in zip(_SUMS, *by_slot):
+            totals.append(sum(map(F.expr, terms), F.col(name + layer)).alias(name + layer))
+    # A generator keeps Spark from copying these long expressions into every later filter.
+    return aligned.select("id", "other_id", F.inline(F.array(F.struct(*totals))))

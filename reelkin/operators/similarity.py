@@ -60,11 +60,10 @@ def user_similarities(
 def likely_neighbors(
     matrix: RatingMatrix, min_shared: int = MIN_SHARED, limits: OverlapLimits = OverlapLimits()
 ) -> DataFrame:
-    """Most of the positive rows of ``user_similarities``, at lower cost.
+    """Most of the positive rows of ``user_similarities``, at somewhat lower cost.
 
     Hit movies cause most of the work and say least about taste. A user's biggest hits therefore
-    count in a similarity, but only for pairs who agree on other movies. The more hits a catalogue
-    has, the more this saves.
+    count in a similarity, but only for pairs who agree on other movies.
     """
     cosines = shared_cosines(_user_cells(matrix), min_shared, limits=limits, exact=False)
     return _named_pairs(cosines, WEIGHT_KEY)
