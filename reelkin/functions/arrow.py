@@ -18,6 +18,27 @@ def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: s
     return rows.mapInArrow(kernel, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Like ``map_batches``, with one call for each group. The caller bounds the groups' size."""
+    cloudpickle.register_pickle_by_value(reelkin)
+    return rows.groupBy(*keys).applyInArrow(lambda group: kernel(group), schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_groups``, with the rows that two tables have for a key; either may be empty."""
+    cloudpickle.register_pickle_by_value(reelkin)
+    both = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return both.applyInArrow(lambda first, second: kernel(first, second), schema)
+
+
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A list column whose lists all have the given length, as a matrix."""
     return vectors.flatten().to_numpy().reshape(-1, width)

@@ -67,8 +67,8 @@ def scoped(job: Job) -> Job:
     return run
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them with their lineage cut.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` now and return them with their lineage cut. ``options`` go to the writer.
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
@@ -79,7 +79,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         path = new_folder(spark, "scratch")
     # Ids and sums rarely repeat, so only text is worth the time it takes to build dictionaries.
     of_text = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    rows.write.options(**{_DICTIONARY: False}, **of_text).parquet(path)
+    rows.write.options(**{_DICTIONARY: False}, **of_text).options(**options).parquet(path)
     if not scope:
         file_system, location = resolve(spark, path)
         file_system.deleteOnExit(location)
