@@ -2,7 +2,6 @@
 
 import math
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,8 @@ from reelkin.sources.workspace import materialize
 EDGES_PER_TASK = 500_000
 LINK_BLOCK = 256
 
+_MIN_EDGES_PER_TASK = 5_000
+
 
 def mutual_links(weights: DataFrame) -> DataFrame:
     """The pairs that have a weight in both directions, once each, as columns a and b."""
@@ -53,18 +54,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass, every task
     merges the nodes that its bounded share of the edges connects, and a node takes the root with
-    the lowest hash that any task offers it. The graph of those roots goes to the next pass. The
-    passes are logarithmic in number, however long the chains, and a hub's edges stay spread out.
+    the lowest hash that any task offers it. The graph of those roots goes to the next pass, until
+    no edge joins two labels. The passes are logarithmic in number, however long the chains, and no
+    task ever holds the whole graph. A label is a node of its component.
     """
+    n_cores = edges.sparkSession.sparkContext.defaultParallelism
+    members = edges.selectExpr("a AS node", "b AS label")
     passes = []
-    for seed in count():
-        n_tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    while n_edges := edges.count():
+        seed, worth_a_task = len(passes), math.ceil(n_edges / _MIN_EDGES_PER_TASK)
+        n_tasks = max(2, min(n_cores, worth_a_task), math.ceil(n_edges / edges_per_task))
         shares = edges.repartition(n_tasks, "a", "b").select(
             "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("a", "b"))
         )
         stars = materialize(map_batches(shares, _merge_share, "node bigint, label bigint"))
-        if n_tasks == 1:
-            break
         lowest = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
         labels = materialize(stars.groupBy("node").agg(lowest.alias("label")))
         passes.append(labels)
@@ -76,7 +79,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .distinct()
         )
 
-    members = stars
+    members = passes.pop() if passes else members
     for labels in reversed(passes):
         merged = labels.join(members.toDF("label", "merged_into"), "label", "left")
         members = materialize(merged.selectExpr("node", "coalesce(merged_into, label) AS label"))
@@ -92,15 +95,19 @@ def _merge_share(batches: Batches) -> Batches:
     nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
     by_hash = np.argsort(np.concatenate([a_hash, b_hash])[first])
     nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+    yield pa.record_batch({"node": nodes, "label": nodes[lowest_connected(len(nodes), ends)]})
+
 
-    root = np.arange(len(nodes))
+def lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For each node, the lowest one that the edges, the columns of ``ends``, connect it to."""
+    root = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "label": nodes[root]})
+    return root
 
 
 def strongest_paths(
