@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +39,17 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of non-negative integers, and the integers in that order."""
+    keys, index_bits = keys.astype(np.int64, copy=False), len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    # Sorting values is several times faster than sorting indexes by them.
+    packed = np.sort(keys << index_bits | np.arange(len(keys)))
+    return packed & (2**index_bits - 1), packed >> index_bits
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of spans as sorted, maximal spans. Spans that touch are joined."""
     starts, ends = np.sort(starts), np.sort(ends)
@@ -82,7 +94,7 @@ def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 
 def codes_of(values: pa.Array | np.ndarray) -> np.ndarray:
     """Number the distinct values in order of first appearance."""
-    return pa.array(values).dictionary_encode().indices.to_numpy()
+    return pc.dictionary_encode(values).indices.to_numpy()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

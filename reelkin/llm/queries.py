@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.corpus import read_corpus_table
 from reelkin.llm.decontamination import find_contamination
+from reelkin.llm.language_model import score_documents
+from reelkin.llm.near_dedup import near_duplicate_classes
 from reelkin.llm.packing import cut_pieces, pack_pieces
+from reelkin.llm.quality import fit_quality_model, score_quality
 from reelkin.llm.secret_model import fit_randomness_model, labelled_samples
 from reelkin.llm.secret_scan import RULE_KINDS, find_secrets
+from reelkin.llm.substring_dedup import remove_repeated_passages
+from reelkin.llm.suffix_dedup import remove_repeated_bytes
 from reelkin.llm.token_store import read_token_store, write_token_store
 from reelkin.llm.tokenizing import DocumentEncoder, tokenizer_file
 from reelkin.llm.top_k import top_k_search
@@ -42,6 +47,30 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum(read_token_store(spark, path))
 
 
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left without the 50-byte strings of earlier documents."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        _n_removed(),
+        _count(F.col("removed")).alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a model that has not seen a seventh of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return score_documents(_documents(spark, data_dir), is_training=~fold.eqNullSafe(2))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's scores by a classifier fitted on the corpus, and whether it is kept."""
+    docs = _documents(spark, data_dir)
+    scored = score_quality(docs.select("doc_id", "text"), fit_quality_model(docs))
+    return scored.select("doc.doc_id", "quality_score", "civility_score", "keep")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words come from the benchmark, and from which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -68,6 +97,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(_with_checksum(cut_pieces(_documents(spark, data_dir), encoder)))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(_documents(spark, data_dir))
+
+
+def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left without the runs of 20 words that occurred earlier."""
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", _n_removed(), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
@@ -76,5 +117,10 @@ def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
 
+def _n_removed() -> Column:
+    total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return total.alias("n_removed")
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
