@@ -1,18 +1,24 @@
 """Turning texts into token ids inside Spark tasks."""
 
 import os
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelkin.llm.arrays import binary_array, flat_bytes
+from reelkin.llm.arrays import binary_array, flat_bytes, hash_slices, offsets_of
 
-_MAX_REMEMBERED = 750_000
-_MAX_REMEMBERED_BYTES = 32
-_CHUNKS_PER_CALL = 256
+_MEMO_BYTES = 2**26
+_MEMO_SLOTS = 2**23
+_CHUNKS_PER_CALL = 64
+_CALLS_PER_BATCH = 64
+
+# Chunks that start with a blank are encoded many at a time, with this word after each.
+_DIVIDER = " 0"
 
 # A tokenizer is only given chunks if that leaves its ids for this text unchanged.
 _PROBE = "It's 12.5,  said A. B,c.\nNext\n\nline (été), end... x\t y"
@@ -42,49 +48,94 @@ class DocumentEncoder:
         self.dtype = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
         self._by_chunk = _allows_chunks(tokenizer)
         # A Python worker loads a broadcast once, so what it adds here serves its later tasks too.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and the offsets of the texts."""
+        shared = self._shared.value
+        if "memo" not in shared:
+            shared["memo"] = _Memo(_load(shared["definition"]), self.dtype, self._by_chunk)
         data, offsets = flat_bytes(texts)
         cuts = _chunk_bounds(data, offsets) if self._by_chunk else np.unique(offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(chunks.dictionary.to_pylist()), pa.large_binary())
-        ids, id_offsets = flat_bytes(encoded.take(chunks.indices))
+        ids, id_offsets = flat_bytes(shared["memo"].ids_of(chunks.dictionary).take(chunks.indices))
         bounds = id_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
         ended = np.insert(ids.view(self.dtype), bounds[1:], self.end_id)
         return ended, bounds + np.arange(len(bounds))
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        shared = self._shared.value
-        if "tokenizer" not in shared:
-            shared["tokenizer"] = _load(shared["definition"])
-        known = shared["known"]
-        found = list(map(known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            new = [chunks[place] for place in places]
-            for place, chunk, ids in zip(places, new, _encode(shared["tokenizer"], new, self.dtype)):
-                found[place] = ids
-                if len(known) < _MAX_REMEMBERED and len(chunk) <= _MAX_REMEMBERED_BYTES:
-                    known[chunk] = ids
-        return found
+
+class _Memo:
+    """The chunks that a worker has encoded, with their packed ids. It starts over when full."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, may_join: bool):
+        self._tokenizer, self._dtype, self._may_join = tokenizer, dtype, may_join
+        self._forget()
+
+    def _forget(self) -> None:
+        self._entry_of_slot = np.zeros(_MEMO_SLOTS, dtype=np.int32)
+        self._chunks = self._ids = pa.array([b""], pa.large_binary())
+
+    def ids_of(self, chunks: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The packed ids of distinct, non-empty chunks."""
+        if self._chunks.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        data, offsets = flat_bytes(chunks)
+        slots = hash_slices(data, offsets[:-1], offsets[1:]).view(np.int64) & (_MEMO_SLOTS - 1)
+        entries = self._entry_of_slot[slots]
+        is_new = pc.not_equal(self._chunks.take(entries), chunks).to_numpy(zero_copy_only=False)
+        first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+        is_word = (first == ord(" ")) & _SOLID[second] & self._may_join
+
+        words, others = np.flatnonzero(is_new & is_word), np.flatnonzero(is_new & ~is_word)
+        encoded = [self._together(chunks.take(words)), self._one_by_one(chunks.take(others))]
+        new = np.append(words, others)
+        entries[new] = len(self._chunks) + np.arange(len(new))
+        self._chunks, self._ids = (
+            pa.concat_arrays([self._chunks, chunks.take(new)]),
+            pa.concat_arrays([self._ids, *encoded]),
+        )
+        self._entry_of_slot[slots[new]] = entries[new]
+        return self._ids.take(entries)
+
+    def _together(self, chunks: pa.Array) -> pa.LargeBinaryArray:
+        """Long texts encode twice as fast as single words; the divider's id marks each end."""
+        divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        is_plain = pc.invert(pc.match_substring(chunks, _DIVIDER.strip()))
+        plain = _decoded(chunks.filter(is_plain))
+        runs = [_DIVIDER.join(run) + _DIVIDER for run in batched(plain, _CHUNKS_PER_CALL)]
+        ids, _ = self._flat_ids(runs)
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(ends) != len(plain):
+            return self._one_by_one(chunks)
+        of_plain = binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        of_rest = self._one_by_one(chunks.filter(pc.invert(is_plain)))
+        plain_first = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([of_plain, of_rest]).take(np.argsort(plain_first, kind="stable"))
+
+    def _one_by_one(self, chunks: pa.Array) -> pa.LargeBinaryArray:
+        return binary_array(*self._flat_ids(_decoded(chunks)))
+
+    def _flat_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        by_text = [
+            encoding.ids
+            for batch in batched(texts, _CALLS_PER_BATCH)
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        ]
+        ids = np.fromiter(chain.from_iterable(by_text), self._dtype)
+        return ids, offsets_of(np.fromiter(map(len, by_text), np.int64))
 
 
 def _load(definition: str) -> Tokenizer:
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, chunks: list[bytes], dtype: np.dtype) -> list[bytes]:
-    """The packed ids of each chunk."""
-    words = [chunk.decode(errors="replace") for chunk in chunks]
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return binary_array(np.array(encoding.ids, dtype), offsets).to_pylist()
+def _decoded(chunks: pa.Array) -> list[str]:
+    return [chunk.decode(errors="replace") for chunk in chunks.to_pylist()]
 
 
 def _chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -101,6 +152,6 @@ def _chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _allows_chunks(tokenizer: Tokenizer) -> bool:
     data, offsets = flat_bytes(pa.array([_PROBE]))
-    chunks = binary_array(data, _chunk_bounds(data, offsets)).to_pylist()
-    whole = np.array(tokenizer.encode(_PROBE, add_special_tokens=False).ids, "<u4")
-    return b"".join(_encode(tokenizer, chunks, whole.dtype)) == whole.tobytes()
+    chunks = _decoded(binary_array(data, _chunk_bounds(data, offsets)))
+    whole, *parts = tokenizer.encode_batch([_PROBE, *chunks], add_special_tokens=False)
+    return whole.ids == [token_id for part in parts for token_id in part.ids]
