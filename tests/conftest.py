@@ -32,7 +32,19 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest of the generated data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """A generated data folder that is large enough to measure accuracy on."""
+    return _generated("sf0.01")
+
+
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """The approximate queries stay close to the exact answers."""
 
 import math
-import os
 from collections import defaultdict
 
 import numpy as np
@@ -21,11 +20,6 @@ from reelkin.plans.weights import approx_weight_quantiles
 from tests.helpers import assert_same_rows, run_sql
 
 
-@pytest.fixture(scope="module")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 def with_many_hits(spark, data_dir):
     matrix = holdout_matrix(spark, data_dir)
     return nearest(likely_neighbors(matrix, limits=OverlapLimits(crowded_above=64)))
