@@ -22,10 +22,12 @@ from reelkin.functions.arrow import Batches, map_batches, map_cogroups
 from reelkin.llm.blocks import ADDRESS, Blocks, open_blocks, store_blocks
 from reelkin.llm.corpus import whole_text
 from reelkin.llm.gru import Trainer, initial_parameters, log_likelihoods
-from reelkin.llm.texts import BATCH_BYTES
 from reelkin.llm.vocabulary import Alphabet, Tokens, count_words, counts_of
 
-_PHASE_GROWTH = 8
+# A block takes as many steps as its longest text has words, so large blocks share that cost.
+BLOCK_BYTES = 2**23
+
+_PHASE_GROWTH = 12
 _MAX_AVERAGES = 64
 
 _COPY_SCHEMA = "n_tokens bigint, n_updates double, parameters binary"
@@ -41,7 +43,7 @@ class _Network(NamedTuple):
 
 
 def score_documents(
-    docs: DataFrame, is_training: Column, block_bytes: int = BATCH_BYTES
+    docs: DataFrame, is_training: Column, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score every row.
 
