@@ -3,39 +3,43 @@
 A labeller votes 1, -1, or 0 to abstain. Given the true label, the votes are taken to be independent
 and each to be right with its labeller's accuracy. Agreement between overlapping labellers then
 reveals the accuracies, and expectation-maximisation estimates them.
+
+Both labels count as equally likely beforehand. If their shares were fitted too, a rare label could
+be explained away by calling all the labellers that only ever vote for it wrong.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-# Accuracies and the share of good rows start here, and stay near it where the data say little.
+# Accuracies start here, and stay near it where the data say little.
 _PRIOR = 0.8
 _PRIOR_VOTES = 5
+_BENEFIT_OF_THE_DOUBT = 0.8
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-7
 
 
 class LabelModel(NamedTuple):
-    """The accuracy of each labeller, and the share of rows whose true label is 1."""
+    """The accuracy of each labeller."""
 
     accuracies: np.ndarray
-    good_share: float
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """For each row of votes, the probability that the true label is 1."""
-        return logistic(_log_odds(self.good_share) + votes @ _log_odds(self.accuracies))
+        """For each row of votes, the probability that the true label is 1; high without votes."""
+        evidence = votes @ np.log(self.accuracies / (1 - self.accuracies))
+        return np.where(votes.any(axis=1), logistic(evidence), _BENEFIT_OF_THE_DOUBT)
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Fit on the distinct rows of votes and how often each occurs."""
-    model = LabelModel(np.full(patterns.shape[1], _PRIOR), 0.5)
+    model = LabelModel(np.full(patterns.shape[1], _PRIOR))
     for _ in range(_MAX_ITERATIONS):
         good = counts * model.posterior(patterns)
         right = good @ (patterns > 0) + (counts - good) @ (patterns < 0)
-        accuracies = _smoothed(right, counts @ (patterns != 0))
+        accuracies = (right + _PRIOR * _PRIOR_VOTES) / (counts @ (patterns != 0) + _PRIOR_VOTES)
         change = np.abs(accuracies - model.accuracies).max()
-        model = LabelModel(accuracies, _smoothed(good.sum(), counts.sum()))
+        model = LabelModel(accuracies)
         if change < _TOLERANCE:
             break
     return model
@@ -44,11 +48,3 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
-
-
-def _log_odds(probability: np.ndarray | float) -> np.ndarray:
-    return np.log(probability / (1 - probability))
-
-
-def _smoothed(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return (part + _PRIOR * _PRIOR_VOTES) / (whole + _PRIOR_VOTES)
