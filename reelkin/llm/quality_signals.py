@@ -30,6 +30,9 @@ _KIND[list(string.digits.encode())] = _DIGIT
 _KIND[list(b".,;:?'\"()-")] = _PUNCTUATION
 _KIND[list(string.whitespace.encode())] = _SPACE
 
+# The shares of word shapes are pulled towards zero by this many words: a few words prove little.
+_SHRINKAGE_WORDS = 30
+
 _SHARE_STEPS = np.array([0.001, 0.002, 0.005, 0.01, 0.02, *np.arange(1, 20) / 20])
 _COUNT_STEPS = np.array([0, 1, 2, 3, 5, 7, 11, 15, 31])
 
@@ -141,7 +144,7 @@ def hashed_features(words: Words, measures: Measures) -> np.ndarray:
     cells = owners(n_words) * N_FEATURES + feature_of[shapes]
     features = np.bincount(cells, minlength=len(n_words) * N_FEATURES).astype(np.float32)
     features = features.reshape(-1, N_FEATURES)
-    features /= np.maximum(n_words, 1)[:, None]
+    features /= n_words[:, None] + _SHRINKAGE_WORDS
 
     unused = iter(feature_of[2**16 :])
     for name, values in measures._asdict().items():
