@@ -67,20 +67,25 @@ def scoped(job: Job) -> Job:
     return run
 
 
-def materialize(rows: DataFrame, **options: str) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is removed with the enclosing ``scratch_scope``, if there is one."""
+    if scope := _scope_folder.get():
+        return f"{scope}/{uuid.uuid4().hex}"
+    return new_folder(spark, "scratch")
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` now and return them with their lineage cut. ``options`` go to the writer.
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    if scope := _scope_folder.get():
-        path = f"{scope}/{uuid.uuid4().hex}"
-    else:
-        path = new_folder(spark, "scratch")
+    path = scratch_path(spark)
     # Ids and sums rarely repeat, so only text is worth the time it takes to build dictionaries.
     of_text = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    rows.write.options(**{_DICTIONARY: False}, **of_text).options(**options).parquet(path)
-    if not scope:
+    writer = (rows.hint("rebalance", partition_by) if partition_by else rows).write
+    writer.options(**{_DICTIONARY: False}, **of_text, **options).parquet(path, None, partition_by)
+    if not _scope_folder.get():
         file_system, location = resolve(spark, path)
         file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

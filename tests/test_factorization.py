@@ -1,5 +1,7 @@
 """The factor model on ratings with a planted structure, and blending."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from reelkin.columns import RATING_KEY
 from reelkin.functions.stars import rmse
 from reelkin.jobs.model_files import load_model, save_model
 from reelkin.operators.blending import Blend, fit_blend
-from reelkin.operators.factorization import AlsSettings, AlsTrainer, solve_vectors
+from reelkin.operators.factorization import AlsSettings, AlsTrainer, Solver, solve_vectors
 from reelkin.sources.tables import PAIRS_SCHEMA
 from reelkin.sources.versions import new_version
 from tests.helpers import as_dict, assert_close, assert_same_rows, frame
@@ -44,9 +46,13 @@ def test_the_planted_structure_is_recovered(model, planted):
     assert held_out_error(model, planted[1]) < 0.1
 
 
-def test_it_is_also_recovered_when_an_id_has_too_many_ratings_for_one_task(planted):
-    model = AlsTrainer(planted[0], max_ratings_per_id=10).fit(SETTINGS)
-    assert held_out_error(model, planted[1]) < 0.1
+def test_both_solvers_fit_the_same_model_and_the_choice_is_saved(model, planted, tmp_path):
+    fitted = AlsTrainer(planted[0]).fit(replace(SETTINGS, solver=Solver.SUMMED))
+    summed = save_model(fitted, str(tmp_path))
+
+    assert summed.settings.solver == Solver.SUMMED
+    assert held_out_error(summed, planted[1]) < 0.1
+    assert_close(*(as_dict(m.movies.drop("n_ratings"), 1) for m in (summed, model)), 1e-3)
 
 
 def test_the_same_seed_gives_the_same_model(model, planted):
