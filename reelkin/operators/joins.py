@@ -1,8 +1,9 @@
-"""Intersecting two lists for each of many pairs, at a cost that hot keys cannot inflate."""
+"""Joins whose cost per task hot keys cannot inflate."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.salting import every_block
 from reelkin.operators.grouping import has_large_group
 from reelkin.session import concurrently
 from reelkin.sources.workspace import materialize
@@ -11,7 +12,12 @@ LONG_LIST = 2_000
 
 
 def join_shared(
-    pairs: DataFrame, left: DataFrame, right: DataFrame, shared: str, long_list: int = LONG_LIST
+    pairs: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
+    shared: str,
+    long_list: int = LONG_LIST,
+    any_long: bool | None = None,
 ) -> DataFrame:
     """One row per pair and per ``shared`` value that both members of the pair have.
 
@@ -21,7 +27,8 @@ def join_shared(
 
     A pair walks its left list and looks each value up on the right, so a huge right list costs
     nothing. If its left list is longer than ``long_list``, it walks the shorter of the two. No
-    pair thus yields many more intermediate rows than ``long_list`` or its shorter list.
+    pair thus yields many more intermediate rows than ``long_list`` or its shorter list. A caller
+    who knows whether any left list is that long can say so in ``any_long``, and save a pass.
     """
     left_key = [name for name in left.columns if name in pairs.columns]
     right_key = [name for name in right.columns if name in pairs.columns]
@@ -32,7 +39,9 @@ def join_shared(
     def walk_right(rows: DataFrame) -> DataFrame:
         return rows.join(right, right_key).join(left, [*left_key, shared])
 
-    if long_list and not has_large_group(left, left_key, long_list):
+    if any_long is None:
+        any_long = not long_list or has_large_group(left, left_key, long_list)
+    if not any_long:
         return walk_left(pairs)
 
     left_sizes = left.groupBy(left_key).agg(F.count("*").alias("left_size"))
@@ -49,3 +58,16 @@ def join_shared(
     )
     straight = walk_left(routed.where(~F.col("flipped")))
     return straight.unionByName(walk_right(routed.where("flipped"))).drop("flipped")
+
+
+def join_tiled(left: DataFrame, right: DataFrame, key: str, n_partitions: int) -> DataFrame:
+    """Join on a key that may be hot on both sides, cut into bounded tiles.
+
+    Each left row has its ``lane`` among the key's left rows and the key's ``n_blocks``. Each right
+    row has its ``block`` and the key's ``n_lanes``. A lane meets a block in exactly one tile.
+    """
+    tile = [key, "lane", "block"]
+    left = left.withColumn("block", every_block(F.col("n_blocks")))
+    right = right.withColumn("lane", every_block(F.col("n_lanes")))
+    left, right = (side.repartition(n_partitions, *tile) for side in (left, right))
+    return left.join(right.hint("merge"), tile).drop("lane", "n_lanes", "block", "n_blocks")

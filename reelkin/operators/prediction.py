@@ -51,10 +51,14 @@ def nearest_weights(matrix: RatingMatrix, k: int = N_NEAREST) -> DataFrame:
     return materialize(neighbors.select(*WEIGHT_KEY, F.col("similarity").alias("weight"), "rank"))
 
 
+def raters(matrix: RatingMatrix) -> DataFrame:
+    """The training ratings as possible neighbours: neighbor_id, movie_id, deviation."""
+    return matrix.train.selectExpr("user_id AS neighbor_id", "movie_id", "deviation")
+
+
 def neighbor_terms(matrix: RatingMatrix, weights: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per pair and neighbour who rated its movie, with their weight and deviation."""
-    raters = matrix.train.selectExpr("user_id AS neighbor_id", "movie_id", "deviation")
-    return join_shared(pairs.select(RATING_KEY), weights, raters, "neighbor_id")
+    return join_shared(pairs.select(RATING_KEY), weights, raters(matrix), "neighbor_id")
 
 
 def weighted_sums(weight: Column | None = None) -> tuple[Column, Column]:

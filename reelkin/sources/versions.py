@@ -6,15 +6,18 @@ clean up. Nothing is overwritten or deleted. Each path must have one writer at a
 """
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.sources.buckets import BucketedTable
 from reelkin.sources.filesystem import exists, names_descending, read_text, stored_bytes, write_text
 
 # The kinds of version: all rows, all changes since the snapshot, and one commit's changes. Among
@@ -101,7 +104,8 @@ class VersionedTable:
 
     A changed row replaces the stored row with the same ``keys``; without keys, rows are appended.
     To keep reads cheap, the changes are merged after every ``max_change_sets`` commits. The whole
-    table is rewritten only once they have grown to ``rewrite_share`` of its size.
+    table is rewritten only once they have grown to ``rewrite_share`` of its size. A snapshot is
+    partitioned by a hash of the first key, which lets a lookup skip the other partitions.
     """
 
     spark: SparkSession
@@ -110,6 +114,7 @@ class VersionedTable:
     keys: Sequence[str] = ()
     max_change_sets: int = 32
     rewrite_share: float = 0.25
+    hidden_from: float = math.inf
 
     def version(self) -> int:
         """The number of the last commit, -1 before the first."""
@@ -124,9 +129,19 @@ class VersionedTable:
         """The current rows. Later commits do not alter the returned DataFrame."""
         return self._merge(self._live_versions())
 
+    def before(self, number: int) -> Self:
+        """A view for reading the table as it was before a commit."""
+        return replace(self, hidden_from=number)
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in ``wanted``; a few keys cause no shuffle of the table."""
-        return self.read().join(wanted.select(*self.keys), list(self.keys), "left_semi")
+        """The current rows that match the stored table ``wanted`` on the key columns that it has."""
+        keys = [key for key in self.keys if key in wanted.columns]
+        return self._merge(self._live_versions(), wanted.select(keys))
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        """Commit ``rows`` as the whole table, unless the number has been committed before."""
+        if number is None or not self.has_version(number):
+            self._write(rows, number, SNAPSHOT)
 
     def commit(self, changes: DataFrame, number: int | None = None) -> None:
         """Apply rows with distinct keys; those with a true ``is_deleted`` column are removed.
@@ -142,16 +157,26 @@ class VersionedTable:
             self._compact(live)
         if not live:
             changes = changes.where(~F.col(DELETED)).drop(DELETED)
-        with new_version(self.spark, self.path, number, CHANGES if live else SNAPSHOT) as folder:
-            changes.write.parquet(folder)
+        self._write(changes, number, CHANGES if live else SNAPSHOT)
+
+    def _write(self, rows: DataFrame, number: int | None, kind: str) -> None:
+        with new_version(self.spark, self.path, number, kind) as folder:
+            if kind == SNAPSHOT and self.keys:
+                BucketedTable.write(rows, folder, self.keys[0])
+            else:
+                rows.write.parquet(folder)
+
+    def _visible_versions(self, kind: str | None = None) -> Iterator[Version]:
+        versions = complete_versions(self.spark, self.path, kind)
+        return (version for version in versions if version.number < self.hidden_from)
 
     def _live_versions(self) -> list[Version]:
         """What a read needs, newest first: change sets, perhaps a digest, and the last snapshot."""
         live = []
-        for version in complete_versions(self.spark, self.path):
+        for version in self._visible_versions():
             live.append(version)
             if version.kind == DIGEST:
-                live.append(next(complete_versions(self.spark, self.path, SNAPSHOT)))
+                live.append(next(self._visible_versions(SNAPSHOT)))
             if version.kind != CHANGES:
                 break
         return live
@@ -163,25 +188,35 @@ class VersionedTable:
             kind, rows = DIGEST, self._last_changes(changed)
         else:
             kind, rows = SNAPSHOT, self._merge(live)
-        with new_version(self.spark, self.path, live[0].number, kind) as folder:
-            rows.write.parquet(folder)
+        self._write(rows, live[0].number, kind)
 
-    def _merge(self, live: list[Version]) -> DataFrame:
+    def _merge(self, live: list[Version], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of the versions. Those not ``wanted`` are dropped before anything is merged."""
         folders = [version.folder for version in live]
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if len(folders) == 1 or not self.keys:
+        if not self.keys:
             return self.spark.read.schema(self.schema).parquet(*folders)
-        snapshot = self.spark.read.schema(self.schema).parquet(folders[-1])
-        changes = self._last_changes(folders[:-1])
+        stored = BucketedTable.open(self.spark, folders[-1], self.schema)
+        snapshot = stored.read() if wanted is None else _among(stored.near(wanted), wanted)
+        if len(folders) == 1:
+            return snapshot
+        changes = self._last_changes(folders[:-1], wanted)
         untouched = snapshot.join(changes, list(self.keys), "left_anti")
         upserted = changes.where(~F.col(DELETED)).drop(DELETED)
         return untouched.unionByName(upserted).select(snapshot.columns)
 
-    def _last_changes(self, folders: list[str]) -> DataFrame:
+    def _last_changes(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
         """Each key's newest change. File paths sort by version, because folder names do."""
-        changes = self.spark.read.schema(f"{self.schema}, {DELETED} boolean").parquet(*folders)
+        stored = self.spark.read.schema(f"{self.schema}, {DELETED} boolean").parquet(*folders)
+        changes = stored.select("*", "_metadata.file_path")
+        if wanted is not None:
+            changes = _among(changes, wanted)
         if len(folders) == 1 or not self.keys:
-            return changes
-        newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path")
+            return changes.select(stored.columns)
+        newest = F.max_by(F.struct(*stored.columns), "file_path")
         return changes.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+
+
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from reelkin.columns import RATING_KEY
 from reelkin.functions.dates import utc_day
 from reelkin.functions.stars import squared_error
-from reelkin.jobs.inputs import read_neighbor_model
 from reelkin.operators.cleaning import distinct_pairs
-from reelkin.operators.prediction import predict
 from reelkin.operators.presets import Rule
 from reelkin.sources.tables import FEED_SCHEMA
 from reelkin.sources.versions import VersionedTable
 from reelkin.sources.workspace import materialize, scoped
+from reelkin.streaming.frozen import FrozenModel
 from reelkin.streaming.runner import Pace, run_batches, stream_table
 from reelkin.streaming.state import accumulate, once_per_event
 
@@ -37,12 +36,11 @@ def track_daily_error(
 
     The table ``daily_error`` has one row per UTC day of arrival.
     """
-    matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, rule)
+    model = FrozenModel(spark, ratings_path, weights_path, rule)
     days = VersionedTable(spark, f"{output_path}/daily_error", _ERRORS_SCHEMA, ["day"])
 
     def score(events: DataFrame, number: int) -> None:
-        pairs = materialize(matrix.attach_mean(distinct_pairs(events)))
-        predictions = predict(matrix, weights, pairs)
+        predictions = model.predict(materialize(distinct_pairs(events)))
         increments = (
             events.join(predictions, RATING_KEY, "left")
             .groupBy(utc_day("received_at").alias("day"))
@@ -71,7 +69,7 @@ def track_movie_activity(
 
     In the table ``activity``, an event counts towards the UTC day on which it was rated.
     """
-    key = ["movie_id", "day"]
+    key = ["day", "movie_id"]
     activity = VersionedTable(spark, f"{output_path}/activity", _ACTIVITY_SCHEMA, key)
     delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
 

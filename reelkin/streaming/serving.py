@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.columns import RATING_KEY
-from reelkin.jobs.inputs import read_neighbor_model
 from reelkin.operators.cleaning import distinct_pairs
-from reelkin.operators.prediction import predict
 from reelkin.operators.presets import Rule
 from reelkin.sources.tables import PAIRS_SCHEMA
 from reelkin.sources.versions import VersionedTable
 from reelkin.sources.workspace import materialize, scoped
+from reelkin.streaming.frozen import FrozenModel
 from reelkin.streaming.runner import Pace, run_batches, stream_table
 
 
@@ -27,16 +26,15 @@ def answer_requests(
 
     A pair is answered once, however often it is requested, and only if its user has ratings.
     """
-    matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, rule)
+    model = FrozenModel(spark, ratings_path, weights_path, rule)
     schema = f"{PAIRS_SCHEMA}, prediction double, n_neighbors bigint"
-    answers = VersionedTable(spark, f"{output_path}/predictions", schema)
+    answers = VersionedTable(spark, f"{output_path}/predictions", schema, RATING_KEY)
 
     def answer(batch: DataFrame, number: int) -> None:
-        pairs = materialize(matrix.attach_mean(distinct_pairs(batch)))
+        pairs = materialize(distinct_pairs(batch))
         if answers.has_version():
-            repeated = answers.read().join(pairs, RATING_KEY, "left_semi")
-            pairs = materialize(pairs.join(repeated, RATING_KEY, "left_anti"))
-        predictions = predict(matrix, weights, pairs)
+            pairs = materialize(pairs.join(answers.lookup(pairs), RATING_KEY, "left_anti"))
+        predictions = model.predict(pairs)
         answers.commit(predictions.select(*RATING_KEY, "prediction", "n_neighbors"), number)
 
     run_batches(stream_table(spark, requests_path, PAIRS_SCHEMA, pace), answer, output_path, pace)

@@ -34,6 +34,22 @@ def test_changes_replace_insert_and_delete(spark, tmp_path, rewrite_share, n_sna
     assert len(list(tmp_path.glob("*-snapshot-*"))) == n_snapshots
 
 
+def test_a_lookup_opens_only_the_partition_of_its_key(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.commit(spark.range(1_000).selectExpr("id AS key", "'old' AS value"))
+    for value in ("new", "newer"):
+        table.commit(frame(spark, [(7, value), (8, value)], SCHEMA))
+    wanted = frame(spark, [(7,)], "key bigint")
+
+    def snapshot_folders(rows) -> set[Path]:
+        return {Path(file).parent for file in input_files(rows) if "-snapshot-" in file}
+
+    assert len(snapshot_folders(table.read())) == 8
+    assert len(snapshot_folders(table.lookup(wanted))) == 1
+    assert as_dict(table.lookup(wanted), 1) == {7: "newer"}
+    assert as_dict(table.before(1).lookup(wanted), 1) == {7: "old"}
+
+
 def test_a_replayed_commit_counts_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, max_change_sets=2, rewrite_share=100)
     for number in (1, 2, 2, 1, 3, 4, 4, 5):
