@@ -4,10 +4,11 @@ import os
 import time
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelkin.operators.factorization import AlsSettings
+from reelkin.operators.factorization import AlsSettings, vector_schema
 from reelkin.plans import streams_sql
 from reelkin.plans.common import paths
 from reelkin.sources import versions
@@ -21,6 +22,7 @@ from reelkin.streaming.runner import Pace
 from reelkin.streaming.serving import answer_requests
 from tests.helpers import (
     as_dict,
+    assert_close,
     assert_same_rows,
     dated,
     run_sql,
@@ -28,7 +30,7 @@ from tests.helpers import (
     write_lines,
     write_rows,
 )
-from tests.samples import NEW_YEAR, awkward_tables
+from tests.samples import NEW_YEAR, awkward_tables, skewed_ratings
 
 # Per stream: its job, its static tables, the streamed table, and what a batch commits last.
 STREAMS = {
@@ -144,3 +146,44 @@ def test_the_live_model_learns_a_newcomer_only_after_predicting_them(spark, tmp_
     states = [(row.status, row.model_version) for row in rows]
     assert states == [("unknown_user", 0)] * 8 + [("scored", 1)] * 2
     assert [row.prediction for row in rows[8:]] == pytest.approx([1.0, 5.0], abs=0.3)
+
+
+def test_the_live_model_learns_once_per_day_however_the_feed_is_cut(spark, tmp_path):
+    stars, settings = skewed_ratings(seed=1, n_users=8, n_movies=6), AlsSettings(2, 2, 0.1)
+    ratings = write_rows(tmp_path / "ratings.parquet", dated(stars), RATINGS_SCHEMA)
+    days = [day for day in (0, 1, 2, 3, 9) for _ in range(4)]
+    times = [NEW_YEAR + timedelta(days=day + 1, minutes=n) for n, day in enumerate(days)]
+    events = [(n, n * 5 % 9, n % 7, n % 5 + 1.0, at, at) for n, at in enumerate(times)]
+
+    def run(bounds: tuple):
+        folder = tmp_path / f"{len(bounds)} bounds"
+        for first, end in zip(bounds, bounds[1:]):
+            file = write_rows(folder / f"feed/{first}.parquet", events[first:end], FEED_SCHEMA)
+            os.utime(file, (time.time(), time.time() - 100 + first))
+        inputs = (ratings, f"{folder}/feed", f"{folder}/out")
+        predicted = refresh_factors(spark, *inputs, settings, pace=FILE_BY_FILE)
+        return as_dict(predicted.select("event_id", "model_version", "prediction"), 1)
+
+    with started_together(run, [(0, 20), (0, 4, 8, 10, 12, 16, 20)]) as running:
+        whole, in_parts = (future.result() for future in running.values())
+
+    def first_vectors(kind: str) -> dict:
+        path, key = f"{tmp_path}/2 bounds/out/model/{kind}_factors", f"{kind}_id"
+        rows = VersionedTable(spark, path, vector_schema(key), [key]).before(1).read().collect()
+        return {row[key]: np.array(row.factors) for row in rows}
+
+    vectors, expected = [first_vectors("user"), first_vectors("movie")], {}
+    for day in dict.fromkeys(days):
+        todays = [event for event in events if days[event[0]] == day]
+        for number, user, movie, value, *_ in todays:
+            known = user in vectors[0] and movie in vectors[1]
+            expected[number] = day, vectors[0][user] @ vectors[1][movie] if known else None
+            stars[user, movie] = value
+        for side, other in ((0, 1), (1, 0)):
+            for own in {event[1 + side] for event in todays}:
+                if pairs := [p for p in stars if p[side] == own and p[other] in vectors[other]]:
+                    design = np.array([vectors[other][pair[other]] for pair in pairs])
+                    gram = design.T @ design + settings.penalty * len(pairs) * np.eye(2)
+                    vectors[side][own] = np.linalg.solve(gram, [stars[p] for p in pairs] @ design)
+    assert_close(whole, expected, 1e-6)
+    assert_close(in_parts, expected, 1e-6)
