@@ -34,6 +34,7 @@ from reelkin.sources.workspace import materialize
 _WANTED, _UNWANTED, _HUB = range(3)
 
 _SUMS = ("n_shared", "product", "own_square", "other_square")
+_CELLS_PER_CARRIED = 3
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,10 @@ def shared_cosines(
     value columns, which are null where a variant lacks the cell, and the two results carry the
     same suffixes. If ``wanted`` picks some rows, pairs without any of them may be left out.
 
-    Unless ``exact``, two shortcuts are taken that lose some pairs but alter no cosine. A row
-    carries up to half of its cells, and pairs that disagree on their other features are dropped.
+    Unless ``exact``, two shortcuts are taken that lose some pairs but alter no cosine. Every row
+    carries its most popular cells, crowded or not: a third of them, up to ``max_carried``. And
+    pairs that disagree on their other features are dropped before the carried ones are looked up.
+    Which pairs are found does not depend on where the routes divide.
     """
     standing = (
         F.when(F.col("size") > limits.hub_above, _HUB)
@@ -106,30 +109,32 @@ def _route(
     """The pairs' sums over stripes and tiles, the carried ``_bundles``, and their largest size."""
     n_partitions = fan_out_partitions(cells)
     n_safe = min(min_shared - 1, limits.max_carried)
-    crowded = (
-        cells.groupBy("feature")
-        .agg(F.expr("count(*) AS n_members"), F.expr(f"count_if(standing = {_HUB}) AS n_hubs"))
-        .where(f"n_members > {limits.crowded_above} OR n_hubs > 1")
-        .drop("n_hubs")
+    features = cells.groupBy("feature").agg(
+        F.expr("count(*) AS n_members"), F.expr(f"count_if(standing = {_HUB}) AS n_hubs")
     )
 
+    def tile(chosen: DataFrame, most_carried: int) -> tuple[DataFrame, DataFrame]:
+        heavy = cells.join(chosen, "feature")
+        ranked = top_per_group(heavy, "id", [F.desc("n_members"), "feature"], most_carried)
+        carried = ranked.where(f"rank <= greatest({n_safe}, size / {_CELLS_PER_CARRIED})")
+        bundles = materialize(_bundles(carried, layers))
+        terms = _tiled_terms(heavy, bundles, layers, limits.tile_size, n_partitions)
+        return _add_up(terms), bundles
+
+    if not exact:
+        return *tile(materialize(features), limits.max_carried), limits.max_carried
+
     # Usually so few features are crowded that every row can carry all of them.
+    crowded = features.where(f"n_members > {limits.crowded_above} OR n_hubs > 1")
     few = crowded.take(n_safe + 1)
     if len(few) <= n_safe:
         is_crowded = F.col("feature").isin([row.feature for row in few])
-        bundles, most_carried = _bundles(cells.where(is_crowded), layers), len(few)
         terms = _striped_terms(cells.where(~is_crowded), layers, n_partitions)
-    else:
-        crowded = materialize(crowded)
-        heavy = cells.join(crowded, "feature")
-        most_carried = n_safe if exact else limits.max_carried
-        ranked = top_per_group(heavy, "id", [F.desc("n_members"), "feature"], most_carried)
-        carried = ranked.where(f"rank <= greatest({n_safe}, size / 2)")
-        bundles = materialize(_bundles(carried, layers))
-        tiled = _add_up(_tiled_terms(heavy, bundles, layers, limits.tile_size, n_partitions))
-        striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers, n_partitions)
-        terms = striped.unionByName(tiled.repartition(n_partitions, "id"))
-    return _add_up(terms), bundles, most_carried
+        return _add_up(terms), _bundles(cells.where(is_crowded), layers), len(few)
+    crowded = materialize(crowded)
+    tiled, bundles = tile(crowded, n_safe)
+    striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers, n_partitions)
+    return _add_up(striped.unionByName(tiled.repartition(n_partitions, "id"))), bundles, n_safe
 
 
 def _terms(own: str, other: str) -> list[str]:

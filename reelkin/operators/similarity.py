@@ -60,7 +60,7 @@ def user_similarities(
 def likely_neighbors(
     matrix: RatingMatrix, min_shared: int = MIN_SHARED, limits: OverlapLimits = OverlapLimits()
 ) -> DataFrame:
-    """Most of the positive rows of ``user_similarities``, at somewhat lower cost.
+    """Most of the positive rows of ``user_similarities``, from about half as many pair terms.
 
     Hit movies cause most of the work and say least about taste. A user's biggest hits therefore
     count in a similarity, but only for pairs who agree on other movies.

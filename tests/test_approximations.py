@@ -6,9 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from reelkin.operators import overlap
 from reelkin.operators.evaluation import in_sample
 from reelkin.operators.overlap import OverlapLimits
-from reelkin.operators.similarity import likely_neighbors, nearest
+from reelkin.operators.similarity import likely_neighbors, nearest, user_similarities
 from reelkin.operators.sketches import monthly_growth
 from reelkin.plans import common_sql
 from reelkin.plans.common import holdout_matrix
@@ -17,16 +18,10 @@ from reelkin.plans.predictions_sql import USER_CF_TWO_STAGE_JOB
 from reelkin.plans.preparation import approx_monthly_counts
 from reelkin.plans.similarities import approx_top_k_neighbors
 from reelkin.plans.weights import approx_weight_quantiles
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import as_dict, assert_same_rows, matrix_of, run_sql
 
 
-def with_many_hits(spark, data_dir):
-    matrix = holdout_matrix(spark, data_dir)
-    return nearest(likely_neighbors(matrix, limits=OverlapLimits(crowded_above=64)))
-
-
-@pytest.mark.parametrize("search", [approx_top_k_neighbors, with_many_hits])
-def test_most_nearest_users_are_found_with_their_true_similarity(spark, larger_dir, search):
+def test_most_nearest_users_are_found_with_their_true_similarity(spark, larger_dir):
     exact = run_sql(
         larger_dir, f"WITH {common_sql.HOLDOUT}, {common_sql.similarities()} FROM similarities"
     )
@@ -36,13 +31,42 @@ def test_most_nearest_users_are_found_with_their_true_similarity(spark, larger_d
             positive[row["user_id"]][row["neighbor_id"]] = row["weight"]
     lists = {user: sorted(values.values(), reverse=True)[:10] for user, values in positive.items()}
 
-    found = search(spark, larger_dir).collect()
+    found = approx_top_k_neighbors(spark, larger_dir).collect()
 
     assert all(math.isclose(r.similarity, positive[r.user_id][r.neighbor_id]) for r in found)
     hits = sum(row.similarity >= lists[row.user_id][-1] - 1e-9 for row in found)
     assert hits >= 0.9 * sum(map(len, lists.values()))
 
 
+def test_many_hit_movies_change_neither_the_method_nor_much_of_the_recall(spark):
+    chance = np.random.default_rng(0)
+    tastes = chance.normal(size=(200, 3)) @ chance.normal(size=(3, 120)) / 2
+    stars = np.clip(np.round(2 * (3 + tastes + chance.normal(0, 0.4, tastes.shape))) / 2, 0.5, 5)
+    rated = chance.random(stars.shape) < np.where(np.arange(120) < 10, 0.7, 0.12)
+    matrix = matrix_of(spark, {(int(u), int(m)): stars[u, m] for u, m in np.argwhere(rated)})
+    exact = as_dict(nearest(user_similarities(matrix)), 2)
+
+    found = nearest(likely_neighbors(matrix, limits=OverlapLimits(crowded_above=64, tile_size=16)))
+
+    assert_same_rows(found, nearest(likely_neighbors(matrix)))
+    assert len(as_dict(found, 2).keys() & exact.keys()) >= 0.9 * len(exact)
+
+
+def test_the_approximate_search_forms_far_fewer_pair_terms(spark, larger_dir, monkeypatch):
+    matrix, select_terms, n_terms = holdout_matrix(spark, larger_dir), overlap._select_terms, []
+
+    def counted(matches, layers):
+        n_terms.append(matches.count())
+        return select_terms(matches, layers)
+
+    monkeypatch.setattr(overlap, "_select_terms", counted)
+    user_similarities(matrix)
+    likely_neighbors(matrix)
+
+    exact, approximate = n_terms
+    assert approximate < 0.55 * exact
+
+
 def test_monthly_counts_are_within_five_percent(spark):
     ratings = spark.range(150_000).selectExpr(
         "id DIV 2 AS user_id", "id % 999 AS movie_id", "timestamp_seconds(id * 36) AS rated_at"
