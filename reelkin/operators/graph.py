@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reelkin.columns import WEIGHT_KEY
 from reelkin.functions.arrow import Batches, map_batches
-from reelkin.functions.salting import block_count, block_of, every_block
+from reelkin.functions.salting import block_count, block_of
+from reelkin.operators.joins import join_tiled
 from reelkin.operators.partitioning import fan_out_partitions
 from reelkin.session import concurrently
 from reelkin.sources.workspace import materialize
@@ -117,7 +118,7 @@ def strongest_paths(
 
     ``hops`` is the fewest links of any path, and ``weight`` the greatest product of link weights,
     which must lie in (0, 1]. Paths are merged after every step, so their number never compounds.
-    A user's many links are followed in blocks of ``block_size``.
+    The paths into a user and the links out of them meet in tiles of ``block_size`` on either side.
     """
     links, start_users = concurrently(
         links.sparkSession,
@@ -126,25 +127,19 @@ def strongest_paths(
     )
     n_blocks = block_count(F.count("*"), block_size).alias("n_blocks")
     fan_outs = materialize(links.groupBy(F.col("user_id").alias("via")).agg(n_blocks))
-    tile = ["via", "block"]
-    n_partitions = fan_out_partitions(links)
-    onward = (
-        links.toDF("via", "neighbor_id", "link_weight")
-        .join(fan_outs, "via")
-        .withColumn("block", block_of("neighbor_id", F.col("n_blocks")))
-        .drop("n_blocks")
-        .repartition(n_partitions, *tile)
-    )
 
     first_steps = links.join(start_users, "user_id", "left_semi")
-    reached = frontier = first_steps.withColumn("hops", F.lit(1))
+    reached = frontier = materialize(first_steps.withColumn("hops", F.lit(1)))
     for hops in range(2, max_hops + 1):
+        paths = frontier.withColumnRenamed("neighbor_id", "via")
+        fan_ins = paths.groupBy("via").agg(n_blocks.alias("n_lanes"))
+        grids = materialize(fan_ins.join(fan_outs, "via"))
+        paths = paths.join(grids, "via").withColumn("lane", block_of("user_id", F.col("n_lanes")))
+        onward = links.toDF("via", "neighbor_id", "link_weight").join(grids, "via")
+        onward = onward.withColumn("block", block_of("neighbor_id", F.col("n_blocks")))
+        n_partitions = max(map(fan_out_partitions, (links, frontier)))
         frontier = (
-            frontier.withColumnRenamed("neighbor_id", "via")
-            .join(fan_outs, "via")
-            .withColumn("block", every_block(F.col("n_blocks")))
-            .repartition(n_partitions, *tile)
-            .join(onward, tile)
+            join_tiled(paths, onward, "via", n_partitions)
             .where(F.col("user_id") != F.col("neighbor_id"))
             .select(
                 *WEIGHT_KEY,

@@ -7,24 +7,25 @@ from reelkin.sources.filesystem import input_files, stored_bytes
 # Stored bytes per task. They grow about a hundredfold on the way into a hash table.
 _BYTES_PER_TASK = 2**19
 _MAX_WAVES = 16
+_MAX_BYTES_PER_TASK = 2**22
+_MEASURED_FILES = 256
 
 
 def fan_out_partitions(stored: DataFrame) -> int:
     """How many partitions to pin for work that expands the rows of a stored table.
 
     Adaptive execution sizes partitions by their input, so it would merge them just before the
-    expensive step. The count follows the table's size, from one task per core up to the session's
-    shuffle partitions or a few waves of tasks, whichever is more.
+    expensive step. The count follows the table's size, from one task per core upwards. Beyond a
+    few waves of tasks, each takes more, but never more than a fixed number of bytes.
     """
     spark = stored.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_WAVES * n_cores)
-    n_bytes = 0
-    for path in input_files(stored):
-        n_bytes += stored_bytes(spark, path)
-        if n_bytes >= most * _BYTES_PER_TASK:
-            return most
-    return n_cores * max(1, round(n_bytes / _BYTES_PER_TASK / n_cores))
+    files = input_files(stored)
+    step = len(files) // _MEASURED_FILES + 1
+    n_bytes = step * sum(stored_bytes(spark, path) for path in files[::step])
+    ample = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_WAVES * n_cores)
+    fine = n_cores * max(1, round(n_bytes / _BYTES_PER_TASK / n_cores))
+    return max(min(fine, ample), n_bytes // _MAX_BYTES_PER_TASK)
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY, WEIGHT_KEY
-from reelkin.functions.salting import block_count, block_of, every_block
+from reelkin.functions.salting import block_count, block_of
 from reelkin.functions.stars import nine_decimals, weighted_estimate
 from reelkin.operators import grouping
 from reelkin.operators.grouping import Grouping, top_per_group
+from reelkin.operators.joins import join_shared, join_tiled
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.partitioning import fan_out_partitions
 from reelkin.operators.prediction import weighted_sums
@@ -36,19 +37,18 @@ def recommend(
     the size of the catalogue. Ties go to the movie with more neighbours, then to the lower id.
 
     Each user is sent their neighbours' histories, and their list is made where these arrive. Their
-    own history comes too, without a weight, to rule out what they have rated. If their busiest
-    neighbour has more than ``long_history`` ratings, they get only the part that can matter.
+    own history comes too, without a weight, to rule out what they have rated. Of neighbours with
+    more than ``long_history`` ratings, they get only the part that can matter.
     """
     lengths = matrix.users.selectExpr("user_id AS neighbor_id", "n_ratings")
     others = matrix.attach_mean(weights.select(*WEIGHT_KEY, "weight")).join(lengths, "neighbor_id")
     themselves = matrix.users.selectExpr("user_id", "user_id AS neighbor_id", "n_ratings")
     sources = materialize(others.unionByName(themselves, allowMissingColumns=True))
-    long_sources = sources.where(f"weight IS NOT NULL AND n_ratings > {long_history}")
-    if long_sources.isEmpty():
+    hubs = sources.where(f"weight IS NOT NULL AND n_ratings > {long_history}")
+    if hubs.isEmpty():
         return _best_candidates(_whole_histories(matrix, sources, block_size), n)
 
-    by_length = [F.desc("n_ratings"), "neighbor_id"]
-    hubs = materialize(top_per_group(long_sources, "user_id", by_length, 1))
+    hubs = materialize(hubs)
     unaffected = materialize(sources.join(hubs, "user_id", "left_anti"))
     beside_hubs = sources.join(hubs, "user_id", "left_semi").join(hubs, WEIGHT_KEY, "left_anti")
     terms = materialize(_whole_histories(matrix, materialize(beside_hubs), block_size))
@@ -115,25 +115,25 @@ def _best_candidates(terms: DataFrame, n: int) -> DataFrame:
 def _whole_histories(matrix: RatingMatrix, sources: DataFrame, block_size: int) -> DataFrame:
     """One term per source and rating of its neighbour.
 
-    Histories travel as arrays of about ``block_size`` ratings, and are expanded where their user
-    is. If that would overload a task, they are expanded where they were joined.
+    Histories travel as arrays of about ``block_size`` ratings, each to about as many followers at a
+    time. They are expanded where their user is, or, if that would overload a task, where they were
+    joined.
     """
-    tile = ["neighbor_id", "block"]
     n_blocks = block_count(F.col("n_ratings"), block_size)
-    n_partitions = fan_out_partitions(matrix.train)
+    n_partitions = max(map(fan_out_partitions, (matrix.train, sources)))
+    n_lanes = block_count(F.count("*"), block_size).alias("n_lanes")
+    followings = materialize(sources.groupBy("neighbor_id").agg(n_lanes))
     histories = (
         matrix.train.withColumnRenamed("user_id", "neighbor_id")
-        .withColumn("block", block_of("movie_id", n_blocks))
-        .repartition(n_partitions, *tile)
-        .groupBy(tile)
+        .groupBy("neighbor_id", block_of("movie_id", n_blocks).alias("block"))
         .agg(F.collect_list(F.struct("movie_id", "deviation")).alias("history"))
-        .selectExpr(*tile, "history.movie_id AS movie_ids", "history.deviation AS deviations")
+        .selectExpr("*", "history.movie_id AS movie_ids", "history.deviation AS deviations")
+        .join(followings, "neighbor_id")
     )
-    deliveries = (
-        sources.withColumn("block", every_block(n_blocks))
-        .repartition(n_partitions, *tile)
-        .join(histories.hint("merge"), tile)
+    followers = sources.join(followings, "neighbor_id").withColumns(
+        {"lane": block_of("user_id", F.col("n_lanes")), "n_blocks": n_blocks}
     )
+    deliveries = join_tiled(followers, histories, "neighbor_id", n_partitions)
     loads = sources.groupBy("user_id").agg(F.sum("n_ratings").alias("load"))
     if loads.where(F.col("load") > grouping.HOT_GROUP_SIZE).isEmpty():
         deliveries = deliveries.repartition(n_partitions, "user_id")
@@ -144,28 +144,33 @@ def _whole_histories(matrix: RatingMatrix, sources: DataFrame, block_size: int)
 def _decisive_ratings(
     matrix: RatingMatrix, hubs: DataFrame, other_terms: DataFrame, n: int
 ) -> DataFrame:
-    """The terms of each user's one very busy neighbour that can affect the user's top ``n``.
+    """The terms of each user's very busy neighbours, their panel, that can affect the top ``n``.
 
-    These are its terms on movies that have ``other_terms``, and a few more. Movies that it alone
-    has rated tie if they have the same stars, so of each such level only the lowest ids can win.
+    These are the terms on movies that have ``other_terms``, and a few more. Movies that only the
+    panel has rated tie if each member gave them the same stars, so of each such level only the
+    lowest ids can win. The levels are worked out once for all users with the same panel.
     """
-    level = ["neighbor_id", "rating"]
-    hub_ids = materialize(hubs.select("neighbor_id").distinct())
     history = matrix.train.selectExpr("user_id AS neighbor_id", "movie_id", "rating", "deviation")
+    panel = F.bit_xor(F.xxhash64("neighbor_id")).alias("panel")
+    panels = materialize(hubs.groupBy("user_id").agg(panel))
+    members = materialize(hubs.join(panels, "user_id").select("panel", "neighbor_id").distinct())
+    history = materialize(history.join(members, "neighbor_id", "left_semi"))
+
+    level = ["panel", "level"]
+    stars = F.bit_xor(F.xxhash64("neighbor_id", "rating")).alias("level")
+    rated = members.join(history, "neighbor_id").groupBy("panel", "movie_id").agg(stars)
     by_level = Grouping(tuple(level), has_hot_group=True)
-    history = materialize(by_level.with_position(history.join(hub_ids, "neighbor_id"), "movie_id"))
+    rated = materialize(by_level.with_position(materialize(rated), "movie_id"))
+    sizes = materialize(rated.groupBy(level).agg(F.count("*").alias("size")))
 
-    contested = materialize(
-        other_terms.select(RATING_KEY)
-        .distinct()
-        .join(hubs, "user_id")
-        .join(history, ["neighbor_id", "movie_id"])
-    )
+    others = other_terms.select(RATING_KEY).distinct()
+    contested = materialize(others.join(panels, "user_id").join(rated, ["panel", "movie_id"]))
+    n_leading = F.least(F.zeroifnull("count") + n, "size")
     leading = (
-        hubs.join(materialize(history.select(level).distinct()), "neighbor_id")
-        .join(contested.groupBy("user_id", "rating").count(), ["user_id", "rating"], "left")
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.zeroifnull("count") + n - 1)))
-        .join(history, [*level, "position"])
+        panels.join(sizes, "panel")
+        .join(contested.groupBy("user_id", "level").count(), ["user_id", "level"], "left")
+        .withColumn("position", F.explode(F.sequence(F.lit(0), n_leading - 1)))
+        .join(rated, [*level, "position"])
     )
-    columns = other_terms.columns
-    return contested.select(columns).unionByName(leading.select(columns)).distinct()
+    decisive = materialize(contested.select(RATING_KEY).union(leading.select(RATING_KEY)).distinct())
+    return join_shared(decisive, hubs, history, "neighbor_id").select(other_terms.columns)
