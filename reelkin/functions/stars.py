@@ -21,13 +21,13 @@ def nine_decimals(value: Column) -> Column:
     return F.floor(value * 1e9 + 0.5) / 1e9
 
 
-def star_bucket(stars: Column, overflow_bucket: int = 0) -> Column:
+def star_bucket(stars: Column, overflow_bucket: int = 0, rounded: bool = True) -> Column:
     """The report bucket of a value: its whole stars, with five stars joining the top bucket.
 
     Only unclamped predictions leave the scale. Negative ones count in bucket 0, and those of six
-    or more in ``overflow_bucket``.
+    or more in ``overflow_bucket``. If ``rounded``, the value is first taken at nine decimals.
     """
-    whole = F.floor(nine_decimals(stars))
+    whole = F.floor(nine_decimals(stars) if rounded else stars)
     return (
         F.when(whole < MIN_STARS, 0)
         .when(whole > MAX_STARS, overflow_bucket)

@@ -4,22 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY
-from reelkin.sources import loaders
-from reelkin.sources.formats import parse_probe_csv
+from reelkin.sources import formats, loaders
 from reelkin.sources.tables import write_table
 from reelkin.sources.workspace import scoped
 
 
 @scoped
 def import_ratings(
-    spark: SparkSession, input_path: str, output_path: str, positional: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    positional: bool = False,
+    by_header: bool = False,
 ) -> DataFrame:
     """Load ratings CSV files into the table ``ratings``, one row per well-formed line.
 
     With ``positional``, lines must have exactly four unquoted fields and the time is not read.
+    With ``by_header``, each file's first line says where its columns are.
     """
-    load = loaders.load_positional_ratings if positional else loaders.load_rating_csv
-    ratings = load(spark, input_path, f"{output_path}/quarantine")
+    if positional and by_header:
+        raise ValueError("Ratings are read either by position or by header.")
+    line_format = formats.parse_rating_csv
+    if positional or by_header:
+        line_format = formats.parse_named_ratings if by_header else formats.parse_positional_ratings
+    quarantine = f"{output_path}/quarantine"
+    ratings = loaders.load_ratings(spark, input_path, quarantine, line_format, store=False)
     return write_table(ratings, f"{output_path}/ratings")
 
 
@@ -33,7 +42,8 @@ def import_holdout(spark: SparkSession, input_path: str, output_path: str) -> Da
 @scoped
 def import_probes(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load CSV files whose own headers name their columns into the table ``pairs``."""
-    pairs = loaders.load_pairs(spark, input_path, f"{output_path}/quarantine", parse_probe_csv)
+    quarantine = f"{output_path}/quarantine"
+    pairs = loaders.load_pairs(spark, input_path, quarantine, formats.parse_probe_csv)
     return _write_pairs(pairs, output_path)
 
 

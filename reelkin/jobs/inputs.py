@@ -6,7 +6,8 @@ from reelkin.operators.cleaning import usable_weights
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.presets import Preset, Rule
 from reelkin.session import concurrently
-from reelkin.sources.loaders import load_pairs, load_rating_csv, load_weights
+from reelkin.sources.formats import parse_named_ratings, parse_rating_csv
+from reelkin.sources.loaders import load_pairs, load_ratings, load_weights
 from reelkin.sources.tables import read_pairs, read_ratings, read_weights
 from reelkin.sources.workspace import materialize
 
@@ -37,15 +38,27 @@ def read_neighbor_model(
 
 
 def load_text_matrix(
-    spark: SparkSession, ratings_path: str, holdout_path: str, output_path: str, preset: Preset
+    spark: SparkSession,
+    ratings_path: str,
+    holdout_path: str,
+    output_path: str,
+    preset: Preset,
+    by_header: bool = False,
 ) -> RatingMatrix:
-    """The matrix of ratings CSV files with the pairs of others held out, quarantining bad lines."""
+    """The matrix of ratings CSV files with the pairs of others held out, quarantining bad lines.
+
+    Read ``by_header``, a preset that drops undated ratings drops the lines that leave a column of
+    their own file empty, so a file without times is still used.
+    """
+    line_format = parse_named_ratings if by_header else parse_rating_csv
     ratings, pairs = concurrently(
         spark,
-        lambda: load_rating_csv(spark, ratings_path, f"{output_path}/quarantine/ratings"),
+        lambda: load_ratings(spark, ratings_path, f"{output_path}/quarantine/ratings", line_format),
         lambda: load_pairs(spark, holdout_path, f"{output_path}/quarantine/holdout"),
     )
-    return RatingMatrix.of(ratings, pairs, preset.keep_undated)
+    if by_header and not preset.keep_undated:
+        ratings = ratings.where("is_complete")
+    return RatingMatrix.of(ratings, pairs, preset.keep_undated or by_header)
 
 
 def load_text_weights(

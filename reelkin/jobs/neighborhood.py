@@ -1,6 +1,7 @@
 """Neighbour-based jobs on text files: compute weights, predict with them, and explain the result.
 
-Every job sets the lines that it cannot use aside under ``quarantine`` in its output folder.
+Every job sets the lines that it cannot use aside under ``quarantine`` in its output folder. Rating
+files are read by position, or with ``by_header`` by the column names in each file's first line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,14 @@ def precompute_similarities(
     holdout_path: str,
     output_path: str,
     preset: Preset = POSITIVE,
+    by_header: bool = False,
 ) -> DataFrame:
     """Compute the similarity of all users from their training ratings, and save it as weights.
 
     Writes both directions of each pair to the table ``similarities``, and as sorted
     ``((user,neighbour),similarity)`` lines to ``weights_text``, which the other jobs can read.
     """
-    matrix = load_text_matrix(spark, ratings_path, holdout_path, output_path, preset)
+    matrix = load_text_matrix(spark, ratings_path, holdout_path, output_path, preset, by_header)
     pairs = both_directions(user_similarities(matrix, preset.min_shared))
     similarities = write_table(pairs, f"{output_path}/similarities")
     export_text(similarities, SIMILARITY_TEXT, f"{output_path}/weights_text")
@@ -48,6 +50,7 @@ def predict_holdout(
     weights_path: str,
     output_path: str,
     preset: Preset = POSITIVE,
+    by_header: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Predict the held-out ratings from weight files, then write and report the result.
 
@@ -56,7 +59,7 @@ def predict_holdout(
     """
     matrix, weights = concurrently(
         spark,
-        lambda: load_text_matrix(spark, ratings_path, holdout_path, output_path, preset),
+        lambda: load_text_matrix(spark, ratings_path, holdout_path, output_path, preset, by_header),
         lambda: load_text_weights(spark, weights_path, output_path, preset.rule),
     )
     return write_scored(predict(matrix, weights, matrix.scorable), output_path)
@@ -71,6 +74,7 @@ def trace_probes(
     weights_path: str,
     output_path: str,
     preset: Preset = SIGNED,
+    by_header: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Predict the pairs of probe files, rated or not, and show the terms behind each prediction.
 
@@ -80,7 +84,7 @@ def trace_probes(
     quarantine = f"{output_path}/quarantine/probes"
     matrix, weights, probes = concurrently(
         spark,
-        lambda: load_text_matrix(spark, ratings_path, holdout_path, output_path, preset),
+        lambda: load_text_matrix(spark, ratings_path, holdout_path, output_path, preset, by_header),
         lambda: load_text_weights(spark, weights_path, output_path, preset.rule),
         lambda: load_pairs(spark, probe_path, quarantine, parse_probe_csv),
     )

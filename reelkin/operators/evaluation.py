@@ -35,14 +35,17 @@ def accuracy(included: Column | None = None) -> list[Column]:
 
 
 def prediction_report(
-    predictions: DataFrame, truth: DataFrame | None = None, overflow_bucket: int = 0
+    predictions: DataFrame,
+    truth: DataFrame | None = None,
+    overflow_bucket: int = 0,
+    rounded: bool = True,
 ) -> DataFrame:
     """The histogram of predictions in five rows, each of which repeats the overall error.
 
     Columns: bucket, label, n, n_predictions, n_scored, mse, rmse. The true ratings are those in
     ``predictions``, or else every row of ``truth`` whose pair is predicted.
     """
-    bucket = star_bucket(F.col("prediction"), overflow_bucket).alias("bucket")
+    bucket = star_bucket(F.col("prediction"), overflow_bucket, rounded).alias("bucket")
     error = squared_error().alias("error")
     if truth is None:
         facts = predictions.select(bucket, error)

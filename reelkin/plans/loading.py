@@ -30,6 +30,12 @@ def ratings_positional_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.import_ratings(spark, *paths(data_dir, "rating_lines"), output, positional=True)
 
 
+def ratings_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed lines of the ratings files, read by the column names in each file's header."""
+    output = new_folder(spark, "ratings_header_load")
+    return imports.import_ratings(spark, *paths(data_dir, "rating_lines"), output, by_header=True)
+
+
 def holdout_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of the hold-out files, each with its number of lines."""
     output = new_folder(spark, "holdout_csv_load")

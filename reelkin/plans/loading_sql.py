@@ -69,6 +69,20 @@ SELECT line_id, split_part(line, ',', 1)::BIGINT AS user_id,
        split_part(line, ',', 2)::BIGINT AS movie_id, split_part(line, ',', 3)::DOUBLE AS rating
 FROM rating_lines WHERE regexp_full_match(line, '{_ID},{_ID},{_DECIMAL},[^,]+,*')"""
 
+RATINGS_HEADER_LOAD = f"""
+WITH fields AS (SELECT *, {_FIELDS} AS f FROM rating_lines WHERE line <> ''),
+headers AS (
+  SELECT file_name, list_transform(f, lambda x: lower(x)) AS names,
+         list_position(names, 'userid') AS u, list_position(names, 'movieid') AS m,
+         list_position(names, 'rating') AS r, list_position(names, 'timestamp') AS t
+  FROM fields WHERE line_no = 1)
+SELECT line_id, f[u]::BIGINT AS user_id, f[m]::BIGINT AS movie_id, f[r]::DOUBLE AS rating,
+       to_timestamp(f[t]::BIGINT) AS rated_at, list_count(f[:len(names)]) = len(names) AS is_complete
+FROM fields JOIN headers USING (file_name)
+WHERE u + m + r IS NOT NULL AND (
+  regexp_full_match(f[u], '{_ID}') AND regexp_full_match(f[m], '{_ID}')
+  AND regexp_full_match(f[r], '{_DECIMAL}') AND regexp_full_match(f[t], '{_SECONDS}')) IS NOT FALSE"""
+
 INPUT_FILE_AUDIT = f"""
 WITH {LOADED_RATINGS}, {LOADED_HOLDOUT}, {LOADED_WEIGHTS}
 SELECT source, file_name, count(*) AS n_lines,

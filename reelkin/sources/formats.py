@@ -22,6 +22,14 @@ STATUSES = (BLANK, HEADER, MALFORMED, UNUSABLE, GOOD)
 # Column names in the headers of the CSV files.
 USER_HEADER = "userId"
 MOVIE_HEADER = "movieId"
+_HEADERS = {
+    "user_id": USER_HEADER,
+    "movie_id": MOVIE_HEADER,
+    "rating": "rating",
+    "rated_at": "timestamp",
+}
+
+CONTRADICTING_HEADER = f"the header is not {','.join(_HEADERS.values())}"
 
 # What the text of each field must look like.
 _ID = "-?[0-9]{1,18}"
@@ -41,7 +49,25 @@ def parse_rating_csv(lines: DataFrame) -> DataFrame:
     Fields may be quoted and further ones are ignored. A missing or empty field is null, which
     makes the line unusable but not malformed. Headers may stand anywhere.
     """
-    return _parse_csv(lines, ["user_id", "movie_id", "rating", "rated_at"])
+    return _parse_csv(lines, list(_HEADERS), _header_objection())
+
+
+def parse_named_ratings(lines: DataFrame) -> DataFrame:
+    """Rating lines whose columns are named, in any order and case, by each file's first line.
+
+    Only the time may be absent; every line of a file that lacks another name is malformed.
+    ``is_complete`` says whether a line fills all the columns of its own file's header.
+    """
+    fields = _named_fields(lines, list(_HEADERS))
+    named = F.expr("user_id_at + movie_id_at + rating_at IS NOT NULL")
+    filled = F.filter(F.slice("fields", 1, F.size("names")), lambda field: unquote(field) != "")
+    return _classify_fields(
+        fields,
+        list(_HEADERS),
+        is_header=named & (_folded(F.col("user_id")) == USER_HEADER.lower()) & _repeats_header(),
+        layout_fault=F.when(~named, "the file's header lacks userId, movieId or rating"),
+        is_complete=F.size(filled) == F.size("names"),
+    )
 
 
 def parse_pair_csv(lines: DataFrame) -> DataFrame:
@@ -55,7 +81,8 @@ def parse_positional_ratings(lines: DataFrame) -> DataFrame:
     Empty fields at the end of a line do not count.
     """
     fields = F.split(F.rtrim("line", F.lit(",")), ",", 5)
-    return _parse_positional(lines, fields, ["user_id", "movie_id", "rating"], n_fields=4)
+    names = ["user_id", "movie_id", "rating"]
+    return _parse_positional(lines, fields, names, n_fields=4, objection=_header_objection())
 
 
 def parse_positional_pairs(lines: DataFrame) -> DataFrame:
@@ -68,10 +95,7 @@ def parse_probe_csv(lines: DataFrame) -> DataFrame:
 
     Every line of a file whose header lacks either name is malformed.
     """
-    placed = lines.join(materialize(_probe_headers(lines)), "file_name", "left")
-    fields = placed.withColumn("fields", F.split("line", ",")).withColumns(
-        {name: _csv_field(F.col(f"{name}_at")) for name in ("user_id", "movie_id")}
-    )
+    fields = _named_fields(lines, ["user_id", "movie_id"])
     named = F.col("user_id_at").isNotNull() & F.col("movie_id_at").isNotNull()
     return _classify_fields(
         fields,
@@ -101,15 +125,19 @@ def parse_weight_text(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse_csv(lines: DataFrame, names: list[str]) -> DataFrame:
+def _parse_csv(lines: DataFrame, names: list[str], objection: Column | None = None) -> DataFrame:
     fields = lines.withColumn("fields", F.split("line", ",", len(names) + 1)).withColumns(
         {name: _csv_field(F.lit(position)) for position, name in enumerate(names)}
     )
-    return _classify_fields(fields, names, is_header=F.col("user_id") == USER_HEADER)
+    return _classify_fields(fields, names, F.col("user_id") == USER_HEADER, objection=objection)
 
 
 def _parse_positional(
-    lines: DataFrame, fields: Column, names: list[str], n_fields: int
+    lines: DataFrame,
+    fields: Column,
+    names: list[str],
+    n_fields: int,
+    objection: Column | None = None,
 ) -> DataFrame:
     split = lines.withColumn("fields", fields).withColumns(
         {name: F.get("fields", position) for position, name in enumerate(names)}
@@ -119,6 +147,7 @@ def _parse_positional(
         names,
         is_header=F.col("user_id") == USER_HEADER,
         layout_fault=F.when(F.size("fields") != n_fields, f"not exactly {n_fields} fields"),
+        objection=objection,
     )
 
 
@@ -126,23 +155,44 @@ def _csv_field(position: Column) -> Column:
     return F.nullif(unquote(F.get("fields", position)), F.lit(""))
 
 
-def _probe_headers(lines: DataFrame) -> DataFrame:
-    """One row per file, with the positions of its user and movie columns, null if absent."""
+def _header_objection() -> Column:
+    """The complaint about a first line that names the rating columns, but not in their order."""
+    names_an_id = F.col("line").rlike(rf'(?i)(\A|,)"?({USER_HEADER}|{MOVIE_HEADER})"?(,|\z)')
+    in_order = ",".join(f'"?{header}"?' for header in _HEADERS.values())
+    agrees = F.col("line").rlike(rf"(?i)\A{in_order}(,|\z)")
+    return F.when((F.col("line_no") == 1) & names_an_id & ~agrees, CONTRADICTING_HEADER)
+
+
+def _folded(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _header_names() -> Column:
+    return F.transform(F.split(_folded(F.col("line")), ","), unquote)
+
+
+def _repeats_header() -> Column:
+    return _header_names() == F.col("names")
+
+
+def _named_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Add the ``names`` in the file's header, and each column's text and position, if it has one."""
+
+    def position(column: str) -> Column:
+        found = F.array_position("names", _HEADERS[column].lower())
+        return (F.nullif(found, F.lit(0)) - 1).cast("int")
+
     headers = (
         lines.where(F.col("line_no") == 1)
         .groupBy("file_name")
         .agg(F.min_by("line", "line_id").alias("line"))
+        .select("file_name", _header_names().alias("names"))
+        .withColumns({f"{column}_at": position(column) for column in columns})
     )
-    folded = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
-    names = F.transform(F.split(folded, ","), unquote)
-
-    def position(header: str) -> Column:
-        return (F.nullif(F.array_position(names, header.lower()), F.lit(0)) - 1).cast("int")
-
-    return headers.select(
-        "file_name",
-        position(USER_HEADER).alias("user_id_at"),
-        position(MOVIE_HEADER).alias("movie_id_at"),
+    return (
+        lines.join(materialize(headers), "file_name", "left")
+        .withColumn("fields", F.split("line", ","))
+        .withColumns({column: _csv_field(F.col(f"{column}_at")) for column in columns})
     )
 
 
@@ -153,27 +203,39 @@ def _typed(name: str) -> Column:
 
 
 def _classify_fields(
-    fields: DataFrame, names: list[str], is_header: Column, layout_fault: Column | None = None
+    fields: DataFrame,
+    names: list[str],
+    is_header: Column,
+    layout_fault: Column | None = None,
+    objection: Column | None = None,
+    **further_values: Column,
 ) -> DataFrame:
     """Classify lines whose fields lie in the text columns ``names``, by the form of each."""
     faults = [] if layout_fault is None else [layout_fault]
     faults += [F.when(~fully_matches(F.col(n), _FORMS[n]), f"invalid {n}") for n in names]
     return _classify(
         fields,
-        {name: _typed(name) for name in names},
+        {name: _typed(name) for name in names} | further_values,
         is_header,
         fault=F.coalesce(*faults),
         shortfall=F.coalesce(*(F.when(F.col(n).isNull(), f"missing {n}") for n in names)),
+        objection=objection,
     )
 
 
 def _classify(
-    lines: DataFrame, values: dict[str, Column], is_header: Column, fault: Column, shortfall: Column
+    lines: DataFrame,
+    values: dict[str, Column],
+    is_header: Column,
+    fault: Column,
+    shortfall: Column,
+    objection: Column | None = None,
 ) -> DataFrame:
     """Give each line the first status that fits, and its values if it is well-formed.
 
     ``fault`` says why a line is malformed and ``shortfall`` why it is unusable; both are null
-    otherwise. Only such lines keep their text, which the quarantine needs.
+    otherwise. An ``objection`` is a reason that leaves the status alone. Only lines with a reason
+    keep their text, which the quarantine needs.
     """
     status = (
         F.when(F.col("line").isNull() | (F.col("line") == ""), BLANK)
@@ -183,16 +245,17 @@ def _classify(
         .otherwise(GOOD)
     )
     well_formed = F.col("status").isin(GOOD, UNUSABLE)
-    rejected = F.col("status").isin(MALFORMED, UNUSABLE)
+    objection = F.lit(None) if objection is None else objection
+    rejected = F.col("status").isin(MALFORMED, UNUSABLE) | F.col("objection").isNotNull()
     return (
-        lines.withColumns({"fault": fault, "shortfall": shortfall})
+        lines.withColumns({"fault": fault, "shortfall": shortfall, "objection": objection})
         .withColumn("status", status)
         .select(
             "line_id",
             "file_name",
             "line_no",
             "status",
-            F.when(rejected, F.coalesce("fault", "shortfall")).alias("reason"),
+            F.when(rejected, F.coalesce("objection", "fault", "shortfall")).alias("reason"),
             F.when(rejected, F.col("line")).alias("line"),
             *(F.when(well_formed, value).alias(name) for name, value in values.items()),
         )

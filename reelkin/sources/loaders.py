@@ -1,8 +1,10 @@
 """Loading text files into typed rows, with the rejected lines set aside in a quarantine table.
 
-Each loader parses its input once. Paths are as for ``read_lines``.
+A loader stores the parsed lines, so that its result is cheap to read again. Paths are as for
+``read_lines``.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,36 +13,51 @@ from pyspark.sql import functions as F
 from reelkin.columns import RATING_KEY, WEIGHT_KEY
 from reelkin.sources import formats
 from reelkin.sources.lines import read_lines
+from reelkin.sources.tables import write_table
 from reelkin.sources.workspace import materialize
 
 LineFormat = Callable[[DataFrame], DataFrame]
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 
+_LINE_COLUMNS = ("file_name", "line_no", "status", "reason", "line")
 
-def sort_out(parsed: DataFrame, keep_unusable: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Store parsed lines and return the accepted ones, and the faulty ones as quarantine rows.
+logger = logging.getLogger(__name__)
 
-    Blank lines and headers are in neither.
+
+def sort_out(
+    parsed: DataFrame, keep_unusable: bool = False, store: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines, and the faulty ones as quarantine rows.
+
+    Blank lines and sound headers are in neither. Unless ``store``, each result parses anew.
     """
-    parsed = materialize(parsed)
+    # A generator keeps Spark from copying the parsing expressions into the filters below.
+    parsed = materialize(parsed) if store else parsed.select(F.inline(F.array(F.struct("*"))))
     statuses = [formats.GOOD, formats.UNUSABLE] if keep_unusable else [formats.GOOD]
     accepted = F.col("status").isin(statuses)
     rejected = parsed.where(~accepted & F.col("reason").isNotNull())
     return parsed.where(accepted), rejected.select("file_name", "line_no", "reason", "line")
 
 
-def load_rating_csv(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
-    """One row per well-formed line of ratings CSV files; nulls and repeats are kept."""
-    parsed = formats.parse_rating_csv(read_lines(spark, path))
-    rows = _accept(parsed, quarantine_path, keep_unusable=True)
-    return rows.select("line_id", *RATING_KEY, "rating", "rated_at")
-
+def load_ratings(
+    spark: SparkSession,
+    path: str,
+    quarantine_path: str,
+    line_format: LineFormat = formats.parse_rating_csv,
+    store: bool = True,
+) -> DataFrame:
+    """The line_id and typed fields of each well-formed rating line; nulls and repeats are kept.
 
-def load_positional_ratings(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
-    """One row per line of rating files read strictly by field position; repeats are kept."""
-    parsed = formats.parse_positional_ratings(read_lines(spark, path))
-    return _accept(parsed, quarantine_path).select("line_id", *RATING_KEY, "rating")
+    A header that contradicts the positions of a format is quarantined and logged.
+    """
+    parsed = line_format(read_lines(spark, path))
+    accepted, rejected = sort_out(parsed, keep_unusable=True, store=store)
+    quarantine = write_table(rejected, quarantine_path)
+    if header := quarantine.where(F.col("reason") == formats.CONTRADICTING_HEADER).first():
+        message = "%s is read by position, but its header is %r. All such files are listed in %s."
+        logger.warning(message, header.file_name, header.line, quarantine_path)
+    return accepted.drop(*_LINE_COLUMNS)
 
 
 def load_pairs(
@@ -61,7 +78,7 @@ def load_weights(spark: SparkSession, path: str, quarantine_path: str) -> DataFr
     )
 
 
-def _accept(parsed: DataFrame, quarantine_path: str, keep_unusable: bool = False) -> DataFrame:
-    accepted, rejected = sort_out(parsed, keep_unusable)
+def _accept(parsed: DataFrame, quarantine_path: str) -> DataFrame:
+    accepted, rejected = sort_out(parsed)
     rejected.write.parquet(quarantine_path)
     return accepted

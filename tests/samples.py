@@ -111,7 +111,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "audit_pairs": [(0, 1), (0, 2), (1, None), (50, 3), (99, 1), (None, 1)],
         "neighbor_weights": weights,
         "rating_feed": feed + feed[::7],
-        "rating_lines": as_line_table(as_csv(ratings[:200]), as_csv(ratings[200:])),
+        "rating_lines": as_line_table(
+            as_csv(ratings[:200]),
+            ["userId,movieId,rating,timestamp", *as_csv(ratings[200:])],
+            ['RATING,"userId",movieId', *as_csv([(r, u, m) for u, m, r, _ in ratings[:30] if r])],
+        ),
         "holdout_lines": as_line_table(["userId,movieId", *as_csv(holdout)]),
         "probe_lines": as_line_table(
             ["userId,movieId,userId", *as_csv(probes[:25])],

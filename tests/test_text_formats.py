@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from reelkin.jobs.imports import import_probes
+from reelkin.jobs.imports import import_probes, import_ratings
 from reelkin.sources import formats
 from reelkin.sources.exports import (
     PREDICTION_TEXT,
@@ -113,6 +113,42 @@ def test_each_probe_file_is_read_by_its_own_header(spark, tmp_path):
     }
 
 
+def test_each_rating_file_can_be_read_by_its_own_header(spark, tmp_path):
+    header = 'Rating,"MOVIEID",note,userid,timestamp,rating'
+    lines = [header, "4,2,n,1,9,x,extra", header, "", '3.5,3,"",1,9,x', ",4,n,1", "x,5,n,1,9,x"]
+    write_lines(tmp_path / "in/a.csv", lines)
+    write_lines(tmp_path / "in/b.csv", ["userId,movieId,rating", "7,8,1.0,not a time"])
+    write_lines(tmp_path / "in/c.csv", ["1,2,3.0,4"])
+
+    rows = import_ratings(spark, str(tmp_path / "in"), str(tmp_path / "out"), by_header=True)
+
+    typed = rows.selectExpr("user_id", "movie_id", "rating", "unix_seconds(rated_at)", "is_complete")
+    assert as_dict(typed, 2) == {
+        (1, 2): (4.0, 9, True),
+        (1, 3): (3.5, 9, False),
+        (1, 4): (None, None, False),
+        (7, 8): (1.0, None, True),
+    }
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).collect()
+    assert {(row.file_name[-5:], row.line_no, row.reason) for row in quarantine} == {
+        ("a.csv", 7, "invalid rating"),
+        ("c.csv", 1, "the file's header lacks userId, movieId or rating"),
+    }
+
+
+@pytest.mark.parametrize("positional", [False, True])
+def test_a_header_that_contradicts_the_positions_is_reported(spark, tmp_path, caplog, positional):
+    wrong = {"movieId,userId,rating,timestamp", "userId,rating,movieId", "userId,movieId,rating"}
+    for number, header in enumerate([*wrong, "userId,movieId,rating,timestamp"]):
+        write_lines(tmp_path / f"in/{number}.csv", [header, "900,1,4.0,5"])
+
+    import_ratings(spark, str(tmp_path / "in"), str(tmp_path / "out"), positional)
+
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).select("line", "reason")
+    assert as_dict(quarantine, 1) == dict.fromkeys(wrong, formats.CONTRADICTING_HEADER)
+    assert "is read by position" in caplog.text
+
+
 def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     write_lines(tmp_path / "long.txt", (f"long {n}" for n in range(1, 301)))
     (tmp_path / "short.txt.gz").write_bytes(gzip.compress(b"short 1\r\nshort 2"))
