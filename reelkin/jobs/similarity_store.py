@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.columns import WEIGHT_KEY
-from reelkin.operators.cleaning import distinct_users, usable_ratings
+from reelkin.columns import RATING_KEY, WEIGHT_KEY
+from reelkin.jobs.rating_store import RatingStore
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.similarity import MIN_SHARED, pairs_involving, user_similarities
 from reelkin.session import concurrently
@@ -56,27 +56,36 @@ def refresh_similarities(
     output_path: str,
     min_shared: int = MIN_SHARED,
 ) -> DataFrame:
-    """Update the table ``store`` to the ratings plus the feed, and return the changes.
+    """Add a feed to the ratings so far, update the table ``store``, and return its changes.
 
-    The first run builds the table from the ratings alone. The feed must hold every rating that has
-    arrived since then. A similarity depends only on its two users' ratings, so only the pairs of
-    users in the feed are recomputed. Each run lists its changes in a version under ``changes``.
+    The first run starts from the ratings table, and the current ratings are kept in ``ratings``.
+    Feeds may overlap and come in any order. A similarity depends only on its two users' ratings, so
+    only the pairs of users whose stars changed are recomputed. These users are noted first and
+    struck off last, so the next run makes up for one that was stopped. Each run lists its changes
+    in a version under ``changes``.
     """
     table = similarity_table(spark, f"{output_path}/store")
-    ratings, feed = read_ratings(spark, ratings_path), usable_ratings(read_feed(spark, feed_path))
-    active = materialize(distinct_users(feed))
+    ratings = RatingStore(spark, f"{output_path}/ratings")
+    outdated = VersionedTable(spark, f"{output_path}/outdated_users", "user_id bigint")
 
     def build_once() -> None:
         if not table.has_version():
-            table.commit(user_similarities(RatingMatrix.of(ratings), min_shared).drop("n_shared"))
+            matrix = RatingMatrix.of(read_ratings(spark, ratings_path))
+            table.commit(user_similarities(matrix, min_shared).drop("n_shared"))
 
     def recompute() -> DataFrame:
-        matrix = RatingMatrix.of(ratings.unionByName(feed))
-        return materialize(user_similarities(matrix, min_shared, involving=active))
+        ratings.load_once(read_ratings(spark, ratings_path))
+        arrived = materialize(ratings.changes(read_feed(spark, feed_path)))
+        moved = arrived.where("NOT rating <=> replaced_rating").select("user_id")
+        outdated.replace(outdated.read().union(moved).distinct())
+        ratings.commit(arrived)
+        current, users = ratings.table.read().select(*RATING_KEY, "rating"), outdated.read()
+        return materialize(user_similarities(RatingMatrix.around(current, users), min_shared, users))
 
     _, fresh = concurrently(spark, build_once, recompute)
-    stale = pairs_involving(table.read(), active)
+    stale = pairs_involving(table.read(), outdated.read())
     with new_version(spark, f"{output_path}/changes") as folder:
         changes = write_table(similarity_changes(stale, fresh), folder)
     apply_changes(table, changes)
+    outdated.replace(outdated.read().limit(0))
     return changes

@@ -72,6 +72,22 @@ class RatingMatrix:
         mean = F.expr("try_divide(rating_sum, n_ratings)")
         return cls(materialize(flagged).withColumn("user_mean", mean))
 
+    @classmethod
+    def around(cls, ratings: DataFrame, users: DataFrame) -> Self:
+        """The part of a stored table of unique ratings that the similarities of ``users`` rest on.
+
+        It has every rating of the movies that they have rated. Deviations are still taken from
+        each rater's whole mean, which costs a scan of the other ratings but no shuffle of them.
+        """
+        theirs = ratings.join(users, "user_id", "left_semi")
+        movies = materialize(theirs.select("movie_id").distinct())
+        shared = materialize(ratings.join(movies, "movie_id", "left_semi"))
+        firsts = shared.groupBy("user_id").agg(F.min("movie_id").alias("first_movie"))
+        totals = materialize(user_means(ratings).join(firsts, "user_id"))
+        flags = {"held_out": F.lit(False), "is_first": F.expr("movie_id = first_movie")}
+        rows = shared.join(totals, "user_id").withColumns(flags)
+        return cls(materialize(rows.drop("first_movie")))
+
     @cached_property
     def train(self) -> DataFrame:
         """The training ratings, with their user's totals and their ``deviation`` from the mean."""

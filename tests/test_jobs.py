@@ -1,6 +1,6 @@
 """Whole jobs, from files to files. The broken lines here are made up for the tests."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import timedelta
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from reelkin.functions.stars import rmse
 from reelkin.jobs import two_stage
 from reelkin.jobs.neighborhood import precompute_similarities, predict_holdout, trace_probes
-from reelkin.jobs.preparation import clean_ratings, export_user_means
+from reelkin.jobs.preparation import clean_ratings, export_probe_neighbors, export_user_means
 from reelkin.jobs.rating_store import RatingStore, upsert_ratings
 from reelkin.jobs.similarity_store import apply_changes, refresh_similarities, similarity_table
 from reelkin.operators.presets import SIGNED
@@ -29,6 +29,7 @@ from tests.helpers import (
     write_lines,
     write_rows,
 )
+from tests.plain_python import PlainQueries
 from tests.samples import NEW_YEAR, WORKED_HOLDOUT, WORKED_RATINGS, awkward_tables, skewed_ratings
 
 
@@ -88,6 +89,26 @@ def test_a_trace_lists_the_neighbors_behind_each_prediction(spark, text_inputs,
     assert as_dict(neighbors, 3) == {(1, 6, 3): (-1, 2), (1, 6, 4): (0.5, -2)}
 
 
+def test_reordered_and_undated_files_are_read_by_their_headers(spark, text_inputs, tmp_path):
+    rows = list(WORKED_RATINGS.items())
+    dated_lines = [f"{movie},1000,{user},{stars}" for (user, movie), stars in rows[:9]]
+    write_lines(tmp_path / "in/a.csv", ["movieId,timestamp,userId,rating", *dated_lines, "99,,1,1"])
+    undated_lines = [f"{user},{movie},{stars}" for (user, movie), stars in rows[9:]]
+    write_lines(tmp_path / "in/b.csv", ["userId,movieId,rating", *undated_lines])
+    inputs = (str(tmp_path / "in"), *text_inputs[1:])
+
+    scored, _ = predict_holdout(spark, *inputs, str(tmp_path / "named"), by_header=True)
+
+    assert_same_rows(scored, predict_holdout(spark, *text_inputs, str(tmp_path / "plain"))[0])
+
+
+def test_neighbor_lists_are_exported_as_sorted_text(spark, awkward_dir, tmp_path):
+    inputs = paths(awkward_dir, "ratings", "holdout_pairs", "probe_pairs", "neighbor_weights")
+    export_probe_neighbors(spark, *inputs, str(tmp_path))
+    expected = sorted(PlainQueries(awkward_dir).probe_neighbor_export())
+    assert text_lines(tmp_path / "neighbors_text") == [f"(({u},{v}),{w})" for u, v, w in expected]
+
+
 def test_a_job_does_not_overwrite_its_output(spark, typed_inputs, tmp_path):
     export_user_means(spark, *typed_inputs, str(tmp_path / "out"))
     with pytest.raises(AnalysisException, match="already exists"):
@@ -164,3 +185,27 @@ def test_a_refreshed_similarity_table_equals_a_rebuilt_one(spark, tmp_path):
     assert_close(as_dict(table.read(), 2), expected)
     apply_changes(table, changes)
     assert_close(as_dict(table.read(), 2), expected)
+
+
+@pytest.mark.parametrize("first, second, stopped", [("a", "b", False), ("b", "a", True)])
+def test_successive_feeds_add_up_to_a_rebuild(spark, tmp_path, first, second, stopped):
+    old, later = skewed_ratings(seed=4, n_users=12), NEW_YEAR + timedelta(days=1)
+    feeds = {
+        "a": {(0, 1): 0.5, (3, 2): 5.0} | {(99, movie): movie / 2 for movie in (1, 2, 3)},
+        "b": {(0, 2): 5.0, (4, 24): 1.0} | {(99, movie): movie / 2 for movie in (4, 5, 6)},
+    }
+    (ratings,) = paths(write_folder(tmp_path, ratings=dated(old)), "ratings")
+
+    def refresh(name: str):
+        events = [(0, *pair, stars, later, later) for pair, stars in feeds[name].items()]
+        feed = write_rows(tmp_path / name, events, FEED_SCHEMA)
+        return refresh_similarities(spark, ratings, feed, f"{tmp_path}/out")
+
+    with stopped_before_completing(f"{tmp_path}/out/changes") if stopped else nullcontext():
+        refresh(first)
+    refresh(second)
+
+    rebuilt = brute_force.user_similarities(old | feeds["a"] | feeds["b"], 4)
+    stored = as_dict(similarity_table(spark, f"{tmp_path}/out/store").read(), 2)
+    assert_close(stored, {pair: similarity for pair, (_, similarity) in rebuilt.items()})
+    assert refresh(first).isEmpty()

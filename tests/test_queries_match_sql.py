@@ -1,4 +1,4 @@
-"""Every query with an exact result returns what its SQL statement does."""
+"""Every query with an exact result returns what its SQL statement, and plain Python, say."""
 
 import importlib
 import importlib.util
@@ -8,6 +8,7 @@ import pytest
 
 from reelkin.plans.catalog import QUERIES
 from tests.helpers import assert_same_rows, run_sql, started_together
+from tests.plain_python import PlainQueries
 
 
 def statement(name: str) -> str | None:
@@ -21,9 +22,12 @@ CASES = list(product(["generated", "awkward"], filter(statement, QUERIES)))
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir, awkward_dir):
-    folders = {"generated": data_dir, "awkward": awkward_dir}
+def folders(data_dir, awkward_dir):
+    return {"generated": data_dir, "awkward": awkward_dir}
 
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
     def run_both(case):
         folder, name = folders[case[0]], case[1]
         return QUERIES[name](spark, folder).toArrow(), run_sql(folder, statement(name))
@@ -31,7 +35,7 @@ def results(request, spark, data_dir, awkward_dir):
     selected = [
         item.callspec.params["case"] for item in request.session.items if item.path == request.path
     ]
-    with started_together(run_both, selected) as running:
+    with started_together(run_both, dict.fromkeys(selected)) as running:
         yield running
 
 
@@ -40,3 +44,17 @@ def test_query_matches_its_sql(results, case):
     actual, expected = results[case].result()
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
+
+
+def flattened(rows) -> list[list]:
+    """Rows in the order of their leading columns, with the entries of lists spread out."""
+    spread = ([x for v in row for x in (v if isinstance(v, list) else [v])] for row in rows)
+    return sorted(spread, key=lambda row: row[:3])
+
+
+@pytest.mark.parametrize("case", [c for c in CASES if hasattr(PlainQueries, c[1])], ids="-".join)
+def test_query_matches_plain_python(results, folders, case):
+    actual = flattened(row.values() for row in results[case].result()[0].to_pylist())
+    expected = flattened(getattr(PlainQueries(folders[case[0]]), case[1])())
+    for found, wanted in zip(actual, expected, strict=True):
+        assert [pytest.approx(v, abs=1e-9) if isinstance(v, float) else v for v in found] == wanted
