@@ -198,12 +198,14 @@ def _predict(
     bounds = np.searchsorted(classes, np.arange(N_CLASSES + 1)).tolist()
     groups = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
-    at_class = weights.classes @ states.T + weights.class_bias
+    at_class = weights.classes @ states.T
+    at_class += weights.class_bias
     at_member = np.empty((CLASS_SIZE, len(states)), dtype=states.dtype)
     for c, rows in groups:
         np.add(weights.members[c] @ states[rows].T, weights.member_bias[c], out=at_member[:, rows])
-    likelihoods = _softmax_errors(at_class, classes) + _softmax_errors(at_member, members)
-    if gradient is None:
+    learns = gradient is not None
+    likelihoods = _softmax(at_class, classes, learns) + _softmax(at_member, members, learns)
+    if not learns:
         return likelihoods[undo], None
 
     gradient.classes[:] = at_class @ states
@@ -216,12 +218,12 @@ def _predict(
     return likelihoods[undo], errors.take(undo, axis=0)
 
 
-def _softmax_errors(logits: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Turn columns of logits into probabilities less the truth; return the truth's logarithm."""
+def _softmax(logits: np.ndarray, truth: np.ndarray, leave_errors: bool) -> np.ndarray:
+    """The log-probability of each column's true row. The logits are overwritten."""
     cells = truth.astype(np.intp) * len(truth) + np.arange(len(truth))
-    np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-    totals = logits.sum(axis=0)
-    likelihoods = np.log(logits.take(cells)) - np.log(totals)
-    logits *= 1 / totals
-    logits.reshape(-1)[cells] -= 1
-    return likelihoods
+    of_truth = np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits).take(cells)
+    totals = np.exp(logits, out=logits).sum(axis=0)
+    if leave_errors:
+        logits *= 1 / totals
+        logits.reshape(-1)[cells] -= 1
+    return of_truth - np.log(totals)

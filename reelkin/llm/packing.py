@@ -99,7 +99,7 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
 
 
 def _slots(patterns: list[Pattern]) -> pa.Table:
-    """For each length in each pattern, the ranks of the pieces that go there, ``each`` at a time."""
+    """Per length and pattern, the ranks of the pieces that go there, ``each`` at a time."""
     slots, placed, first_sequence = [], Counter(), 0
     for lengths, n_sequences in patterns:
         offset = 0

@@ -81,7 +81,7 @@ class _Stock:
         return tuple(lengths)
 
     def exact_fill(self, opening: tuple[int, ...]) -> tuple[int, ...] | None:
-        """The opening with the fewest further pieces that make a full sequence, if there are any."""
+        """The opening with the fewest further pieces that make a full sequence, if any do."""
         spare = self.counts - np.bincount(opening, minlength=len(self.counts))
         gap = self._capacity - sum(opening)
         for n in np.flatnonzero(self._ways[:, gap]):

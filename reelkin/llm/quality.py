@@ -51,9 +51,8 @@ def fit_quality_model(
     Only the counts of the distinct vote patterns and the sample's features are collected. An
     empty corpus gives a model that scores everything 0.5.
     """
-    ballots = map_batches(
-        docs.select("text"), partial(_vote, insults), "aspect string, votes array<tinyint>, n bigint"
-    )
+    schema = "aspect string, votes array<tinyint>, n bigint"
+    ballots = map_batches(docs.select("text"), partial(_vote, insults), schema)
     tally = ballots.groupBy("aspect", "votes").agg(F.sum("n").alias("n")).collect()
     label_models = {}
     for aspect, labellers in LABELLERS.items():
@@ -61,8 +60,9 @@ def fit_quality_model(
         patterns = np.array([row.votes for row in rows]).reshape(-1, len(labellers))
         label_models[aspect] = fit_label_model(patterns, np.array([row.n for row in rows]))
 
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
     examples = map_batches(
-        sample_texts(docs, max_texts).repartition(docs.sparkSession.sparkContext.defaultParallelism),
+        sample_texts(docs, max_texts).repartition(n_cores),
         partial(_label, label_models, insults),
         "features array<float>, labels array<double>",
     ).toArrow()

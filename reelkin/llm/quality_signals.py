@@ -67,7 +67,10 @@ def _reject(condition: np.ndarray) -> np.ndarray:
 LABELLERS: dict[str, dict[str, Labeller]] = {
     "quality": {
         "plain prose": lambda m: _accept(
-            (m.symbols < 0.02) & (m.capitals < 0.3) & (m.repeated_triples < 0.3) & (m.stutters < 0.2)
+            (m.symbols < 0.02)
+            & (m.capitals < 0.3)
+            & (m.repeated_triples < 0.3)
+            & (m.stutters < 0.2)
         ),
         "varied words": lambda m: _accept(
             (m.repeated_words < 0.4) & (m.marked_words < 0.1) & (m.digits < 0.3)

@@ -177,7 +177,8 @@ def _send_fragments(matcher: Matcher, n_buckets: int, row: pa.Table, replies: pa
     block = _Block(matcher, docs)
     shared, buckets, _ = receive(replies, _SHARED)
     fragments = cut_fragments(*matcher.hashes(docs["text"]), matcher.anchoring)
-    reply = pc.index_in(_keys(fragments.anchors, n_buckets), pa.array(buckets << 32 | shared["key"]))
+    shared_keys = pa.array(buckets << 32 | shared["key"])
+    reply = pc.index_in(_keys(fragments.anchors, n_buckets), shared_keys)
     fragments = fragments.pick(reply.is_valid().to_numpy(zero_copy_only=False))
     is_hot = shared["is_hot"][reply.drop_null().to_numpy()]
     is_first, on_fragments = block.distinct(fragments, _LIKE_FRAGMENT)
@@ -260,7 +261,8 @@ def _cut_repeats(matcher: Matcher, row: pa.Table, messages: pa.Table) -> pa.Tabl
     doc, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
     first_span = arrays.offsets_of(np.bincount(doc, minlength=docs.num_rows))
-    spans = pa.StructArray.from_arrays([starts - offsets[doc], ends - offsets[doc]], ["start", "end"])
+    in_text = [starts - offsets[doc], ends - offsets[doc]]
+    spans = pa.StructArray.from_arrays(in_text, ["start", "end"])
     gap_starts, gap_ends = np.append(offsets[:-1], ends), np.append(starts, offsets[1:])
     kept, gap_offsets = arrays.flat_bytes(spelling.between(np.sort(gap_starts), np.sort(gap_ends)))
     kept_offsets = gap_offsets[first_span + np.arange(len(first_span))]

@@ -33,7 +33,7 @@ def remove_repeated_passages(
 
     A null or empty text has no words, and a long one is compared whole. Between rows that share an
     id, the earlier start wins; rows without an id come after all others. Other columns are ignored,
-    and no documents give no rows. ``layout`` goes to ``remove_repeats`` and never changes the result.
+    and no documents give no rows. ``layout`` goes to ``remove_repeats`` and changes no result.
     """
     if min_words < 2:
         raise ValueError("Passages must be at least 2 words long.")

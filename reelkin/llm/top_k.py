@@ -20,7 +20,7 @@ from reelkin.llm.corpus import stage
 
 SCALE = 1024
 SHARD_ROWS = 8192
-BLOCK_QUERIES = 256
+BLOCK_QUERIES = 4096
 
 # Below this squared length, no inner product of two vectors leaves the 64-bit integers.
 _MAX_SQUARED_LENGTH = 9.2e18
@@ -80,7 +80,7 @@ class SortedLists:
     def search(
         self, query: np.ndarray, k: int, excluded: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ``k`` best rows that are not excluded, their scores, and how deep the lists were read.
+        """The ``k`` best rows not excluded, their scores, and how deep the lists were read.
 
         A list is read from its top if the query is positive there, and else from its bottom. Rows
         are scored when they first appear. No unseen row can score more than the entries at the

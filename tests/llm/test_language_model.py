@@ -31,7 +31,8 @@ def step_by_step(parameters: np.ndarray, symbols: list[int]) -> float:
         group, member = divmod(symbol, gru.CLASS_SIZE)
         of_classes = np.exp(weights.classes @ state + weights.class_bias[:, 0])
         of_members = np.exp(weights.members[group] @ state + weights.member_bias[group, :, 0])
-        total += math.log(of_classes[group] / of_classes.sum() * of_members[member] / of_members.sum())
+        total += math.log(of_classes[group] / of_classes.sum())
+        total += math.log(of_members[member] / of_members.sum())
     return total
 
 
@@ -65,7 +66,8 @@ def counting(seed: int) -> str:
 @pytest.fixture(scope="module")
 def scored(spark):
     rows = [(n, counting(n)) for n in range(300)] + [(300 + n, prose(n, 90)) for n in range(40)]
-    rows += [*ODD_ROWS, (1, counting(1)), (None, "w1 W2 unseen"), (401, f"{prose(9, 9_000)} {'x' * 99}")]
+    rows += [*ODD_ROWS, (1, counting(1)), (None, "w1 W2 unseen")]
+    rows += [(401, f"{prose(9, 9_000)} {'x' * 99}")]
     return rows, score_documents(documents(spark, rows), F.col("doc_id") % 5 != 0, 40_000).collect()
 
 
@@ -73,10 +75,11 @@ def test_counts_and_unigram_scores_are_exact(scored):
     rows, actual = scored
     tokens = [(i, [*re.findall(rb"\S+", (text or "").encode().lower()), None]) for i, text in rows]
     counts = Counter(token for i, text in tokens if i and i % 5 for token in text)
+    n, mass = counts.total(), counts.total() + len(counts) + 1
     expected = [
         (
-            *(i, not (i and i % 5), len(text), sum(token in counts for token in text), counts.total()),
-            sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in text),
+            *(i, not (i and i % 5), len(text), sum(token in counts for token in text), n),
+            sum(math.log10((counts[token] + 1) / mass) for token in text),
         )
         for i, text in tokens
     ]
@@ -90,7 +93,7 @@ def test_the_network_beats_unigrams_on_held_out_text(scored):
     assert len(held_out) == 60 and all(row.score > 0.6 * row.base_score for row in held_out)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, "a b")]], ids=["no documents", "all held out"])
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "a b")]], ids=["no documents", "held out"])
 def test_nothing_to_learn_from(spark, rows):
     found = sorted(score_documents(documents(spark, rows), F.lit(False)).collect())
     assert [row[:6] for row in found] == [(1, True, 1, 0, 0, 0), (2, True, 3, 0, 0, 0)][: len(rows)]

@@ -37,13 +37,16 @@ def corpus_folder(spark, folder, rows: list[tuple]) -> str:
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
     corpora = {"planted": [*CLEAN.items(), *PLANTED.items(), (3, CLEAN[3])], "empty": []}
-    return {name: corpus_folder(spark, tmp_path_factory.mktemp(name), corpora[name]) for name in corpora}
+    return {
+        name: corpus_folder(spark, tmp_path_factory.mktemp(name), rows)
+        for name, rows in corpora.items()
+    }
 
 
 @pytest.fixture(scope="module")
 def runs(spark, folders):
-    with started_together(lambda name: corpus_pipeline.run(spark, folders[name]), folders) as running:
-        yield running
+    with started_together(lambda name: corpus_pipeline.run(spark, folders[name]), folders) as runs:
+        yield runs
 
 
 def test_each_stage_takes_effect_and_clean_documents_come_through(runs):

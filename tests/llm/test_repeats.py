@@ -47,7 +47,8 @@ def by_all_windows(rows: list[tuple], window: int, within_documents: bool):
 
     def windows(doc_id, units):
         for start in range(len(units) - window + 1):
-            yield start, units[start : start + window], (nulls_last(doc_id), start * within_documents)
+            rank = nulls_last(doc_id), start * within_documents
+            yield start, units[start : start + window], rank
 
     first = {}
     for row in rows:
@@ -58,13 +59,13 @@ def by_all_windows(rows: list[tuple], window: int, within_documents: bool):
         for start, content, rank in windows(doc_id, units):
             if rank > first[content]:
                 gone[start : start + window] = [True] * window
-        runs = [list(run) for is_gone, run in groupby(range(len(units)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(units)), gone.__getitem__) if cut]
         kept = [unit for unit, is_gone in zip(units, gone) if not is_gone]
         yield doc_id, len(units), [(run[0], run[-1] + 1) for run in runs], kept
 
 
 def collected(result) -> list[tuple]:
-    return unordered((i, n, list(map(tuple, spans)), kept) for i, n, spans, kept in result.collect())
+    return unordered((i, n, [*map(tuple, spans)], kept) for i, n, spans, kept in result.collect())
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
