@@ -80,7 +80,8 @@ def refresh_similarities(
         outdated.replace(outdated.read().union(moved).distinct())
         ratings.commit(arrived)
         current, users = ratings.table.read().select(*RATING_KEY, "rating"), outdated.read()
-        return materialize(user_similarities(RatingMatrix.around(current, users), min_shared, users))
+        matrix = RatingMatrix.around(current, users)
+        return materialize(user_similarities(matrix, min_shared, involving=users))
 
     _, fresh = concurrently(spark, build_once, recompute)
     stale = pairs_involving(table.read(), outdated.read())

@@ -172,5 +172,6 @@ def _decisive_ratings(
         .withColumn("position", F.explode(F.sequence(F.lit(0), n_leading - 1)))
         .join(rated, [*level, "position"])
     )
-    decisive = materialize(contested.select(RATING_KEY).union(leading.select(RATING_KEY)).distinct())
+    decisive = contested.select(RATING_KEY).union(leading.select(RATING_KEY))
+    decisive = materialize(decisive.distinct())
     return join_shared(decisive, hubs, history, "neighbor_id").select(other_terms.columns)

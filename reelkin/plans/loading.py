@@ -31,7 +31,7 @@ def ratings_positional_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed lines of the ratings files, read by the column names in each file's header."""
+    """The well-formed lines of the ratings files, read by the names in each file's header."""
     output = new_folder(spark, "ratings_header_load")
     return imports.import_ratings(spark, *paths(data_dir, "rating_lines"), output, by_header=True)
 

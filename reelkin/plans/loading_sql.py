@@ -77,11 +77,13 @@ headers AS (
          list_position(names, 'rating') AS r, list_position(names, 'timestamp') AS t
   FROM fields WHERE line_no = 1)
 SELECT line_id, f[u]::BIGINT AS user_id, f[m]::BIGINT AS movie_id, f[r]::DOUBLE AS rating,
-       to_timestamp(f[t]::BIGINT) AS rated_at, list_count(f[:len(names)]) = len(names) AS is_complete
+       to_timestamp(f[t]::BIGINT) AS rated_at,
+       list_count(f[:len(names)]) = len(names) AS is_complete
 FROM fields JOIN headers USING (file_name)
 WHERE u + m + r IS NOT NULL AND (
   regexp_full_match(f[u], '{_ID}') AND regexp_full_match(f[m], '{_ID}')
-  AND regexp_full_match(f[r], '{_DECIMAL}') AND regexp_full_match(f[t], '{_SECONDS}')) IS NOT FALSE"""
+  AND regexp_full_match(f[r], '{_DECIMAL}') AND regexp_full_match(f[t], '{_SECONDS}')
+) IS NOT FALSE"""
 
 INPUT_FILE_AUDIT = f"""
 WITH {LOADED_RATINGS}, {LOADED_HOLDOUT}, {LOADED_WEIGHTS}

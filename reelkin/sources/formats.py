@@ -176,7 +176,7 @@ def _repeats_header() -> Column:
 
 
 def _named_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Add the ``names`` in the file's header, and each column's text and position, if it has one."""
+    """Add the ``names`` in the file's header, and each column's text and position there."""
 
     def position(column: str) -> Column:
         found = F.array_position("names", _HEADERS[column].lower())

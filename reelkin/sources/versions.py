@@ -134,7 +134,7 @@ class VersionedTable:
         return replace(self, hidden_from=number)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match the stored table ``wanted`` on the key columns that it has."""
+        """The current rows that match the stored table ``wanted`` on the keys that it has."""
         keys = [key for key in self.keys if key in wanted.columns]
         return self._merge(self._live_versions(), wanted.select(keys))
 

@@ -16,7 +16,7 @@ from reelkin.sources.workspace import materialize, scratch_path
 
 
 class FrozenModel:
-    """Means, weights and ratings, measured and bucketed once so that a batch reads only its part."""
+    """Means, weights and ratings, measured and bucketed once; a batch reads only its part."""
 
     def __init__(self, spark: SparkSession, ratings_path: str, weights_path: str, rule: Rule):
         matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, rule)

@@ -32,8 +32,8 @@ def grouped(rows, key) -> dict:
 
 def latest(rows) -> dict:
     """(time, stars) by (user, movie); sorting lets the latest, then highest, come last."""
-    complete = sorted((at, stars, u, m) for u, m, stars, at in rows if None not in (u, m, stars, at))
-    return {(u, m): (at, stars) for at, stars, u, m in complete}
+    complete = sorted(row[::-1] for row in rows if None not in row)
+    return {(u, m): (at, stars) for at, stars, m, u in complete}
 
 
 def rmse(scored: list[Scored]) -> float | None:
@@ -116,7 +116,8 @@ class Model:
             movies = {m for _, other in links for _, m in self.history.get(other, [])}
             unrated = [m for m in movies if user in self.mean and (user, m) not in self.stars]
             found = {movie: self.predict(weights, user, movie) for movie in unrated}
-            lists[user] = sorted(found, key=lambda m: (-round(found[m][0], 9), -found[m][1], m))[:10]
+            best_first = sorted(found, key=lambda m: (-round(found[m][0], 9), -found[m][1], m))
+            lists[user] = best_first[:10]
         return lists
 
 

@@ -122,8 +122,8 @@ def test_each_rating_file_can_be_read_by_its_own_header(spark, tmp_path):
 
     rows = import_ratings(spark, str(tmp_path / "in"), str(tmp_path / "out"), by_header=True)
 
-    typed = rows.selectExpr("user_id", "movie_id", "rating", "unix_seconds(rated_at)", "is_complete")
-    assert as_dict(typed, 2) == {
+    columns = ["user_id", "movie_id", "rating", "unix_seconds(rated_at)", "is_complete"]
+    assert as_dict(rows.selectExpr(*columns), 2) == {
         (1, 2): (4.0, 9, True),
         (1, 3): (3.5, 9, False),
         (1, 4): (None, None, False),
