@@ -49,6 +49,7 @@ _FRAGMENT = np.dtype(
         ("start", "<i4"),
         ("n_bytes", "<i4"),
         ("n_windows", "<i2"),
+        ("recurs", "?"),
     ]
 )
 # Windows that are repeats, or that are so wherever the equal ones from ``source`` on are.
@@ -117,7 +118,9 @@ def _count_anchors(matcher: Matcher, n_buckets: int, batches: Batches) -> Batche
     for batch in batches:
         for address, docs in open_blocks(batch):
             fragments = cut_fragments(*matcher.hashes(docs["text"]), matcher.anchoring)
-            keys, counts = np.unique(_keys(fragments.anchors, n_buckets), return_counts=True)
+            keys = _keys(fragments.anchors, n_buckets)
+            again = keys[fragments.recurs & matcher.within_documents]
+            keys, counts = np.unique(np.append(keys, again), return_counts=True)
             records = records_of(_ANCHOR, key=keys, count=counts)
             yield from send(address, keys >> 32, records).to_batches()
 
@@ -185,7 +188,7 @@ def _send_fragments(matcher: Matcher, n_buckets: int, row: pa.Table, replies: pa
 
     hot = fragments.pick(is_first & is_hot)
     starts = arrays.ranges(hot.starts, hot.n_windows)
-    windows = Fragments(starts, np.ones_like(starts), anchors=None)
+    windows = Fragments(starts, np.ones_like(starts), None, recurs=np.zeros(len(starts), bool))
     data, offsets = arrays.flat_bytes(block.strings(windows))
     windows = windows._replace(anchors=arrays.hash_slices(data, offsets[:-1], offsets[1:]))
     is_first_window, on_windows = block.distinct(windows, _LIKE_WINDOW)
@@ -194,7 +197,12 @@ def _send_fragments(matcher: Matcher, n_buckets: int, row: pa.Table, replies: pa
     sent = Fragments(*map(np.concatenate, both))
     keys = _keys(sent.anchors, n_buckets)
     records = records_of(
-        _FRAGMENT, key=keys, start=sent.starts, n_windows=sent.n_windows, **block.precedence(sent)
+        _FRAGMENT,
+        key=keys,
+        start=sent.starts,
+        n_windows=sent.n_windows,
+        recurs=sent.recurs & matcher.within_documents,
+        **block.precedence(sent),
     )
     settled = np.concatenate([on_fragments, on_windows])
     to_buckets = send(address, keys >> 32, records, block.strings(sent))
@@ -225,10 +233,10 @@ def _judge_fragments(matcher: Matcher, messages: pa.Table) -> pa.Table:
 
 
 def _shards_to_match(records: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
-    """The candidates that share their anchor with another, in small shards of whole anchors."""
+    """The candidates whose anchor occurs more than once, in small shards of whole anchors."""
     order, keys = arrays.sort_with_order(records["key"][candidates])
     opens = np.append(arrays.opens_run(keys), True)
-    has_partner = ~(opens[:-1] & opens[1:])
+    has_partner = ~(opens[:-1] & opens[1:]) | records["recurs"][candidates[order]]
     members = candidates[order][has_partner]
     bounds = np.append(np.flatnonzero(opens[:-1][has_partner]), len(members))
     n_bytes = np.diff(arrays.offsets_of(records["n_bytes"][members])[bounds])

@@ -34,11 +34,15 @@ class Anchoring(NamedTuple):
 
 
 class Fragments(NamedTuple):
-    """Runs of windows: where the first one starts, how many there are, and their anchor."""
+    """Runs of windows: where the first one starts, how many there are, and their anchor.
+
+    Unless ``recurs``, the windows share one occurrence of the anchor, so no two of them are equal.
+    """
 
     starts: np.ndarray
     n_windows: np.ndarray
     anchors: np.ndarray
+    recurs: np.ndarray
 
     def pick(self, which: np.ndarray) -> "Fragments":
         """The fragments that a mask or list of indexes selects."""
@@ -47,35 +51,37 @@ class Fragments(NamedTuple):
 
 def cut_fragments(hashes: np.ndarray, offsets: np.ndarray, anchoring: Anchoring) -> Fragments:
     """The fragments of the texts that ``offsets`` delimits. No window crosses a text's end."""
-    changes, anchors = _anchor_changes(hashes, offsets[-1] - anchoring.window + 1, anchoring)
+    moves, anchors = _anchor_moves(hashes, offsets[-1] - anchoring.window + 1, anchoring)
+    (new,) = np.nonzero(opens_run(anchors))
+    changes, anchors, recurs = moves[new], mix(anchors[new]), np.diff(new, append=len(moves)) > 1
     window_ends = np.maximum(offsets[1:] - anchoring.window + 1, offsets[:-1])
     cuts = np.sort(np.concatenate([changes, offsets, window_ends]), kind="stable")
     cuts = cuts[opens_run(cuts)]
     inside = cuts[:-1] < np.repeat(window_ends, np.diff(np.searchsorted(cuts, offsets)))
-    anchors = np.repeat(anchors, np.diff(np.searchsorted(cuts, changes), append=len(cuts) - 1))
-    runs = Fragments(cuts[:-1], np.diff(cuts), anchors).pick(np.flatnonzero(inside))
+    change = owners(np.diff(np.searchsorted(cuts, changes), append=len(cuts) - 1))
+    runs = Fragments(cuts[:-1], np.diff(cuts) * inside, anchors[change], recurs[change])
 
     n_parts = -(-runs.n_windows // MAX_FRAGMENT_WINDOWS)
     parts, skipped = runs.pick(owners(n_parts)), ranges(0, n_parts) * MAX_FRAGMENT_WINDOWS
     n_windows = np.minimum(parts.n_windows - skipped, MAX_FRAGMENT_WINDOWS)
-    return Fragments(parts.starts + skipped, n_windows, mix(parts.anchors))
+    return parts._replace(starts=parts.starts + skipped, n_windows=n_windows)
 
 
-def _anchor_changes(
+def _anchor_moves(
     hashes: np.ndarray, n_windows: int, anchoring: Anchoring
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor differs from that of the window before, and those anchors."""
+    """The windows whose anchor may stand elsewhere than in the window before, and its hash."""
     places, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for first in range(0, n_windows, _CACHE_SIZED):
         n_hashes = min(_CACHE_SIZED, n_windows - first) + anchoring.window - anchoring.stride
         grams = anchoring.grams(np.ascontiguousarray(hashes[first : first + n_hashes]))
         lowest = _sliding_minimum(grams, anchoring.grams_per_window)
-        changed = np.flatnonzero(opens_run(lowest))
-        places.append(first + changed)
-        anchors.append(lowest[changed])
-    places, anchors = np.concatenate(places), np.concatenate(anchors)
-    changed = opens_run(anchors)
-    return places[changed], anchors[changed]
+        has_moved = opens_run(lowest)
+        has_moved[1:] |= grams[: len(lowest) - 1] == lowest[:-1]
+        (moved,) = np.nonzero(has_moved)
+        places.append(first + moved)
+        anchors.append(lowest[moved])
+    return np.concatenate(places), np.concatenate(anchors)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -44,11 +44,11 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, larger_dir, mo
 
 
 def test_odd_rows(spark, model):
-    good = [(1, prose(1, 200)), (1, prose(1, 200)), (None, prose(2, 50)), *ODD_ROWS[3:]]
-    good += [(2, prose(3, 50_000, n_distinct=200_000))]
+    good = [(1, prose(1, 200)), (1, prose(1, 200)), (None, prose(2, 50)), (6, "Ünï çödé 漢字 😀")]
+    good += [(2, prose(3, 50_000, n_distinct=200_000)), ODD_ROWS[3], *ODD_ROWS[5:]]
     # The junk and the abuse are made up for the test.
     bad = [(3, "buy buy buy now " * 50), (4, prose(4, 80).replace(" ", "$$$ ")), *ODD_ROWS[:3]]
-    bad += [(5, f"{prose(5, 80)} Idiot! you stupid loser, pathetic")]
+    bad += [(5, f"{prose(5, 80)} Idiot! you stupid loser, pathetic"), (7, "\x00 \x1f " * 9)]
     docs = documents(spark, good + bad)
 
     kept = drop_rejected(score_quality(docs, model))

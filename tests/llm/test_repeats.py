@@ -34,6 +34,8 @@ def corpus() -> list[tuple]:
         "x" * 5_000,
         "x" * 70,
         "na " * 700,
+        " ".join(f"echo{n} " * n for n in (19, 20, 21, 22, 60)),
+        " ".join(" ".join([prose(70 + n, n)] * (20 // n + 2)) for n in range(2, 19)),
         f"{prose(50, 30_000)} {passage}",
     ]
     chance.shuffle(texts)

@@ -57,7 +57,8 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     keys = ["".join(chance.choices(alphabets[n % 2], k=24 + n % 20)) for n in range(200)]
     names = [prose(1_000 + n, 5).replace("é", "e").replace(" ", "_-/"[n % 3]) for n in range(200)]
     names += ["AbstractSingletonProxyFactoryBean", "internationalization", "MAXIMUM_RETRY_ATTEMPTS"]
-    names += ["getElementsByTagNameSpace", "usr/local/share/documentation", "sales_report_2024_v12"]
+    names += ["getElementsByTagNameSpace", "usr/local/share/documentation"]
+    names += ["annual_report_2024_final"]
 
     found = find_secrets(documents(spark, list(enumerate(keys + names))), model)
 
