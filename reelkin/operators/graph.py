@@ -65,12 +65,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while n_edges := edges.count():
         seed, worth_a_task = len(passes), math.ceil(n_edges / _MIN_EDGES_PER_TASK)
         n_tasks = max(2, min(n_cores, worth_a_task), math.ceil(n_edges / edges_per_task))
-        shares = edges.repartition(n_tasks, "a", "b").select(
+        shares = edges.repartition(n_tasks).select(
             "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("a", "b"))
         )
         stars = materialize(map_batches(shares, _merge_share, "node bigint, label bigint"))
         lowest = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
-        labels = materialize(stars.groupBy("node").agg(lowest.alias("label")))
+        labels = materialize(stars.groupBy("node").agg(lowest.alias("label")).coalesce(n_tasks))
         passes.append(labels)
         edges = materialize(
             stars.join(labels.toDF("node", "a"), "node")
@@ -78,6 +78,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
+            .coalesce(n_tasks)
         )
 
     members = passes.pop() if passes else members
