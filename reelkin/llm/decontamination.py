@@ -14,7 +14,7 @@ WINDOW = 13
 WORDS_PER_HIT = 20
 MAX_BROADCAST_BYTES = 2**26
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _ROW_BYTES = 48
 
 
@@ -37,21 +37,22 @@ def find_contamination(
     hits = _occurrences(docs, _windows(benchmark, window), max_broadcast_bytes)
     spans = F.collect_set(F.struct("start", "length"))
     covered = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.length - 1))
-    by_document = hits.groupBy("key").agg(
+    by_document = hits.groupBy("key", "n_words").agg(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
+    enough = F.size("hit_words").cast("long") * words_per_hit >= F.col("n_words")
+    judged = stage(by_document.withColumn("contaminated", enough).drop("n_words"))
     counted = docs.select(
         F.struct("*").alias("doc"),
         _document_key().alias("key"),
         F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"),
     )
-    enough = F.size("hit_words").cast("long") * words_per_hit >= F.col("n_words")
-    return counted.join(stage(by_document), "key", "left").select(
+    return counted.join(judged, "key", "left").select(
         "doc",
         "n_words",
         *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
-        (F.col("hit_words").isNotNull() & enough).alias("contaminated"),
+        F.coalesce("contaminated", F.lit(False)).alias("contaminated"),
     )
 
 
@@ -129,6 +130,6 @@ def _occurrences(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int)
     return (
         positions.select("*", lead(F.col("start")))
         .join(shipped(leads.distinct(), 0), "lead")
-        .select("key", "start", _phrase().alias("phrase"))
+        .select("key", F.size("words").alias("n_words"), "start", _phrase().alias("phrase"))
         .join(shipped(windows, n_bytes), "phrase")
     )
