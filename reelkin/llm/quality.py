@@ -5,6 +5,7 @@ trust each, and its posterior labels train a linear scorer on hashed features. T
 aspects: ``quality`` (prose, not junk) and ``civility`` (not abusive).
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkin.functions.arrow import Batches, map_batches, to_lists, to_matrix
+from reelkin.llm.arrays import flat_bytes
 from reelkin.llm.corpus import sample_texts
 from reelkin.llm.label_model import LabelModel, fit_label_model, logistic
 from reelkin.llm.quality_signals import (
@@ -33,6 +35,8 @@ MIN_SCORE = 0.5
 
 _PENALTY = 0.1
 _NEWTON_STEPS = 10
+_STEP_LENGTHS = 0.5 ** np.arange(6)
+_EXAMPLES_PER_CHUNK = 1024
 
 
 class QualityModel(NamedTuple):
@@ -64,11 +68,9 @@ def fit_quality_model(
     examples = map_batches(
         sample_texts(docs, max_texts).repartition(n_cores),
         partial(_label, label_models, insults),
-        "features array<float>, labels array<double>",
+        "features binary, labels array<double>",
     ).toArrow()
-    features = to_matrix(examples["features"].combine_chunks(), N_FEATURES)
-    labels = to_matrix(examples["labels"].combine_chunks(), len(ASPECTS))
-    weights = np.column_stack([fit_logistic(features, column) for column in labels.T])
+    weights = np.column_stack([_fit_scorer(examples, place) for place in range(len(ASPECTS))])
     return QualityModel(label_models, weights, insults)
 
 
@@ -92,22 +94,30 @@ def drop_rejected(scored: DataFrame) -> DataFrame:
     return scored.where("keep").select("doc.*")
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Penalised logistic regression on soft labels by Newton's method; the bias comes last."""
-    design = np.column_stack([features, np.ones(len(features), dtype=features.dtype)])
-    weights = np.zeros(design.shape[1], dtype=features.dtype)
+def _fit_scorer(examples: pa.Table, place: int) -> np.ndarray:
+    """Penalised logistic regression on one aspect's soft labels, by Newton's method."""
 
-    def loss(trial: np.ndarray) -> float:
-        margins = design @ trial
-        return (np.logaddexp(0, margins) - labels * margins).sum() + _PENALTY / 2 * trial @ trial
+    def chunks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in examples.to_batches(_EXAMPLES_PER_CHUNK):
+            design = np.ones((batch.num_rows, N_FEATURES + 1), dtype=np.float32)
+            design[:, :-1] = flat_bytes(batch["features"])[0].view("<f2").reshape(-1, N_FEATURES)
+            yield design, to_matrix(batch["labels"], len(ASPECTS))[:, place].astype(np.float32)
 
+    weights = np.zeros(N_FEATURES + 1, dtype=np.float32)
     for _ in range(_NEWTON_STEPS):
-        scores = logistic(design @ weights)
-        slope = (scores - labels).astype(design.dtype) @ design + _PENALTY * weights
-        scaled = design * np.sqrt(scores * (1 - scores))[:, None]
-        curvature = scaled.T @ scaled + _PENALTY * np.eye(len(weights))
-        step = np.linalg.solve(curvature, slope).astype(design.dtype)
-        weights = min((weights - step / 2**halvings for halvings in range(6)), key=loss)
+        slope, curvature = _PENALTY * weights, _PENALTY * np.eye(len(weights))
+        for design, labels in chunks():
+            scores = logistic(design @ weights)
+            slope += (scores - labels) @ design
+            design *= np.sqrt(scores * (1 - scores))[:, None]
+            curvature += design.T @ design
+        steps = np.outer(_STEP_LENGTHS, np.linalg.solve(curvature, slope))
+        trials = (weights - steps).astype(np.float32)
+        losses = _PENALTY / 2 * np.square(trials, dtype=float).sum(axis=1)
+        for design, labels in chunks():
+            margins = trials @ design.T
+            losses += (np.logaddexp(0, margins) - labels * margins).sum(axis=1)
+        weights = trials[losses.argmin()]
     return weights
 
 
@@ -126,10 +136,9 @@ def _label(models: dict[str, LabelModel], insults: tuple[str, ...], batches: Bat
         words = split_words(batch["text"])
         measures = measure(words, insults)
         labels = [models[aspect].posterior(votes(measures, aspect)) for aspect in ASPECTS]
-        features = hashed_features(words, measures)
-        yield pa.record_batch(
-            {"features": to_lists(features), "labels": to_lists(np.column_stack(labels))}
-        )
+        features = hashed_features(words, measures).astype("<f2")
+        packed = pa.array([row.tobytes() for row in features], pa.binary())
+        yield pa.record_batch({"features": packed, "labels": to_lists(np.column_stack(labels))})
 
 
 def _score(model: QualityModel, min_score: float, batches: Batches) -> Batches:
