@@ -18,6 +18,8 @@ def bounded_batches(batches: Batches, column: str = "text", n_bytes: int = BATCH
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for rows in bounded_slices(sizes, n_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep its peak for as long as they do.
+        pa.default_memory_pool().release_unused()
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
