@@ -23,7 +23,7 @@ from reelkin.llm.arrays import (
 from reelkin.llm.texts import split_words
 
 _MAX_POINTS_PER_DRAW = 32
-_COLUMNS_PER_PRODUCT = 4096
+_CELLS_PER_PRODUCT = 2**22
 
 
 class Bags(NamedTuple):
@@ -113,10 +113,10 @@ def similarities(bags: Bags) -> np.ndarray:
     (shared,) = np.nonzero(is_shared[codes])
     rows, columns = rows[shared], (np.cumsum(is_shared) - 1)[codes[shared]]
     n_bags, n_columns = len(bags.sizes), int(is_shared.sum())
-    overlaps = np.zeros((n_bags, n_bags))
-    for first in range(0, n_columns, _COLUMNS_PER_PRODUCT):
-        holds = np.zeros((n_bags, min(_COLUMNS_PER_PRODUCT, n_columns - first)), dtype=np.float32)
-        (inside,) = np.nonzero((columns >= first) & (columns < first + _COLUMNS_PER_PRODUCT))
+    overlaps, width = np.zeros((n_bags, n_bags)), _CELLS_PER_PRODUCT // n_bags
+    for first in range(0, n_columns, width):
+        holds = np.zeros((n_bags, min(width, n_columns - first)), dtype=np.float32)
+        (inside,) = np.nonzero((columns >= first) & (columns < first + width))
         holds[rows[inside], columns[inside] - first] = 1
         overlaps += holds @ holds.T
     return overlaps / (bags.sizes[:, None] + bags.sizes - overlaps)

@@ -116,7 +116,7 @@ def _circles(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     members = entries.join(splittable(buckets.where("n > 1")), "bucket")
     members = stage(members.select("pivot", "node", "weight").distinct())
-    n_chunks = block_count(F.sum("weight"), likeness.chunk_bytes).alias("n_chunks")
+    n_chunks = _n_chunks(F.sum("weight"), F.count("*"), likeness.chunk_bytes).alias("n_chunks")
     return stage(members.join(splittable(members.groupBy("pivot").agg(n_chunks)), "pivot"))
 
 
@@ -150,6 +150,11 @@ def _with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
+def _n_chunks(weight: Column, n_texts: Column, chunk_bytes: int) -> Column:
+    """A text is never split, so a few very long ones need no more than a chunk each."""
+    return F.least(block_count(weight, chunk_bytes), n_texts)
+
+
 def _chunk(n_chunks: Column) -> Column:
     return F.pmod(F.xxhash64("pivot", "node"), n_chunks)
 
@@ -166,11 +171,14 @@ def _loners(members: DataFrame, texts: DataFrame, weight: int, likeness: Likenes
 
 def _crossing_tiles(members: DataFrame, chunk_bytes: int) -> DataFrame:
     """Pair each chunk of strays with every later chunk; the largest class fills the last chunks."""
-    classes = members.groupBy("pivot", "label").agg(F.sum("weight").alias("weight"))
+    classes = members.groupBy("pivot", "label").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n")
+    )
+    core = F.max(F.struct("weight", "label", "n"))
     layouts = classes.groupBy("pivot").agg(
-        F.max(F.struct("weight", "label")).label.alias("core"),
-        block_count(F.sum("weight") - F.max("weight"), chunk_bytes).alias("n_stray"),
-        block_count(F.max("weight"), chunk_bytes).alias("n_core"),
+        core.label.alias("core"),
+        _n_chunks(F.sum("weight") - core.weight, F.sum("n") - core.n, chunk_bytes).alias("n_stray"),
+        _n_chunks(core.weight, core.n, chunk_bytes).alias("n_core"),
     )
     n_stray, n_core, is_stray = F.col("n_stray"), F.col("n_core"), F.col("label") != F.col("core")
     own = F.when(is_stray, _chunk(n_stray)).otherwise(n_stray + _chunk(n_core))
