@@ -5,6 +5,9 @@ window is ``window`` consecutive words of a benchmark item, or all the words of
 document word is hit if it lies inside an occurrence of a window.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from reelkin.llm.corpus import let, lower_ascii, stage, whole_text, with_text
 
 WINDOW = 13
 WORDS_PER_HIT = 20
-MAX_BROADCAST_BYTES = 2**26
+MAX_BROADCAST_BYTES = 2**28
 
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _ROW_BYTES = 48
@@ -109,27 +112,30 @@ def _occurrences(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int)
     """Every occurrence of a window: the document's key, start, length and item_id.
 
     Each position probes one hash set, of the windows' first words: as many as the shortest window
-    has. What passes is compared with the windows word for word. Each of the two tables is
-    broadcast if its measured size allows, and is otherwise joined by a shuffle.
+    has. A set too large for one broadcast is split, and the corpus is scanned once per part, so
+    positions are never shuffled. What passes is compared with the windows word for word.
     """
     n_windows, n_bytes, shortest = windows.selectExpr(
         "count(*)", "ifnull(sum(octet_length(phrase)), 0)", "ifnull(min(length), 1)"
     ).first()
-
-    def shipped(table: DataFrame, content_bytes: int) -> DataFrame:
-        fits = n_windows * _ROW_BYTES + content_bytes <= max_broadcast_bytes
-        return F.broadcast(table) if fits else table
+    n_parts = max(math.ceil(n_windows * _ROW_BYTES / max_broadcast_bytes), 1)
 
     def lead(start: Column) -> Column:
         return F.xxhash64(*(F.get("words", start + i) for i in range(shortest))).alias("lead")
 
     leads = windows.withColumn("words", F.split("phrase", " ")).select(lead(F.lit(0)), "length")
-    positions = docs.select(_document_key().alias("key"), _words()).select(
-        "*", _starts(F.lit(shortest))
-    )
-    return (
-        positions.select("*", lead(F.col("start")))
-        .join(shipped(leads.distinct(), 0), "lead")
-        .select("key", F.size("words").alias("n_words"), "start", _phrase().alias("phrase"))
-        .join(shipped(windows, n_bytes), "phrase")
+    positions = (
+        docs.select(_document_key().alias("key"), _words())
+        .select("*", _starts(F.lit(shortest)))
+        .select("*", lead(F.col("start")))
     )
+
+    def probe(part: int) -> DataFrame:
+        hash_set = leads.where(F.pmod("lead", F.lit(n_parts)) == part).distinct()
+        return positions.join(F.broadcast(hash_set), "lead").select(
+            "key", F.size("words").alias("n_words"), "start", _phrase().alias("phrase")
+        )
+
+    suspects = reduce(DataFrame.union, map(probe, range(n_parts)))
+    fits = n_windows * _ROW_BYTES + n_bytes <= max_broadcast_bytes
+    return suspects.join(F.broadcast(windows) if fits else windows, "phrase")

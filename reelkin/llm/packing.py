@@ -55,6 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     group_starts = salted.groupBy(group).count().select(*group, earlier.alias("group_start"))
     in_group = F.row_number().over(Window.partitionBy(*group).orderBy("row")) - 1
     ranked = salted.join(group_starts, group).withColumn("rank", F.col("group_start") + in_group)
+    # The number of slots has a bound that depends on the capacity alone.
     placed = ranked.join(
         F.broadcast(slots),
         F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"),

@@ -31,8 +31,8 @@ def by_search(text: str | None, items: list[tuple]) -> tuple:
 
 @pytest.mark.parametrize(
     "items, max_broadcast_bytes",
-    [(ITEMS, 2**26), (ITEMS[:3], 2**26), ([*ITEMS, (4, "ONE"), (5, "...")], 0), ([], 2**26)],
-    ids=["mixed lengths", "long items", "too large to broadcast", "empty benchmark"],
+    [(ITEMS, 2**26), (ITEMS[:3], 2**26), ([*ITEMS, (4, "ONE"), (5, "...")], 800), ([], 2**26)],
+    ids=["mixed lengths", "long items", "too large for one broadcast", "empty benchmark"],
 )
 def test_hits_match_a_plain_search(spark, items, max_broadcast_bytes):
     window = " ".join(ITEM.split()[5:18])
