@@ -53,7 +53,7 @@ _FRAGMENT = np.dtype(
     ]
 )
 # Windows that are repeats, or that are so wherever the equal ones from ``source`` on are.
-_VERDICT = np.dtype([("kind", "i1"), ("start", "<i4"), ("n_windows", "<i4"), ("source", "<i4")])
+_FINDING = np.dtype([("kind", "i1"), ("start", "<i4"), ("n_windows", "<i4"), ("source", "<i4")])
 _REPEATED, _LIKE_WINDOW, _LIKE_FRAGMENT = range(3)
 
 _RESULT_SCHEMA = (
@@ -104,9 +104,9 @@ def remove_repeats(
     shared = map_groups(anchors, ADDRESS, partial(_find_shared, hot_anchor), MESSAGE_SCHEMA)
     offer = partial(_send_fragments, matcher, blocks.n_buckets)
     fragments = map_cogroups(blocks.rows, stage(shared, "none"), ADDRESS, offer, MESSAGE_SCHEMA)
-    verdicts = map_groups(fragments, ADDRESS, partial(_judge_fragments, matcher), MESSAGE_SCHEMA)
+    findings = map_groups(fragments, ADDRESS, partial(_judge_fragments, matcher), MESSAGE_SCHEMA)
     cut = partial(_cut_repeats, matcher)
-    return map_cogroups(blocks.rows, stage(verdicts, "none"), ADDRESS, cut, _RESULT_SCHEMA)
+    return map_cogroups(blocks.rows, stage(findings, "none"), ADDRESS, cut, _RESULT_SCHEMA)
 
 
 def _keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -155,7 +155,7 @@ class _Block:
         return {"doc_id": self._doc_ids[doc], "place": place * self._matcher.within_documents}
 
     def distinct(self, fragments: Fragments, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which fragments are the first of their content, and the verdicts on the others."""
+        """Which fragments are the first of their content, and the findings on the others."""
         content = arrays.codes_of(self.strings(fragments))
         ranks = _ranks(**self.precedence(fragments))
         is_later = _is_later(content, ranks)
@@ -163,15 +163,15 @@ class _Block:
         chosen = np.zeros(len(content), dtype=np.int64)
         chosen[content[earliest]] = earliest
         sources = fragments.starts[chosen[content]]
-        verdicts = records_of(
-            _VERDICT,
+        findings = records_of(
+            _FINDING,
             kind=np.where(is_later, _REPEATED, kind),
             start=fragments.starts,
             n_windows=fragments.n_windows,
             source=np.where(is_later, 0, sources),
         )
         is_first = sources == fragments.starts
-        return is_first, verdicts[~is_first]
+        return is_first, findings[~is_first]
 
 
 def _send_fragments(matcher: Matcher, n_buckets: int, row: pa.Table, replies: pa.Table) -> pa.Table:
@@ -228,8 +228,8 @@ def _judge_fragments(matcher: Matcher, messages: pa.Table) -> pa.Table:
 
     fragment, skipped, n_repeated = map(np.concatenate, zip(*found))
     starts = records["start"][fragment] + skipped
-    verdicts = records_of(_VERDICT, kind=_REPEATED, start=starts, n_windows=n_repeated)
-    return send(bucket, senders[fragment], verdicts)
+    findings = records_of(_FINDING, kind=_REPEATED, start=starts, n_windows=n_repeated)
+    return send(bucket, senders[fragment], findings)
 
 
 def _shards_to_match(records: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
@@ -262,7 +262,7 @@ def _cut_repeats(matcher: Matcher, row: pa.Table, messages: pa.Table) -> pa.Tabl
     ((_, docs),) = open_blocks(row)
     spelling = matcher.spelling(docs["text"])
     offsets = spelling.offsets
-    starts, ends = _repeated_windows(receive(messages, _VERDICT).records, offsets[-1])
+    starts, ends = _repeated_windows(receive(messages, _FINDING).records, offsets[-1])
     doc_bits = (np.searchsorted(offsets, starts, "right") - 1) << 32
     ends += matcher.anchoring.window - 1
     starts, ends = arrays.merge_spans(doc_bits | starts, doc_bits | ends)
@@ -284,11 +284,11 @@ def _cut_repeats(matcher: Matcher, row: pa.Table, messages: pa.Table) -> pa.Tabl
     )
 
 
-def _repeated_windows(verdicts: np.ndarray, n_units: int) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_windows(findings: np.ndarray, n_units: int) -> tuple[np.ndarray, np.ndarray]:
     """The runs of positions at which a repeated window starts."""
     repeated = np.zeros(n_units, dtype=bool)
     for kind in (_REPEATED, _LIKE_WINDOW, _LIKE_FRAGMENT):
-        chosen = verdicts[verdicts["kind"] == kind]
+        chosen = findings[findings["kind"] == kind]
         sizes = chosen["n_windows"]
         values = kind == _REPEATED or repeated[arrays.ranges(chosen["source"], sizes)]
         repeated[arrays.ranges(chosen["start"], sizes)] = values

@@ -113,7 +113,7 @@ def test_suffix_order_and_common_prefixes(period, n_periods, limit):
 def test_every_window_is_in_one_fragment_and_equal_windows_share_an_anchor(texts):
     joined, offsets = "".join(texts).encode(), offsets_of([len(text) for text in texts])
     fragments = cut_fragments(octets(np.frombuffer(joined, np.uint8)), offsets, Anchoring(12, 8, 8))
-    anchored = [(s + i, anchor) for s, n, anchor in zip(*fragments) for i in range(n)]
+    anchored = [(s + i, anchor) for s, n, anchor, _ in zip(*fragments) for i in range(n)]
     starts = [s for first, end in zip(offsets, offsets[1:]) for s in range(first, end - 11)]
     assert [start for start, _ in anchored] == starts
     by_content = {(joined[start : start + 12], anchor) for start, anchor in anchored}
