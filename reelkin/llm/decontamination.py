@@ -46,13 +46,15 @@ def find_contamination(
     )
     enough = F.size("hit_words").cast("long") * words_per_hit >= F.col("n_words")
     judged = stage(by_document.withColumn("contaminated", enough).drop("n_words"))
+    # The columns cross the join one by one, so that Spark can leave behind those that nobody reads.
+    aliases = {name: f"doc_{place}" for place, name in enumerate(docs.columns)}
     counted = docs.select(
-        F.struct("*").alias("doc"),
+        *(F.struct("*")[name].alias(alias) for name, alias in aliases.items()),
         _document_key().alias("key"),
         F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"),
     )
     return counted.join(judged, "key", "left").select(
-        "doc",
+        F.struct(*(F.col(alias).alias(name) for name, alias in aliases.items())).alias("doc"),
         "n_words",
         *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
         F.coalesce("contaminated", F.lit(False)).alias("contaminated"),
