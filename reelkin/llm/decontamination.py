@@ -6,6 +6,7 @@ document word is hit if it lies inside an occurrence of a window.
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,13 @@ def find_contamination(
     window: int = WINDOW,
     words_per_hit: int = WORDS_PER_HIT,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    carried: Sequence[str] = ("*",),
 ) -> DataFrame:
     """One row per document: ``doc`` (its columns), n_words, hit_words, item_ids and contaminated.
 
     ``hit_words`` lists the positions of the hit words from 0, and ``item_ids`` the items that they
     come from. A document is contaminated if at least one word in ``words_per_hit`` is hit.
+    The columns of ``doc`` may be shuffled, so name in ``carried`` only those that you need.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed, and a repeated item is listed once. Documents with null or repeated ids are judged each
@@ -46,15 +49,13 @@ def find_contamination(
     )
     enough = F.size("hit_words").cast("long") * words_per_hit >= F.col("n_words")
     judged = stage(by_document.withColumn("contaminated", enough).drop("n_words"))
-    # The columns cross the join one by one, so that Spark can leave behind those that nobody reads.
-    aliases = {name: f"doc_{place}" for place, name in enumerate(docs.columns)}
     counted = docs.select(
-        *(F.struct("*")[name].alias(alias) for name, alias in aliases.items()),
+        F.struct(*carried).alias("doc"),
         _document_key().alias("key"),
         F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"),
     )
     return counted.join(judged, "key", "left").select(
-        F.struct(*(F.col(alias).alias(name) for name, alias in aliases.items())).alias("doc"),
+        "doc",
         "n_words",
         *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
         F.coalesce("contaminated", F.lit(False)).alias("contaminated"),

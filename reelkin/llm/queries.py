@@ -75,7 +75,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words come from the benchmark, and from which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return find_contamination(_documents(spark, data_dir), benchmark).select(
+    return find_contamination(_documents(spark, data_dir), benchmark, carried=["doc_id"]).select(
         "doc.doc_id",
         "n_words",
         _count(F.col("hit_words")).alias("n_hit"),

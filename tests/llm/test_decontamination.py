@@ -65,10 +65,10 @@ def test_documents_or_spans_are_removed(spark):
 def test_texts_are_not_shuffled_for_a_caller_who_wants_only_counts(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    found = find_contamination(documents(session, [(1, ITEM)]), frame(session, ITEMS, SCHEMA))
-    plan = found.select("doc.doc_id", "n_words", "contaminated")._jdf.queryExecution().sparkPlan()
+    docs, items = documents(session, [(1, ITEM)]), frame(session, ITEMS, SCHEMA)
+    plan = find_contamination(docs, items, carried=["doc_id"])._jdf.queryExecution().sparkPlan()
     shuffled = plan.child().left().schema().simpleString()
-    assert shuffled == "struct<doc_0:bigint,key:string,n_words:bigint>"
+    assert shuffled == "struct<doc:struct<doc_id:bigint>,key:string,n_words:bigint>"
 
 
 def test_no_documents(spark):
