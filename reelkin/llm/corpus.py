@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.sources.filesystem import exists
 from reelkin.sources.workspace import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,6 +24,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The hand-made ``labels`` of a corpus folder, if it has any."""
+    has_labels = exists(spark, f"{data_dir}/labels.parquet")
+    return read_corpus_table(spark, data_dir, "labels") if has_labels else None
+
+
 def stage(rows: DataFrame, compression: str = "zstd") -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them.
 

@@ -2,7 +2,8 @@
 
 Heuristic labellers vote on every document. A label model learns from their agreement how far to
 trust each, and its posterior labels train a linear scorer on hashed features. This is done for two
-aspects: ``quality`` (prose, not junk) and ``civility`` (not abusive).
+aspects: ``quality`` (prose, not junk) and ``civility`` (not abusive). Where some documents have
+been judged by hand, they supply a word list to further labellers and never train the scorer itself.
 """
 
 from collections.abc import Iterator
@@ -19,10 +20,12 @@ from reelkin.functions.arrow import Batches, map_batches, to_lists, to_matrix
 from reelkin.llm.arrays import flat_bytes
 from reelkin.llm.corpus import sample_texts
 from reelkin.llm.label_model import LabelModel, fit_label_model, logistic
+from reelkin.llm.lexicon import mine_abusive_words
 from reelkin.llm.quality_signals import (
     INSULTS,
     LABELLERS,
     N_FEATURES,
+    WordLists,
     hashed_features,
     measure,
     votes,
@@ -44,19 +47,27 @@ class QualityModel(NamedTuple):
 
     label_models: dict[str, LabelModel]
     weights: np.ndarray
-    insults: tuple[str, ...]
+    lists: WordLists
 
 
 def fit_quality_model(
-    docs: DataFrame, max_texts: int = MAX_TRAINING_TEXTS, insults: tuple[str, ...] = INSULTS
+    docs: DataFrame,
+    labels: DataFrame | None = None,
+    max_texts: int = MAX_TRAINING_TEXTS,
+    insults: tuple[str, ...] = INSULTS,
 ) -> QualityModel:
     """Fit the label models on the votes on all documents, and the scorer on ``max_texts`` at most.
 
-    Only the counts of the distinct vote patterns and the sample's features are collected. An
-    empty corpus gives a model that scores everything 0.5.
+    With ``labels`` (doc_id, toxic), abuse that uses none of the ``insults`` is recognised too, by
+    the words that ``mine_abusive_words`` finds among at most ``max_texts`` labelled ids.
+
+    Only those words, the counts of the distinct vote patterns and the sample's features are
+    collected. An empty corpus gives a model that scores everything 0.5.
     """
+    suspects = () if labels is None else mine_abusive_words(docs, labels, insults, max_texts)
+    lists = WordLists(insults, suspects)
     schema = "aspect string, votes array<tinyint>, n bigint"
-    ballots = map_batches(docs.select("text"), partial(_vote, insults), schema)
+    ballots = map_batches(docs.select("text"), partial(_vote, lists), schema)
     tally = ballots.groupBy("aspect", "votes").agg(F.sum("n").alias("n")).collect()
     label_models = {}
     for aspect, labellers in LABELLERS.items():
@@ -67,11 +78,11 @@ def fit_quality_model(
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     examples = map_batches(
         sample_texts(docs, max_texts).repartition(n_cores),
-        partial(_label, label_models, insults),
+        partial(_label, label_models, lists),
         "features binary, labels array<double>",
     ).toArrow()
     weights = np.column_stack([_fit_scorer(examples, place) for place in range(len(ASPECTS))])
-    return QualityModel(label_models, weights, insults)
+    return QualityModel(label_models, weights, lists)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -121,9 +132,9 @@ def _fit_scorer(examples: pa.Table, place: int) -> np.ndarray:
     return weights
 
 
-def _vote(insults: tuple[str, ...], batches: Batches) -> Batches:
+def _vote(lists: WordLists, batches: Batches) -> Batches:
     for batch in bounded_batches(batches):
-        measures = measure(split_words(batch["text"]), insults)
+        measures = measure(split_words(batch["text"]), lists)
         for aspect in ASPECTS:
             patterns, counts = np.unique(votes(measures, aspect), axis=0, return_counts=True)
             yield pa.record_batch(
@@ -131,10 +142,10 @@ def _vote(insults: tuple[str, ...], batches: Batches) -> Batches:
             )
 
 
-def _label(models: dict[str, LabelModel], insults: tuple[str, ...], batches: Batches) -> Batches:
+def _label(models: dict[str, LabelModel], lists: WordLists, batches: Batches) -> Batches:
     for batch in bounded_batches(batches):
         words = split_words(batch["text"])
-        measures = measure(words, insults)
+        measures = measure(words, lists)
         labels = [models[aspect].posterior(votes(measures, aspect)) for aspect in ASPECTS]
         features = hashed_features(words, measures).astype("<f2")
         packed = pa.array([row.tobytes() for row in features], pa.binary())
@@ -144,7 +155,7 @@ def _label(models: dict[str, LabelModel], insults: tuple[str, ...], batches: Bat
 def _score(model: QualityModel, min_score: float, batches: Batches) -> Batches:
     for batch in bounded_batches(batches):
         words = split_words(batch["text"])
-        measures = measure(words, model.insults)
+        measures = measure(words, model.lists)
         margins = hashed_features(words, measures).astype(float) @ model.weights[:-1]
         scores = logistic(margins + model.weights[-1])
         for aspect, column in zip(ASPECTS, scores.T):

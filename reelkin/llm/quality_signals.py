@@ -1,5 +1,6 @@
 """What the quality classifier sees of a text: measures, heuristic votes and hashed features."""
 
+import itertools
 import string
 from collections.abc import Callable
 from typing import NamedTuple
@@ -33,15 +34,23 @@ _KIND[list(string.whitespace.encode())] = _SPACE
 # The shares of word shapes are pulled towards zero by this many words: a few words prove little.
 _SHRINKAGE_WORDS = 30
 
-_SHARE_STEPS = np.array([0.001, 0.002, 0.005, 0.01, 0.02, *np.arange(1, 20) / 20])
+_SHARE_STEPS = np.array([0.001, 0.002, 0.005, 0.01, 0.015, 0.02, *np.arange(1, 20) / 20])
 _COUNT_STEPS = np.array([0, 1, 2, 3, 5, 7, 11, 15, 31])
 
 
+class WordLists(NamedTuple):
+    """Words that are abusive in themselves, and suspect ones, which count only in numbers."""
+
+    insults: tuple[str, ...] = INSULTS
+    suspects: tuple[str, ...] = ()
+
+
 class Measures(NamedTuple):
-    """One value per text: two counts, and then shares of its bytes, words or word triples."""
+    """One value per text: three counts, and then shares of its bytes, words or word triples."""
 
     n_words: np.ndarray
     n_insults: np.ndarray
+    n_distinct_suspects: np.ndarray
     symbols: np.ndarray
     capitals: np.ndarray
     digits: np.ndarray
@@ -51,6 +60,7 @@ class Measures(NamedTuple):
     repeated_words: np.ndarray
     repeated_triples: np.ndarray
     insults: np.ndarray
+    suspects: np.ndarray
 
 
 Labeller = Callable[[Measures], np.ndarray]
@@ -87,15 +97,21 @@ LABELLERS: dict[str, dict[str, Labeller]] = {
         ),
     },
     "civility": {
-        "no insult": lambda m: _accept(m.n_insults == 0),
-        "a stray word at most": lambda m: _accept((m.n_insults < 2) | (m.insults < 0.001)),
+        "no insult": lambda m: _accept((m.n_insults == 0) & (m.n_distinct_suspects < 2)),
+        "a stray word at most": lambda m: _accept(
+            ((m.n_insults < 2) | (m.insults < 0.001)) & (m.suspects <= 0.01)
+        ),
         "several insults": lambda m: _reject(m.n_insults > 1),
         "dense insults": lambda m: _reject(m.insults > 0.002),
+        "many suspect words": lambda m: _reject((m.n_distinct_suspects > 2) & (m.suspects > 0.01)),
+        "dense suspect words": lambda m: _reject(
+            (m.n_distinct_suspects > 1) & (m.suspects > 0.015)
+        ),
     },
 }
 
 
-def measure(words: Words, insults: tuple[str, ...] = INSULTS) -> Measures:
+def measure(words: Words, lists: WordLists) -> Measures:
     """Measure whole texts. All shares of a text without words are 0."""
     n_words = np.diff(words.offsets)
     doc, kinds, hashes = owners(n_words), _KIND.take(words.data), words.hashes()
@@ -114,10 +130,13 @@ def measure(words: Words, insults: tuple[str, ...] = INSULTS) -> Measures:
     triples = hash_grams(np.append(hashes, np.zeros(2, np.uint64)), 3)
     (cut_off,) = np.nonzero(np.arange(len(doc)) + 3 > words.offsets[1:][doc])
     triples[cut_off] = mix((words.offsets[1:][doc[cut_off]] - cut_off).astype(np.uint64))
-    is_insult = _is_listed(words, last_kinds >= _PUNCTUATION, insults)
+    spellings = _spellings(words, last_kinds >= _PUNCTUATION)
+    is_insult, is_suspect = (_is_listed(spellings, listed) for listed in lists)
+    distinct_suspects = np.unique(keyed(spellings)[is_suspect])
     return Measures(
         n_words=n_words,
         n_insults=count(is_insult),
+        n_distinct_suspects=np.bincount(distinct_suspects >> 40, minlength=len(n_words)),
         symbols=share(kinds == _SYMBOL, byte_offsets),
         capitals=share(kinds == _CAPITAL, byte_offsets),
         digits=share(kinds == _DIGIT, byte_offsets),
@@ -127,6 +146,7 @@ def measure(words: Words, insults: tuple[str, ...] = INSULTS) -> Measures:
         repeated_words=share(~opens_run(np.sort(keyed(hashes)))),
         repeated_triples=share(~opens_run(np.sort(keyed(triples)))),
         insults=share(is_insult),
+        suspects=share(is_suspect),
     )
 
 
@@ -149,19 +169,20 @@ def hashed_features(words: Words, measures: Measures) -> np.ndarray:
     features = features.reshape(-1, N_FEATURES)
     features /= n_words[:, None] + _SHRINKAGE_WORDS
 
-    unused = iter(feature_of[2**16 :])
+    # Steps take consecutive features, so that no two of them collide.
+    unused = itertools.count()
     for name, values in measures._asdict().items():
         for step in _COUNT_STEPS if name.startswith("n_") else _SHARE_STEPS:
             features[:, next(unused)] += values > step
     return features
 
 
-def _is_listed(words: Words, has_mark: np.ndarray, listed: tuple[str, ...]) -> np.ndarray:
-    """Which words are in a list, apart from letter case and one closing mark."""
+def _spellings(words: Words, has_mark: np.ndarray | bool = False) -> np.ndarray:
+    """A hash of each word that ignores letter case and one closing mark."""
     case_bit = np.uint8(0x20)
-    known = split_words(pa.array(listed, pa.string()))
-    found = pc.is_in(
-        hash_slices(words.data | case_bit, words.starts, words.ends - has_mark),
-        pa.array(hash_slices(known.data | case_bit, known.starts, known.ends)),
-    )
-    return found.to_numpy(zero_copy_only=False)
+    return hash_slices(words.data | case_bit, words.starts, words.ends - has_mark)
+
+
+def _is_listed(spellings: np.ndarray, listed: tuple[str, ...]) -> np.ndarray:
+    known = _spellings(split_words(pa.array(listed, pa.string())))
+    return pc.is_in(spellings, pa.array(known)).to_numpy(zero_copy_only=False)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.llm.corpus import read_corpus_table
+from reelkin.llm.corpus import read_corpus_table, read_labels
 from reelkin.llm.decontamination import find_contamination
 from reelkin.llm.language_model import score_documents
 from reelkin.llm.near_dedup import near_duplicate_classes
@@ -67,7 +67,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's scores by a classifier fitted on the corpus, and whether it is kept."""
     docs = _documents(spark, data_dir)
-    scored = score_quality(docs.select("doc_id", "text"), fit_quality_model(docs))
+    model = fit_quality_model(docs, read_labels(spark, data_dir))
+    scored = score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc.doc_id", "quality_score", "civility_score", "keep")
 
 

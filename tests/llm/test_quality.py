@@ -43,6 +43,20 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, larger_dir, mo
     assert len(abusive) > 10 and all(abusive)
 
 
+def test_a_few_labels_reveal_abuse_that_no_listed_insult_does(spark):
+    # The slang is made up for the test. Every tenth text is full of it, and the next quotes a word.
+    slang = "grônk blarg zorp snerk wub".split()
+    added = {0: slang * 2, 1: slang[:1]}
+    rows = [(n, " ".join([prose(n, 150 + n), *added.get(n % 10, [])])) for n in range(300)]
+    labelled = [(n, int(n % 10 == 0)) for n in range(100) if n % 10 != 1]
+    docs = documents(spark, rows)
+
+    model = fit_quality_model(docs, spark.createDataFrame(labelled, "doc_id bigint, toxic int"))
+
+    kept = {row.doc_id for row in drop_rejected(score_quality(docs, model)).collect()}
+    assert kept == {n for n in range(300) if n % 10}
+
+
 def test_odd_rows(spark, model):
     good = [(1, prose(1, 200)), (1, prose(1, 200)), (None, prose(2, 50)), (6, "Ünï çödé 漢字 😀")]
     good += [(2, prose(3, 50_000, n_distinct=200_000)), ODD_ROWS[3], *ODD_ROWS[5:]]
