@@ -7,7 +7,7 @@ names. An empty table stays empty, and texts of any length are handled whole.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.llm.corpus import read_corpus_table
+from reelkin.llm.corpus import read_corpus_table, read_labels
 from reelkin.llm.decontamination import drop_contaminated, find_contamination
 from reelkin.llm.near_dedup import drop_near_duplicates
 from reelkin.llm.packing import cut_pieces, pack_pieces
@@ -20,8 +20,12 @@ from reelkin.sources.workspace import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, abusive documents, and those whose text is null or blank."""
-    return drop_rejected(score_quality(docs, fit_quality_model(docs)))
+    """Drop junk, abusive documents, and those whose text is null or blank.
+
+    If the folder has ``labels``, they teach the classifier the corpus's own words of abuse.
+    """
+    model = fit_quality_model(docs, read_labels(spark, sf_dir))
+    return drop_rejected(score_quality(docs, model))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
