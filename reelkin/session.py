@@ -1,7 +1,7 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
@@ -31,13 +31,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at the same time and return their results in order.
-
-    The threads inherit the caller's job group, so cancelling the caller cancels them too.
-    """
+    """Run independent actions at the same time and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+        running = [start_action(spark, pool, action) for action in actions]
         return [future.result() for future in running]
+
+
+def start_action(
+    spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], Any]
+) -> Future:
+    """Start an action in the caller's job group, so that cancelling the caller cancels it too."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

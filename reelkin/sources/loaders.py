@@ -1,7 +1,7 @@
 """Loading text files into typed rows, with the rejected lines set aside in a quarantine table.
 
-A loader stores the parsed lines, so that its result is cheap to read again. Paths are as for
-``read_lines``.
+A loader stores the parsed lines, so that its result is cheap to read again. The quarantine is
+written ``alongside`` the rest of the job. Paths are as for ``read_lines``.
 """
 
 import logging
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY, WEIGHT_KEY
 from reelkin.sources import formats
+from reelkin.sources.filesystem import exists
 from reelkin.sources.lines import read_lines
 from reelkin.sources.tables import write_table
-from reelkin.sources.workspace import materialize
+from reelkin.sources.workspace import alongside, materialize
 
 LineFormat = Callable[[DataFrame], DataFrame]
 
@@ -53,10 +54,7 @@ def load_ratings(
     """
     parsed = line_format(read_lines(spark, path))
     accepted, rejected = sort_out(parsed, keep_unusable=True, store=store)
-    quarantine = write_table(rejected, quarantine_path)
-    if header := quarantine.where(F.col("reason") == formats.CONTRADICTING_HEADER).first():
-        message = "%s is read by position, but its header is %r. All such files are listed in %s."
-        logger.warning(message, header.file_name, header.line, quarantine_path)
+    _set_aside(rejected, quarantine_path, check_headers=True)
     return accepted.drop(*_LINE_COLUMNS)
 
 
@@ -80,5 +78,25 @@ def load_weights(spark: SparkSession, path: str, quarantine_path: str) -> DataFr
 
 def _accept(parsed: DataFrame, quarantine_path: str) -> DataFrame:
     accepted, rejected = sort_out(parsed)
-    rejected.write.parquet(quarantine_path)
+    _set_aside(rejected, quarantine_path)
     return accepted
+
+
+def _set_aside(rejected: DataFrame, path: str, check_headers: bool = False) -> None:
+    def write() -> None:
+        quarantine = write_table(rejected, path)
+        if check_headers:
+            _warn_of_contradicting_header(quarantine, path)
+
+    # An existing path is an error, which should stop the job before it has done its work.
+    if exists(rejected.sparkSession, path):
+        write()
+    else:
+        alongside(rejected.sparkSession, write)
+
+
+def _warn_of_contradicting_header(quarantine: DataFrame, path: str) -> None:
+    headers = quarantine.where(F.col("reason") == formats.CONTRADICTING_HEADER)
+    if header := headers.orderBy("file_name").first():
+        message = "%s is read by position, but its header is %r. All such files are listed in %s."
+        logger.warning(message, header.file_name, header.line, path)

@@ -8,20 +8,29 @@ broadcast only when it is small, and is otherwise open to adaptive skew splittin
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
-from typing import TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.session import start_action
 from reelkin.sources.filesystem import resolve
 
 Job = TypeVar("Job", bound=Callable)
 
 _DICTIONARY = "parquet.enable.dictionary"
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    pool: ThreadPoolExecutor
+    side_actions: list[Future]
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,16 +55,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Jobs and micro-batches run in such a scope, so that scratch space does not pile up.
     """
-    folder = new_folder(spark, "scratch")
-    token = _scope_folder.set(folder)
+    scope = _Scope(new_folder(spark, "scratch"), ThreadPoolExecutor(), [])
+    token = _scope.set(scope)
     try:
-        yield
+        with scope.pool:
+            yield
+        for action in scope.side_actions:
+            action.result()
     finally:
-        _scope_folder.reset(token)
-        file_system, location = resolve(spark, folder)
+        _scope.reset(token)
+        file_system, location = resolve(spark, scope.folder)
         file_system.delete(location, True)
 
 
+def alongside(spark: SparkSession, action: Callable[[], Any]) -> None:
+    """Run an action whose result the job does not need, without holding the job up.
+
+    The enclosing ``scratch_scope`` waits for it and raises its error. Without one, it runs now.
+    """
+    if scope := _scope.get():
+        scope.side_actions.append(start_action(spark, scope.pool, action))
+    else:
+        action()
+
+
 def scoped(job: Job) -> Job:
     """Run a job, whose first argument is the session, in a ``scratch_scope`` of its own."""
 
@@ -69,8 +92,8 @@ def scoped(job: Job) -> Job:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that is removed with the enclosing ``scratch_scope``, if there is one."""
-    if scope := _scope_folder.get():
-        return f"{scope}/{uuid.uuid4().hex}"
+    if scope := _scope.get():
+        return f"{scope.folder}/{uuid.uuid4().hex}"
     return new_folder(spark, "scratch")
 
 
@@ -85,7 +108,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None, **options: str
     of_text = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
     writer = (rows.hint("rebalance", partition_by) if partition_by else rows).write
     writer.options(**{_DICTIONARY: False}, **of_text, **options).parquet(path, None, partition_by)
-    if not _scope_folder.get():
+    if not _scope.get():
         file_system, location = resolve(spark, path)
         file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Versioned tables and scratch space."""
 
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -9,7 +10,7 @@ import pytest
 from reelkin.session import concurrently
 from reelkin.sources.filesystem import input_files
 from reelkin.sources.versions import CHANGES, DELETED, VersionedTable, ensure_result, new_version
-from reelkin.sources.workspace import materialize, scratch_scope, shared_root
+from reelkin.sources.workspace import alongside, materialize, scratch_scope, shared_root
 from tests.helpers import as_dict, frame
 
 SCHEMA = "key bigint, value string"
@@ -90,3 +91,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_side_action_runs_beside_its_job_and_ends_before_the_scratch_space_goes(spark):
+    job_went_on, seen = Event(), []
+    with scratch_scope(spark):
+        rows = materialize(spark.range(3))
+        alongside(spark, lambda: seen.append((job_went_on.wait(30), rows.count())))
+        job_went_on.set()
+    assert seen == [(True, 3)]
+
+
+def test_the_error_of_a_side_action_reaches_the_caller(spark):
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        alongside(spark, lambda: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        alongside(spark, lambda: 1 / 0)
