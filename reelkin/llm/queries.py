@@ -1,13 +1,19 @@
 """Each operator on a whole corpus folder, with its bulky outputs reduced to counts and digests."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.llm import pii
+from reelkin.llm.clustering import fit_centroids, with_inertia
 from reelkin.llm.corpus import read_corpus_table, read_labels
 from reelkin.llm.decontamination import find_contamination
+from reelkin.llm.filter_audit import audit_filters
 from reelkin.llm.language_model import score_documents
 from reelkin.llm.near_dedup import near_duplicate_classes
 from reelkin.llm.packing import cut_pieces, pack_pieces
+from reelkin.llm.pii_samples import planted_samples
 from reelkin.llm.quality import fit_quality_model, score_quality
 from reelkin.llm.secret_model import fit_randomness_model, labelled_samples
 from reelkin.llm.secret_scan import RULE_KINDS, find_secrets
@@ -27,15 +33,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.format_string("%s:%d:%d", s.kind, s.start, s.end))
-        return F.array_join(spans, ",")
-
     return found.select(
         "doc_id",
         *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in RULE_KINDS),
-        F.sha2(listed(of_kind(*RULE_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kind(*RULE_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
     )
 
 
@@ -110,6 +112,42 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's place among eight clusters, with a digest of its cluster's centroid."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    centroids = fit_centroids(embeddings, n_clusters=8, dimensions=64, rounds=10, seed=3)
+    printed = (",".join(map(str, vector)) for vector in centroids.vectors)
+    digests = F.lit([hashlib.sha256(text.encode()).hexdigest() for text in printed])
+    assigned = with_inertia(centroids.assign(embeddings))
+    return assigned.withColumn("centroid_sha256", digests.cast("array<string>")[F.col("cluster")])
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes in each of their 120 orders."""
+    return audit_filters(_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the findings of each rule, a digest of them, and all spans of personal data."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    found = pii.find_pii(docs, pii.fit_pii_model(planted_samples(docs)))
+
+    def by_rule(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span.by_rule & span.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(_count(by_rule(kind)).alias(f"n_{kind}") for kind in pii.RULE_KINDS),
+        F.sha2(_listed(by_rule(*pii.RULE_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("pii")).alias("spans"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    printed = F.transform(spans, lambda s: F.format_string("%s:%d:%d", s.kind, s.start, s.end))
+    return F.array_join(printed, ",")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
