@@ -13,6 +13,9 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.jobs import (
+    audience,
+    datasets,
+    diagnostics,
     factor_serving,
     factor_training,
     imports,
@@ -46,6 +49,8 @@ COMMANDS: dict[str, Callable] = {
     "import-weights": imports.import_weights,
     "clean-ratings": preparation.clean_ratings,
     "split-holdout": preparation.split_holdout,
+    "build-holdout": datasets.build_holdout,
+    "extract-core": datasets.extract_core,
     "export-means": preparation.export_user_means,
     "export-neighbors": preparation.export_probe_neighbors,
     "upsert-ratings": rating_store.upsert_ratings,
@@ -55,6 +60,7 @@ COMMANDS: dict[str, Callable] = {
     "cf-trace": neighborhood.trace_probes,
     "cf-two-stage": two_stage.run_two_stage,
     "cf-recommend": recommending.recommend_movies,
+    "cf-influence": diagnostics.measure_influence,
     "als-predict": factor_training.predict_from_files,
     "als-train": factor_training.train_model,
     "als-evaluate": factor_training.evaluate_holdout,
@@ -64,6 +70,10 @@ COMMANDS: dict[str, Callable] = {
     "als-recommend": factor_serving.recommend_movies,
     "als-neighbors": factor_serving.find_neighbors,
     "als-fold-in": factor_serving.fold_in_users,
+    "als-segments": audience.segment_users,
+    "compare-models": diagnostics.compare_models,
+    "mine-rules": audience.mine_rules,
+    "suggest-by-rules": audience.suggest_by_rules,
     "stream-ratings": ratings.ingest_rating_files,
     "stream-means": ratings.track_user_means,
     "stream-requests": serving.answer_requests,

@@ -6,13 +6,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 import reelkin
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, kernel: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` with the kernel's code sent along, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(reelkin)
     return rows.mapInArrow(kernel, schema)

@@ -25,3 +25,16 @@ def tuple_text(layout: TupleLayout) -> Column:
     if isinstance(layout, str):
         return F.col(layout).cast("string")
     return F.concat(F.lit("("), F.concat_ws(",", *map(tuple_text, layout)), F.lit(")"))
+
+
+def plain_decimal(value: Column) -> Column:
+    """Print a finite double without an exponent, and with enough digits to read back exactly."""
+    printed = value.cast("string")
+    digits = F.regexp_replace(printed, "[-.]|E.*", "")
+    point = F.substring_index(printed, "E", -1).cast("int") + 1
+    padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), "0")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    large = F.concat(F.left(padded, point), F.lit("."), F.substr(padded, point + 1))
+    sign = F.when(value < 0, "-").otherwise("")
+    spelled_out = F.concat(sign, F.when(point > 0, large).otherwise(small))
+    return F.when(printed.contains("E"), spelled_out).otherwise(printed)

@@ -59,8 +59,31 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     no edge joins two labels. The passes are logarithmic in number, however long the chains, and no
     task ever holds the whole graph. A label is a node of its component.
     """
+    passes = _contract(edges, edges_per_task)
+    members = passes.pop() if passes else edges.selectExpr("a AS node", "b AS label")
+    for labels in reversed(passes):
+        merged = labels.join(members.toDF("label", "merged_into"), "label", "left")
+        members = materialize(merged.selectExpr("node", "coalesce(merged_into, label) AS label"))
+    return members
+
+
+def contraction_trails(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each node of stored edges with its ``trail``: its labels from the last pass to the first.
+
+    Sorted by it, nodes that were merged early stand together. So any range of that order is made of
+    a few connected pieces, even inside a component that is far too large for a task.
+    """
+    trails = edges.selectExpr("a AS node", "array(b) AS trail").limit(0)
+    for labels in reversed(_contract(edges, edges_per_task)):
+        trail = "array_append(coalesce(trail, array(label)), node) AS trail"
+        merged = labels.join(trails.toDF("label", "trail"), "label", "left")
+        trails = materialize(merged.selectExpr("node", trail))
+    return trails
+
+
+def _contract(edges: DataFrame, edges_per_task: int) -> list[DataFrame]:
+    """For each pass, the label that it gives to each of its nodes."""
     n_cores = edges.sparkSession.sparkContext.defaultParallelism
-    members = edges.selectExpr("a AS node", "b AS label")
     passes = []
     while n_edges := edges.count():
         seed, worth_a_task = len(passes), math.ceil(n_edges / _MIN_EDGES_PER_TASK)
@@ -80,12 +103,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .distinct()
             .coalesce(n_tasks)
         )
-
-    members = passes.pop() if passes else members
-    for labels in reversed(passes):
-        merged = labels.join(members.toDF("label", "merged_into"), "label", "left")
-        members = materialize(merged.selectExpr("node", "coalesce(merged_into, label) AS label"))
-    return members
+    return passes
 
 
 def _merge_share(batches: Batches) -> Batches:

@@ -3,6 +3,7 @@
 import inspect
 
 from reelkin.plans import (
+    audience,
     evaluation,
     factors,
     loading,
@@ -13,7 +14,17 @@ from reelkin.plans import (
     weights,
 )
 
-_MODULES = (loading, preparation, similarities, weights, predictions, evaluation, factors, streams)
+_MODULES = (
+    loading,
+    preparation,
+    similarities,
+    weights,
+    predictions,
+    evaluation,
+    factors,
+    audience,
+    streams,
+)
 
 QUERIES = {
     name: function

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.jobs import diagnostics
 from reelkin.operators.audits import coverage
 from reelkin.operators.baseline import fit_biases
 from reelkin.operators.cleaning import distinct_pairs, distinct_users
@@ -21,8 +22,8 @@ from reelkin.operators.presets import PRESETS, Rule
 from reelkin.operators.recommendation import LIKED_FROM, list_quality, recommend
 from reelkin.operators.similarity import as_weights, user_similarities
 from reelkin.operators.validation import backtest, cross_validate, sampled_error
-from reelkin.plans.common import holdout_matrix, holdout_model, table
-from reelkin.sources.workspace import materialize
+from reelkin.plans.common import holdout_matrix, holdout_model, paths, table
+from reelkin.sources.workspace import materialize, new_folder
 
 FLOOR_PCTS = range(0, 100, 10)
 MIN_SHARED_CHOICES = (3, 4, 5, 8, 12, 20)
@@ -133,6 +134,18 @@ def bias_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_biases(train).predict(distinct_pairs(pairs))
 
 
+def neighbor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the hold-out error would change without each rater, to find who helps and who harms."""
+    inputs = paths(data_dir, "ratings", "holdout_pairs", "neighbor_weights")
+    return diagnostics.measure_influence(spark, *inputs, new_folder(spark, "neighbor_influence"))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RMSE of user neighbours, movie neighbours, biases and factors on the same pairs."""
+    inputs = paths(data_dir, "ratings", "holdout_pairs")
+    return diagnostics.compare_models(spark, *inputs, new_folder(spark, "model_comparison"))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix, weights = holdout_model(spark, data_dir, Rule.POSITIVE)
     return predict(matrix, weights, matrix.scorable)

@@ -172,3 +172,20 @@ SELECT * EXCLUDE (overall),
        if(overall IS NULL, NULL, least(5, greatest(0, overall + user_bias + movie_bias)))
          AS prediction
 FROM biases"""
+
+NEIGHBOR_INFLUENCE = f"""
+WITH {_SCORED},
+others AS (
+  SELECT gone.user_id, gone.movie_id, gone.neighbor_id,
+         sum(other.weight * other.deviation) / sum(other.weight) AS moved
+  FROM terms gone LEFT JOIN terms other
+    ON other.user_id = gone.user_id AND other.movie_id = gone.movie_id
+   AND other.neighbor_id <> gone.neighbor_id
+  GROUP BY ALL),
+compared AS (
+  SELECT *, if(moved IS NULL, user_mean, least(5, greatest(0, user_mean + moved))) AS instead
+  FROM others JOIN predicted USING (user_id, movie_id))
+SELECT neighbor_id, count(*) AS n_pairs, count(DISTINCT user_id) AS n_users,
+       avg(abs(prediction - instead)) AS mean_shift,
+       sum(pow(rating - instead, 2) - pow(rating - prediction, 2)) AS error_saved
+FROM compared GROUP BY neighbor_id"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.columns import RATING_KEY
+from reelkin.jobs.datasets import build_holdout, extract_core
 from reelkin.jobs.preparation import clean_ratings, export_user_means, split_holdout
 from reelkin.jobs.rating_store import upsert_ratings
 from reelkin.operators.audits import matrix_summary
@@ -25,6 +26,18 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_holdout(spark, *paths(data_dir, "ratings", "holdout_pairs"), output)
 
 
+def holdout_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest fifth of the rating files, also written as hold-out and training files."""
+    output = new_folder(spark, "holdout_build_job")
+    return build_holdout(spark, *paths(data_dir, "rating_lines"), output)
+
+
+def rating_core_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings among users and movies that all have four or more, both numbered from 1."""
+    output = new_folder(spark, "rating_core_job")
+    return extract_core(spark, *paths(data_dir, "ratings"), output)
+
+
 def training_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, density and skew of the training matrix, for sizing a run."""
     ratings = table(spark, data_dir, "ratings")

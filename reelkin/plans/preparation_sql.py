@@ -1,6 +1,7 @@
 """SQL statements of the queries that clean, split, describe and maintain the ratings."""
 
 from reelkin.plans.common_sql import HOLDOUT, RATINGS_AND_FEED, current, split
+from reelkin.plans.loading_sql import LOADED_RATINGS
 
 RATING_CLEANING_REPORT = """
 WITH outcomes AS (
@@ -51,3 +52,28 @@ SELECT m.*, CASE
   WHEN k.rating <> m.rating OR k.rated_at <> m.rated_at THEN 'updated'
   ELSE 'unchanged' END AS status
 FROM merged m LEFT JOIN kept k USING (user_id, movie_id)"""
+
+HOLDOUT_BUILD_JOB = f"""
+WITH {LOADED_RATINGS}, {current("loaded_ratings")},
+divided AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, movie_id DESC)
+            <= count(*) OVER (PARTITION BY user_id) // 5 AS held_out
+  FROM kept)
+SELECT user_id, movie_id, rating, rated_at,
+       count(*) FILTER (NOT held_out) OVER (PARTITION BY user_id) AS n_user_train,
+       count(*) FILTER (NOT held_out) OVER (PARTITION BY movie_id) AS n_movie_train
+FROM divided QUALIFY held_out"""
+
+RATING_CORE_JOB = f"""
+WITH RECURSIVE {current()},
+waves AS (
+  SELECT *, false AS settled FROM kept
+  UNION ALL
+  SELECT * EXCLUDE (settled, stays), bool_and(stays) OVER () FROM (
+    SELECT *, count(*) OVER (PARTITION BY user_id) >= 4
+              AND count(*) OVER (PARTITION BY movie_id) >= 4 AS stays
+    FROM waves WHERE NOT settled)
+  QUALIFY stays)
+SELECT * EXCLUDE (settled), dense_rank() OVER (ORDER BY user_id) AS user_index,
+       dense_rank() OVER (ORDER BY movie_id) AS movie_index
+FROM waves WHERE settled"""

@@ -1,11 +1,16 @@
-"""Tuple text, the interchange format for weights, predictions and means."""
+"""Text for interchange: tuples for weights, predictions and means, CSV for ratings and pairs."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY, WEIGHT_KEY
-from reelkin.functions.text import TupleLayout, tuple_text
+from reelkin.functions.text import TupleLayout, plain_decimal, tuple_text
+from reelkin.sources.formats import CSV_NAMES
+
+# The readers take nine digits before the point, and the longest such number rounds up to ten.
+_TEN_DIGITS, _AS_NINE_DIGITS = "1000000000.0", "999999999.999999999"
 
 
 @dataclass(frozen=True)
@@ -29,3 +34,22 @@ def export_text(rows: DataFrame, text_format: TextFormat, path: str) -> None:
     The sort samples its input first, so pass rows that are stored and cheap to read twice.
     """
     rows.orderBy(text_format.order).select(tuple_text(text_format.layout)).write.text(path)
+
+
+def export_ratings_csv(ratings: DataFrame, path: str) -> None:
+    """Write ``userId,movieId,rating,timestamp`` files, each with its header, to a new folder.
+
+    Times are whole seconds. Whatever a ratings reader has loaded, every one of them loads again.
+    """
+    stars = F.replace(plain_decimal(F.col("rating")), F.lit(_TEN_DIGITS), F.lit(_AS_NINE_DIGITS))
+    seconds = F.unix_seconds("rated_at")
+    _export_csv(ratings.select(*RATING_KEY, stars.alias("rating"), seconds.alias("rated_at")), path)
+
+
+def export_pairs_csv(pairs: DataFrame, path: str) -> None:
+    """Write ``userId,movieId`` files, each with its header, to a new folder."""
+    _export_csv(pairs.select(RATING_KEY), path)
+
+
+def _export_csv(rows: DataFrame, path: str) -> None:
+    rows.withColumnsRenamed(CSV_NAMES).write.csv(path, header=True)

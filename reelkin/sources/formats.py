@@ -22,14 +22,14 @@ STATUSES = (BLANK, HEADER, MALFORMED, UNUSABLE, GOOD)
 # Column names in the headers of the CSV files.
 USER_HEADER = "userId"
 MOVIE_HEADER = "movieId"
-_HEADERS = {
+CSV_NAMES = {
     "user_id": USER_HEADER,
     "movie_id": MOVIE_HEADER,
     "rating": "rating",
     "rated_at": "timestamp",
 }
 
-CONTRADICTING_HEADER = f"the header is not {','.join(_HEADERS.values())}"
+CONTRADICTING_HEADER = f"the header is not {','.join(CSV_NAMES.values())}"
 
 # What the text of each field must look like.
 _ID = "-?[0-9]{1,18}"
@@ -49,7 +49,7 @@ def parse_rating_csv(lines: DataFrame) -> DataFrame:
     Fields may be quoted and further ones are ignored. A missing or empty field is null, which
     makes the line unusable but not malformed. Headers may stand anywhere.
     """
-    return _parse_csv(lines, list(_HEADERS), _header_objection())
+    return _parse_csv(lines, list(CSV_NAMES), _header_objection())
 
 
 def parse_named_ratings(lines: DataFrame) -> DataFrame:
@@ -58,12 +58,12 @@ def parse_named_ratings(lines: DataFrame) -> DataFrame:
     Only the time may be absent; every line of a file that lacks another name is malformed.
     ``is_complete`` says whether a line fills all the columns of its own file's header.
     """
-    fields = _named_fields(lines, list(_HEADERS))
+    fields = _named_fields(lines, list(CSV_NAMES))
     named = F.expr("user_id_at + movie_id_at + rating_at IS NOT NULL")
     filled = F.filter(F.slice("fields", 1, F.size("names")), lambda field: unquote(field) != "")
     return _classify_fields(
         fields,
-        list(_HEADERS),
+        list(CSV_NAMES),
         is_header=named & (_folded(F.col("user_id")) == USER_HEADER.lower()) & _repeats_header(),
         layout_fault=F.when(~named, "the file's header lacks userId, movieId or rating"),
         is_complete=F.size(filled) == F.size("names"),
@@ -158,7 +158,7 @@ def _csv_field(position: Column) -> Column:
 def _header_objection() -> Column:
     """The complaint about a first line that names the rating columns, but not in their order."""
     names_an_id = F.col("line").rlike(rf'(?i)(\A|,)"?({USER_HEADER}|{MOVIE_HEADER})"?(,|\z)')
-    in_order = ",".join(f'"?{header}"?' for header in _HEADERS.values())
+    in_order = ",".join(f'"?{header}"?' for header in CSV_NAMES.values())
     agrees = F.col("line").rlike(rf"(?i)\A{in_order}(,|\z)")
     return F.when((F.col("line_no") == 1) & names_an_id & ~agrees, CONTRADICTING_HEADER)
 
@@ -179,7 +179,7 @@ def _named_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Add the ``names`` in the file's header, and each column's text and position there."""
 
     def position(column: str) -> Column:
-        found = F.array_position("names", _HEADERS[column].lower())
+        found = F.array_position("names", CSV_NAMES[column].lower())
         return (F.nullif(found, F.lit(0)) - 1).cast("int")
 
     headers = (

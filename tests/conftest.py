@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from reelkin.operators import grouping
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.session import build_session
 from tests import samples
@@ -57,3 +58,9 @@ def awkward_dir(tmp_path_factory) -> str:
 def worked_example(spark) -> RatingMatrix:
     """Eight users whose similarities and predictions have been worked out by hand."""
     return matrix_of(spark, samples.WORKED_RATINGS, samples.WORKED_HOLDOUT)
+
+
+@pytest.fixture(params=[grouping.HOT_GROUP_SIZE, 1], ids=["small groups", "hot groups"])
+def any_group_size(request, monkeypatch) -> None:
+    """Run a test once with the plans for small groups, and once with those for hot ones."""
+    monkeypatch.setattr(grouping, "HOT_GROUP_SIZE", request.param)

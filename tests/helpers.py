@@ -127,9 +127,14 @@ def text_lines(folder: str | Path) -> list[str]:
 
 def _sorted_table(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    flat = [field for field in table.schema if not pa.types.is_list(field.type)]
-    flat.sort(key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in flat])
+    keys = {}
+    for name, column in zip(table.column_names, table.columns):
+        if not pa.types.is_list(column.type):
+            keys[name] = column
+        elif pa.types.is_integer(column.type.value_type):
+            keys[name] = pa.array(map(str, column.to_pylist()), pa.string())
+    names = sorted(keys, key=lambda name: pa.types.is_floating(keys[name].type))
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in names]))
 
 
 def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None:

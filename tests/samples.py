@@ -98,6 +98,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     ratings = draw(420, users, movies, stars, times)
     ratings += [(50, movie, 3.0, times[0]) for movie in movies] + [(51, 0, 4.0, times[-1])]
     ratings += [(52, 1, 2.0, None), (0, 60, 1.0, times[0])]
+    ratings += [(fan, movie, 4.0, times[1]) for fan in range(100, 111) for movie in (90, 91, 92)]
+    ratings += [(user, 90, 4.5, times[1]) for user in users[:6]] + [(100, 92, 3.5, times[2])]
     holdout = draw(70, users, movies) + [(51, 0), (0, 60), (0, 61), (99, 0), (50, 1)]
     probes = draw(50, [*users, 50, 52, 99], [*movies, 61]) + [(99, 61)]
     weights = draw(330, [*users, 50, 52, 99], [*users, 50, 99], strengths)
