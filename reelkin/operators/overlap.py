@@ -21,7 +21,7 @@ Tiles
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.salting import block_count, block_of, every_block
@@ -34,7 +34,9 @@ from reelkin.sources.workspace import materialize
 _WANTED, _UNWANTED, _HUB = range(3)
 
 _SUMS = ("n_shared", "product", "own_square", "other_square")
-_CELLS_PER_CARRIED = 3
+
+# A cosine is fairly well known once this many features are summed for each one still carried.
+_KNOWN_PER_CARRIED = 3
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def shared_cosines(
     layers: Sequence[str] = ("",),
     wanted: Column | None = None,
     limits: OverlapLimits = OverlapLimits(),
-    exact: bool = True,
+    shortlist: int | None = None,
 ) -> DataFrame:
     """One row per unordered pair that has a cosine: id, other_id, n_shared, similarity.
 
@@ -67,20 +69,21 @@ def shared_cosines(
     value columns, which are null where a variant lacks the cell, and the two results carry the
     same suffixes. If ``wanted`` picks some rows, pairs without any of them may be left out.
 
-    Unless ``exact``, two shortcuts are taken that lose some pairs but alter no cosine. Every row
-    carries its most popular cells, crowded or not: a third of them, up to ``max_carried``. And
-    pairs that disagree on their other features are dropped before the carried ones are looked up.
-    Which pairs are found does not depend on where the routes divide.
+    With a ``shortlist``, only about that many promising pairs per row leave the task that sums
+    them. This loses pairs with a low cosine and a few others, but alters no cosine.
     """
+    # A short row has few partners. So a pair that is among the best of its longer row is nearly
+    # always among the best of its shorter one, and one shortlist can serve both.
+    ordinary = _WANTED + F.col("size") - limits.hub_above if shortlist else _WANTED
     standing = (
         F.when(F.col("size") > limits.hub_above, _HUB)
-        .when(F.lit(True) if wanted is None else wanted, _WANTED)
+        .when(F.lit(True) if wanted is None else wanted, ordinary)
         .otherwise(_UNWANTED)
     )
     cells = cells.where(F.col("size") >= min_shared).withColumn("standing", standing)
-    sums, bundles, most_carried = _route(cells, min_shared, layers, limits, exact)
-    if not exact:
-        sums = sums.where(" OR ".join(f"product{layer} >= 0" for layer in layers))
+    sums, bundles, most_carried = _route(cells, min_shared, layers, limits)
+    if shortlist:
+        sums = _shortlisted(sums, shortlist, min_shared, most_carried)
     if most_carried:
         sums = _add_carried(sums, bundles, most_carried, layers, min_shared)
     similarities = {f"similarity{layer}": cosine(min_shared, layer) for layer in layers}
@@ -104,7 +107,7 @@ def cosine(min_shared: int, layer: str = "") -> Column:
 
 
 def _route(
-    cells: DataFrame, min_shared: int, layers: Sequence[str], limits: OverlapLimits, exact: bool
+    cells: DataFrame, min_shared: int, layers: Sequence[str], limits: OverlapLimits
 ) -> tuple[DataFrame, DataFrame, int]:
     """The pairs' sums over stripes and tiles, the carried ``_bundles``, and their largest size."""
     n_partitions = fan_out_partitions(cells)
@@ -113,17 +116,6 @@ def _route(
         F.expr("count(*) AS n_members"), F.expr(f"count_if(standing = {_HUB}) AS n_hubs")
     )
 
-    def tile(chosen: DataFrame, most_carried: int) -> tuple[DataFrame, DataFrame]:
-        heavy = cells.join(chosen, "feature")
-        ranked = top_per_group(heavy, "id", [F.desc("n_members"), "feature"], most_carried)
-        carried = ranked.where(f"rank <= greatest({n_safe}, size / {_CELLS_PER_CARRIED})")
-        bundles = materialize(_bundles(carried, layers))
-        terms = _tiled_terms(heavy, bundles, layers, limits.tile_size, n_partitions)
-        return _add_up(terms), bundles
-
-    if not exact:
-        return *tile(materialize(features), limits.max_carried), limits.max_carried
-
     # Usually so few features are crowded that every row can carry all of them.
     crowded = features.where(f"n_members > {limits.crowded_above} OR n_hubs > 1")
     few = crowded.take(n_safe + 1)
@@ -132,11 +124,27 @@ def _route(
         terms = _striped_terms(cells.where(~is_crowded), layers, n_partitions)
         return _add_up(terms), _bundles(cells.where(is_crowded), layers), len(few)
     crowded = materialize(crowded)
-    tiled, bundles = tile(crowded, n_safe)
+    heavy = cells.join(crowded, "feature")
+    carried = top_per_group(heavy, "id", [F.desc("n_members"), "feature"], n_safe)
+    bundles = materialize(_bundles(carried, layers))
+    tiled = _add_up(_tiled_terms(heavy, bundles, layers, limits.tile_size, n_partitions))
     striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers, n_partitions)
     return _add_up(striped.unionByName(tiled.repartition(n_partitions, "id"))), bundles, n_safe
 
 
+def _shortlisted(sums: DataFrame, length: int, min_shared: int, most_carried: int) -> DataFrame:
+    """Of the pairs that agree so far, each row's best, and those of which too little is known."""
+    is_known = F.col("n_shared") >= _KNOWN_PER_CARRIED * most_carried
+    promise = F.when(is_known, cosine(0)).desc_nulls_first()
+    return (
+        sums.where(f"product >= 0 AND n_shared + {most_carried} >= {min_shared}")
+        .where(~is_known | (F.col("product") > 0))
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("id").orderBy(promise)))
+        .where(F.col("place") <= length)
+        .drop("place")
+    )
+
+
 def _terms(own: str, other: str) -> list[str]:
     """SQL for what one feature adds to each of ``_SUMS``: nothing unless both rows have it."""
     terms = ("1", f"{own} * {other}", f"{own} * {own}", f"{other} * {other}")
@@ -180,7 +188,7 @@ def _striped_terms(ordinary: DataFrame, layers: Sequence[str], n_partitions: int
         .groupBy("feature")
         .agg(
             F.sort_array(F.collect_list(F.struct("standing", *fields))).alias("members"),
-            F.count_if(F.col("standing") == _WANTED).cast("int").alias("n_wanted"),
+            F.count_if(F.col("standing") <= _WANTED).cast("int").alias("n_wanted"),
             F.count_if(F.col("standing") != _HUB).cast("int").alias("first_hub"),
         )
         .selectExpr("n_wanted", "first_hub", *(f"members.{f} AS all_{f}" for f in fields))

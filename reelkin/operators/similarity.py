@@ -25,6 +25,7 @@ N_NEAREST = 10
 MOVIE_PAIR = ["movie_id", "similar_movie_id"]
 
 _DENSE_BLOCK = 1_000
+_CANDIDATES_PER_NEIGHBOR = 1.5
 
 
 def scaled_deviation(n_ratings: str, rating_sum: str) -> Column:
@@ -58,14 +59,18 @@ def user_similarities(
 
 
 def likely_neighbors(
-    matrix: RatingMatrix, min_shared: int = MIN_SHARED, limits: OverlapLimits = OverlapLimits()
+    matrix: RatingMatrix,
+    k: int = N_NEAREST,
+    min_shared: int = MIN_SHARED,
+    limits: OverlapLimits = OverlapLimits(),
 ) -> DataFrame:
-    """Most of the positive rows of ``user_similarities``, from about half as many pair terms.
+    """The rows of ``user_similarities`` that are likely to be among someone's ``k`` nearest.
 
-    Hit movies cause most of the work and say least about taste. A user's biggest hits therefore
-    count in a similarity, but only for pairs who agree on other movies.
+    Candidates are chosen before any pair is shuffled, by their similarity without the hit movies.
+    What is looked up and ranked afterwards then follows the number of users, not that of pairs.
     """
-    cosines = shared_cosines(_user_cells(matrix), min_shared, limits=limits, exact=False)
+    shortlist = math.ceil(_CANDIDATES_PER_NEIGHBOR * k)
+    cosines = shared_cosines(_user_cells(matrix), min_shared, limits=limits, shortlist=shortlist)
     return _named_pairs(cosines, WEIGHT_KEY)
 
 

@@ -18,7 +18,7 @@ from reelkin.plans.predictions_sql import USER_CF_TWO_STAGE_JOB
 from reelkin.plans.preparation import approx_monthly_counts
 from reelkin.plans.similarities import approx_top_k_neighbors
 from reelkin.plans.weights import approx_weight_quantiles
-from tests.helpers import as_dict, assert_same_rows, matrix_of, run_sql
+from tests.helpers import as_dict, matrix_of, run_sql
 
 
 def test_most_nearest_users_are_found_with_their_true_similarity(spark, larger_dir):
@@ -38,7 +38,8 @@ def test_most_nearest_users_are_found_with_their_true_similarity(spark, larger_d
     assert hits >= 0.9 * sum(map(len, lists.values()))
 
 
-def test_many_hit_movies_change_neither_the_method_nor_much_of_the_recall(spark):
+@pytest.mark.parametrize("limits", [OverlapLimits(), OverlapLimits(crowded_above=64, tile_size=16)])
+def test_many_hit_movies_do_not_cost_much_of_the_recall(spark, limits):
     chance = np.random.default_rng(0)
     tastes = chance.normal(size=(200, 3)) @ chance.normal(size=(3, 120)) / 2
     stars = np.clip(np.round(2 * (3 + tastes + chance.normal(0, 0.4, tastes.shape))) / 2, 0.5, 5)
@@ -46,25 +47,26 @@ def test_many_hit_movies_change_neither_the_method_nor_much_of_the_recall(spark)
     matrix = matrix_of(spark, {(int(u), int(m)): stars[u, m] for u, m in np.argwhere(rated)})
     exact = as_dict(nearest(user_similarities(matrix)), 2)
 
-    found = nearest(likely_neighbors(matrix, limits=OverlapLimits(crowded_above=64, tile_size=16)))
+    found = nearest(likely_neighbors(matrix, limits=limits))
 
-    assert_same_rows(found, nearest(likely_neighbors(matrix)))
     assert len(as_dict(found, 2).keys() & exact.keys()) >= 0.9 * len(exact)
 
 
-def test_the_approximate_search_forms_far_fewer_pair_terms(spark, larger_dir, monkeypatch):
-    matrix, select_terms, n_terms = holdout_matrix(spark, larger_dir), overlap._select_terms, []
+def test_the_approximate_search_shuffles_far_fewer_pairs(spark, larger_dir, monkeypatch):
+    matrix, add_carried, looked_up = holdout_matrix(spark, larger_dir), overlap._add_carried, []
 
-    def counted(matches, layers):
-        n_terms.append(matches.count())
-        return select_terms(matches, layers)
+    def watched(sums, *arguments):
+        looked_up.append(sums.where("n_shared >= 3"))
+        return add_carried(sums, *arguments)
 
-    monkeypatch.setattr(overlap, "_select_terms", counted)
+    monkeypatch.setattr(overlap, "_add_carried", watched)
     user_similarities(matrix)
     likely_neighbors(matrix)
 
-    exact, approximate = n_terms
-    assert approximate < 0.55 * exact
+    exact, approximate = looked_up
+    assert approximate.count() < 0.55 * exact.count()
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in looked_up]
+    assert plans[1].count("Exchange") == plans[0].count("Exchange")
 
 
 def test_monthly_counts_are_within_five_percent(spark):
