@@ -1,41 +1,70 @@
-"""Parquet tables partitioned by a hash of one column, so that a few keys cost a few folders."""
+"""Parquet tables laid out by a hash of their key, so that looking up a key costs about one page.
+
+The hash names a row's folder, its bucket, and its ``key_slot``, by which the files are sorted. A
+lookup is an ordinary filter on that column. Spark pushes it into the scan, and Parquet's own page
+statistics skip the rest, so what is read follows the number of keys and not the size of the table.
+"""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.functions.salting import block_of
-from reelkin.sources.filesystem import exists, read_text, write_text
+from reelkin.sources.filesystem import exists, read_text, stored_bytes, write_text
 
 _BUCKET = "key_bucket"
-_LAYOUT = "_buckets.json"
+_SLOT = "key_slot"
+_SLOT_BITS = 40
+_LAYOUT = "_layout.json"
 _MIN_BUCKETS = 8
 
+_PAGE_ROWS = 1_024
+_PAGE_BYTES = 16 * _PAGE_ROWS
+
+# A dictionary would have to be read whole for the sake of one page.
+_SMALL_PAGES = {
+    "parquet.page.row.count.limit": str(_PAGE_ROWS),
+    "parquet.block.size": str(2**25),
+    "parquet.enable.dictionary": "false",
+}
+
+# Parquet skips pages value by value only for lists up to this setting, and else by their range.
+_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_KEYS_PER_LIST = 32
+_KEYS_PER_SCAN = 1_024
+_MAX_SCANS = 64
+
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A stored table and how it is partitioned. Without a ``key`` it is a plain folder."""
+    """A stored table and how it is laid out. Without ``keys`` it is a plain folder."""
 
     spark: SparkSession
     path: str
     schema: StructType | str
-    key: str | None = None
+    keys: Sequence[str] = ()
     n_buckets: int = 1
+    n_bytes: int = 0
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, key: str) -> Self:
-        """Write a bucket per shuffle partition, sorted by key. A hot bucket gets several files."""
+    def write(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> Self:
+        """Write a bucket per shuffle partition. Only a hot key has rows in several files."""
         spark = rows.sparkSession
         n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
-        table = cls(spark, path, rows.schema, key, n_buckets)
-        dealt = rows.withColumn(_BUCKET, table._bucket()).hint("rebalance", _BUCKET)
-        dealt.sortWithinPartitions(_BUCKET, key).write.parquet(path, partitionBy=_BUCKET)
-        write_text(spark, f"{path}/{_LAYOUT}", json.dumps({"key": key, "n_buckets": n_buckets}))
-        return table
+        table = cls(spark, path, rows.schema, keys, n_buckets)
+        dealt = rows.withColumns({_BUCKET: table._bucket(), _SLOT: table._slot()})
+        ranges = dealt.repartitionByRange(_SLOT, F.xxhash64(*rows.columns))
+        in_order = ranges.sortWithinPartitions(_BUCKET, _SLOT)
+        in_order.write.options(**_SMALL_PAGES).parquet(path, partitionBy=_BUCKET)
+        layout = {"keys": list(keys), "n_buckets": n_buckets, "n_bytes": stored_bytes(spark, path)}
+        write_text(spark, f"{path}/{_LAYOUT}", json.dumps(layout))
+        return replace(table, **layout)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema: str) -> Self:
@@ -46,18 +75,51 @@ class BucketedTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan([self.path])
+        return self._scan([self.path]).drop(_SLOT)
 
     def near(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the buckets that the keys in ``wanted`` fall into; no other is opened."""
-        if self.key not in wanted.columns:
+        """All rows whose keys are in the stored table ``wanted``, and perhaps others.
+
+        Keys that outnumber the table's pages, or a fixed bound, are not collected. Their buckets
+        are then scanned whole, which by then is no slower.
+        """
+        if not self.keys or not set(self.keys) <= set(wanted.columns):
             return self.read()
-        buckets = wanted.select(self._bucket()).distinct().collect()
-        folders = (f"{self.path}/{_BUCKET}={bucket}" for (bucket,) in buckets)
-        return self._scan([folder for folder in folders if exists(self.spark, folder)])
+        most = min(max(self.n_bytes // _PAGE_BYTES, _KEYS_PER_LIST), _MAX_SCANS * _KEYS_PER_SCAN)
+        slots = sorted(slot for (slot,) in wanted.select(self._slot()).distinct().take(most + 1))
+        if not 0 < len(slots) <= most:
+            buckets = wanted.select(self._bucket()).distinct().collect()
+            return self._scan_buckets(bucket for (bucket,) in buckets).drop(_SLOT)
+        if int(self.spark.conf.get(_LIST_SETTING)) < _KEYS_PER_LIST:
+            self.spark.conf.set(_LIST_SETTING, _KEYS_PER_LIST)
+        scans = (
+            self._scan_buckets({slot >> _SLOT_BITS for slot in share}).where(_is_among(share))
+            for share in batched(slots, _KEYS_PER_SCAN)
+        )
+        return reduce(DataFrame.union, scans).drop(_SLOT)
 
     def _bucket(self) -> Column:
-        return block_of(self.key, F.lit(self.n_buckets))
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets))
+
+    def _slot(self) -> Column:
+        """The hash with the bucket before it, so that no other bucket's pages can span it."""
+        within = F.shiftrightunsigned(F.xxhash64(*self.keys), 64 - _SLOT_BITS)
+        return F.shiftleft(self._bucket(), _SLOT_BITS) + within
+
+    def _scan_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        folders = (f"{self.path}/{_BUCKET}={bucket}" for bucket in buckets)
+        return self._scan([folder for folder in folders if exists(self.spark, folder)])
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        columns = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
+        reader = self.spark.read.schema(f"{columns}, {_SLOT} bigint")
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+
+def _is_among(slots: Sequence[int]) -> str:
+    """SQL that finds a row's slot among sorted ones by halving, down to lists of pushable size."""
+    if len(slots) <= _KEYS_PER_LIST:
+        return f"{_SLOT} IN ({', '.join(f'{slot}L' for slot in slots)})"
+    low, high = slots[: len(slots) // 2], slots[len(slots) // 2 :]
+    below, above = f"{_SLOT} < {high[0]}L", f"{_SLOT} >= {high[0]}L"
+    return f"({below} AND {_is_among(low)} OR {above} AND {_is_among(high)})"

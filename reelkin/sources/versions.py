@@ -104,8 +104,8 @@ class VersionedTable:
 
     A changed row replaces the stored row with the same ``keys``; without keys, rows are appended.
     To keep reads cheap, the changes are merged after every ``max_change_sets`` commits. The whole
-    table is rewritten only once they have grown to ``rewrite_share`` of its size. A snapshot is
-    partitioned by a hash of the first key, which lets a lookup skip the other partitions.
+    table is rewritten only once they have grown to ``rewrite_share`` of its size. Merged rows are
+    laid out by ``lookup_keys``, by default all keys, and a lookup by these reads only their pages.
     """
 
     spark: SparkSession
@@ -115,6 +115,7 @@ class VersionedTable:
     max_change_sets: int = 32
     rewrite_share: float = 0.25
     hidden_from: float = math.inf
+    lookup_keys: Sequence[str] = ()
 
     def version(self) -> int:
         """The number of the last commit, -1 before the first."""
@@ -161,8 +162,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int | None, kind: str) -> None:
         with new_version(self.spark, self.path, number, kind) as folder:
-            if kind == SNAPSHOT and self.keys:
-                BucketedTable.write(rows, folder, self.keys[0])
+            if kind != CHANGES and self.keys:
+                BucketedTable.write(rows, folder, self.lookup_keys or self.keys)
             else:
                 rows.write.parquet(folder)
 
@@ -182,9 +183,9 @@ class VersionedTable:
         return live
 
     def _compact(self, live: list[Version]) -> None:
-        *changed, snapshot = (version.folder for version in live)
-        changed_bytes = sum(stored_bytes(self.spark, folder) for folder in changed)
-        if changed_bytes < self.rewrite_share * stored_bytes(self.spark, snapshot):
+        *changed, snapshot = live
+        changed_bytes = sum(stored_bytes(self.spark, version.folder) for version in changed)
+        if changed_bytes < self.rewrite_share * stored_bytes(self.spark, snapshot.folder):
             kind, rows = DIGEST, self._last_changes(changed)
         else:
             kind, rows = SNAPSHOT, self._merge(live)
@@ -197,26 +198,34 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if not self.keys:
             return self.spark.read.schema(self.schema).parquet(*folders)
-        stored = BucketedTable.open(self.spark, folders[-1], self.schema)
-        snapshot = stored.read() if wanted is None else _among(stored.near(wanted), wanted)
+        snapshot = self._merged_rows(live[-1], self.schema, wanted)
         if len(folders) == 1:
             return snapshot
-        changes = self._last_changes(folders[:-1], wanted)
+        changes = self._last_changes(live[:-1], wanted)
         untouched = snapshot.join(changes, list(self.keys), "left_anti")
         upserted = changes.where(~F.col(DELETED)).drop(DELETED)
         return untouched.unionByName(upserted).select(snapshot.columns)
 
-    def _last_changes(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
+    def _merged_rows(self, version: Version, schema: str, wanted: DataFrame | None) -> DataFrame:
+        stored = BucketedTable.open(self.spark, version.folder, schema)
+        return _among(stored.read() if wanted is None else stored.near(wanted), wanted)
+
+    def _last_changes(self, changed: list[Version], wanted: DataFrame | None = None) -> DataFrame:
         """Each key's newest change. File paths sort by version, because folder names do."""
-        stored = self.spark.read.schema(f"{self.schema}, {DELETED} boolean").parquet(*folders)
-        changes = stored.select("*", "_metadata.file_path")
-        if wanted is not None:
-            changes = _among(changes, wanted)
-        if len(folders) == 1 or not self.keys:
+        schema = f"{self.schema}, {DELETED} boolean"
+        commits = (version.folder for version in changed if version.kind == CHANGES)
+        stored = self.spark.read.schema(schema).parquet(*commits)
+        changes = _among(stored.select("*", "_metadata.file_path"), wanted)
+        if changed[-1].kind == DIGEST:
+            digest = self._merged_rows(changed[-1], schema, wanted)
+            changes = changes.union(digest.withColumn("file_path", F.lit("")))
+        if len(changed) == 1 or not self.keys:
             return changes.select(stored.columns)
         newest = F.max_by(F.struct(*stored.columns), "file_path")
         return changes.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
 
 
-def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def _among(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    if wanted is None:
+        return rows
     return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)

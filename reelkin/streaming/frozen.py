@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.columns import RATING_KEY
 from reelkin.jobs.inputs import read_neighbor_model
 from reelkin.operators.grouping import has_large_group
 from reelkin.operators.joins import LONG_LIST, join_shared
@@ -14,26 +13,41 @@ from reelkin.session import concurrently
 from reelkin.sources.buckets import BucketedTable
 from reelkin.sources.workspace import materialize, scratch_path
 
+_USER = ["user_id"]
+_RATER = ["neighbor_id", "movie_id"]
+
 
 class FrozenModel:
-    """Means, weights and ratings, measured and bucketed once; a batch reads only its part."""
+    """Means, weights and ratings, measured and bucketed once; a batch reads only its part.
+
+    Ratings are looked up by neighbour and movie, so asking about a hit does not read its raters.
+    """
 
     def __init__(self, spark: SparkSession, ratings_path: str, weights_path: str, rule: Rule):
         matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, rule)
         means = matrix.users.select("user_id", "user_mean")
-        keyed = ((means, "user_id"), (weights, "user_id"), (raters(matrix), "movie_id"))
-        self._has_busy_user, *self._tables = concurrently(
+        keyed = ((means, _USER), (weights, _USER), (raters(matrix), _RATER))
+        self._has_busy_user, self._means, self._weights, self._ratings = concurrently(
             spark,
-            partial(has_large_group, weights, ["user_id"], LONG_LIST),
+            partial(has_large_group, weights, _USER, LONG_LIST),
             *(partial(BucketedTable.write, rows, scratch_path(spark), key) for rows, key in keyed),
         )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Predictions for those of the stored, distinct pairs whose user has ratings."""
-        means, weights, ratings = concurrently(
-            pairs.sparkSession, *(partial(table.near, pairs) for table in self._tables)
+        targets, terms = concurrently(
+            pairs.sparkSession,
+            lambda: pairs.join(self._means.near(pairs), _USER),
+            partial(self._terms, pairs),
         )
-        targets = materialize(pairs.join(means, "user_id"))
-        wanted = targets.select(RATING_KEY)
-        terms = join_shared(wanted, weights, ratings, "neighbor_id", any_long=self._has_busy_user)
         return estimate(targets, terms)
+
+    def _terms(self, pairs: DataFrame) -> DataFrame:
+        weights = self._weights.near(pairs)
+        if self._has_busy_user:
+            weights = materialize(weights.join(pairs, _USER, "left_semi"))
+            if has_large_group(weights, _USER, LONG_LIST):
+                everyone = self._ratings.read()
+                return join_shared(pairs, weights, everyone, "neighbor_id", any_long=True)
+        asked = materialize(pairs.join(weights, _USER))
+        return asked.join(self._ratings.near(asked), _RATER)

@@ -8,13 +8,17 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelkin.operators.cleaning import distinct_pairs
+from reelkin.operators.equations import SUMS_SCHEMA, add_equations, equation_terms
 from reelkin.operators.factorization import AlsSettings, vector_schema
+from reelkin.operators.presets import Rule
 from reelkin.plans import streams_sql
-from reelkin.plans.common import paths
+from reelkin.plans.common import paths, table
 from reelkin.sources import versions
 from reelkin.sources.loaders import QUARANTINE_SCHEMA
 from reelkin.sources.tables import FEED_SCHEMA, RATINGS_SCHEMA, TABLE_SCHEMAS
 from reelkin.sources.versions import VersionedTable
+from reelkin.streaming import frozen
 from reelkin.streaming.factor_refresh import refresh_factors
 from reelkin.streaming.monitoring import track_daily_error, track_movie_activity
 from reelkin.streaming.ratings import ingest_rating_files, track_user_means
@@ -187,3 +191,38 @@ def test_the_live_model_learns_once_per_day_however_the_feed_is_cut(spark, tmp_p
                     vectors[side][own] = np.linalg.solve(gram, [stars[p] for p in pairs] @ design)
     assert_close(whole, expected, 1e-6)
     assert_close(in_parts, expected, 1e-6)
+
+
+def test_an_update_reads_no_history_but_that_of_its_users(spark, tmp_path, monkeypatch):
+    stars = {(u, m): 1 + (u + m) % 5 for u in range(600) for m in (0, u % 9)}
+    ratings = write_rows(tmp_path / "ratings.parquet", dated(stars), RATINGS_SCHEMA)
+    pairs = [(1, 0), (700, 50), (700, 0), (1, 0), (2, 0)]
+    times = [NEW_YEAR + timedelta(days=day + 1) for day in range(len(pairs))]
+    events = [(n, *pair, 0.5 + n, times[n], times[n]) for n, pair in enumerate(pairs)]
+    feed = write_rows(tmp_path / "feed.parquet", events, FEED_SCHEMA)
+    lookup, n_rows_read = VersionedTable.lookup, []
+
+    def counted(stored, wanted):
+        n_rows_read.append(lookup(stored, wanted).count())
+        return lookup(stored, wanted)
+
+    monkeypatch.setattr(VersionedTable, "lookup", counted)
+    refresh_factors(spark, ratings, feed, f"{tmp_path}/out", AlsSettings(2, 2, 0.1))
+
+    def read(name: str, schema: str, *keys: str):
+        return VersionedTable(spark, f"{tmp_path}/out/model/{name}", schema, keys).read()
+
+    assert max(n_rows_read) == 2
+    users = read("user_factors", vector_schema("user_id"), "user_id")
+    rated = read("store", RATINGS_SCHEMA, "user_id", "movie_id").join(users, "user_id")
+    afresh = add_equations(equation_terms(rated, "movie_id", 2), "movie_id", 2)
+    assert_same_rows(read("movie_equations", f"movie_id bigint, {SUMS_SCHEMA}", "movie_id"), afresh)
+
+
+def test_users_with_very_many_neighbours_get_the_same_answers(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(frozen, "LONG_LIST", 3)
+    inputs = paths(awkward_dir, "ratings", "neighbor_weights")
+    model = frozen.FrozenModel(spark, *inputs, Rule.SIGNED)
+    answers = model.predict(distinct_pairs(table(spark, awkward_dir, "probe_pairs")))
+    expected = run_sql(awkward_dir, RESULTS["answers"])
+    assert_same_rows(answers.select(expected.column_names), expected)
