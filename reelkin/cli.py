@@ -61,6 +61,8 @@ COMMANDS: dict[str, Callable] = {
     "cf-two-stage": two_stage.run_two_stage,
     "cf-recommend": recommending.recommend_movies,
     "cf-influence": diagnostics.measure_influence,
+    "cf-replay": diagnostics.replay_ratings,
+    "cf-intervals": diagnostics.predict_intervals,
     "als-predict": factor_training.predict_from_files,
     "als-train": factor_training.train_model,
     "als-evaluate": factor_training.evaluate_holdout,
@@ -70,10 +72,13 @@ COMMANDS: dict[str, Callable] = {
     "als-recommend": factor_serving.recommend_movies,
     "als-neighbors": factor_serving.find_neighbors,
     "als-fold-in": factor_serving.fold_in_users,
+    "als-explain": factor_serving.explain_pairs,
     "als-segments": audience.segment_users,
     "compare-models": diagnostics.compare_models,
     "mine-rules": audience.mine_rules,
     "suggest-by-rules": audience.suggest_by_rules,
+    "chart-movies": audience.publish_chart,
+    "next-movies": audience.publish_next_movies,
     "stream-ratings": ratings.ingest_rating_files,
     "stream-means": ratings.track_user_means,
     "stream-requests": serving.answer_requests,

@@ -1,15 +1,17 @@
-"""Jobs that find what users have in common: movies liked together, and segments of like taste."""
+"""Jobs that find what users have in common: likes, tastes, favourites and visits."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.functions.vectors import unit_vector
 from reelkin.jobs.model_files import load_model
 from reelkin.operators.associations import RULES_SCHEMA, RuleSettings, also_liked, suggest
+from reelkin.operators.charts import DAMPING, best_unrated, movie_chart
 from reelkin.operators.cleaning import distinct_users, latest_ratings
 from reelkin.operators.recommendation import LIKED_FROM, LIST_LENGTH
 from reelkin.operators.segments import N_SEGMENTS, find_segments
+from reelkin.operators.sessions import MAX_PAUSE_SECONDS, next_movies, session_events, sessions
 from reelkin.sources.tables import read_input, read_pairs, read_ratings, write_table
-from reelkin.sources.workspace import materialize, scoped
+from reelkin.sources.workspace import alongside, materialize, scoped
 
 
 @scoped
@@ -58,3 +60,39 @@ def segment_users(
     segments = find_segments(tastes, n_segments, seed=model.settings.seed)
     segments.table(spark).write.parquet(f"{output_path}/centres")
     return write_table(segments.assign(tastes), f"{output_path}/users")
+
+
+@scoped
+def publish_chart(
+    spark: SparkSession,
+    ratings_path: str,
+    probe_path: str,
+    output_path: str,
+    n: int = LIST_LENGTH,
+    damping: float = DAMPING,
+) -> DataFrame:
+    """Chart all movies by damped mean rating, and give each requesting user the best unrated ones.
+
+    Writes the whole ``chart``, and writes and returns ``recommendations``.
+    """
+    ratings = materialize(latest_ratings(read_ratings(spark, ratings_path)).drop("rated_at"))
+    askers = materialize(distinct_users(read_pairs(spark, probe_path)))
+    chart = write_table(movie_chart(ratings, damping), f"{output_path}/chart")
+    return write_table(best_unrated(chart, ratings, askers, n), f"{output_path}/recommendations")
+
+
+@scoped
+def publish_next_movies(
+    spark: SparkSession,
+    ratings_path: str,
+    output_path: str,
+    n: int = LIST_LENGTH,
+    max_pause_seconds: int = MAX_PAUSE_SECONDS,
+) -> DataFrame:
+    """Find for each movie the movies most often rated next, to suggest during a visit.
+
+    Writes every visit to ``sessions``, and writes and returns ``next_movies``.
+    """
+    events = materialize(session_events(read_ratings(spark, ratings_path), max_pause_seconds))
+    alongside(spark, lambda: sessions(events).write.parquet(f"{output_path}/sessions"))
+    return write_table(next_movies(events, n), f"{output_path}/next_movies")

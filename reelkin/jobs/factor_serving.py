@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.columns import RATING_KEY
 from reelkin.jobs.model_files import load_model, save_model
 from reelkin.operators.cleaning import distinct_pairs, distinct_users, latest_ratings
+from reelkin.operators.explanations import explain
 from reelkin.operators.factor_search import nearest_users, top_movies
 from reelkin.operators.recommendation import LIST_LENGTH
 from reelkin.sources.tables import read_feed, read_pairs, read_ratings, write_table
@@ -62,3 +63,13 @@ def fold_in_users(
     newcomers = write_table(model.fold_in(arrived), output_path)
     save_model(replace(model, users=model.users.unionByName(newcomers)), model_path)
     return newcomers
+
+
+@scoped
+def explain_pairs(
+    spark: SparkSession, model_path: str, probe_path: str, ratings_path: str, output_path: str
+) -> DataFrame:
+    """Split each requested prediction into the part owed to each of its user's current ratings."""
+    pairs = distinct_pairs(read_pairs(spark, probe_path))
+    ratings = latest_ratings(read_ratings(spark, ratings_path))
+    return write_table(explain(load_model(spark, model_path), ratings, pairs), output_path)

@@ -13,6 +13,7 @@ from reelkin.sources.tables import write_table
 
 HELD_OUT = "held out"
 IN_SAMPLE = "in-sample"
+REPLAYED = "replayed in order of time"
 
 logger = logging.getLogger(__name__)
 
@@ -20,7 +21,7 @@ logger = logging.getLogger(__name__)
 def write_report(report: DataFrame, evaluation: str, output_path: str) -> DataFrame:
     """Write a ``prediction_report`` as the table ``report`` and as ``report.txt``, and log it.
 
-    The text has five 'label: count' lines, the RMSE, and whether that was held out or in-sample.
+    The text has five 'label: count' lines, the RMSE, and the kind of evaluation that gave it.
     """
     written = write_table(report, f"{output_path}/report")
     buckets = sorted(written.collect(), key=lambda row: row.bucket)

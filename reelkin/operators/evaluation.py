@@ -80,38 +80,50 @@ def compare_rules(
 def compare_weightings(
     matrix: RatingMatrix, weights: DataFrame, name: str, weightings: Mapping[Any, Column]
 ) -> DataFrame:
-    """Like ``compare_rules``, for expressions that give each neighbour's weight, or null for none.
+    """Like ``compare_rules``, for expressions that give a neighbour's weight, or null for none."""
+    places = {label: place for place, label in enumerate(weightings)}
+
+    def measures(label: Any) -> list[Column]:
+        return [
+            F.count("*").alias("n_scored"),
+            F.count(f"weight_sum_{places[label]}").alias("n_supported"),
+            rmse(f"prediction_{places[label]}").alias("rmse"),
+        ]
+
+    scored = predict_each(matrix, weights, list(weightings.values()))
+    return row_per_label(scored, name, weightings, measures)
+
+
+def predict_each(
+    matrix: RatingMatrix, weights: DataFrame, weightings: Sequence[Column]
+) -> DataFrame:
+    """The scorable pairs with ``prediction_0``, ``weight_sum_0`` and so on, for each weighting.
 
     All of them share one join, so trying ten costs little more than trying one.
     """
-    places = {label: place for place, label in enumerate(weightings)}
     aggregates = []
-    for place, weight in enumerate(weightings.values()):
+    for place, weight in enumerate(weightings):
         numerator, weight_sum = weighted_sums(weight)
         aggregates.append(numerator.alias(f"numerator_{place}"))
         aggregates.append(weight_sum.alias(f"weight_sum_{place}"))
     terms = neighbor_terms(matrix, weights, matrix.scorable)
-    scored = per_target(matrix.scorable, terms, *aggregates).withColumns(
+    return per_target(matrix.scorable, terms, *aggregates).withColumns(
         {
             f"prediction_{place}": weighted_estimate(f"numerator_{place}", f"weight_sum_{place}")
-            for place in places.values()
+            for place in range(len(weightings))
         }
     )
 
-    def measures(label: Any) -> list[Column]:
-        return [
-            F.count("*").alias("n_scored"),
-            F.count(f"weight_sum_{places[label]}").alias("n_supported"),
-            rmse(f"prediction_{places[label]}").alias("rmse"),
-        ]
 
-    return row_per_label(scored, name, weightings, measures)
+def support_band(steps: Sequence[int] = SUPPORT_STEPS) -> Column:
+    """``support_from``: the greatest of the steps that a prediction's n_neighbors reaches."""
+    reached = [F.when(F.col("n_neighbors") >= step, step) for step in sorted(steps, reverse=True)]
+    return F.coalesce(*reached).alias("support_from")
 
 
 def error_per_support(scored: DataFrame, steps: Sequence[int] = SUPPORT_STEPS) -> DataFrame:
     """The error per band of neighbour counts, beside the error of the user's mean alone."""
-    reached = [F.when(F.col("n_neighbors") >= step, step) for step in sorted(steps, reverse=True)]
-    return scored.groupBy(F.coalesce(*reached).alias("support_from")).agg(
+    return scored.groupBy(support_band(steps)).agg(
         F.count("*").alias("n_scored"),
         rmse().alias("rmse"),
         rmse("user_mean").alias("mean_only_rmse"),

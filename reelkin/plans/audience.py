@@ -27,3 +27,15 @@ def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "taste_segments")
     train_model(spark, *paths(data_dir, "ratings"), f"{output}/model")
     return audience.segment_users(spark, f"{output}/model", f"{output}/segments")
+
+
+def movie_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requesting user's ten best unrated movies from the chart of damped mean ratings."""
+    inputs = paths(data_dir, "ratings", "probe_pairs")
+    return audience.publish_chart(spark, *inputs, new_folder(spark, "movie_chart_job"))
+
+
+def next_movie_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the ten movies most often rated next within half an hour."""
+    output = new_folder(spark, "next_movie_job")
+    return audience.publish_next_movies(spark, *paths(data_dir, "ratings"), output)

@@ -37,3 +37,34 @@ SELECT user_id,
          PARTITION BY user_id ORDER BY confidence DESC, n_both DESC, movie_id)::INT AS rank,
        movie_id, liked_movie_ids, n_both, confidence
 FROM offers ANTI JOIN kept USING (user_id, movie_id) QUALIFY rank <= 10"""
+
+MOVIE_CHART_JOB = f"""
+WITH {current()}, {complete_pairs("probe_pairs")},
+scores AS (
+  SELECT movie_id, count(*) AS n_ratings,
+         (sum(rating) + 5 * (SELECT avg(rating) FROM kept)) / (count(*) + 5) AS score
+  FROM kept GROUP BY movie_id),
+chart AS (
+  SELECT movie_id,
+         row_number() OVER (ORDER BY round(score, 9) DESC, n_ratings DESC, movie_id)
+           AS chart_position,
+         n_ratings, score
+  FROM scores),
+offers AS (SELECT * FROM (SELECT DISTINCT user_id FROM requested), chart)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY chart_position)::INT AS rank,
+       movie_id, chart_position, n_ratings, score
+FROM offers ANTI JOIN kept USING (user_id, movie_id) QUALIFY rank <= 10"""
+
+NEXT_MOVIE_JOB = """
+WITH visits AS (
+  SELECT movie_id, lead(movie_id) OVER history AS next_movie_id,
+         epoch_us(lead(rated_at) OVER history) - epoch_us(rated_at) AS pause
+  FROM (SELECT DISTINCT user_id, movie_id, rated_at FROM ratings WHERE COLUMNS(*) IS NOT NULL)
+  WINDOW history AS (PARTITION BY user_id ORDER BY rated_at, movie_id)),
+steps AS (
+  SELECT movie_id, next_movie_id, count(*) AS n_steps FROM visits
+  WHERE pause <= 1800000000 AND movie_id <> next_movie_id GROUP BY ALL)
+SELECT movie_id,
+       row_number() OVER (PARTITION BY movie_id ORDER BY n_steps DESC, next_movie_id)::INT AS rank,
+       next_movie_id, n_steps, n_steps / sum(n_steps) OVER (PARTITION BY movie_id) AS share
+FROM steps QUALIFY rank <= 10"""

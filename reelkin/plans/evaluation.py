@@ -1,6 +1,6 @@
 """Queries that measure and tune neighbour-based prediction."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.jobs import diagnostics
@@ -13,14 +13,16 @@ from reelkin.operators.evaluation import (
     confusion_matrix,
     error_histogram,
     error_per_support,
+    predict_each,
     worst_movies,
 )
-from reelkin.operators.matrix import training_ratings
+from reelkin.operators.matrix import RatingMatrix, training_ratings
 from reelkin.operators.partitioning import splittable
 from reelkin.operators.prediction import nearest_weights, predict
 from reelkin.operators.presets import PRESETS, Rule
 from reelkin.operators.recommendation import LIKED_FROM, list_quality, recommend
 from reelkin.operators.similarity import as_weights, user_similarities
+from reelkin.operators.uncertainty import rmse_gains
 from reelkin.operators.validation import backtest, cross_validate, sampled_error
 from reelkin.plans.common import holdout_matrix, holdout_model, paths, table
 from reelkin.sources.workspace import materialize, new_folder
@@ -34,12 +36,7 @@ SHRINKAGES = (0, 2, 5, 10, 25, 100)
 def preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error and coverage of the three presets, and of the user's mean alone."""
     matrix = holdout_matrix(spark, data_dir)
-    fewest = min(preset.min_shared for preset in PRESETS.values())
-    weights = as_weights(materialize(user_similarities(matrix, fewest)))
-    rules = {
-        name: preset.rule.accepts() & (F.col("n_shared") >= preset.min_shared)
-        for name, preset in PRESETS.items()
-    }
+    weights, rules = _preset_rules(matrix)
     return compare_rules(matrix, weights, "method", rules | {"user_mean": F.lit(False)})
 
 
@@ -146,6 +143,38 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.compare_models(spark, *inputs, new_folder(spark, "model_comparison"))
 
 
+def rmse_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the positive preset's RMSE differs from each rival's by more than luck would."""
+    matrix = holdout_matrix(spark, data_dir)
+    weights, rules = _preset_rules(matrix)
+    weightings = [F.when(rule, F.col("weight")) for rule in rules.values()]
+    names = {f"prediction_{place}": name for place, name in enumerate(rules)}
+    scored = predict_each(matrix, weights, weightings).withColumnsRenamed(names)
+    return rmse_gains(scored, "positive", ["signed", "strong", "user_mean"])
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested prediction with a range meant to hold the true rating nine times in ten."""
+    inputs = paths(data_dir, "ratings", "holdout_pairs", "probe_pairs", "neighbor_weights")
+    return diagnostics.predict_intervals(spark, *inputs, new_folder(spark, "prediction_intervals"))
+
+
+def history_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first rating of every movie, predicted from only what was known by then."""
+    inputs = paths(data_dir, "ratings", "neighbor_weights")
+    return diagnostics.replay_ratings(spark, *inputs, new_folder(spark, "history_replay_job"))
+
+
+def _preset_rules(matrix: RatingMatrix) -> tuple[DataFrame, dict[str, Column]]:
+    """Weights that serve all presets, and the condition that picks those of each."""
+    fewest = min(preset.min_shared for preset in PRESETS.values())
+    rules = {
+        name: preset.rule.accepts() & (F.col("n_shared") >= preset.min_shared)
+        for name, preset in PRESETS.items()
+    }
+    return as_weights(materialize(user_similarities(matrix, fewest))), rules
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix, weights = holdout_model(spark, data_dir, Rule.POSITIVE)
     return predict(matrix, weights, matrix.scorable)

@@ -189,3 +189,43 @@ SELECT neighbor_id, count(*) AS n_pairs, count(DISTINCT user_id) AS n_users,
        avg(abs(prediction - instead)) AS mean_shift,
        sum(pow(rating - instead, 2) - pow(rating - prediction, 2)) AS error_saved
 FROM compared GROUP BY neighbor_id"""
+
+_SUPPORT = "list_max([s FOR s IN [0, 1, 2, 3, 5, 10, 20] IF s <= n_neighbors]) AS support_from"
+
+PREDICTION_INTERVALS = f"""
+WITH {_SCORED}, {complete_pairs("probe_pairs")}, {centering(suffix="_asked")},
+{predicted("weights", "weight >= 0.1", "requested", "_asked")},
+margins AS (
+  SELECT {_SUPPORT}, count(*) AS n,
+         list_sort(list(abs(rating - prediction)))[ceil(9 * (count(*) + 1) / 10)::BIGINT] AS margin
+  FROM predicted GROUP BY support_from)
+SELECT user_id, movie_id, prediction, support_from, coalesce(n, 0) AS n_calibration, margin,
+       greatest(0, prediction - margin) AS low, least(5, prediction + margin) AS high
+FROM (SELECT *, {_SUPPORT} FROM predicted_asked) LEFT JOIN margins USING (support_from)"""
+
+HISTORY_REPLAY_JOB = f"""
+WITH {WEIGHTS},
+versions AS (
+  SELECT user_id, movie_id, rated_at AS since, max(rating) AS rating,
+         lead(rated_at, 1, 'infinity') OVER (PARTITION BY user_id, movie_id ORDER BY rated_at)
+           AS replaced_at
+  FROM ratings WHERE COLUMNS(*) IS NOT NULL GROUP BY user_id, movie_id, rated_at),
+firsts AS (
+  SELECT user_id, movie_id, min(since) AS rated_at, arg_min(rating, since) AS rating
+  FROM versions GROUP BY ALL),
+own AS (
+  SELECT f.*, count(v.rating) AS n_prior, avg(v.rating) AS user_mean
+  FROM firsts f LEFT JOIN versions v
+    ON v.user_id = f.user_id AND since < rated_at AND rated_at <= replaced_at
+  GROUP BY ALL),
+terms AS (
+  SELECT f.user_id, f.movie_id, neighbor_id, weight,
+         max(v.rating) FILTER (v.movie_id = f.movie_id) - avg(v.rating) AS deviation
+  FROM firsts f JOIN weights USING (user_id) JOIN versions v
+    ON v.user_id = neighbor_id AND since < rated_at AND rated_at <= replaced_at
+  WHERE weight >= 0.1 GROUP BY ALL HAVING deviation IS NOT NULL)
+SELECT own.*, coalesce(n, 0) AS n_neighbors,
+       if(n > 0 AND n_prior > 0, least(5, greatest(0, user_mean + moved)), user_mean) AS prediction
+FROM own LEFT JOIN (
+  SELECT user_id, movie_id, count(*) AS n, sum(weight * deviation) / sum(weight) AS moved
+  FROM terms GROUP BY ALL) USING (user_id, movie_id)"""

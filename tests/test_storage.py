@@ -8,7 +8,8 @@ from urllib.parse import urlparse
 import pytest
 
 from reelkin.session import concurrently
-from reelkin.sources.filesystem import input_files
+from reelkin.sources import buckets
+from reelkin.sources.filesystem import input_files, stored_bytes
 from reelkin.sources.versions import CHANGES, DELETED, VersionedTable, ensure_result, new_version
 from reelkin.sources.workspace import alongside, materialize, scratch_scope, shared_root
 from tests.helpers import as_dict, frame
@@ -51,6 +52,38 @@ def test_a_lookup_opens_only_the_partition_of_its_key(spark, tmp_path):
     assert as_dict(table.before(1).lookup(wanted), 1) == {7: "old"}
 
 
+def test_lookups_of_any_size_see_snapshot_digest_and_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "_PAGE_BYTES", 1)
+    monkeypatch.setattr(buckets, "_KEYS_PER_SCAN", 70)
+    monkeypatch.setattr(buckets, "_MAX_SCANS", 3)
+    table, expected = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], 2, 100), {}
+    for step in (1, 2, 3, 5):
+        changes = dict.fromkeys(range(0, 600, step), f"every {step}")
+        table.commit(frame(spark, changes.items(), SCHEMA))
+        expected |= changes
+    assert len(list(tmp_path.glob("*-digest-*"))) == 1
+    for n_keys in (0, 1, 200, 300):
+        wanted = spark.range(-1, n_keys - 1).toDF("key")
+        assert as_dict(table.lookup(wanted), 1) == {key: expected[key] for key in range(n_keys - 1)}
+
+
+@pytest.mark.skipif(not Path("/proc/self/io").exists(), reason="needs Linux's count of bytes read")
+def test_a_days_keys_cost_about_the_same_in_a_table_ten_times_as_large(spark, tmp_path):
+    counters = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/io")
+
+    def bytes_read(n_rows: int) -> int:
+        table = VersionedTable(spark, f"{tmp_path}/{n_rows}", "key bigint", ["key"])
+        table.commit(spark.range(n_rows).selectExpr("xxhash64(id) AS key"))
+        wanted = materialize(spark.range(1_000).selectExpr("xxhash64(id) AS key"))
+        for _ in ("to load the classes", "to measure"):
+            before = int(counters.read_text().split()[1])
+            assert len(table.lookup(wanted).collect()) == 1_000
+        return int(counters.read_text().split()[1]) - before
+
+    small, large = bytes_read(2_000_000), bytes_read(20_000_000)
+    assert large < 2 * small and large < stored_bytes(spark, f"{tmp_path}/20000000") / 5
+
+
 def test_a_replayed_commit_counts_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, max_change_sets=2, rewrite_share=100)
     for number in (1, 2, 2, 1, 3, 4, 4, 5):
