@@ -22,9 +22,10 @@ SCALE = 1024
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
 
-# Below this squared length, no inner product of two vectors leaves the 64-bit integers.
-_MAX_SQUARED_LENGTH = 9.2e18
+# Below this, sums of whole numbers are exact in double precision.
+_EXACT_DOUBLES = 2.0**53
 _ROUNDING = 1e-12
+_FOUND = pa.schema(dict.fromkeys(["query_row", "query_id", "vec_id", "score", "sign"], pa.int64()))
 
 
 def top_k_search(
@@ -39,8 +40,9 @@ def top_k_search(
 
     A component x of ``embedding`` counts as ``floor(scale * x)``, so scores are exact integers.
     Ties go to the smaller ``vec_id``. A repeated row is a candidate for its twin, and a shorter
-    vector is padded with zeros. A row takes no part if its id or vector is null, a component is
-    null or not finite, or its square overflows 64 bits. Other columns are ignored.
+    vector is padded with zeros. A row takes no part if its id or vector is null, or a component
+    is null or not finite. Vectors of any size do; only a score that is among the best and exceeds
+    64 bits is an error. An empty table gives no rows. Other columns are ignored.
     """
     vectors = stage(_quantized(embeddings, is_query, scale))
     n_rows, n_queries = vectors.agg(F.count("*"), F.count_if("is_query")).first()
@@ -60,21 +62,25 @@ def top_k_search(
         candidates,
         tile,
         partial(_search_tile, k),
-        "query_row bigint, query_id bigint, vec_id bigint, score bigint",
+        "query_row bigint, query_id bigint, vec_id bigint, score bigint, sign bigint",
     )
-    best_first = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
+    beyond = F.expr("if(score IS NULL, sign, 0)")
+    best_first = Window.partitionBy("query_row").orderBy(beyond.desc(), F.desc("score"), "vec_id")
+    overflow = F.format_string("The score of %d and %d exceeds 64 bits.", "query_id", "vec_id")
+    score = F.coalesce("score", F.raise_error(overflow)).alias("score")
     return (
         best_of_shards.withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+        .select("query_id", "rank", "vec_id", score)
     )
 
 
 class SortedLists:
-    """The rows of a matrix, listed from highest to lowest along each dimension."""
+    """The rows of a matrix of whole numbers, listed from highest to lowest along each dimension."""
 
     def __init__(self, matrix: np.ndarray):
-        self._matrix = matrix
+        self._matrix = matrix.astype(float, copy=False)
+        self._peaks = np.abs(self._matrix).max(axis=1, initial=0)
         self._lists = np.argsort(-matrix.T, axis=1, kind="stable").astype(np.int32)
 
     def search(
@@ -98,7 +104,7 @@ class SortedLists:
             unseen = ~seen
             seen[self._lists[upward, read]] = seen[self._lists[:, ::-1][downward, read]] = True
             new = np.flatnonzero(seen & unseen)
-            best, scores = np.append(best, new), np.append(scores, self._matrix[new] @ query)
+            best, scores = np.append(best, new), np.append(scores, self._scores(new, query))
             leading = _leading(best, scores, k)
             best, scores = best[leading], scores[leading]
 
@@ -108,6 +114,15 @@ class SortedLists:
                 break
         return best, scores, depth
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products; as Python integers if doubles might round one of them."""
+        is_huge = self._peaks[rows] * np.abs(query).sum() >= _EXACT_DOUBLES
+        scores = np.where(is_huge, 0, self._matrix[rows] @ query).astype(np.int64)
+        if is_huge.any():
+            whole, scores = np.frompyfunc(int, 1, 1), scores.astype(object)
+            scores[is_huge] = whole(self._matrix[rows[is_huge]]) @ whole(query)
+        return scores
+
 
 def _leading(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """The places of the ``k`` highest scores in order, ties to the earlier row."""
@@ -118,19 +133,23 @@ def _leading(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def _quantized(embeddings: DataFrame, is_query: Column, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < _EXACT_DOUBLES, F.floor(scaled)).otherwise(scaled)
+
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
     return usable.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
+        F.transform("embedding", whole).alias("vector"),
         is_query.alias("is_query"),
     )
 
 
 def _search_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    found = [np.empty((4, 0), dtype=np.int64)]
+    """Each query's best rows of the shard. A score beyond 64 bits is known by its sign alone."""
+    found = []
     if queries.num_rows and candidates.num_rows:
         candidates = candidates.sort_by("vec_id")
         rows, vec_ids = candidates["row"].to_numpy(), candidates["vec_id"].to_numpy()
@@ -139,15 +158,17 @@ def _search_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         named = zip(queries["query_row"].to_pylist(), queries["query_id"].to_pylist(), query_matrix)
         for row, query_id, query in named:
             best, scores, _ = lists.search(query, k, excluded=rows == row)
-            found.append(np.stack(np.broadcast_arrays(row, query_id, vec_ids[best], scores)))
-    return pa.table(list(np.hstack(found)), names=["query_row", "query_id", "vec_id", "score"])
+            for vec_id, score in zip(vec_ids[best].tolist(), scores.tolist()):
+                fitting = score if -(2**63) <= score < 2**63 else None
+                found.append((row, query_id, vec_id, fitting, 1 if score > 0 else -1))
+    return pa.table(list(zip(*found)), schema=_FOUND) if found else _FOUND.empty_table()
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     """List columns as matrices of one width, padded with zeros."""
     lengths = [pc.list_value_length(column).to_numpy() for column in columns]
     width = max(length.max() for length in lengths)
-    matrices = [np.zeros((len(column), width), dtype=np.int64) for column in columns]
+    matrices = [np.zeros((len(column), width)) for column in columns]
     for matrix, column, length in zip(matrices, columns, lengths):
         matrix[np.arange(width) < length[:, None]] = pc.list_flatten(column).to_numpy()
     return matrices
