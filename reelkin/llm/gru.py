@@ -1,6 +1,6 @@
 """A small gated recurrent network (Cho et al., 2014) with a class-factored softmax (Goodman, 2001).
 
-Symbols are numbered so that ``symbol // CLASS_SIZE`` is the class. The probability of a symbol is
+Symbols are numbered so that ``symbol // class_size`` is the class. The probability of a symbol is
 that of its class times its own within the class, which takes two small softmaxes and not one over
 the whole vocabulary. The end symbol closes a document and also opens the next, from a zero state.
 """
@@ -12,10 +12,6 @@ import numpy as np
 
 from reelkin.llm.arrays import bounded_slices, offsets_of, owners, ranges
 
-N_CLASSES = 32
-CLASS_SIZE = 32
-N_SYMBOLS = N_CLASSES * CLASS_SIZE
-HIDDEN = 16
 TRUNCATION = 16
 
 _UPDATES_PER_CALL = 64
@@ -25,6 +21,30 @@ _LEARNING_RATE = 0.02
 _MAX_LOGIT = 60
 
 
+class Shape(NamedTuple):
+    """The size of a network: its classes, the symbols in each, and its hidden units."""
+
+    n_classes: int = 32
+    class_size: int = 32
+    hidden: int = 16
+
+    @property
+    def n_symbols(self) -> int:
+        """The size of the alphabet."""
+        return self.n_classes * self.class_size
+
+    def parts(self) -> list[tuple[int, ...]]:
+        """The shape of each of the ``Weights``."""
+        return [
+            (3, self.n_symbols, self.hidden),
+            (3, self.hidden, self.hidden),
+            (self.n_classes, self.hidden),
+            (self.n_classes, 1),
+            (self.n_classes, self.class_size, self.hidden),
+            (self.n_classes, self.class_size, 1),
+        ]
+
+
 class Weights(NamedTuple):
     """Views of one flat parameter vector. The three gates are update, reset and candidate."""
 
@@ -36,54 +56,46 @@ class Weights(NamedTuple):
     member_bias: np.ndarray
 
     @classmethod
-    def of(cls, vector: np.ndarray) -> "Weights":
+    def of(cls, vector: np.ndarray, shape: Shape = Shape()) -> "Weights":
         """Name the parts of a parameter vector, or of its gradient."""
-        parts = np.split(vector, np.cumsum([math.prod(shape) for shape in _SHAPES])[:-1])
-        return cls(*(part.reshape(shape) for part, shape in zip(parts, _SHAPES)))
-
+        parts = np.split(vector, np.cumsum([math.prod(part) for part in shape.parts()])[:-1])
+        return cls(*map(np.reshape, parts, shape.parts()))
 
-_SHAPES = (
-    (3, N_SYMBOLS, HIDDEN),
-    (3, HIDDEN, HIDDEN),
-    (N_CLASSES, HIDDEN),
-    (N_CLASSES, 1),
-    (N_CLASSES, CLASS_SIZE, HIDDEN),
-    (N_CLASSES, CLASS_SIZE, 1),
-)
 
-
-def initial_parameters(symbol_counts: np.ndarray, seed: int = 0) -> np.ndarray:
+def initial_parameters(
+    symbol_counts: np.ndarray, shape: Shape = Shape(), seed: int = 0
+) -> np.ndarray:
     """A network that starts out as the unigram model of the given positive counts."""
-    vector = np.zeros(sum(map(math.prod, _SHAPES)), dtype=np.float32)
-    weights, random = Weights.of(vector), np.random.default_rng(seed)
+    vector = np.zeros(sum(map(math.prod, shape.parts())), dtype=np.float32)
+    weights, random = Weights.of(vector, shape), np.random.default_rng(seed)
     weights.inputs[:] = random.normal(0, 0.2, weights.inputs.shape)
     # The units start with memories from one symbol to a few dozen.
-    weights.inputs[0] -= np.linspace(0, 3, HIDDEN)
+    weights.inputs[0] -= np.linspace(0, 3, shape.hidden)
     weights.recurrent[:] = random.normal(0, 0.1, weights.recurrent.shape)
-    by_class = symbol_counts.reshape(N_CLASSES, CLASS_SIZE, 1)
+    by_class = symbol_counts.reshape(weights.member_bias.shape)
     weights.class_bias[:] = np.log(by_class.sum(axis=1) / by_class.sum())
     weights.member_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
     return vector
 
 
 def log_likelihoods(
-    parameters: np.ndarray, symbols: np.ndarray, offsets: np.ndarray
+    parameters: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, shape: Shape = Shape()
 ) -> np.ndarray:
     """The natural log-probability of each document; all must close with the end symbol.
 
     Documents advance side by side, longest first, through windows of bounded size. The state is
     carried from window to window, so every symbol is predicted from its whole history.
     """
-    weights, lengths = Weights.of(parameters), np.diff(offsets)
+    weights, lengths = Weights.of(parameters, shape), np.diff(offsets)
     longest_first = np.argsort(-lengths, kind="stable")
     n_running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-    state = np.zeros((len(lengths), HIDDEN), dtype=parameters.dtype)
+    state = np.zeros((len(lengths), shape.hidden), dtype=parameters.dtype)
     totals = np.zeros(len(lengths))
     for steps in bounded_slices(n_running, _SCORED_PER_WINDOW):
         docs = longest_first[ranges(0, n_running[steps])]
         places = offsets[docs] + steps.start + owners(n_running[steps])
         drive = weights.inputs.take(symbols[places - 1], axis=1)
-        states = np.empty((len(places), HIDDEN), dtype=parameters.dtype)
+        states = np.empty((len(places), shape.hidden), dtype=parameters.dtype)
         bounds = offsets_of(n_running[steps]).tolist()
         for first, last in zip(bounds, bounds[1:]):
             before, state = state[: last - first], states[first:last]
@@ -93,14 +105,19 @@ def log_likelihoods(
 
 
 def window_gradient(
-    parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, end: int
+    parameters: np.ndarray,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    state: np.ndarray,
+    end: int,
+    shape: Shape = Shape(),
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss of a window of steps by lanes, its gradient, and the state after the window."""
-    weights, vector = Weights.of(parameters), np.zeros_like(parameters)
-    gradient = Weights.of(vector)
+    weights, vector = Weights.of(parameters, shape), np.zeros_like(parameters)
+    gradient = Weights.of(vector, shape)
     gates = weights.inputs.take(inputs, axis=1)
     echoes = np.empty_like(gates)
-    befores, states = np.empty((2, *inputs.shape, HIDDEN), dtype=parameters.dtype)
+    befores, states = np.empty((2, *inputs.shape, shape.hidden), dtype=parameters.dtype)
     opens = inputs == end
     for step in range(len(inputs)):
         befores[step] = state
@@ -109,7 +126,8 @@ def window_gradient(
         np.matmul(befores[step], weights.recurrent, out=echoes[:, step])
         _step(gates[:, step], echoes[:, step], befores[step], state)
 
-    likelihoods, errors = _predict(weights, states.reshape(-1, HIDDEN), targets.ravel(), gradient)
+    flat_states = states.reshape(-1, shape.hidden)
+    likelihoods, errors = _predict(weights, flat_states, targets.ravel(), gradient)
     errors, carried = errors.reshape(states.shape), 0
     for step in reversed(range(len(inputs))):
         error = errors[step] + carried
@@ -117,8 +135,8 @@ def window_gradient(
         carried += (echoes[:, step] @ weights.recurrent.mT).sum(axis=0)
         carried[opens[step]] = 0
 
-    gradient.recurrent[:] = befores.reshape(-1, HIDDEN).T @ echoes.reshape(3, -1, HIDDEN)
-    cells = (inputs.reshape(-1, 1).astype(np.intp) * HIDDEN + np.arange(HIDDEN)).ravel()
+    gradient.recurrent[:] = befores.reshape(inputs.size, -1).T @ echoes.reshape(3, inputs.size, -1)
+    cells = (inputs.reshape(-1, 1).astype(np.intp) * shape.hidden + np.arange(shape.hidden)).ravel()
     for table, at_gate in zip(gradient.inputs, gates):
         np.add.at(table.reshape(-1), cells, at_gate.reshape(-1))
     return -float(likelihoods.sum()), vector, state
@@ -127,10 +145,10 @@ def window_gradient(
 class Trainer:
     """Truncated backpropagation through time with Adam, on a private copy of the parameters."""
 
-    def __init__(self, parameters: np.ndarray, end: int, n_earlier_updates: float = 0):
+    def __init__(self, parameters: np.ndarray, shape: Shape, end: int, n_earlier_updates: float):
         self.parameters = parameters.copy()
         self.n_updates = 0
-        self._end, self._n_earlier_updates = end, n_earlier_updates
+        self._shape, self._end, self._n_earlier_updates = shape, end, n_earlier_updates
         self._mean, self._square = np.zeros((2, len(parameters)), dtype=parameters.dtype)
 
     def learn(self, symbols: np.ndarray) -> None:
@@ -138,11 +156,11 @@ class Trainer:
         n_lanes = min(max(len(symbols) // (TRUNCATION * _UPDATES_PER_CALL), 1), _MAX_LANES)
         shape = (n_lanes, -(-len(symbols) // n_lanes))
         inputs, targets = (np.resize(np.roll(symbols, lag), shape).T.copy() for lag in (1, 0))
-        state = np.zeros((n_lanes, HIDDEN), dtype=self.parameters.dtype)
+        state = np.zeros((n_lanes, self._shape.hidden), dtype=self.parameters.dtype)
         for first in range(0, len(inputs), TRUNCATION):
             window = slice(first, first + TRUNCATION)
             _, gradient, state = window_gradient(
-                self.parameters, inputs[window], targets[window], state, self._end
+                self.parameters, inputs[window], targets[window], state, self._end, self._shape
             )
             self._update(gradient, inputs[window].size)
 
@@ -191,16 +209,17 @@ def _predict(
     weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """Each target's log-probability. Given a gradient to fill, also the error of each state."""
-    order = np.argsort((targets // CLASS_SIZE).astype(np.uint8), kind="stable")
+    n_classes, class_size, _ = weights.members.shape
+    order = np.argsort((targets // class_size).astype(np.min_scalar_type(n_classes)), kind="stable")
     undo = np.empty_like(order)
     undo[order] = np.arange(len(order))
-    states, (classes, members) = states.take(order, axis=0), np.divmod(targets[order], CLASS_SIZE)
-    bounds = np.searchsorted(classes, np.arange(N_CLASSES + 1)).tolist()
+    states, (classes, members) = states.take(order, axis=0), np.divmod(targets[order], class_size)
+    bounds = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
     groups = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
     at_class = weights.classes @ states.T
     at_class += weights.class_bias
-    at_member = np.empty((CLASS_SIZE, len(states)), dtype=states.dtype)
+    at_member = np.empty((class_size, len(states)), dtype=states.dtype)
     for c, rows in groups:
         np.add(weights.members[c] @ states[rows].T, weights.member_bias[c], out=at_member[:, rows])
     learns = gradient is not None

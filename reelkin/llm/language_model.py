@@ -5,8 +5,9 @@ their exact corpus counts share out its probability, so the model covers the who
 
     P(word | history) = P(symbol | history) * (count of the word + 1) / mass of the symbol
 
-Training is one pass over all training text by local SGD. In each of a few phases of growing size,
-every task improves a copy of the network on its blocks, and the copies are then averaged.
+Training is one pass over all training text by local SGD. A hash deals the texts into lessons. In
+each of a few phases of growing size, copies of the network take a few lessons each and are then
+averaged. Nothing in this follows the partitioning of the input, so neither does the model.
 """
 
 import math
@@ -18,19 +19,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrow import Batches, map_batches, map_cogroups
+from reelkin.functions.arrow import Batches, map_batches, map_cogroups, map_groups
+from reelkin.llm.arrays import binary_array, flat_bytes, opens_run
 from reelkin.llm.blocks import ADDRESS, Blocks, open_blocks, store_blocks
-from reelkin.llm.corpus import whole_text
-from reelkin.llm.gru import Trainer, initial_parameters, log_likelihoods
-from reelkin.llm.vocabulary import Alphabet, Tokens, count_words, counts_of
+from reelkin.llm.corpus import stage, whole_text
+from reelkin.llm.gru import Shape, Trainer, initial_parameters, log_likelihoods
+from reelkin.llm.vocabulary import SYMBOL, Alphabet, Tokens, count_words, counts_of
 
 # A block takes as many steps as its longest text has words, so large blocks share that cost.
 BLOCK_BYTES = 2**23
 
+_BYTES_PER_TOKEN = 8
+_LESSONS_PER_COPY = 3
 _PHASE_GROWTH = 12
 _MAX_AVERAGES = 64
 
-_COPY_SCHEMA = "n_tokens bigint, n_updates double, parameters binary"
+_COPY_SCHEMA = "copy bigint, n_tokens bigint, n_updates double, parameters binary"
 _SCORE_SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -43,7 +47,7 @@ class _Network(NamedTuple):
 
 
 def score_documents(
-    docs: DataFrame, is_training: Column, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, is_training: Column, block_bytes: int = BLOCK_BYTES, shape: Shape = Shape()
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score every row.
 
@@ -53,8 +57,10 @@ def score_documents(
 
     A null or empty text is the end token alone, and a long one is scored from its whole history.
     Each row counts, even with a null or repeated id; a null ``is_training`` holds it out. Without
-    training rows the network stays untrained. Other columns are ignored. All but ``score`` is
-    exact; that depends a little on how the input is partitioned.
+    training rows the network stays untrained. Other columns are ignored.
+
+    Half of the symbols of ``shape`` go to the most frequent words. The network sees any other word
+    as its spelling group.
     """
     marked = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -62,22 +68,23 @@ def score_documents(
         F.coalesce(is_training, F.lit(False)).alias("is_training"),
     )
     blocks = store_blocks(marked, block_bytes)
-    counts, alphabet = count_words(blocks)
-    score = partial(_score_block, alphabet, _train(blocks, alphabet))
+    counts, alphabet = count_words(blocks, shape.n_symbols)
+    n_lessons = math.ceil(alphabet.n_tokens * _BYTES_PER_TOKEN / block_bytes)
+    score = partial(_score_block, alphabet, shape, _train(blocks, alphabet, shape, n_lessons))
     return map_cogroups(blocks.rows, counts, ADDRESS, score, _SCORE_SCHEMA)
 
 
-def _train(blocks: Blocks, alphabet: Alphabet) -> np.ndarray:
-    """Each block takes part in exactly one phase."""
-    network = _Network(initial_parameters(alphabet.mass), 0)
-    turn = F.pmod(F.xxhash64("address"), F.lit(blocks.n_blocks))
-    first = 0
-    while first < blocks.n_blocks:
-        end = min(max(first, 1) * _PHASE_GROWTH, blocks.n_blocks)
-        phase = blocks.rows.where(turn.between(first, end - 1))
-        copies = map_batches(phase, partial(_train_copy, alphabet, network), _COPY_SCHEMA)
-        dealt = copies.repartition(min(math.isqrt(end - first), _MAX_AVERAGES))
-        averages = map_batches(dealt, _average, _COPY_SCHEMA).toArrow()
+def _train(blocks: Blocks, alphabet: Alphabet, shape: Shape, n_lessons: int) -> np.ndarray:
+    """Each lesson takes part in exactly one phase."""
+    network, first = _Network(initial_parameters(alphabet.mass, shape), 0), 0
+    lessons = stage(_deal_lessons(blocks, alphabet, n_lessons))
+    while first < n_lessons:
+        end = min(max(first, 1) * _PHASE_GROWTH, n_lessons)
+        phase = lessons.where(F.col("lesson").between(first, end - 1))
+        learn = partial(_train_copy, alphabet, shape, network)
+        copies = map_groups(phase, ["copy"], learn, _COPY_SCHEMA)
+        dealt = copies.repartition(min(math.isqrt(end - first), _MAX_AVERAGES), "copy")
+        averages = map_batches(dealt.sortWithinPartitions("copy"), _average, _COPY_SCHEMA).toArrow()
         for batch in _average(averages.to_batches()):
             (row,) = batch.to_pylist()
             network = _Network(np.frombuffer(row["parameters"], np.float32), row["n_updates"])
@@ -85,15 +92,36 @@ def _train(blocks: Blocks, alphabet: Alphabet) -> np.ndarray:
     return network.parameters
 
 
-def _train_copy(alphabet: Alphabet, start: _Network, batches: Batches) -> Batches:
-    trainer, n_tokens = Trainer(start.parameters, alphabet.end, start.n_updates), 0
+def _deal_lessons(blocks: Blocks, alphabet: Alphabet, n_lessons: int) -> DataFrame:
+    """The symbols of each training text, with its lesson, its ``draw`` there, and who learns it."""
+    texts = map_batches(blocks.rows, partial(_spell_out, alphabet), "doc_id bigint, symbols binary")
+    # Equal rows are told apart by a number, or else a crowd of them would fill a single lesson.
+    twins = texts.groupBy(texts.columns).count().selectExpr("*", "explode(sequence(1, count)) twin")
+    return (
+        twins.select("symbols", F.xxhash64(*texts.columns, "twin").alias("draw"))
+        .withColumn("lesson", F.pmod("draw", F.lit(max(n_lessons, 1))))
+        .withColumn("copy", F.expr(f"lesson DIV {_LESSONS_PER_COPY}"))
+    )
+
+
+def _spell_out(alphabet: Alphabet, batches: Batches) -> Batches:
     for batch in batches:
         for _, docs in open_blocks(batch):
-            tokens = Tokens.of(docs["text"].filter(docs["is_training"]))
-            trainer.learn(alphabet.symbols(tokens.words)[tokens.codes])
-            n_tokens += len(tokens.codes)
-    if n_tokens:
-        yield _copy_row(n_tokens, start.n_updates + trainer.n_updates, trainer.parameters)
+            training = docs.filter(docs["is_training"])
+            tokens = Tokens.of(training["text"])
+            symbols = binary_array(alphabet.symbols(tokens.words)[tokens.codes], tokens.offsets)
+            columns = {"doc_id": training["doc_id"], "symbols": symbols.cast(pa.binary())}
+            yield pa.record_batch(columns)
+
+
+def _train_copy(alphabet: Alphabet, shape: Shape, start: _Network, texts: pa.Table) -> pa.Table:
+    trainer = Trainer(start.parameters, shape, alphabet.end, start.n_updates)
+    texts = texts.sort_by([("lesson", "ascending"), ("draw", "ascending")])
+    data, offsets = flat_bytes(texts["symbols"])
+    for lesson in np.split(data, offsets[:-1][opens_run(texts["lesson"].to_numpy())][1:]):
+        trainer.learn(lesson.view(SYMBOL))
+    n_tokens, n_updates = len(data) // SYMBOL.itemsize, start.n_updates + trainer.n_updates
+    return pa.table(_copy_row(texts["copy"][0].as_py(), n_tokens, n_updates, trainer.parameters))
 
 
 def _average(batches: Batches) -> Batches:
@@ -105,18 +133,17 @@ def _average(batches: Batches) -> Batches:
             n_updates += row["n_tokens"] * row["n_updates"]
             parameters += np.float64(row["n_tokens"]) * np.frombuffer(row["parameters"], np.float32)
     if n_tokens:
-        yield _copy_row(n_tokens, n_updates / n_tokens, parameters / n_tokens)
+        yield _copy_row(0, n_tokens, n_updates / n_tokens, parameters / n_tokens)
 
 
-def _copy_row(n_tokens: int, n_updates: float, parameters: np.ndarray) -> pa.RecordBatch:
+def _copy_row(copy: int, n_tokens: int, n_updates: float, parameters: np.ndarray) -> pa.RecordBatch:
     packed = parameters.astype(np.float32).tobytes()
-    return pa.record_batch(
-        {"n_tokens": [n_tokens], "n_updates": [float(n_updates)], "parameters": [packed]}
-    )
+    row = {"copy": copy, "n_tokens": n_tokens, "n_updates": float(n_updates), "parameters": packed}
+    return pa.RecordBatch.from_pylist([row])
 
 
 def _score_block(
-    alphabet: Alphabet, parameters: np.ndarray, row: pa.Table, messages: pa.Table
+    alphabet: Alphabet, shape: Shape, parameters: np.ndarray, row: pa.Table, messages: pa.Table
 ) -> pa.Table:
     ((_, docs),) = open_blocks(row)
     tokens = Tokens.of(docs["text"])
@@ -125,7 +152,8 @@ def _score_block(
     def per_text(of_words: np.ndarray) -> np.ndarray:
         return np.add.reduceat(of_words[tokens.codes], tokens.offsets[:-1])
 
-    of_symbols = log_likelihoods(parameters, symbols[tokens.codes], tokens.offsets) / math.log(10)
+    of_symbols = log_likelihoods(parameters, symbols[tokens.codes], tokens.offsets, shape)
+    of_symbols /= math.log(10)
     unigram_mass = alphabet.n_tokens + alphabet.n_words + 1
     return pa.table(
         {

@@ -25,16 +25,13 @@ from reelkin.llm.blocks import (
     send,
 )
 from reelkin.llm.corpus import stage
-from reelkin.llm.gru import N_SYMBOLS
 from reelkin.llm.texts import split_words
 
-N_GROUPS = N_SYMBOLS // 2
-N_FREQUENT = N_SYMBOLS - N_GROUPS
-
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
 
-_MAX_FREQUENT_BYTES = 64
+SYMBOL = np.dtype("<u2")
+
 _SUMMARIES = -1
 _WORD = np.dtype([("code", "<i4"), ("count", "<i4"), ("n_bytes", "<i4")])
 _COUNT = np.dtype([("code", "<i4"), ("count", "<i8")])
@@ -78,7 +75,8 @@ class Alphabet(NamedTuple):
     def symbols(self, words: pa.LargeBinaryArray) -> np.ndarray:
         """The symbol of each word."""
         place = pc.index_in(words, self.frequent).fill_null(-1).to_numpy()
-        return self.numbering[np.where(place < 0, N_FREQUENT + _groups(words), place)]
+        n_frequent, n_groups = _halves(len(self.mass))
+        return self.numbering[np.where(place < 0, n_frequent + _groups(words, n_groups), place)]
 
     @property
     def end(self) -> int:
@@ -86,17 +84,20 @@ class Alphabet(NamedTuple):
         return int(self.numbering[0])
 
 
-def count_words(blocks: Blocks) -> tuple[DataFrame, Alphabet]:
+def count_words(blocks: Blocks, n_symbols: int) -> tuple[DataFrame, Alphabet]:
     """Count the tokens of all rows with ``is_training``; ``counts_of`` reads a block's messages."""
+    if not 4 <= n_symbols <= np.iinfo(SYMBOL).max:
+        raise ValueError("An alphabet has at least 4 symbols, and no more than fit in 16 bits.")
     words = map_batches(blocks.rows, partial(_send_words, blocks.n_buckets), MESSAGE_SCHEMA)
-    messages = stage(map_groups(words, ADDRESS, _total_words, MESSAGE_SCHEMA), "none")
+    totals = map_groups(words, ADDRESS, partial(_total_words, n_symbols), MESSAGE_SCHEMA)
+    messages = stage(totals, "none")
     is_summary = F.col("address") == _SUMMARIES
     summaries = map_batches(
         messages.where(is_summary),
         _read_summaries,
         "group bigint, count bigint, n_words bigint, word binary",
     )
-    return messages.where(~is_summary), _alphabet(stage(summaries))
+    return messages.where(~is_summary), _alphabet(stage(summaries), n_symbols)
 
 
 def counts_of(tokens: Tokens, messages: pa.Table) -> np.ndarray:
@@ -107,12 +108,18 @@ def counts_of(tokens: Tokens, messages: pa.Table) -> np.ndarray:
     return counts
 
 
-def _groups(words: pa.Array) -> np.ndarray:
+def _halves(n_symbols: int) -> tuple[int, int]:
+    """How many symbols stand for frequent words, and how many for groups, which come in pairs."""
+    n_groups = n_symbols // 4 * 2
+    return n_symbols - n_groups, n_groups
+
+
+def _groups(words: pa.Array, n_groups: int) -> np.ndarray:
     """Words are grouped by their first three bytes, and by whether they end in punctuation."""
     data, offsets = flat_bytes(words)
     stems = hash_slices(data, offsets[:-1], np.minimum(offsets[:-1] + 3, offsets[1:]))
     closes = np.isin(np.append(data, np.uint8(0))[offsets[1:] - 1], list(b".,;:!?"))
-    return (stems % (N_GROUPS // 2)).astype(np.int64) * 2 + (closes & (np.diff(offsets) > 0))
+    return (stems % (n_groups // 2)).astype(np.int64) * 2 + (closes & (np.diff(offsets) > 0))
 
 
 def _send_words(n_buckets: int, batches: Batches) -> Batches:
@@ -126,7 +133,7 @@ def _send_words(n_buckets: int, batches: Batches) -> Batches:
             yield from send(address, buckets, records, tokens.words).to_batches()
 
 
-def _total_words(messages: pa.Table) -> pa.Table:
+def _total_words(n_symbols: int, messages: pa.Table) -> pa.Table:
     """Answer each block, and sum up the bucket: its groups' totals and its most frequent words."""
     bucket = messages["address"][0].as_py()
     records, senders, strings = receive(messages, _WORD)
@@ -135,17 +142,19 @@ def _total_words(messages: pa.Table) -> pa.Table:
     counts = np.bincount(word, records["count"]).astype(np.int64)
     replies = records_of(_COUNT, code=records["code"], count=counts[word])
 
-    groups, lengths = _groups(words), pc.binary_length(words).to_numpy()
-    eligible = np.flatnonzero((counts > 0) & (lengths <= _MAX_FREQUENT_BYTES))
-    frequent = eligible[np.lexsort((-counts[eligible], lengths[eligible] > 0))[:N_FREQUENT]]
+    n_frequent, n_groups = _halves(n_symbols)
+    groups, lengths = _groups(words, n_groups), pc.binary_length(words).to_numpy()
+    merits = pa.table([lengths > 0, -counts, lengths, words], ["is_word", "rarity", "size", "word"])
+    leading = pc.bottom_k_unstable(merits, n_frequent, merits.column_names).to_numpy()
+    frequent = leading[counts[leading] > 0]
     totals = records_of(
         _SUMMARY,
-        group=np.arange(N_GROUPS),
-        count=np.bincount(groups, counts, N_GROUPS),
-        n_words=np.bincount(groups[counts > 0], minlength=N_GROUPS),
+        group=np.arange(n_groups),
+        count=np.bincount(groups, counts, n_groups),
+        n_words=np.bincount(groups[counts > 0], minlength=n_groups),
     )
     summary = np.concatenate([records_of(_SUMMARY, group=-1, count=counts[frequent]), totals])
-    named = pa.concat_arrays([words.take(frequent), pa.nulls(N_GROUPS, words.type)])
+    named = pa.concat_arrays([words.take(frequent), pa.nulls(n_groups, words.type)])
     to_summaries = send(bucket, np.full(len(summary), _SUMMARIES), summary, named)
     return pa.concat_tables([send(bucket, senders, replies), to_summaries])
 
@@ -157,18 +166,19 @@ def _read_summaries(batches: Batches) -> Batches:
         yield pa.record_batch({**numbers, "word": words.cast(pa.binary())})
 
 
-def _alphabet(summaries: DataFrame) -> Alphabet:
+def _alphabet(summaries: DataFrame, n_symbols: int) -> Alphabet:
+    n_frequent, n_groups = _halves(n_symbols)
     totals = summaries.where("group >= 0").groupBy("group").sum("count", "n_words").collect()
-    end_first = [F.length("word") > 0, F.desc("count"), "word"]
-    leading = summaries.where("group < 0").orderBy(*end_first).limit(N_FREQUENT).collect()
+    end_first = [F.length("word") > 0, F.desc("count"), F.length("word"), "word"]
+    leading = summaries.where("group < 0").orderBy(*end_first).limit(n_frequent).collect()
     frequent = pa.array([bytes(row.word) for row in leading] or [END], pa.large_binary())
 
-    mass = np.ones(N_SYMBOLS, dtype=np.int64)
+    mass = np.ones(n_symbols, dtype=np.int64)
     for group, count, n_words in totals:
-        mass[N_FREQUENT + group] += count + n_words
-    for place, (row, group) in enumerate(zip(leading, _groups(frequent))):
+        mass[n_frequent + group] += count + n_words
+    for place, (row, group) in enumerate(zip(leading, _groups(frequent, n_groups))):
         mass[place] = row["count"] + 1
-        mass[N_FREQUENT + group] -= mass[place]
+        mass[n_frequent + group] -= mass[place]
     order = np.argsort(-mass, kind="stable")
     n_tokens, n_words = (sum(row[column] for row in totals) for column in (1, 2))
-    return Alphabet(frequent, np.argsort(order).astype(np.int16), mass[order], n_tokens, n_words)
+    return Alphabet(frequent, np.argsort(order).astype(SYMBOL), mass[order], n_tokens, n_words)

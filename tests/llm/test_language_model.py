@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -11,24 +12,27 @@ from pyspark.sql import functions as F
 
 from reelkin.llm import gru
 from reelkin.llm.language_model import score_documents
+from reelkin.llm.queries import language_model_scores
+from tests.helpers import as_dict, started_together
 from tests.llm.corpora import ODD_ROWS, documents, prose, unordered
 
 END = 5
+SHAPE = gru.Shape()
 
 
 @pytest.fixture(scope="module")
 def parameters():
-    start = gru.initial_parameters(np.ones(gru.N_SYMBOLS))
+    start = gru.initial_parameters(np.ones(SHAPE.n_symbols))
     return start + np.random.default_rng(0).normal(0, 0.3, len(start))
 
 
 def step_by_step(parameters: np.ndarray, symbols: list[int]) -> float:
-    weights, state, total = gru.Weights.of(parameters), np.zeros(gru.HIDDEN), 0.0
+    weights, state, total = gru.Weights.of(parameters), np.zeros(SHAPE.hidden), 0.0
     for previous, symbol in zip([END, *symbols], symbols):
         drive, echo = weights.inputs[:, previous], state @ weights.recurrent
         update, reset = 1 / (1 + np.exp(-drive[:2] - echo[:2]))
         state = (1 - update) * state + update * np.tanh(drive[2] + reset * echo[2])
-        group, member = divmod(symbol, gru.CLASS_SIZE)
+        group, member = divmod(symbol, SHAPE.class_size)
         of_classes = np.exp(weights.classes @ state + weights.class_bias[:, 0])
         of_members = np.exp(weights.members[group] @ state + weights.member_bias[group, :, 0])
         total += math.log(of_classes[group] / of_classes.sum())
@@ -39,7 +43,7 @@ def step_by_step(parameters: np.ndarray, symbols: list[int]) -> float:
 def test_the_state_is_carried_across_windows(parameters, monkeypatch):
     monkeypatch.setattr(gru, "_SCORED_PER_WINDOW", 16)
     chance = random.Random(0)
-    docs = [[*chance.choices(range(6, gru.N_SYMBOLS), k=n), END] for n in (3, 0, 200, 40, 40)]
+    docs = [[*chance.choices(range(6, SHAPE.n_symbols), k=n), END] for n in (3, 0, 200, 40, 40)]
     offsets = np.cumsum([0, *map(len, docs)])
     totals = gru.log_likelihoods(parameters, np.concatenate(docs), offsets)
     assert totals == pytest.approx([step_by_step(parameters, doc) for doc in docs])
@@ -48,7 +52,7 @@ def test_the_state_is_carried_across_windows(parameters, monkeypatch):
 def test_the_gradient_matches_finite_differences(parameters):
     chance = np.random.default_rng(1)
     inputs, targets = chance.choice([END, 7, 40, 41, 900], (2, 6, 4))
-    window = (inputs, targets, chance.normal(size=(4, gru.HIDDEN)), END)
+    window = (inputs, targets, chance.normal(size=(4, SHAPE.hidden)), END)
     gradient = gru.window_gradient(parameters, *window)[1]
     for part in range(len(gru.Weights._fields)):
         nudge = np.zeros_like(parameters)
@@ -98,3 +102,30 @@ def test_nothing_to_learn_from(spark, rows):
     found = sorted(score_documents(documents(spark, rows), F.lit(False)).collect())
     assert [row[:6] for row in found] == [(1, True, 1, 0, 0, 0), (2, True, 3, 0, 0, 0)][: len(rows)]
     assert all(-math.inf < row.score < 0 for row in found)
+
+
+def test_scores_do_not_follow_the_partitioning(spark):
+    rows = [(n, prose(n, 40 + n)) for n in range(200)] + [(7, "twice")] * 2 + [(200, "x" * 99)]
+
+    def scores(n_partitions: int) -> list[float]:
+        found = score_documents(documents(spark, rows, n_partitions), F.lit(True), 15_000)
+        return [row.score for row in sorted(found.collect())]
+
+    with started_together(scores, [1, 4, 64]) as running:
+        one, *others = (future.result() for future in running.values())
+    assert others == [pytest.approx(one, rel=1e-6)] * 2
+
+
+def test_the_probabilities_of_all_short_texts_add_up_to_less_than_one(spark):
+    words = ["a", "b", "c", "ab", "unseen"]
+    texts = ["", *words, *(f"{first} {second}" for first in words for second in words)]
+    training = [(-1 - n, ["a", "a b", "c ab", ""][n % 4]) for n in range(4_000)]
+    docs, tiny = documents(spark, [*enumerate(texts), *training]), gru.Shape(2, 3, 4)
+    found = score_documents(docs, F.col("doc_id") < 0, shape=tiny).where("held_out").collect()
+    assert 0.5 < sum(10**row.score for row in found) <= 1
+
+
+def test_the_query_holds_out_a_seventh_by_checksum(spark, data_dir):
+    held_out = as_dict(language_model_scores(spark, data_dir)["doc_id", "held_out"], 1)
+    assert held_out == {doc_id: zlib.crc32(b"%d" % doc_id) % 7 == 2 for doc_id in held_out}
+    assert any(held_out.values())
