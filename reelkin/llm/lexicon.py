@@ -11,7 +11,6 @@ from reelkin.llm.corpus import stage
 from reelkin.sources.workspace import scratch_scope
 
 MAX_LABELLED_IDS = 10_000
-MAX_WORDS = 2_000
 
 _SHINGLE_WORDS = 5
 _MIN_TEXTS = 3
@@ -25,12 +24,12 @@ def mine_abusive_words(
     labels: DataFrame,
     known: tuple[str, ...] = (),
     max_ids: int = MAX_LABELLED_IDS,
-    max_words: int = MAX_WORDS,
 ) -> tuple[str, ...]:
-    """The ``max_words`` words at most that are far more common in toxic texts than in others.
+    """All words that are far more common in toxic texts than in others.
 
     ``labels`` has doc_id and ``toxic`` (0 or 1); at most ``max_ids`` of its ids, chosen by hash,
-    are used. Words are ranked by Dunning's log-likelihood ratio, and ties by spelling.
+    are used, which bounds the list. Words are ranked by Dunning's log-likelihood ratio, and ties by
+    spelling.
 
     Texts with a ``known`` word are explained already and take no part; nor do null ids, null labels
     and texts without words. An id with both labels is toxic. Copies count once, as do most near
@@ -51,7 +50,7 @@ def mine_abusive_words(
         surprise = _deviance(counts.toxic, rate * n_toxic) + _deviance(counts.other, rate * n_other)
         is_lifted = counts.toxic / n_toxic > _MIN_LIFT * counts.other / n_other
         found = counts.where((counts.toxic >= _MIN_TEXTS) & is_lifted & (surprise > _MIN_SURPRISE))
-        return tuple(row.word for row in found.orderBy(surprise.desc(), "word").take(max_words))
+        return tuple(row.word for row in found.orderBy(surprise.desc(), "word").collect())
 
 
 def _distinct_examples(

@@ -28,6 +28,7 @@ from reelkin.llm.quality_signals import (
     WordLists,
     hashed_features,
     measure,
+    spoiled_versions,
     votes,
 )
 from reelkin.llm.texts import bounded_batches, split_words
@@ -36,6 +37,7 @@ ASPECTS = tuple(LABELLERS)
 MAX_TRAINING_TEXTS = 10_000
 MIN_SCORE = 0.5
 
+_SPOILED_ONE_IN = 32
 _PENALTY = 0.1
 _NEWTON_STEPS = 10
 _STEP_LENGTHS = 0.5 ** np.arange(6)
@@ -61,6 +63,8 @@ def fit_quality_model(
     With ``labels`` (doc_id, toxic), abuse that uses none of the ``insults`` is recognised too, by
     the words that ``mine_abusive_words`` finds among at most ``max_texts`` labelled ids.
 
+    One sampled text in 32 is also added in four spoiled versions, for faults that are rare.
+
     Only those words, the counts of the distinct vote patterns and the sample's features are
     collected. An empty corpus gives a model that scores everything 0.5.
     """
@@ -76,8 +80,9 @@ def fit_quality_model(
         label_models[aspect] = fit_label_model(patterns, np.array([row.n for row in rows]))
 
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    is_spoiled = F.hash("text") % _SPOILED_ONE_IN == 0
     examples = map_batches(
-        sample_texts(docs, max_texts).repartition(n_cores),
+        sample_texts(docs, max_texts).repartition(n_cores).withColumn("is_spoiled", is_spoiled),
         partial(_label, label_models, lists),
         "features binary, labels array<double>",
     ).toArrow()
@@ -144,7 +149,10 @@ def _vote(lists: WordLists, batches: Batches) -> Batches:
 
 def _label(models: dict[str, LabelModel], lists: WordLists, batches: Batches) -> Batches:
     for batch in bounded_batches(batches):
-        words = split_words(batch["text"])
+        texts = batch["text"].cast(pa.binary())
+        chosen = texts.filter(batch["is_spoiled"]).to_pylist()
+        spoiled = [version for text in chosen for version in spoiled_versions(text)]
+        words = split_words(pa.concat_arrays([texts, pa.array(spoiled, pa.binary())]))
         measures = measure(words, lists)
         labels = [models[aspect].posterior(votes(measures, aspect)) for aspect in ASPECTS]
         features = hashed_features(words, measures).astype("<f2")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelkin.llm.arrays import hash_grams, hash_slices, mix, opens_run, owners
+from reelkin.llm.arrays import hash_grams, hash_slices, mix, opens_run, owners, ranges
 from reelkin.llm.texts import Words, split_words
 
 N_FEATURES = 1024
@@ -34,6 +34,15 @@ _KIND[list(string.whitespace.encode())] = _SPACE
 # The shares of word shapes are pulled towards zero by this many words: a few words prove little.
 _SHRINKAGE_WORDS = 30
 
+# A text without blanks is judged by its characters: a long word counts as several pieces, and is
+# searched for stretches that repeat.
+_PIECE_BYTES = 16
+_STRETCH_BYTES = 32
+
+# Random letters are nearly equally frequent. Languages stay well below this share of that evenness.
+_NATURAL_EVENNESS = 0.8
+_ALPHABET = len(string.ascii_lowercase)
+
 _SHARE_STEPS = np.array([0.001, 0.002, 0.005, 0.01, 0.015, 0.02, *np.arange(1, 20) / 20])
 _COUNT_STEPS = np.array([0, 1, 2, 3, 5, 7, 11, 15, 31])
 
@@ -46,9 +55,10 @@ class WordLists(NamedTuple):
 
 
 class Measures(NamedTuple):
-    """One value per text: three counts, and then shares of its bytes, words or word triples."""
+    """One value per text: four counts, and then shares, mostly of bytes, words or word triples."""
 
     n_words: np.ndarray
+    n_pieces: np.ndarray
     n_insults: np.ndarray
     n_distinct_suspects: np.ndarray
     symbols: np.ndarray
@@ -59,6 +69,8 @@ class Measures(NamedTuple):
     stutters: np.ndarray
     repeated_words: np.ndarray
     repeated_triples: np.ndarray
+    repeated_stretches: np.ndarray
+    gibberish: np.ndarray
     insults: np.ndarray
     suspects: np.ndarray
 
@@ -74,6 +86,10 @@ def _reject(condition: np.ndarray) -> np.ndarray:
     return -condition.astype(np.int8)
 
 
+def _is_spelled(m: Measures) -> np.ndarray:
+    return (m.digits < 0.5) & (m.repeated_stretches < 0.3) & (m.gibberish < 0.25)
+
+
 LABELLERS: dict[str, dict[str, Labeller]] = {
     "quality": {
         "plain prose": lambda m: _accept(
@@ -81,17 +97,20 @@ LABELLERS: dict[str, dict[str, Labeller]] = {
             & (m.capitals < 0.3)
             & (m.repeated_triples < 0.3)
             & (m.stutters < 0.2)
+            & _is_spelled(m)
         ),
         "varied words": lambda m: _accept(
-            (m.repeated_words < 0.4) & (m.marked_words < 0.1) & (m.digits < 0.3)
+            (m.repeated_words < 0.4) & (m.marked_words < 0.1) & (m.digits < 0.3) & _is_spelled(m)
         ),
-        "many symbols": lambda m: _reject((m.symbols > 0.05) & (m.n_words > 11)),
-        "decorated words": lambda m: _reject((m.marked_words > 0.25) & (m.n_words > 3)),
-        "menu or list": lambda m: _reject((m.bare_symbols > 0.2) & (m.n_words > 3)),
-        "shouting": lambda m: _reject((m.capitals > 0.4) & (m.n_words > 3)),
-        "few letters": lambda m: _reject((m.symbols + m.digits > 0.5) & (m.n_words > 11)),
-        "stuttering": lambda m: _reject((m.stutters > 0.25) & (m.n_words > 5)),
+        "many symbols": lambda m: _reject((m.symbols > 0.05) & (m.n_pieces > 11)),
+        "decorated words": lambda m: _reject((m.marked_words > 0.25) & (m.n_pieces > 3)),
+        "menu or list": lambda m: _reject((m.bare_symbols > 0.2) & (m.n_pieces > 3)),
+        "shouting": lambda m: _reject((m.capitals > 0.4) & (m.n_pieces > 3)),
+        "few letters": lambda m: _reject((m.symbols + m.digits > 0.5) & (m.n_pieces > 11)),
+        "stuttering": lambda m: _reject((m.stutters > 0.25) & (m.n_pieces > 5)),
         "repeated phrases": lambda m: _reject(m.repeated_triples > 0.4),
+        "droning": lambda m: _reject(m.repeated_stretches >= 0.3),
+        "random letters": lambda m: _reject(m.gibberish >= 0.25),
         "few distinct words": lambda m: _reject(
             (m.repeated_words > 0.45) & (m.repeated_triples + m.stutters > 0.3)
         ),
@@ -133,8 +152,10 @@ def measure(words: Words, lists: WordLists) -> Measures:
     spellings = _spellings(words, last_kinds >= _PUNCTUATION)
     is_insult, is_suspect = (_is_listed(spellings, listed) for listed in lists)
     distinct_suspects = np.unique(keyed(spellings)[is_suspect])
+    further_pieces = (words.ends - words.starts - 1) // _PIECE_BYTES
     return Measures(
         n_words=n_words,
+        n_pieces=n_words + np.bincount(doc, further_pieces, len(n_words)),
         n_insults=count(is_insult),
         n_distinct_suspects=np.bincount(distinct_suspects >> 40, minlength=len(n_words)),
         symbols=share(kinds == _SYMBOL, byte_offsets),
@@ -145,6 +166,8 @@ def measure(words: Words, lists: WordLists) -> Measures:
         stutters=share(~opens_run(keyed(hashes))),
         repeated_words=share(~opens_run(np.sort(keyed(hashes)))),
         repeated_triples=share(~opens_run(np.sort(keyed(triples)))),
+        repeated_stretches=_repeated_bytes(words, doc) / np.maximum(np.diff(byte_offsets), 1),
+        gibberish=_gibberish(words.data, byte_offsets),
         insults=share(is_insult),
         suspects=share(is_suspect),
     )
@@ -177,6 +200,39 @@ def hashed_features(words: Words, measures: Measures) -> np.ndarray:
     return features
 
 
+def spoiled_versions(text: bytes) -> list[bytes]:
+    """A text as digits, as a drone, in random letters and without its blanks.
+
+    Labelled like any other text, these show the scorer faults that its sample may lack.
+    """
+    data = np.frombuffer(text, np.uint8)
+    noise = np.random.default_rng(len(text)).integers(0, _ALPHABET, len(text), dtype=np.uint8)
+    scrambled = np.where(_KIND[data] == _SPACE, data, noise + ord("a"))
+    drone = np.resize(noise[: 1 + len(text) % 4] + ord("a"), len(text))
+    return [bytes(noise % 10 + ord("0")), bytes(drone), bytes(scrambled), b"".join(text.split())]
+
+
+def _repeated_bytes(words: Words, doc: np.ndarray) -> np.ndarray:
+    """Per text, the bytes in those stretches of long words that occurred before in the text."""
+    n_stretches = (words.ends - words.starts) // _STRETCH_BYTES
+    long = np.flatnonzero(n_stretches)
+    word = long[owners(n_stretches[long])]
+    starts = words.starts[word] + _STRETCH_BYTES * ranges(0, n_stretches[long])
+    hashes = hash_slices(words.data, starts, starts + _STRETCH_BYTES)
+    keys = np.sort(doc[word] << 40 | (hashes >> np.uint64(24)).astype(np.int64))
+    repeats = np.bincount(keys[~opens_run(keys)] >> 40, minlength=len(words.offsets) - 1)
+    return _STRETCH_BYTES * repeats
+
+
+def _gibberish(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, from 0 for letters as uneven as a language's to 1 for equally frequent ones."""
+    letters = np.minimum((data | 0x20) - np.uint8(ord("a")), _ALPHABET)
+    texts = (letters[start:end] for start, end in itertools.pairwise(offsets))
+    counts = np.array([np.bincount(text, minlength=_ALPHABET)[:_ALPHABET] for text in texts], float)
+    evenness = counts.sum(axis=1) ** 2 / np.maximum(_ALPHABET * (counts**2).sum(axis=1), 1)
+    return np.maximum(evenness - _NATURAL_EVENNESS, 0) / (1 - _NATURAL_EVENNESS)
+
+
 def _spellings(words: Words, has_mark: np.ndarray | bool = False) -> np.ndarray:
     """A hash of each word that ignores letter case and one closing mark."""
     case_bit = np.uint8(0x20)

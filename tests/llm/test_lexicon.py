@@ -25,7 +25,7 @@ def test_only_words_that_mark_many_different_toxic_texts_are_found(spark):
     docs, labels = documents(spark, rows + copies), labels_of(spark, labelled * 2)
 
     assert mine_abusive_words(docs, labels, ("idiot",)) == ("zorp", "blarg", "grônk")
-    assert mine_abusive_words(docs, labels, max_words=4) == ("zorp", "blarg", "grônk", "idiot")
+    assert mine_abusive_words(docs, labels) == ("zorp", "blarg", "grônk", "idiot", "quux")
     assert mine_abusive_words(docs, labels, max_ids=2) == ()
 
 

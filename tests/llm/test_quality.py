@@ -1,11 +1,19 @@
 """The label model, and the classifier against labels that it has never seen."""
 
+import random
+import re
+import string
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelkin.llm.corpus import read_corpus_table
 from reelkin.llm.label_model import fit_label_model
 from reelkin.llm.quality import drop_rejected, fit_quality_model, score_quality
+from reelkin.llm.quality_signals import WordLists, measure
+from reelkin.llm.texts import split_words
 from tests.llm.corpora import ODD_ROWS, documents, prose, unordered
 
 
@@ -71,6 +79,50 @@ def test_odd_rows(spark, model):
     assert unordered(kept.collect()) == unordered(documents(spark, good).collect())
 
 
+def test_texts_without_blanks_are_judged_by_their_characters(spark, model):
+    # All of these are made up for the test.
+    chance = random.Random(0)
+
+    def drawn(symbols: str, n: int) -> str:
+        return "".join(chance.choices(symbols, k=n))
+
+    junk = [drawn(string.digits, 5_000), "7" * 5_000, "a" * 5_000, "spam" * 1_000]
+    junk += [" ".join(drawn(string.ascii_lowercase, 2 + n % 7) for n in range(300))]
+    ideographs = "".join(map(chr, range(0x4E00, 0x5200)))
+    fine = ["。".join(drawn(ideographs, 20) for _ in range(80)), prose(1, 700).replace(" ", "")]
+
+    kept = drop_rejected(score_quality(documents(spark, list(enumerate(junk + fine))), model))
+
+    assert sorted(row.doc_id for row in kept.collect()) == [5, 6]
+
+
+def test_the_measures_are_those_of_plain_python():
+    texts = [prose(1, 300, 40), "Buy NOW now now | 50% off $$$", "xy" * 99, "Idiot, idiot. no", ""]
+    texts += [string.ascii_letters, "é漢 " * 9]
+    measures = measure(split_words(pa.array(texts)), WordLists())._asdict()
+    for place, data in enumerate(text.encode() for text in texts):
+        words = data.split()
+        n_words, n_bytes = max(len(words), 1), max(len(data), 1)
+        triples = [tuple(words[start : start + 3]) for start in range(len(words) - 2)]
+        stretches = [w[at : at + 32] for w in words for at in range(0, len(w) - 31, 32)]
+        letters = Counter(re.findall(b"[a-z]", data.lower())).values()
+        evenness = sum(letters) ** 2 / max(26 * sum(n * n for n in letters), 1)
+        expected = {
+            "n_words": len(words),
+            "n_pieces": sum(-(-len(word) // 16) for word in words),
+            "n_insults": data.lower().count(b"idiot"),
+            "capitals": len(re.findall(b"[A-Z]", data)) / n_bytes,
+            "digits": len(re.findall(b"[0-9]", data)) / n_bytes,
+            "symbols": len(re.findall(b"[|%$]", data)) / n_bytes,
+            "stutters": sum(a == b for a, b in zip(words, words[1:])) / n_words,
+            "repeated_words": (len(words) - len(set(words))) / n_words,
+            "repeated_triples": (len(triples) - len(set(triples))) / n_words,
+            "repeated_stretches": 32 * (len(stretches) - len(set(stretches))) / n_bytes,
+            "gibberish": max(evenness - 0.8, 0) / 0.2,
+        }
+        assert {name: measures[name][place] for name in expected} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no documents", "no text"])
 def test_nothing_to_learn_from(spark, rows):
     docs = documents(spark, rows)
