@@ -4,6 +4,7 @@ Positions count code points from 0, and an end is exclusive. The time taken is c
 the length of the text, however many matches it has.
 """
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -32,7 +33,7 @@ def locate(text: Column, pattern: str, context: int = 0) -> Column:
             )
 
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return F.transform(running(steps, lambda left, right: left + right), described)
+        return F.transform(running(steps, operator.add), described)
 
     def located(matches: Column) -> Column:
         found = let(F.split(text, pattern), lambda gaps: placed(matches, gaps))
