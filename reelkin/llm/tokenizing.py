@@ -1,6 +1,8 @@
 """Turning texts into token ids inside Spark tasks."""
 
+import json
 import os
+import re
 from itertools import batched, chain
 from pathlib import Path
 
@@ -20,12 +22,21 @@ _CALLS_PER_BATCH = 64
 # Chunks that start with a blank are encoded many at a time, with this word after each.
 _DIVIDER = " 0"
 
-# A tokenizer is only given chunks if that leaves its ids for this text unchanged.
-_PROBE = "It's 12.5,  said A. B,c.\nNext\n\nline (été), end... x\t y"
-
-# Bytes that start a character which cannot be white space in any script.
+# The parts of a definition that are known never to reach across the cuts of ``_chunk_bounds``.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLIT = {"pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_BYTE_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_NORMALIZERS_OF_WORDS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_TAG = re.compile("<[A-Za-z_|/]+>")
+
+# Bytes that start a character which cannot be white space in any script, nor open an added token.
 _SOLID = np.zeros(256, dtype=bool)
 _SOLID[0x21:0x7F] = _SOLID[0xC3:0xE1] = _SOLID[0xE4:] = True
+_SOLID[ord("<")] = False
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,7 +48,8 @@ class DocumentEncoder:
     """A ``tokenizers`` definition, read once and sent to the tasks, and the id that ends a text.
 
     Texts are cut where a word-level BPE cannot merge, and each distinct chunk is encoded once.
-    The ids are those of the whole text, at a fraction of the cost.
+    The ids are those of the whole text, at a fraction of the cost. A definition for which that is
+    not certain is given whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
@@ -46,7 +58,7 @@ class DocumentEncoder:
         self.end_id = end_id
         self.n_ids = max(*tokenizer.get_vocab().values(), end_id) + 1
         self.dtype = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
-        self._by_chunk = _allows_chunks(tokenizer)
+        self._by_chunk = _allows_chunks(json.loads(tokenizer.to_str()))
         # A Python worker loads a broadcast once, so what it adds here serves its later tasks too.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
@@ -150,8 +162,24 @@ def _chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _allows_chunks(tokenizer: Tokenizer) -> bool:
-    data, offsets = flat_bytes(pa.array([_PROBE]))
-    chunks = _decoded(binary_array(data, _chunk_bounds(data, offsets)))
-    whole, *parts = tokenizer.encode_batch([_PROBE, *chunks], add_special_tokens=False)
-    return whole.ids == [token_id for part in parts for token_id in part.ids]
+def _allows_chunks(definition: dict) -> bool:
+    """Whether a tokenizer is a plain BPE that splits words in one of two well-known ways."""
+
+    def steps(part: dict | None, listed_as: str) -> list[dict]:
+        return part.get(listed_as, [part]) if part else []
+
+    def has(step: dict, settings: dict) -> bool:
+        return all(step.get(name) == value for name, value in settings.items())
+
+    normalizers = steps(definition["normalizer"], "normalizers")
+    splits = steps(definition["pre_tokenizer"], "pretokenizers")
+    known_splits = [_WORD_SPLIT, {"type": "ByteLevel"}] if normalizers else [_BYTE_SPLIT]
+    standing_alone = dict.fromkeys(["lstrip", "rstrip", "single_word"], False)
+    return (
+        has(definition["model"], {"type": "BPE", "dropout": None})
+        and all(step in _NORMALIZERS_OF_WORDS for step in normalizers)
+        and len(splits) == len(known_splits)
+        and all(map(has, splits, known_splits))
+        and all(has(token, standing_alone) for token in definition["added_tokens"])
+        and all(_TAG.fullmatch(token["content"]) for token in definition["added_tokens"])
+    )
