@@ -23,6 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop junk, abusive documents, and those whose text is null or blank.
 
     If the folder has ``labels``, they teach the classifier the corpus's own words of abuse.
+    Repeated rows stay or go together.
     """
     model = fit_quality_model(docs, read_labels(spark, sf_dir))
     return drop_rejected(score_quality(docs, model))
@@ -34,7 +35,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Null texts stay."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null texts stay, and repeated rows stay or go together.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(find_contamination(docs, benchmark))
 
@@ -45,7 +49,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place. A null text is the end id alone."""
+    """One row per piece, with its token ids and its place.
+
+    A null text is the end id alone, and every copy of a repeated row is packed.
+    """
     encoder = DocumentEncoder(spark, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return pack_pieces(cut_pieces(docs, encoder))
 
