@@ -3,10 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelkin.columns import WEIGHT_KEY
 from reelkin.jobs.inputs import read_neighbor_model
 from reelkin.operators.grouping import has_large_group
-from reelkin.operators.joins import LONG_LIST, join_shared
+from reelkin.operators.joins import LONG_LIST
 from reelkin.operators.prediction import estimate, raters
 from reelkin.operators.presets import Rule
 from reelkin.session import concurrently
@@ -14,40 +16,70 @@ from reelkin.sources.buckets import BucketedTable
 from reelkin.sources.workspace import materialize, scratch_path
 
 _USER = ["user_id"]
+_MOVIE = ["movie_id"]
 _RATER = ["neighbor_id", "movie_id"]
 
 
 class FrozenModel:
     """Means, weights and ratings, measured and bucketed once; a batch reads only its part.
 
-    Ratings are looked up by neighbour and movie, so asking about a hit does not read its raters.
+    A pair lists its user's neighbours and looks their ratings up, so asking about a hit does not
+    read its raters. If the user has very many neighbours and the movie has fewer raters, it lists
+    those and looks their weights up. The tables for that are written only if there is such a user.
     """
 
     def __init__(self, spark: SparkSession, ratings_path: str, weights_path: str, rule: Rule):
         matrix, weights = read_neighbor_model(spark, ratings_path, weights_path, rule)
-        means = matrix.users.select("user_id", "user_mean")
-        keyed = ((means, _USER), (weights, _USER), (raters(matrix), _RATER))
-        self._has_busy_user, self._means, self._weights, self._ratings = concurrently(
+        means, ratings = matrix.users.select("user_id", "user_mean"), raters(matrix)
+        self._has_busy_user, self._means, self._neighbors, self._ratings = concurrently(
             spark,
             partial(has_large_group, weights, _USER, LONG_LIST),
-            *(partial(BucketedTable.write, rows, scratch_path(spark), key) for rows, key in keyed),
+            partial(_bucketed, means, _USER),
+            partial(_bucketed, weights, _USER),
+            partial(_bucketed, ratings, _RATER),
         )
+        if self._has_busy_user:
+            counted = weights.groupBy(_USER).agg(F.count("*").alias("n_listed"))
+            busy = materialize(counted.where(F.col("n_listed") > LONG_LIST))
+            audiences = ratings.groupBy(_MOVIE).agg(F.count("*").alias("n_raters"))
+            self._busy, self._audiences, self._raters, self._weights = concurrently(
+                spark,
+                partial(_bucketed, busy, _USER),
+                partial(_bucketed, audiences, _MOVIE),
+                partial(_bucketed, ratings, _MOVIE),
+                partial(_bucketed, weights.join(busy, _USER, "left_semi"), WEIGHT_KEY),
+            )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Predictions for those of the stored, distinct pairs whose user has ratings."""
         targets, terms = concurrently(
-            pairs.sparkSession,
-            lambda: pairs.join(self._means.near(pairs), _USER),
-            partial(self._terms, pairs),
+            pairs.sparkSession, partial(_look_up, pairs, self._means), partial(self._terms, pairs)
         )
         return estimate(targets, terms)
 
     def _terms(self, pairs: DataFrame) -> DataFrame:
-        weights = self._weights.near(pairs)
-        if self._has_busy_user:
-            weights = materialize(weights.join(pairs, _USER, "left_semi"))
-            if has_large_group(weights, _USER, LONG_LIST):
-                everyone = self._ratings.read()
-                return join_shared(pairs, weights, everyone, "neighbor_id", any_long=True)
-        asked = materialize(pairs.join(weights, _USER))
-        return asked.join(self._ratings.near(asked), _RATER)
+        if not self._has_busy_user:
+            return _walk(pairs, self._neighbors, self._ratings)
+        sized = materialize(
+            pairs.join(self._busy.near(pairs), _USER, "left")
+            .join(self._audiences.near(pairs), _MOVIE)
+            .select(*pairs.columns, F.expr("(n_raters < n_listed) IS TRUE AS by_raters"))
+        )
+        by_neighbors, by_raters = concurrently(
+            pairs.sparkSession,
+            partial(_walk, sized.where("NOT by_raters"), self._neighbors, self._ratings),
+            partial(_walk, sized.where("by_raters"), self._raters, self._weights),
+        )
+        return by_neighbors.unionByName(by_raters).drop("by_raters")
+
+
+def _bucketed(rows: DataFrame, keys: list[str]) -> BucketedTable:
+    return BucketedTable.write(rows, scratch_path(rows.sparkSession), keys)
+
+
+def _look_up(wanted: DataFrame, table: BucketedTable) -> DataFrame:
+    return wanted.join(table.near(wanted), list(table.keys))
+
+
+def _walk(pairs: DataFrame, listed: BucketedTable, looked_up: BucketedTable) -> DataFrame:
+    return _look_up(materialize(_look_up(pairs, listed)), looked_up)

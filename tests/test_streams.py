@@ -15,8 +15,15 @@ from reelkin.operators.presets import Rule
 from reelkin.plans import streams_sql
 from reelkin.plans.common import paths, table
 from reelkin.sources import versions
+from reelkin.sources.buckets import BucketedTable
 from reelkin.sources.loaders import QUARANTINE_SCHEMA
-from reelkin.sources.tables import FEED_SCHEMA, RATINGS_SCHEMA, TABLE_SCHEMAS
+from reelkin.sources.tables import (
+    FEED_SCHEMA,
+    PAIRS_SCHEMA,
+    RATINGS_SCHEMA,
+    TABLE_SCHEMAS,
+    WEIGHTS_SCHEMA,
+)
 from reelkin.sources.versions import VersionedTable
 from reelkin.streaming import frozen
 from reelkin.streaming.factor_refresh import refresh_factors
@@ -29,6 +36,7 @@ from tests.helpers import (
     assert_close,
     assert_same_rows,
     dated,
+    frame,
     run_sql,
     started_together,
     write_lines,
@@ -226,3 +234,25 @@ def test_users_with_very_many_neighbours_get_the_same_answers(spark, awkward_dir
     answers = model.predict(distinct_pairs(table(spark, awkward_dir, "probe_pairs")))
     expected = run_sql(awkward_dir, RESULTS["answers"])
     assert_same_rows(answers.select(expected.column_names), expected)
+
+
+def test_a_busy_user_and_a_hit_are_answered_from_their_shorter_lists(spark, tmp_path, monkeypatch):
+    hit, busy, n_users = -1, 0, 3_000
+    stars = {(u, m): 2.0 if m == hit else 4.0 for u in range(n_users) for m in (hit, u // 2)}
+    links = [(busy, u, 0.5) for u in range(1, n_users)] + [(1, 8, 0.5)]
+    ratings = write_rows(tmp_path / "ratings.parquet", dated(stars), RATINGS_SCHEMA)
+    weights = write_rows(tmp_path / "weights.parquet", links, WEIGHTS_SCHEMA)
+    model = frozen.FrozenModel(spark, ratings, weights, Rule.SIGNED)
+    near, n_rows_read = BucketedTable.near, []
+
+    def counted(stored, wanted):
+        n_rows_read.append(near(stored, wanted).count())
+        return near(stored, wanted)
+
+    monkeypatch.setattr(BucketedTable, "near", counted)
+    monkeypatch.delattr(BucketedTable, "read")
+    answers = model.predict(frame(spark, [(busy, 70), (busy, 10**6), (1, hit)], PAIRS_SCHEMA))
+
+    predicted = as_dict(answers.select("user_id", "movie_id", "n_neighbors", "prediction"), 2)
+    assert predicted == {(busy, 70): (2, 4.0), (busy, 10**6): (0, 3.0), (1, hit): (1, 2.0)}
+    assert max(n_rows_read) == 2
