@@ -21,12 +21,13 @@ Tiles
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.salting import block_count, block_of, every_block
 from reelkin.operators.grouping import top_per_group
 from reelkin.operators.partitioning import fan_out_partitions, splittable
+from reelkin.operators.shortlists import Shortlist, shortlist_stripes, shortlist_sums
 from reelkin.sources.workspace import materialize
 
 # A pair is summed under the row that comes first by (standing, id). Hubs, the very long rows, come
@@ -35,9 +36,6 @@ _WANTED, _UNWANTED, _HUB = range(3)
 
 _SUMS = ("n_shared", "product", "own_square", "other_square")
 
-# A cosine is fairly well known once this many features are summed for each one still carried.
-_KNOWN_PER_CARRIED = 3
-
 
 @dataclass(frozen=True)
 class OverlapLimits:
@@ -70,7 +68,8 @@ def shared_cosines(
     same suffixes. If ``wanted`` picks some rows, pairs without any of them may be left out.
 
     With a ``shortlist``, only about that many promising pairs per row leave the task that sums
-    them. This loses pairs with a low cosine and a few others, but alters no cosine.
+    them. This loses pairs with a low cosine and a few others, but alters no cosine. It is for a
+    matrix without layers.
     """
     # A short row has few partners. So a pair that is among the best of its longer row is nearly
     # always among the best of its shorter one, and one shortlist can serve both.
@@ -81,9 +80,7 @@ def shared_cosines(
         .otherwise(_UNWANTED)
     )
     cells = cells.where(F.col("size") >= min_shared).withColumn("standing", standing)
-    sums, bundles, most_carried = _route(cells, min_shared, layers, limits)
-    if shortlist:
-        sums = _shortlisted(sums, shortlist, min_shared, most_carried)
+    sums, bundles, most_carried = _route(cells, min_shared, layers, limits, shortlist)
     if most_carried:
         sums = _add_carried(sums, bundles, most_carried, layers, min_shared)
     similarities = {f"similarity{layer}": cosine(min_shared, layer) for layer in layers}
@@ -107,7 +104,11 @@ def cosine(min_shared: int, layer: str = "") -> Column:
 
 
 def _route(
-    cells: DataFrame, min_shared: int, layers: Sequence[str], limits: OverlapLimits
+    cells: DataFrame,
+    min_shared: int,
+    layers: Sequence[str],
+    limits: OverlapLimits,
+    shortlist: int | None,
 ) -> tuple[DataFrame, DataFrame, int]:
     """The pairs' sums over stripes and tiles, the carried ``_bundles``, and their largest size."""
     n_partitions = fan_out_partitions(cells)
@@ -121,28 +122,23 @@ def _route(
     few = crowded.take(n_safe + 1)
     if len(few) <= n_safe:
         is_crowded = F.col("feature").isin([row.feature for row in few])
-        terms = _striped_terms(cells.where(~is_crowded), layers, n_partitions)
-        return _add_up(terms), _bundles(cells.where(is_crowded), layers), len(few)
+        stripes = _stripes(cells.where(~is_crowded), layers, n_partitions)
+        if shortlist:
+            sums = shortlist_stripes(stripes, Shortlist(shortlist, min_shared, len(few)))
+        else:
+            sums = _add_up(_striped_terms(stripes, layers))
+        return sums, _bundles(cells.where(is_crowded), layers), len(few)
     crowded = materialize(crowded)
     heavy = cells.join(crowded, "feature")
     carried = top_per_group(heavy, "id", [F.desc("n_members"), "feature"], n_safe)
     bundles = materialize(_bundles(carried, layers))
     tiled = _add_up(_tiled_terms(heavy, bundles, layers, limits.tile_size, n_partitions))
-    striped = _striped_terms(cells.join(crowded, "feature", "left_anti"), layers, n_partitions)
-    return _add_up(striped.unionByName(tiled.repartition(n_partitions, "id"))), bundles, n_safe
-
-
-def _shortlisted(sums: DataFrame, length: int, min_shared: int, most_carried: int) -> DataFrame:
-    """Of the pairs that agree so far, each row's best, and those of which too little is known."""
-    is_known = F.col("n_shared") >= _KNOWN_PER_CARRIED * most_carried
-    promise = F.when(is_known, cosine(0)).desc_nulls_first()
-    return (
-        sums.where(f"product >= 0 AND n_shared + {most_carried} >= {min_shared}")
-        .where(~is_known | (F.col("product") > 0))
-        .withColumn("place", F.dense_rank().over(Window.partitionBy("id").orderBy(promise)))
-        .where(F.col("place") <= length)
-        .drop("place")
-    )
+    stripes = _stripes(cells.join(crowded, "feature", "left_anti"), layers, n_partitions)
+    striped = _striped_terms(stripes, layers)
+    sums = _add_up(striped.unionByName(tiled.repartition(n_partitions, "id")))
+    if shortlist:
+        sums = shortlist_sums(sums, Shortlist(shortlist, min_shared, n_safe))
+    return sums, bundles, n_safe
 
 
 def _terms(own: str, other: str) -> list[str]:
@@ -179,8 +175,8 @@ def _bundles(carried: DataFrame, layers: Sequence[str]) -> DataFrame:
     return carried.groupBy("id").agg(bundle.alias("bundle"))
 
 
-def _striped_terms(ordinary: DataFrame, layers: Sequence[str], n_partitions: int) -> DataFrame:
-    """The terms of the features that are not crowded, partitioned by id."""
+def _stripes(ordinary: DataFrame, layers: Sequence[str], n_partitions: int) -> DataFrame:
+    """Each uncrowded cell with the later ones of its feature, partitioned and sorted by id."""
     values = [f"value{layer}" for layer in layers]
     fields = ["id", *values]
     lists = (
@@ -203,13 +199,13 @@ def _striped_terms(ordinary: DataFrame, layers: Sequence[str], n_partitions: int
             *(f"slice(all_{f}, skipped + 1, size(all_id)) AS later_{f}" for f in fields),
         )
     )
-    matches = (
-        stripes.repartition(n_partitions, "id")
-        .sortWithinPartitions("id")
-        .selectExpr("*", "posexplode(later_id) AS (place, other_id)")
-        .selectExpr("*", *(f"later_{value}[place] AS other_{value}" for value in values))
-    )
-    return _select_terms(matches, layers)
+    return stripes.repartition(n_partitions, "id").sortWithinPartitions("id")
+
+
+def _striped_terms(stripes: DataFrame, layers: Sequence[str]) -> DataFrame:
+    matches = stripes.selectExpr("*", "posexplode(later_id) AS (place, other_id)")
+    values = (f"later_value{layer}[place] AS other_value{layer}" for layer in layers)
+    return _select_terms(matches.selectExpr("*", *values), layers)
 
 
 def _tiled_terms(

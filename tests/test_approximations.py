@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from reelkin.operators import overlap
+from reelkin.operators import overlap, shortlists
 from reelkin.operators.evaluation import in_sample
 from reelkin.operators.overlap import OverlapLimits
 from reelkin.operators.similarity import likely_neighbors, nearest, user_similarities
@@ -69,6 +69,27 @@ def test_the_approximate_search_shuffles_far_fewer_pairs(spark, larger_dir, monk
     assert plans[1].count("Exchange") == plans[0].count("Exchange")
 
 
+@pytest.mark.parametrize("n_carried", [0, 1, 3])
+def test_stripes_and_summed_pairs_give_the_same_shortlists(spark, monkeypatch, n_carried):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(shortlists, "_TERMS_PER_PIECE", 50)
+    filled = session.range(60 * 40).where("pmod(hash(id), 5) < 2")
+    cells = filled.selectExpr(
+        "(id DIV 40 - 30) * 300000000000000000 AS id",
+        "id % 40 AS feature",
+        "double(pmod(hash(id, 1), 5) - 2) AS value",
+        "0 AS standing",
+    )
+    stripes, shortlist = overlap._stripes(cells, [""], 3), shortlists.Shortlist(3, 4, n_carried)
+    sums = overlap._add_up(overlap._striped_terms(stripes, [""]))
+
+    picked = as_dict(shortlists.shortlist_stripes(stripes, shortlist), 2)
+
+    assert picked == as_dict(shortlists.shortlist_sums(sums, shortlist), 2)
+    assert 100 < len(picked) < sums.count()
+
+
 def test_monthly_counts_are_within_five_percent(spark):
     ratings = spark.range(150_000).selectExpr(
         "id DIV 2 AS user_id", "id % 999 AS movie_id", "timestamp_seconds(id * 36) AS rated_at"
