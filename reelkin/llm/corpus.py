@@ -34,14 +34,10 @@ def stage(rows: DataFrame, compression: str = "zstd") -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them.
 
     Later steps start from the written table, so a lost executor costs only its running tasks.
+    The setting that frees the files is left on for the session, so threads cannot race over it.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows, compression=compression, **_WIDE_ROWS)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    rows.sparkSession.conf.set(_FREE_SHUFFLES, "true")
+    return materialize(rows, compression=compression, **_WIDE_ROWS)
 
 
 def whole_text() -> Column:
