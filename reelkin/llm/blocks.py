@@ -23,6 +23,7 @@ MESSAGE_SCHEMA = "address bigint, sender bigint, records binary, strings binary"
 ADDRESS = ["address"]
 
 _TEXT_BYTES_PER_BUCKET = 2**23
+_MAX_BLOCKS_PER_BUCKET = 16
 
 
 class Blocks(NamedTuple):
@@ -55,7 +56,8 @@ def store_blocks(docs: DataFrame, block_bytes: int = BATCH_BYTES) -> Blocks:
     packed = map_batches(docs, pack, "n_bytes bigint, documents binary")
     rows = stage(packed.withColumn("address", F.monotonically_increasing_id()), "none")
     n_blocks, n_bytes = rows.agg(F.count("*"), F.sum("n_bytes")).first()
-    n_buckets = max(bucket_count(n_bytes), 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(bucket_count(n_bytes), n_blocks // _MAX_BLOCKS_PER_BUCKET, 4 * n_cores)
     return Blocks(rows.select("address", "documents"), n_blocks, n_buckets)
 
 

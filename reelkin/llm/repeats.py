@@ -8,7 +8,8 @@ Equal windows have equal anchors, so the corpus can be sharded by anchor and los
 4. Each block merges its repeated windows into maximal spans and cuts them out.
 
 Hashes only decide what is compared, never what is removed. The fragments of a very frequent anchor
-are dealt out window by window, so no key brings a bucket more than one record per block.
+are dealt out window by window, so no key brings a bucket more than one record per sender, and
+``relays`` bounds the number of senders.
 """
 
 from functools import partial
@@ -18,19 +19,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelkin.functions.arrow import Batches, map_batches, map_cogroups, map_groups
+from reelkin.functions.arrow import Batches, map_batches, map_cogroups
 from reelkin.llm import arrays
 from reelkin.llm.blocks import (
     ADDRESS,
     MESSAGE_SCHEMA,
+    Mail,
     open_blocks,
     receive,
     records_of,
     send,
     store_blocks,
 )
-from reelkin.llm.corpus import ids_and_texts, stage
+from reelkin.llm.corpus import ids_and_texts
+from reelkin.llm.relays import FAN_OUT, Inquiry, Merged, Route, ask
 from reelkin.llm.texts import BATCH_BYTES
 from reelkin.llm.winnowing import Anchoring, Fragments, cut_fragments
 
@@ -39,11 +43,11 @@ HOT_ANCHOR = 2**16
 _MATCH_BYTES = 2**17
 _LAST_ID = np.iinfo(np.int64).max
 
-_ANCHOR = np.dtype([("key", "<u4"), ("count", "<u4")])
-_SHARED = np.dtype([("key", "<u4"), ("is_hot", "?")])
+_ANCHOR = np.dtype([("key", "<i8"), ("count", "<u4")])
+_SHARED = np.dtype([("key", "<i8"), ("is_hot", "?")])
 _FRAGMENT = np.dtype(
     [
-        ("key", "<u4"),
+        ("key", "<i8"),
         ("doc_id", "<i8"),
         ("place", "<i4"),
         ("start", "<i4"),
@@ -52,7 +56,8 @@ _FRAGMENT = np.dtype(
         ("recurs", "?"),
     ]
 )
-# Windows that are repeats, or that are so wherever the equal ones from ``source`` on are.
+# Windows of the fragment at ``start``. They are repeats from its window number ``source`` on, or
+# else are so wherever the equal windows from the position ``source`` on are.
 _FINDING = np.dtype([("kind", "i1"), ("start", "<i4"), ("n_windows", "<i4"), ("source", "<i4")])
 _REPEATED, _LIKE_WINDOW, _LIKE_FRAGMENT = range(3)
 
@@ -95,18 +100,28 @@ class Matcher(Protocol):
 
 
 def remove_repeats(
-    docs: DataFrame, matcher: Matcher, block_bytes: int = BATCH_BYTES, hot_anchor: int = HOT_ANCHOR
+    docs: DataFrame,
+    matcher: Matcher,
+    block_bytes: int = BATCH_BYTES,
+    hot_anchor: int = HOT_ANCHOR,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut out each window that also occurs earlier: doc_id, n_units, removed and kept."""
     blocks = store_blocks(ids_and_texts(docs), block_bytes)
-    count = partial(_count_anchors, matcher, blocks.n_buckets)
-    anchors = map_batches(blocks.rows, count, MESSAGE_SCHEMA)
-    shared = map_groups(anchors, ADDRESS, partial(_find_shared, hot_anchor), MESSAGE_SCHEMA)
-    offer = partial(_send_fragments, matcher, blocks.n_buckets)
-    fragments = map_cogroups(blocks.rows, stage(shared, "none"), ADDRESS, offer, MESSAGE_SCHEMA)
-    findings = map_groups(fragments, ADDRESS, partial(_judge_fragments, matcher), MESSAGE_SCHEMA)
+    route = Route.to(blocks.n_buckets, fan_out)
+
+    anchors = map_batches(blocks.rows, partial(_count_anchors, matcher, route), MESSAGE_SCHEMA)
+    on_anchors = Inquiry(_ANCHOR, _SHARED, "key", _merge_anchors)
+    shared = ask(anchors, route, on_anchors, partial(_find_shared, hot_anchor))
+
+    offer = partial(_send_fragments, matcher, route)
+    fragments = map_cogroups(blocks.rows, shared, ADDRESS, offer, MESSAGE_SCHEMA)
+    on_fragments = Inquiry(_FRAGMENT, _FINDING, "start", _merge_fragments)
+    findings = ask(fragments, route, on_fragments, partial(_judge_fragments, matcher))
+
+    findings = findings.withColumn("address", F.expr("if(address < 0, sender, address)"))
     cut = partial(_cut_repeats, matcher)
-    return map_cogroups(blocks.rows, stage(findings, "none"), ADDRESS, cut, _RESULT_SCHEMA)
+    return map_cogroups(blocks.rows, findings, ADDRESS, cut, _RESULT_SCHEMA)
 
 
 def _keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -114,25 +129,33 @@ def _keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (hashes % np.uint64(n_buckets << 32)).astype(np.int64)
 
 
-def _count_anchors(matcher: Matcher, n_buckets: int, batches: Batches) -> Batches:
+def _count_anchors(matcher: Matcher, route: Route, batches: Batches) -> Batches:
     for batch in batches:
         for address, docs in open_blocks(batch):
             fragments = cut_fragments(*matcher.hashes(docs["text"]), matcher.anchoring)
-            keys = _keys(fragments.anchors, n_buckets)
+            keys = _keys(fragments.anchors, route.n_buckets)
             again = keys[fragments.recurs & matcher.within_documents]
             keys, counts = np.unique(np.append(keys, again), return_counts=True)
             records = records_of(_ANCHOR, key=keys, count=counts)
-            yield from send(address, keys >> 32, records).to_batches()
+            yield from send(address, route.first_stops(address, keys >> 32), records).to_batches()
+
+
+def _merge_anchors(mail: Mail) -> Merged:
+    """Add up the counts of each anchor, as far as their field can hold."""
+    encoded = pc.dictionary_encode(mail.records["key"].copy())
+    anchor, keys = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+    totals = np.minimum(np.bincount(anchor, mail.records["count"]), np.iinfo(_ANCHOR["count"]).max)
+    records = records_of(_ANCHOR, key=keys, count=totals)
+    return Merged(keys >> 32, records, None, anchor, settled=np.empty(0, _SHARED))
 
 
-def _find_shared(hot_anchor: int, messages: pa.Table) -> pa.Table:
-    records, senders, _ = receive(messages, _ANCHOR)
-    order, keys = arrays.sort_with_order(records["key"])
-    anchor = np.cumsum(arrays.opens_run(keys)) - 1
-    totals = np.bincount(anchor, records["count"][order])[anchor]
+def _find_shared(hot_anchor: int, bucket: int, mail: Mail) -> pa.Table:
+    merged = _merge_anchors(mail)
+    totals = merged.records["count"][merged.into]
     (shared,) = np.nonzero(totals > 1)
-    replies = records_of(_SHARED, key=keys[shared], is_hot=totals[shared] >= hot_anchor)
-    return send(messages["address"][0].as_py(), senders[order[shared]], replies)
+    is_hot = totals[shared] >= hot_anchor
+    replies = records_of(_SHARED, key=mail.records["key"][shared], is_hot=is_hot)
+    return send(bucket, mail.senders[shared], replies)
 
 
 class _Block:
@@ -156,13 +179,9 @@ class _Block:
 
     def distinct(self, fragments: Fragments, kind: int) -> tuple[np.ndarray, np.ndarray]:
         """Which fragments are the first of their content, and the findings on the others."""
-        content = arrays.codes_of(self.strings(fragments))
         ranks = _ranks(**self.precedence(fragments))
-        is_later = _is_later(content, ranks)
-        (earliest,) = np.nonzero(~is_later)
-        chosen = np.zeros(len(content), dtype=np.int64)
-        chosen[content[earliest]] = earliest
-        sources = fragments.starts[chosen[content]]
+        chosen, is_later = _originals(arrays.codes_of(self.strings(fragments)), ranks)
+        sources = fragments.starts[chosen]
         findings = records_of(
             _FINDING,
             kind=np.where(is_later, _REPEATED, kind),
@@ -174,14 +193,13 @@ class _Block:
         return is_first, findings[~is_first]
 
 
-def _send_fragments(matcher: Matcher, n_buckets: int, row: pa.Table, replies: pa.Table) -> pa.Table:
+def _send_fragments(matcher: Matcher, route: Route, row: pa.Table, replies: pa.Table) -> pa.Table:
     """Fragments for the buckets. What the block settles itself goes to the address ``~block``."""
     ((address, docs),) = open_blocks(row)
     block = _Block(matcher, docs)
-    shared, buckets, _ = receive(replies, _SHARED)
+    shared = receive(replies, _SHARED).records
     fragments = cut_fragments(*matcher.hashes(docs["text"]), matcher.anchoring)
-    shared_keys = pa.array(buckets << 32 | shared["key"])
-    reply = pc.index_in(_keys(fragments.anchors, n_buckets), shared_keys)
+    reply = pc.index_in(_keys(fragments.anchors, route.n_buckets), pa.array(shared["key"].copy()))
     fragments = fragments.pick(reply.is_valid().to_numpy(zero_copy_only=False))
     is_hot = shared["is_hot"][reply.drop_null().to_numpy()]
     is_first, on_fragments = block.distinct(fragments, _LIKE_FRAGMENT)
@@ -195,7 +213,7 @@ def _send_fragments(matcher: Matcher, n_buckets: int, row: pa.Table, replies: pa
 
     both = zip(fragments.pick(is_first & ~is_hot), windows.pick(is_first_window))
     sent = Fragments(*map(np.concatenate, both))
-    keys = _keys(sent.anchors, n_buckets)
+    keys = _keys(sent.anchors, route.n_buckets)
     records = records_of(
         _FRAGMENT,
         key=keys,
@@ -205,15 +223,25 @@ def _send_fragments(matcher: Matcher, n_buckets: int, row: pa.Table, replies: pa
         **block.precedence(sent),
     )
     settled = np.concatenate([on_fragments, on_windows])
-    to_buckets = send(address, keys >> 32, records, block.strings(sent))
+    to_buckets = send(address, route.first_stops(address, keys >> 32), records, block.strings(sent))
     return pa.concat_tables([to_buckets, send(address, np.full(len(settled), ~address), settled)])
 
 
-def _judge_fragments(matcher: Matcher, messages: pa.Table) -> pa.Table:
-    bucket = messages["address"][0].as_py()
-    if bucket < 0:
-        return messages.set_column(0, "address", messages["sender"])
-    records, senders, strings = receive(messages, _FRAGMENT)
+def _merge_fragments(mail: Mail) -> Merged:
+    """Pass on the earliest of equal fragments. Later ones are repeats, and ties share its fate."""
+    records, _, strings = mail
+    ranks = _ranks(records["doc_id"], records["place"])
+    chosen, is_later = _originals(arrays.codes_of(strings), ranks)
+    firsts, into = np.unique(chosen, return_inverse=True)
+    passed = records[firsts]
+    passed["start"] = np.arange(len(firsts))
+    into[is_later] = -1
+    settled = records_of(_FINDING, kind=_REPEATED, n_windows=records["n_windows"][is_later])
+    return Merged(passed["key"] >> 32, passed, strings.take(firsts), into, settled)
+
+
+def _judge_fragments(matcher: Matcher, bucket: int, mail: Mail) -> pa.Table:
+    records, senders, strings = mail
     n_windows, ranks = records["n_windows"], _ranks(records["doc_id"], records["place"])
     is_copy = _is_later(arrays.codes_of(strings), ranks)
     found = [(np.flatnonzero(is_copy), np.zeros(is_copy.sum(), np.int64), n_windows[is_copy])]
@@ -227,9 +255,8 @@ def _judge_fragments(matcher: Matcher, messages: pa.Table) -> pa.Table:
         found.append((starts >> 32, starts & 0xFFFFFFFF, ends - starts))
 
     fragment, skipped, n_repeated = map(np.concatenate, zip(*found))
-    starts = records["start"][fragment] + skipped
-    findings = records_of(_FINDING, kind=_REPEATED, start=starts, n_windows=n_repeated)
-    return send(bucket, senders[fragment], findings)
+    windows = {"start": records["start"][fragment], "source": skipped, "n_windows": n_repeated}
+    return send(bucket, senders[fragment], records_of(_FINDING, kind=_REPEATED, **windows))
 
 
 def _shards_to_match(records: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
@@ -258,6 +285,15 @@ def _is_later(classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return ranks > first[classes]
 
 
+def _originals(classes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each member, one earliest member of its class, and whether it ranks after that one."""
+    is_later = _is_later(classes, ranks)
+    (earliest,) = np.nonzero(~is_later)
+    chosen = np.zeros(len(classes), dtype=np.int64)
+    chosen[classes[earliest]] = earliest
+    return chosen[classes], is_later
+
+
 def _cut_repeats(matcher: Matcher, row: pa.Table, messages: pa.Table) -> pa.Table:
     ((_, docs),) = open_blocks(row)
     spelling = matcher.spelling(docs["text"])
@@ -287,10 +323,11 @@ def _cut_repeats(matcher: Matcher, row: pa.Table, messages: pa.Table) -> pa.Tabl
 def _repeated_windows(findings: np.ndarray, n_units: int) -> tuple[np.ndarray, np.ndarray]:
     """The runs of positions at which a repeated window starts."""
     repeated = np.zeros(n_units, dtype=bool)
-    for kind in (_REPEATED, _LIKE_WINDOW, _LIKE_FRAGMENT):
-        chosen = findings[findings["kind"] == kind]
-        sizes = chosen["n_windows"]
-        values = kind == _REPEATED or repeated[arrays.ranges(chosen["source"], sizes)]
-        repeated[arrays.ranges(chosen["start"], sizes)] = values
+    known = findings[findings["kind"] == _REPEATED]
+    repeated[arrays.ranges(known["start"] + known["source"], known["n_windows"])] = True
+    for kind in (_LIKE_WINDOW, _LIKE_FRAGMENT):
+        alike = findings[findings["kind"] == kind]
+        sources = arrays.ranges(alike["source"], alike["n_windows"])
+        repeated[arrays.ranges(alike["start"], alike["n_windows"])] = repeated[sources]
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     return edges[::2], edges[1::2]

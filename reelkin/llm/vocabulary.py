@@ -13,18 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrow import Batches, map_batches, map_groups
+from reelkin.functions.arrow import Batches, map_batches
 from reelkin.llm.arrays import flat_bytes, hash_slices
 from reelkin.llm.blocks import (
     ADDRESS,
     MESSAGE_SCHEMA,
     Blocks,
+    Mail,
     open_blocks,
     receive,
     records_of,
     send,
 )
 from reelkin.llm.corpus import stage
+from reelkin.llm.relays import FAN_OUT, Inquiry, Merged, Route, ask
 from reelkin.llm.texts import split_words
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -33,7 +35,7 @@ END = b""
 SYMBOL = np.dtype("<u2")
 
 _SUMMARIES = -1
-_WORD = np.dtype([("code", "<i4"), ("count", "<i4"), ("n_bytes", "<i4")])
+_WORD = np.dtype([("code", "<i4"), ("count", "<i8"), ("n_bytes", "<i4")])
 _COUNT = np.dtype([("code", "<i4"), ("count", "<i8")])
 _SUMMARY = np.dtype([("group", "<i8"), ("count", "<i8"), ("n_words", "<i8"), ("n_bytes", "<i4")])
 
@@ -84,13 +86,16 @@ class Alphabet(NamedTuple):
         return int(self.numbering[0])
 
 
-def count_words(blocks: Blocks, n_symbols: int) -> tuple[DataFrame, Alphabet]:
+def count_words(
+    blocks: Blocks, n_symbols: int, fan_out: int = FAN_OUT
+) -> tuple[DataFrame, Alphabet]:
     """Count the tokens of all rows with ``is_training``; ``counts_of`` reads a block's messages."""
     if not 4 <= n_symbols <= np.iinfo(SYMBOL).max:
         raise ValueError("An alphabet has at least 4 symbols, and no more than fit in 16 bits.")
-    words = map_batches(blocks.rows, partial(_send_words, blocks.n_buckets), MESSAGE_SCHEMA)
-    totals = map_groups(words, ADDRESS, partial(_total_words, n_symbols), MESSAGE_SCHEMA)
-    messages = stage(totals, "none")
+    route = Route.to(blocks.n_buckets, fan_out)
+    words = map_batches(blocks.rows, partial(_send_words, route), MESSAGE_SCHEMA)
+    on_words = Inquiry(_WORD, _COUNT, "code", partial(_merge_words, route))
+    messages = ask(words, route, on_words, partial(_total_words, n_symbols))
     is_summary = F.col("address") == _SUMMARIES
     summaries = map_batches(
         messages.where(is_summary),
@@ -122,24 +127,38 @@ def _groups(words: pa.Array, n_groups: int) -> np.ndarray:
     return (stems % (n_groups // 2)).astype(np.int64) * 2 + (closes & (np.diff(offsets) > 0))
 
 
-def _send_words(n_buckets: int, batches: Batches) -> Batches:
+def _buckets(words: pa.Array, route: Route) -> np.ndarray:
+    data, offsets = flat_bytes(words)
+    return (hash_slices(data, offsets[:-1], offsets[1:]) % route.n_buckets).astype(np.int64)
+
+
+def _send_words(route: Route, batches: Batches) -> Batches:
     for batch in batches:
         for address, docs in open_blocks(batch):
             tokens = Tokens.of(docs["text"])
             counts = np.bincount(tokens.of_texts(docs["is_training"]), minlength=len(tokens.words))
-            data, offsets = flat_bytes(tokens.words)
-            buckets = hash_slices(data, offsets[:-1], offsets[1:]) % n_buckets
+            stops = route.first_stops(address, _buckets(tokens.words, route))
             records = records_of(_WORD, code=np.arange(len(counts)), count=counts)
-            yield from send(address, buckets, records, tokens.words).to_batches()
+            yield from send(address, stops, records, tokens.words).to_batches()
+
+
+def _add_up(mail: Mail) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The number of each record's word, the distinct words, and their summed counts."""
+    encoded = mail.strings.dictionary_encode()
+    word = encoded.indices.to_numpy()
+    return word, encoded.dictionary, np.bincount(word, mail.records["count"]).astype(np.int64)
+
+
+def _merge_words(route: Route, mail: Mail) -> Merged:
+    word, words, counts = _add_up(mail)
+    records = records_of(_WORD, code=np.arange(len(counts)), count=counts)
+    return Merged(_buckets(words, route), records, words, word, settled=np.empty(0, _COUNT))
 
 
-def _total_words(n_symbols: int, messages: pa.Table) -> pa.Table:
-    """Answer each block, and sum up the bucket: its groups' totals and its most frequent words."""
-    bucket = messages["address"][0].as_py()
-    records, senders, strings = receive(messages, _WORD)
-    encoded = strings.dictionary_encode()
-    word, words = encoded.indices.to_numpy(), encoded.dictionary
-    counts = np.bincount(word, records["count"]).astype(np.int64)
+def _total_words(n_symbols: int, bucket: int, mail: Mail) -> pa.Table:
+    """Answer each sender, and sum up the bucket: its groups' totals and its most frequent words."""
+    records, senders, _ = mail
+    word, words, counts = _add_up(mail)
     replies = records_of(_COUNT, code=records["code"], count=counts[word])
 
     n_frequent, n_groups = _halves(n_symbols)

@@ -16,7 +16,11 @@ from reelkin.llm.suffix_dedup import bounded_common_prefixes, remove_repeated_by
 from reelkin.llm.winnowing import Anchoring, cut_fragments
 from tests.llm.corpora import ODD_ROWS, documents, edited, nulls_last, prose, unordered
 
-LAYOUTS = {"usual": {}, "small blocks and hot anchors": {"block_bytes": 3_000, "hot_anchor": 4}}
+LAYOUTS = {
+    "usual": {},
+    "small blocks and hot anchors": {"block_bytes": 3_000, "hot_anchor": 4},
+    "relays": {"block_bytes": 300, "hot_anchor": 8, "fan_out": 4},
+}
 
 
 def corpus() -> list[tuple]:
