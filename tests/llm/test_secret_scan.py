@@ -1,8 +1,11 @@
 """Secret scans. Every credential here is made up for the test."""
 
+import math
 import random
 import re
 import string
+from itertools import pairwise
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +77,30 @@ def test_a_model_follows_its_own_samples(spark):
     assert alternating > 0 > doubled and too_short == [0, 0]
 
 
+def transition_probability(samples: list[str], first: str, second: str) -> float:
+    classes = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
+    source, target = (next(c for c in classes if character in c) for character in (first, second))
+    steps = [step for sample in samples for step in pairwise(sample)]
+    after_class, after_first = ([b for a, b in steps if a in among] for among in (source, first))
+    prior = (sum(b in target for b in after_class) + 1) / (len(after_class) + 4) / len(target)
+    return 0.25 * prior + 0.75 * (after_first.count(second) + prior) / (len(after_first) + 1)
+
+
+def test_the_score_is_the_mean_log_likelihood_ratio(spark):
+    keys, names = [HEX, ACCESS, "x9+Qz/7b"], ["user_name", "getUserName2", "a-b/c"]
+    rows = [(sample, sample in keys) for sample in keys + names]
+    fitted = fit_randomness_model(frame(spark, rows, "sample string, is_random boolean"))
+    candidates = ["9f86Qz", "username", "Z_9-a"]
+
+    scores = spark.range(1).select(*(fitted.score(F.lit(text)) for text in candidates)).first()
+
+    def log_ratio(step: tuple[str, str]) -> float:
+        return math.log(transition_probability(keys, *step) / transition_probability(names, *step))
+
+    expected = [mean(map(log_ratio, pairwise(text))) for text in candidates]
+    assert list(scores) == pytest.approx(expected, abs=5e-4)
+
+
 def test_redaction_replaces_overlapping_findings_once_and_keeps_the_rest(spark, model):
     changed = {
         1: (f'é token = "{HEX}" ok', 'é token = "[SECRET]" ok'),
