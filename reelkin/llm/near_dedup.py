@@ -7,6 +7,7 @@
 4. Where a circle of several chunks still holds several classes, the chunks are compared with each
    other. That leaves out pairs inside the circle's largest class, and texts that share too little
    with any other class to have a link, so crowds of copies and of boilerplate both stay linear.
+   Circles that overlap much, as with the pages of one template, are compared as one.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from reelkin.llm.arrays import codes_of
 from reelkin.llm.bag_minhash import Bags, band_hashes, signatures, similarities
 from reelkin.llm.blocks import ADDRESS, MESSAGE_SCHEMA, bucket_count, receive, records_of, send
 from reelkin.llm.corpus import ids_and_texts, stage, whole_text
+from reelkin.llm.sieve import sift
 from reelkin.llm.texts import bounded_batches
 from reelkin.operators.graph import connected_components, lowest_connected
 from reelkin.operators.partitioning import splittable
@@ -68,8 +70,10 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The documents that ``near_duplicate_classes`` keeps, with their columns."""
-    kept = _classified(docs, likeness).where("keep")
-    return _distinct_rows(docs).join(kept, _IDENTITY, "left_semi").select("doc.*")
+    verdicts = stage(_classified(docs, likeness).select(*_IDENTITY, "keep"))
+    suspects, unique = sift(_identified(docs), verdicts.where("NOT keep").drop("keep"))
+    kept = suspects.dropDuplicates(_IDENTITY).join(verdicts.where("keep"), _IDENTITY, "left_semi")
+    return unique.unionByName(kept).select("doc.*")
 
 
 def _identity() -> list[Column]:
@@ -78,8 +82,8 @@ def _identity() -> list[Column]:
     return [digest.alias("digest"), F.xxhash64(F.col("doc_id").cast("long")).alias("spread")]
 
 
-def _distinct_rows(docs: DataFrame) -> DataFrame:
-    return docs.select(*_identity(), F.struct("*").alias("doc")).dropDuplicates(_IDENTITY)
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.select(*_identity(), F.struct("*").alias("doc"))
 
 
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -96,9 +100,10 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     nodes = stage(rows.groupBy("digest").agg(first_copy).select("first.*"))
 
     circles = _circles(nodes, likeness)
-    wanted = nodes.join(circles, "node", "left_semi")
-    texts = _distinct_rows(docs).join(wanted, _IDENTITY).select("node", "n_shingles", "doc.text")
-    labels = _link(circles, stage(texts), likeness)
+    wanted = stage(nodes.join(circles, "node", "semi").select(*_IDENTITY, "node", "n_shingles"))
+    candidates, _ = sift(_identified(docs), wanted.select(_IDENTITY))
+    texts = candidates.dropDuplicates(_IDENTITY).join(wanted, _IDENTITY)
+    labels = _link(circles, stage(texts.select("node", "n_shingles", "doc.text")), likeness)
 
     labelled = stage(_with_labels(nodes, labels).select("digest", "label", seniority.alias("own")))
     firsts = labelled.groupBy("label").agg(F.min("own").alias("first"))
@@ -139,7 +144,7 @@ def _link(circles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     if not weight:
         return labels
     linkable = stage(unsettled.join(_loners(unsettled, texts, weight, likeness), "node", "anti"))
-    merged = components(_crossing_tiles(linkable, likeness.chunk_bytes))
+    merged = components(_crossing_tiles(_united(linkable), likeness.chunk_bytes))
     relabelled = labels.join(merged.toDF("label", "merged"), "label", "left").selectExpr(
         "node", "coalesce(merged, label) AS label"
     )
@@ -169,6 +174,27 @@ def _loners(members: DataFrame, texts: DataFrame, weight: int, likeness: Likenes
     return totals.where(F.expr("(n_shingles - n) / n_shingles") < likeness.threshold)
 
 
+def _united(members: DataFrame) -> DataFrame:
+    """Make one circle of each connected group of circles, if it has fewer pairs than they have.
+
+    The same pairs would otherwise be compared again in the circle of every band.
+    """
+    families = connected_components(members.selectExpr("pivot AS a", "node AS b"))
+    members = members.join(families.toDF("node", "family"), "node", "left")
+    members = stage(members.withColumn("family", F.coalesce("family", "pivot")))
+    n_pairs = F.pow(F.sum("weight"), 2)
+    circles = members.groupBy("family", "pivot").agg(n_pairs.alias("apart"))
+    nodes = members.select("family", "node", "weight").distinct()
+    costs = (
+        circles.groupBy("family")
+        .agg(F.sum("apart").alias("apart"))
+        .join(nodes.groupBy("family").agg(n_pairs.alias("together")), "family")
+    )
+    pivot = F.expr("if(together < apart, family, pivot) AS pivot")
+    costed = members.join(splittable(costs), "family")
+    return stage(costed.select(pivot, "node", "label", "weight").distinct())
+
+
 def _crossing_tiles(members: DataFrame, chunk_bytes: int) -> DataFrame:
     """Pair each chunk of strays with every later chunk; the largest class fills the last chunks."""
     classes = members.groupBy("pivot", "label").agg(

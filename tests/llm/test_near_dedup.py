@@ -1,5 +1,6 @@
 """Signatures and near-duplicate classes, against comparing every pair."""
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -7,8 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelkin.llm import near_dedup
 from reelkin.llm.bag_minhash import Bags, signatures, similarities
 from reelkin.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
+from reelkin.operators.graph import lowest_connected
+from tests.helpers import as_dict
 from tests.llm.corpora import ODD_ROWS, documents, edited, nulls_last, prose, unordered
 
 
@@ -65,3 +69,27 @@ def test_one_row_of_each_class_stays(spark, n_copies):
     rows = [(1, "same text"), (1, "same id"), (None, "no id"), (4, None), (5, ""), (3, "same text")]
     kept = drop_near_duplicates(documents(spark, rows * n_copies))
     assert unordered(kept.collect()) == unordered(documents(spark, (rows * n_copies)[:4]).collect())
+
+
+def template_pages(n_pages: int) -> list[str]:
+    """Pages of one template with 20 slots, each of which has one of 8 values."""
+    chance, fixed = random.Random(0), [prose(slot, 19) for slot in range(20)]
+    pages = ([f"{part} value{chance.randrange(8)}" for part in fixed] for _ in range(n_pages))
+    return list(map(" ".join, pages))
+
+
+def test_the_pages_of_a_template_are_compared_as_one_circle_and_lose_no_link(spark, monkeypatch):
+    texts, united, n_circles = template_pages(1_000), near_dedup._united, []
+
+    def watched(members):
+        result = united(members)
+        n_circles.extend(rows.select("pivot").distinct().count() for rows in (members, result))
+        return result
+
+    monkeypatch.setattr(near_dedup, "_united", watched)
+    docs = documents(spark, list(enumerate(texts)))
+    found = near_duplicate_classes(docs, Likeness(chunk_bytes=2**19))
+
+    links = np.stack(np.nonzero(np.triu(similarities(Bags.of(pa.array(texts), 5)) >= 0.8, 1)))
+    assert as_dict(found.drop("keep"), 1) == dict(enumerate(lowest_connected(len(texts), links)))
+    assert links.size and n_circles[0] > 5 and n_circles[1] == 1
