@@ -8,7 +8,7 @@ names. An empty table stays empty, and texts of any length are handled whole.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.llm.corpus import read_corpus_table, read_labels
-from reelkin.llm.decontamination import drop_contaminated, find_contamination
+from reelkin.llm.decontamination import drop_contaminated
 from reelkin.llm.near_dedup import drop_near_duplicates
 from reelkin.llm.packing import cut_pieces, pack_pieces
 from reelkin.llm.quality import drop_rejected, fit_quality_model, score_quality
@@ -39,8 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null texts stay, and repeated rows stay or go together.
     """
-    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return drop_contaminated(find_contamination(docs, benchmark))
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.corpus import let, lower_ascii, stage, whole_text, with_text
+from reelkin.llm.sieve import sift
 
 WINDOW = 13
 WORDS_PER_HIT = 20
@@ -38,17 +39,9 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed, and a repeated item is listed once. Documents with null or repeated ids are judged each
-    on its own whole text. An empty benchmark hits nothing.
+    on its own whole text. An empty benchmark hits nothing, and no documents give no rows.
     """
-    hits = _occurrences(docs, _windows(benchmark, window), max_broadcast_bytes)
-    spans = F.collect_set(F.struct("start", "length"))
-    covered = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.length - 1))
-    by_document = hits.groupBy("key", "n_words").agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    enough = F.size("hit_words").cast("long") * words_per_hit >= F.col("n_words")
-    judged = stage(by_document.withColumn("contaminated", enough).drop("n_words"))
+    judged = _judge_hits(docs, benchmark, window, words_per_hit, max_broadcast_bytes)
     counted = docs.select(
         F.struct(*carried).alias("doc"),
         _document_key().alias("key"),
@@ -62,9 +55,22 @@ def find_contamination(
     )
 
 
-def drop_contaminated(findings: DataFrame) -> DataFrame:
-    """The documents of ``find_contamination`` that are not contaminated, with their columns."""
-    return findings.where(~F.col("contaminated")).select("doc.*")
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    words_per_hit: int = WORDS_PER_HIT,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """The documents that ``find_contamination`` does not call contaminated, with their columns.
+
+    Only those that a Bloom filter of the contaminated ones suspects take part in a join.
+    """
+    judged = _judge_hits(docs, benchmark, window, words_per_hit, max_broadcast_bytes)
+    contaminated = judged.where("contaminated").select("key")
+    keyed = docs.select(F.struct("*").alias("doc"), _document_key().alias("key"))
+    suspects, clean = sift(keyed, contaminated)
+    return clean.unionByName(suspects.join(contaminated, "key", "anti")).select("doc.*")
 
 
 def remove_hit_words(findings: DataFrame) -> DataFrame:
@@ -111,34 +117,70 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     return stage(windows.select("item_id", "length", "phrase").distinct())
 
 
+def _judge_hits(
+    docs: DataFrame, benchmark: DataFrame, window: int, words_per_hit: int, max_broadcast_bytes: int
+) -> DataFrame:
+    """A stored row for each document with a hit: key, hit_words, item_ids and contaminated."""
+    hits = _occurrences(docs, _windows(benchmark, window), max_broadcast_bytes)
+    spans = F.collect_set(F.struct("start", "length"))
+    covered = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.length - 1))
+    by_document = hits.groupBy("key", "n_words").agg(
+        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+    enough = F.size("hit_words").cast("long") * words_per_hit >= F.col("n_words")
+    return stage(by_document.withColumn("contaminated", enough).drop("n_words"))
+
+
 def _occurrences(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """Every occurrence of a window: the document's key, start, length and item_id.
 
-    Each position probes one hash set, of the windows' first words: as many as the shortest window
-    has. A set too large for one broadcast is split, and the corpus is scanned once per part, so
-    positions are never shuffled. What passes is compared with the windows word for word.
+    Positions probe a hash set of the windows' first words. A set too large for one broadcast is
+    split, and the corpus is scanned for one part after the other, so positions are never shuffled.
+    What passes is compared with the windows word for word.
     """
-    n_windows, n_bytes, shortest = windows.selectExpr(
-        "count(*)", "ifnull(sum(octet_length(phrase)), 0)", "ifnull(min(length), 1)"
+    n_windows, n_bytes, lengths = windows.selectExpr(
+        "count(*)", "ifnull(sum(octet_length(phrase)), 0)", "collect_set(length)"
     ).first()
     n_parts = max(math.ceil(n_windows * _ROW_BYTES / max_broadcast_bytes), 1)
+    parts = (_probe(docs, windows, _lead_sizes(lengths), n, n_parts) for n in range(n_parts))
+    suspects = reduce(DataFrame.union, map(stage, parts) if n_parts > 1 else parts)
+    fits = n_windows * _ROW_BYTES + n_bytes <= max_broadcast_bytes
+    return suspects.join(F.broadcast(windows) if fits else windows, "phrase")
 
-    def lead(start: Column) -> Column:
-        return F.xxhash64(*(F.get("words", start + i) for i in range(shortest))).alias("lead")
 
-    leads = windows.withColumn("words", F.split("phrase", " ")).select(lead(F.lit(0)), "length")
-    positions = (
-        docs.select(_document_key().alias("key"), _words())
-        .select("*", _starts(F.lit(shortest)))
-        .select("*", lead(F.col("start")))
-    )
+def _lead_sizes(lengths: list[int]) -> list[int]:
+    """A few numbers of words, so that each window is looked up by more than half of its own.
 
-    def probe(part: int) -> DataFrame:
-        hash_set = leads.where(F.pmod("lead", F.lit(n_parts)) == part).distinct()
-        return positions.join(F.broadcast(hash_set), "lead").select(
-            "key", F.size("words").alias("n_words"), "start", _phrase().alias("phrase")
-        )
+    A very short item thus does not make the lookups of long windows any less selective.
+    """
+    sizes = []
+    for length in sorted(lengths) or [1]:
+        if not sizes or length >= 2 * sizes[-1]:
+            sizes.append(length)
+    return sizes
 
-    suspects = reduce(DataFrame.union, map(probe, range(n_parts)))
-    fits = n_windows * _ROW_BYTES + n_bytes <= max_broadcast_bytes
-    return suspects.join(F.broadcast(windows) if fits else windows, "phrase")
+
+def _probe(
+    docs: DataFrame, windows: DataFrame, sizes: list[int], part: int, n_parts: int
+) -> DataFrame:
+    """The positions that pass one part of the hash set: key, n_words, start and phrase."""
+
+    def lead(start: Column, size: int) -> Column:
+        return F.xxhash64(F.lit(size), *(F.get("words", start + i) for i in range(size)))
+
+    longest_first = (F.when(F.col("length") >= n, lead(F.lit(0), n)) for n in reversed(sizes))
+    hash_set = (
+        windows.withColumn("words", F.split("phrase", " "))
+        .select(F.coalesce(*longest_first).alias("lead"), "length")
+        .where(F.pmod("lead", F.lit(n_parts)) == part)
+        .distinct()
+    )
+    leads = [lead(F.col("start"), size) for size in sizes]
+    return (
+        docs.select(_document_key().alias("key"), _words())
+        .select("*", _starts(F.lit(sizes[0])))
+        .withColumn("lead", F.explode(F.array(leads)) if len(leads) > 1 else leads[0])
+        .join(F.broadcast(hash_set), "lead")
+        .select("key", F.size("words").alias("n_words"), "start", _phrase().alias("phrase"))
+    )

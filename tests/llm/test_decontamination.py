@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reelkin.llm import decontamination
 from reelkin.llm.decontamination import drop_contaminated, find_contamination, remove_hit_words
 from tests.helpers import as_dict, frame
 from tests.llm.corpora import ODD_ROWS, assert_no_python, documents, prose, unordered
@@ -53,10 +54,12 @@ def test_hits_match_a_plain_search(spark, items, max_broadcast_bytes):
 def test_documents_or_spans_are_removed(spark):
     long = prose(3, 100)
     docs = documents(spark, [(1, f"(So: {ITEM}. End)"), (2, f"{long} No id"), (3, None)])
-    found = find_contamination(docs, frame(spark, ITEMS, SCHEMA))
+    items = frame(spark, ITEMS, SCHEMA)
 
-    kept, cleaned = drop_contaminated(found), remove_hit_words(found)
+    kept = drop_contaminated(docs, items)
+    cleaned = remove_hit_words(find_contamination(docs, items))
 
+    assert_no_python(kept)
     assert unordered(kept.collect()) == unordered(docs.where("doc_id > 1").collect())
     assert cleaned.dtypes == docs.dtypes
     assert as_dict(cleaned.select("doc_id", "text"), 1) == {1: "(So: End)", 2: f"{long} ", 3: None}
@@ -71,5 +74,14 @@ def test_texts_are_not_shuffled_for_a_caller_who_wants_only_counts(spark):
     assert shuffled == "struct<doc:struct<doc_id:bigint>,key:string,n_words:bigint>"
 
 
+def test_a_one_word_item_does_not_widen_the_lookups_of_long_ones(spark):
+    item, text = prose(1, 200, n_distinct=20), f"{prose(2, 5_000, n_distinct=20)} rare"
+    windows = decontamination._windows(frame(spark, [(1, item), (2, "rare")], SCHEMA), 13)
+    sizes = decontamination._lead_sizes([13, 1])
+    passed = decontamination._probe(documents(spark, [(1, text)]), windows, sizes, 0, 1)
+    assert [row.phrase for row in passed.collect()] == ["rare"]
+
+
 def test_no_documents(spark):
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, SCHEMA)).isEmpty()
+    assert drop_contaminated(documents(spark, []), frame(spark, ITEMS, SCHEMA)).isEmpty()
