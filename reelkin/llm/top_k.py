@@ -1,12 +1,14 @@
 """Exact inner-product search with the threshold algorithm (Fagin, Lotem and Naor, 2001).
 
-Candidates are cut into shards and queries into blocks, so a task holds one bounded tile of each.
-It sorts its shard along every dimension and finds each query's best rows there. The best rows of
-all shards contain the overall best.
+Candidates are cut into shards, and each shard is sorted once along every dimension. Queries are cut
+into blocks, so a task holds one bounded tile of each, and reads the lists for many queries in step.
+The best rows of all shards contain the overall best.
 """
 
+import io
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrow import map_cogroups
+from reelkin.functions.arrow import map_cogroups, map_groups
 from reelkin.functions.salting import block_of, every_block
 from reelkin.llm.corpus import stage
 
@@ -24,7 +26,9 @@ BLOCK_QUERIES = 4096
 
 # Below this, sums of whole numbers are exact in double precision.
 _EXACT_DOUBLES = 2.0**53
-_ROUNDING = 1e-12
+# Scores are cut off here, far beyond 64 bits, so that each has a double next to it.
+_BEYOND = 2**1_000
+_QUERIES_IN_STEP = 128
 _FOUND = pa.schema(dict.fromkeys(["query_row", "query_id", "vec_id", "score", "sign"], pa.int64()))
 
 
@@ -50,8 +54,10 @@ def top_k_search(
     n_blocks = max(math.ceil(n_queries / block_queries), 1)
 
     tile = ["shard", "block"]
-    candidates = vectors.withColumn("shard", block_of("row", F.lit(n_shards)))
-    candidates = candidates.withColumn("block", every_block(F.lit(n_blocks)))
+    dealt = vectors.drop("is_query").withColumn("shard", block_of("row", F.lit(n_shards)))
+    # Cogrouped rows meet only if their keys have the same type on both sides.
+    shards = map_groups(dealt, ["shard"], _sort_shard, "shard int, arrays binary")
+    candidates = stage(shards).withColumn("block", every_block(F.lit(n_blocks)))
     queries = vectors.where("is_query").selectExpr(
         "row AS query_row", "vec_id AS query_id", "vector AS query"
     )
@@ -75,61 +81,95 @@ def top_k_search(
     )
 
 
-class SortedLists:
+class Hits(NamedTuple):
+    """Pairs of a query and a row, by query and from the best row down, with their exact scores."""
+
+    queries: np.ndarray
+    rows: np.ndarray
+    scores: np.ndarray
+
+
+class SortedLists(NamedTuple):
     """The rows of a matrix of whole numbers, listed from highest to lowest along each dimension."""
 
-    def __init__(self, matrix: np.ndarray):
-        self._matrix = matrix.astype(float, copy=False)
-        self._peaks = np.abs(self._matrix).max(axis=1, initial=0)
-        self._lists = np.argsort(-matrix.T, axis=1, kind="stable").astype(np.int32)
+    matrix: np.ndarray
+    lists: np.ndarray
 
-    def search(
-        self, query: np.ndarray, k: int, excluded: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ``k`` best rows not excluded, their scores, and how deep the lists were read.
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "SortedLists":
+        """Sort along every dimension."""
+        lists = np.argsort(-matrix.T, axis=1).astype(np.min_scalar_type(len(matrix)))
+        return cls(matrix.astype(float, copy=False), lists)
 
-        A list is read from its top if the query is positive there, and else from its bottom. Rows
-        are scored when they first appear. No unseen row can score more than the entries at the
-        depth reached would together, so the search stops once that falls below the k-th score.
+    def search(self, queries: np.ndarray, k: int, own_rows: np.ndarray) -> tuple[Hits, np.ndarray]:
+        """Each query's ``k`` best rows but its own (-1: none), and how deep it read the lists.
+
+        A list is read from its top where a query is positive, and from its bottom where negative.
+        Rows are scored when they first appear. No unseen row can score more than the entries at the
+        depth reached would together, so a query stops once that falls below its k-th score.
         """
-        n_rows, dimensions = len(self._matrix), np.flatnonzero(query)
-        if not len(dimensions):
-            best = np.flatnonzero(~excluded)[:k]
-            return best, np.zeros_like(best), 0
-        upward, downward = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        seen, depth = excluded.copy(), 0
-        best = scores = np.empty(0, dtype=np.int64)
-        while depth < n_rows:
+        queries, n_rows = queries.astype(float, copy=False), len(self.matrix)
+        hits = Hits(*np.empty((3, 0), np.int64))
+        to_beat, depths = np.full(len(queries), -np.inf), np.zeros(len(queries), np.int64)
+        running, seen, depth = np.arange(len(queries)), np.zeros(n_rows, bool), 0
+        while len(running) and depth < n_rows:
             read = slice(depth, depth := min(2 * depth + k, n_rows))
-            unseen = ~seen
-            seen[self._lists[upward, read]] = seen[self._lists[:, ::-1][downward, read]] = True
+            asking, unseen = queries[running], ~seen
+            seen[self.lists[(asking > 0).any(axis=0), read]] = True
+            seen[self.lists[:, ::-1][(asking < 0).any(axis=0), read]] = True
+            # A query of zeros reads no list, and all rows tie for it.
+            seen[: k + 1] = True
             new = np.flatnonzero(seen & unseen)
-            best, scores = np.append(best, new), np.append(scores, self._scores(new, query))
-            leading = _leading(best, scores, k)
-            best, scores = best[leading], scores[leading]
-
-            reached = self._lists[dimensions, np.where(query[dimensions] > 0, depth - 1, -depth)]
-            terms = self._matrix[reached, dimensions] * query[dimensions].astype(float)
-            if len(best) == k and terms.sum() + _ROUNDING * np.abs(terms).sum() < scores[-1]:
-                break
-        return best, scores, depth
-
-    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Exact inner products; as Python integers if doubles might round one of them."""
-        is_huge = self._peaks[rows] * np.abs(query).sum() >= _EXACT_DOUBLES
-        scores = np.where(is_huge, 0, self._matrix[rows] @ query).astype(np.int64)
+            query, *scored = self._contenders(asking, new, k, own_rows[running], to_beat[running])
+            hits = _leading(Hits(*map(np.append, hits, (running[query], *scored))), k)
+            last = _places(hits.queries) == k - 1
+            to_beat[hits.queries[last]] = np.nextafter(hits.scores[last].astype(float), -np.inf)
+
+            dimensions = np.arange(len(self.lists))
+            top, bottom = (self.matrix[self.lists[:, n], dimensions] for n in (depth - 1, -depth))
+            terms = asking * np.where(asking > 0, top, bottom)
+            bound = terms.sum(axis=1) + self._slack(np.abs(terms).sum(axis=1))
+            depths[running] = depth
+            running = running[~(bound <= to_beat[running]) & asking.any(axis=1)]
+        return hits, depths
+
+    def _contenders(
+        self, queries: np.ndarray, rows: np.ndarray, k: int, own: np.ndarray, to_beat: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs that may be among the best. Scores are Python integers if doubles may round."""
+        vectors = self.matrix[rows]
+        sizes, peaks = np.abs(queries).sum(axis=1), np.abs(vectors).max(axis=1, initial=0)
+        is_exact = sizes.max() * peaks.max(initial=0) < _EXACT_DOUBLES
+        slack = 0 if is_exact else self._slack(np.outer(sizes, peaks))
+        products, is_other = queries @ vectors.T, rows != own[:, None]
+        if len(rows) > k:
+            at_least = np.fmax(np.where(is_other, products - slack, -np.inf), -np.inf)
+            to_beat = np.maximum(to_beat, np.partition(at_least, -k, axis=1)[:, -k])
+        query, place = np.nonzero(is_other & ~(products + slack < to_beat[:, None]))
+
+        is_huge = sizes[query] * peaks[place] >= _EXACT_DOUBLES
+        scores = np.where(is_huge, 0, products[query, place]).astype(np.int64)
         if is_huge.any():
             whole, scores = np.frompyfunc(int, 1, 1), scores.astype(object)
-            scores[is_huge] = whole(self._matrix[rows[is_huge]]) @ whole(query)
-        return scores
+            terms = whole(queries[query[is_huge]]) * whole(vectors[place[is_huge]])
+            scores[is_huge] = np.clip(terms.sum(axis=1), -_BEYOND, _BEYOND)
+        return query, rows[place], scores
+
+    def _slack(self, magnitudes: np.ndarray) -> np.ndarray:
+        """The most by which a sum of products may be rounded, given the sum of their magnitudes."""
+        rounding = (len(self.lists) + 2) * np.finfo(float).eps
+        return np.where(magnitudes < _EXACT_DOUBLES, 0, rounding * magnitudes)
 
 
-def _leading(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """The places of the ``k`` highest scores in order, ties to the earlier row."""
-    places = np.arange(len(rows))
-    if len(rows) > k:
-        places = places[scores >= np.partition(scores, -k)[-k]]
-    return places[np.lexsort((rows[places], -scores[places]))[:k]]
+def _places(queries: np.ndarray) -> np.ndarray:
+    return np.arange(len(queries)) - np.searchsorted(queries, queries)
+
+
+def _leading(pairs: Hits, k: int) -> Hits:
+    """The ``k`` highest scores of each query in order, ties to the earlier row."""
+    order = np.lexsort((pairs.rows, -pairs.scores, pairs.queries))
+    order = order[_places(pairs.queries[order]) < k]
+    return Hits(*(column[order] for column in pairs))
 
 
 def _quantized(embeddings: DataFrame, is_query: Column, scale: int) -> DataFrame:
@@ -147,28 +187,35 @@ def _quantized(embeddings: DataFrame, is_query: Column, scale: int) -> DataFrame
     )
 
 
-def _search_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+def _sort_shard(shard: pa.Table) -> pa.Table:
+    """One row with the shard's row numbers, ids and ``SortedLists``, in the order of the ids."""
+    shard, packed = shard.sort_by("vec_id"), io.BytesIO()
+    width = pc.max(pc.list_value_length(shard["vector"])).as_py()
+    lists = SortedLists.of(_matrix(shard["vector"], width))
+    np.savez(packed, shard["row"].to_numpy(), shard["vec_id"].to_numpy(), *lists)
+    return pa.table({"shard": shard["shard"][:1], "arrays": [packed.getvalue()]})
+
+
+def _search_tile(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
     """Each query's best rows of the shard. A score beyond 64 bits is known by its sign alone."""
     found = []
-    if queries.num_rows and candidates.num_rows:
-        candidates = candidates.sort_by("vec_id")
-        rows, vec_ids = candidates["row"].to_numpy(), candidates["vec_id"].to_numpy()
-        matrix, query_matrix = _matrices(candidates["vector"], queries["query"])
-        lists = SortedLists(matrix)
-        named = zip(queries["query_row"].to_pylist(), queries["query_id"].to_pylist(), query_matrix)
-        for row, query_id, query in named:
-            best, scores, _ = lists.search(query, k, excluded=rows == row)
-            for vec_id, score in zip(vec_ids[best].tolist(), scores.tolist()):
-                fitting = score if -(2**63) <= score < 2**63 else None
-                found.append((row, query_id, vec_id, fitting, 1 if score > 0 else -1))
-    return pa.table(list(zip(*found)), schema=_FOUND) if found else _FOUND.empty_table()
-
-
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """List columns as matrices of one width, padded with zeros."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = max(length.max() for length in lengths)
-    matrices = [np.zeros((len(column), width)) for column in columns]
-    for matrix, column, length in zip(matrices, columns, lengths):
-        matrix[np.arange(width) < length[:, None]] = pc.list_flatten(column).to_numpy()
-    return matrices
+    for packed in shard["arrays"].to_pylist():
+        rows, vec_ids, matrix, lists = np.load(io.BytesIO(packed)).values()
+        for batch in queries.to_batches(_QUERIES_IN_STEP):
+            own_rows = pc.index_in(batch["query_row"], pa.array(rows)).fill_null(-1).to_numpy()
+            asking = _matrix(batch["query"], matrix.shape[1])
+            (query, row, scores), _ = SortedLists(matrix, lists).search(asking, k, own_rows)
+            fits = (scores >= -(2**63)) & (scores < 2**63)
+            fitting = pa.array(np.where(fits, scores, 0).astype(np.int64), mask=~fits)
+            askers = [batch[name].take(query) for name in ("query_row", "query_id")]
+            columns = [*askers, vec_ids[row], fitting, np.where(scores > 0, 1, -1)]
+            found.append(pa.record_batch(columns, schema=_FOUND))
+    return pa.Table.from_batches(found, _FOUND)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A list column as a matrix. Short lists get zeros, and further components would meet zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=width)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix[:, :width]
