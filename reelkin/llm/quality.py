@@ -1,9 +1,10 @@
 """A quality classifier that needs no hand-made labels.
 
 Heuristic labellers vote on every document. A label model learns from their agreement how far to
-trust each, and its posterior labels train a linear scorer on hashed features. This is done for two
-aspects: ``quality`` (prose, not junk) and ``civility`` (not abusive). Where some documents have
-been judged by hand, they supply a word list to further labellers and never train the scorer itself.
+trust each, and its posterior labels train a linear scorer on hashed words, word pairs, byte triples
+and word shapes, and on the labellers' measures. This is done for two aspects: ``quality`` (prose,
+not junk) and ``civility`` (not abusive). Where some documents have been judged by hand, they supply
+a word list to further labellers and never train the scorer itself.
 """
 
 from collections.abc import Iterator
@@ -12,15 +13,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkin.functions.arrow import Batches, map_batches, to_lists, to_matrix
 from reelkin.llm.arrays import flat_bytes
-from reelkin.llm.corpus import sample_texts
+from reelkin.llm.corpus import sample_texts, stage
 from reelkin.llm.label_model import LabelModel, fit_label_model, logistic
 from reelkin.llm.lexicon import mine_abusive_words
+from reelkin.llm.quality_grams import (
+    N_FAMILIES,
+    N_SLOTS,
+    count_grams,
+    gram_evidence,
+    gram_weights,
+    hashed_grams,
+)
 from reelkin.llm.quality_signals import (
     INSULTS,
     LABELLERS,
@@ -30,8 +40,9 @@ from reelkin.llm.quality_signals import (
     measure,
     spoiled_versions,
     votes,
+    without_words,
 )
-from reelkin.llm.texts import bounded_batches, split_words
+from reelkin.llm.texts import Words, bounded_batches, split_words
 
 ASPECTS = tuple(LABELLERS)
 MAX_TRAINING_TEXTS = 10_000
@@ -42,13 +53,24 @@ _PENALTY = 0.1
 _NEWTON_STEPS = 10
 _STEP_LENGTHS = 0.5 ** np.arange(6)
 _EXAMPLES_PER_CHUNK = 1024
+_N_FOLDS = 4
+_N_INPUTS = N_FEATURES + len(ASPECTS) * N_FAMILIES
+_COUNTS_SHAPE = 1 + len(ASPECTS), N_FAMILIES, N_SLOTS
+
+# Mean gram weights are small. In these units, the penalty treats them like the other features.
+_EVIDENCE_PER_NAT = 10
 
 
 class QualityModel(NamedTuple):
-    """The label model of each aspect, and a column of scorer weights each; the bias comes last."""
+    """The label model of each aspect, and the scorer.
+
+    ``weights`` has a column per aspect: word shapes and measures, then the scale of each table of
+    ``gram_weights``, and last the bias.
+    """
 
     label_models: dict[str, LabelModel]
     weights: np.ndarray
+    gram_weights: np.ndarray
     lists: WordLists
 
 
@@ -57,16 +79,21 @@ def fit_quality_model(
     labels: DataFrame | None = None,
     max_texts: int = MAX_TRAINING_TEXTS,
     insults: tuple[str, ...] = INSULTS,
+    beyond_lists: bool = False,
 ) -> QualityModel:
     """Fit the label models on the votes on all documents, and the scorer on ``max_texts`` at most.
 
     With ``labels`` (doc_id, toxic), abuse that uses none of the ``insults`` is recognised too, by
     the words that ``mine_abusive_words`` finds among at most ``max_texts`` labelled ids.
 
-    One sampled text in 32 is also added in four spoiled versions, for faults that are rare.
+    One sampled text in 32 is also added in four spoiled versions, for faults that are rare. Each
+    text meets gram weights that were counted on other texts, as a new one will.
 
-    Only those words, the counts of the distinct vote patterns and the sample's features are
-    collected. An empty corpus gives a model that scores everything 0.5.
+    With ``beyond_lists``, abusive texts are added once more without their ``insults``, so that the
+    scorer learns the company that those words keep. With few such texts, that costs clean ones.
+
+    Only those words, the counts of the distinct vote patterns, hash tables of a fixed size and the
+    sample's features are collected. An empty corpus gives a model that scores everything 0.5.
     """
     suspects = () if labels is None else mine_abusive_words(docs, labels, insults, max_texts)
     lists = WordLists(insults, suspects)
@@ -80,14 +107,21 @@ def fit_quality_model(
         label_models[aspect] = fit_label_model(patterns, np.array([row.n for row in rows]))
 
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    is_spoiled = F.hash("text") % _SPOILED_ONE_IN == 0
+    sample = stage(sample_texts(docs, max_texts)).select(
+        "text",
+        (F.hash("text") % _SPOILED_ONE_IN == 0).alias("is_spoiled"),
+        (F.crc32("text") % _N_FOLDS).alias("fold"),
+    )
+    counts = _counts_by_fold(sample, label_models, lists)
+    total = counts.sum(axis=0)
+    from_other_folds = [gram_weights(total - own) for own in counts]
     examples = map_batches(
-        sample_texts(docs, max_texts).repartition(n_cores).withColumn("is_spoiled", is_spoiled),
-        partial(_label, label_models, lists),
+        sample.repartition(n_cores),
+        partial(_label, label_models, lists, from_other_folds, beyond_lists),
         "features binary, labels array<double>",
     ).toArrow()
     weights = np.column_stack([_fit_scorer(examples, place) for place in range(len(ASPECTS))])
-    return QualityModel(label_models, weights, lists)
+    return QualityModel(label_models, weights, gram_weights(total), lists)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -110,16 +144,27 @@ def drop_rejected(scored: DataFrame) -> DataFrame:
     return scored.where("keep").select("doc.*")
 
 
+def _counts_by_fold(
+    sample: DataFrame, models: dict[str, LabelModel], lists: WordLists
+) -> np.ndarray:
+    counts = np.zeros((_N_FOLDS, *_COUNTS_SHAPE), dtype=np.int64)
+    folds, count = sample.repartition(_N_FOLDS**2, "fold"), partial(_count, models, lists)
+    for fold, packed in map_batches(folds, count, "fold bigint, counts binary").collect():
+        table = np.frombuffer(pa.decompress(packed, counts[fold].nbytes, "zstd"), "<i8")
+        counts[fold] += table.reshape(_COUNTS_SHAPE)
+    return counts
+
+
 def _fit_scorer(examples: pa.Table, place: int) -> np.ndarray:
     """Penalised logistic regression on one aspect's soft labels, by Newton's method."""
 
     def chunks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in examples.to_batches(_EXAMPLES_PER_CHUNK):
-            design = np.ones((batch.num_rows, N_FEATURES + 1), dtype=np.float32)
-            design[:, :-1] = flat_bytes(batch["features"])[0].view("<f2").reshape(-1, N_FEATURES)
+            design = np.ones((batch.num_rows, _N_INPUTS + 1), dtype=np.float32)
+            design[:, :-1] = flat_bytes(batch["features"])[0].view("<f2").reshape(-1, _N_INPUTS)
             yield design, to_matrix(batch["labels"], len(ASPECTS))[:, place].astype(np.float32)
 
-    weights = np.zeros(N_FEATURES + 1, dtype=np.float32)
+    weights = np.zeros(_N_INPUTS + 1, dtype=np.float32)
     for _ in range(_NEWTON_STEPS):
         slope, curvature = _PENALTY * weights, _PENALTY * np.eye(len(weights))
         for design, labels in chunks():
@@ -147,26 +192,67 @@ def _vote(lists: WordLists, batches: Batches) -> Batches:
             )
 
 
-def _label(models: dict[str, LabelModel], lists: WordLists, batches: Batches) -> Batches:
+def _training_texts(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
+    """Sampled texts of one fold at a time, with their spoiled versions."""
     for batch in bounded_batches(batches):
-        texts = batch["text"].cast(pa.binary())
-        chosen = texts.filter(batch["is_spoiled"]).to_pylist()
-        spoiled = [version for text in chosen for version in spoiled_versions(text)]
-        words = split_words(pa.concat_arrays([texts, pa.array(spoiled, pa.binary())]))
-        measures = measure(words, lists)
-        labels = [models[aspect].posterior(votes(measures, aspect)) for aspect in ASPECTS]
-        features = hashed_features(words, measures).astype("<f2")
-        packed = pa.array([row.tobytes() for row in features], pa.binary())
-        yield pa.record_batch({"features": packed, "labels": to_lists(np.column_stack(labels))})
+        for fold in batch["fold"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["fold"], fold))
+            texts = rows["text"].cast(pa.binary())
+            chosen = texts.filter(rows["is_spoiled"]).to_pylist()
+            spoiled = [version for text in chosen for version in spoiled_versions(text)]
+            yield fold, pa.concat_arrays([texts, pa.array(spoiled, pa.binary())])
+
+
+def _posteriors(words: Words, models: dict[str, LabelModel], lists: WordLists) -> np.ndarray:
+    measures = measure(words, lists)
+    return np.column_stack([models[name].posterior(votes(measures, name)) for name in ASPECTS])
+
+
+def _inputs(texts: pa.Array, words: Words, lists: WordLists, weights: np.ndarray) -> np.ndarray:
+    """What the scorer weighs, one row per text."""
+    evidence = _EVIDENCE_PER_NAT * gram_evidence(hashed_grams(texts, words), weights)
+    return np.column_stack([hashed_features(words, measure(words, lists)), evidence])
+
+
+def _count(models: dict[str, LabelModel], lists: WordLists, batches: Batches) -> Batches:
+    totals = {}
+    for fold, texts in _training_texts(batches):
+        words = split_words(texts)
+        counts = count_grams(hashed_grams(texts, words), _posteriors(words, models, lists))
+        totals[fold] = totals.get(fold, 0) + counts
+    for fold, counts in totals.items():
+        packed = pa.compress(counts.astype("<i8").tobytes(), "zstd", asbytes=True)
+        yield pa.record_batch({"fold": [fold], "counts": [packed]})
+
+
+def _label(
+    models: dict[str, LabelModel],
+    lists: WordLists,
+    weights: list[np.ndarray],
+    beyond_lists: bool,
+    batches: Batches,
+) -> Batches:
+    def examples(inputs: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+        packed = pa.array([row.tobytes() for row in inputs.astype("<f2")], pa.binary())
+        return pa.record_batch({"features": packed, "labels": to_lists(labels)})
+
+    for fold, texts in _training_texts(batches):
+        words = split_words(texts)
+        labels = _posteriors(words, models, lists)
+        yield examples(_inputs(texts, words, lists, weights[fold]), labels)
+        is_abusive = labels[:, ASPECTS.index("civility")] < MIN_SCORE
+        if beyond_lists and is_abusive.any():
+            veiled = without_words(texts.filter(is_abusive), lists.insults)
+            inputs = _inputs(veiled, split_words(veiled), lists, weights[fold])
+            yield examples(inputs, labels[is_abusive])
 
 
 def _score(model: QualityModel, min_score: float, batches: Batches) -> Batches:
     for batch in bounded_batches(batches):
         words = split_words(batch["text"])
-        measures = measure(words, model.lists)
-        margins = hashed_features(words, measures).astype(float) @ model.weights[:-1]
-        scores = logistic(margins + model.weights[-1])
+        inputs = _inputs(batch["text"], words, model.lists, model.gram_weights)
+        scores = logistic(inputs @ model.weights[:-1] + model.weights[-1])
         for aspect, column in zip(ASPECTS, scores.T):
             batch = batch.append_column(f"{aspect}_score", pa.array(column))
-        keep = (scores >= min_score).all(axis=1) & (measures.n_words > 0)
+        keep = (scores >= min_score).all(axis=1) & (np.diff(words.offsets) > 0)
         yield batch.append_column("keep", pa.array(keep))

@@ -131,17 +131,18 @@ LABELLERS: dict[str, dict[str, Labeller]] = {
 
 
 def measure(words: Words, lists: WordLists) -> Measures:
-    """Measure whole texts. All shares of a text without words are 0."""
+    """Measure whole texts, less the white space around them. Without words, all shares are 0."""
     n_words = np.diff(words.offsets)
     doc, kinds, hashes = owners(n_words), _KIND.take(words.data), words.hashes()
     byte_offsets = np.append(words.starts, len(kinds))[words.offsets]
+    n_bytes = np.maximum(np.append(0, words.ends)[words.offsets[1:]] - byte_offsets[:-1], 1)
     last_kinds = kinds[words.ends - 1]
 
     def count(chosen: np.ndarray, offsets: np.ndarray = words.offsets) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(chosen), offsets))
 
-    def share(chosen: np.ndarray, offsets: np.ndarray = words.offsets) -> np.ndarray:
-        return count(chosen, offsets) / np.maximum(np.diff(offsets), 1)
+    def share(chosen: np.ndarray) -> np.ndarray:
+        return count(chosen) / np.maximum(n_words, 1)
 
     def keyed(grams: np.ndarray) -> np.ndarray:
         return doc << 40 | (grams >> np.uint64(24)).astype(np.int64)
@@ -149,7 +150,7 @@ def measure(words: Words, lists: WordLists) -> Measures:
     triples = hash_grams(np.append(hashes, np.zeros(2, np.uint64)), 3)
     (cut_off,) = np.nonzero(np.arange(len(doc)) + 3 > words.offsets[1:][doc])
     triples[cut_off] = mix((words.offsets[1:][doc[cut_off]] - cut_off).astype(np.uint64))
-    spellings = _spellings(words, last_kinds >= _PUNCTUATION)
+    spellings = plain_spellings(words)
     is_insult, is_suspect = (_is_listed(spellings, listed) for listed in lists)
     distinct_suspects = np.unique(keyed(spellings)[is_suspect])
     further_pieces = (words.ends - words.starts - 1) // _PIECE_BYTES
@@ -158,21 +159,26 @@ def measure(words: Words, lists: WordLists) -> Measures:
         n_pieces=n_words + np.bincount(doc, further_pieces, len(n_words)),
         n_insults=count(is_insult),
         n_distinct_suspects=np.bincount(distinct_suspects >> 40, minlength=len(n_words)),
-        symbols=share(kinds == _SYMBOL, byte_offsets),
-        capitals=share(kinds == _CAPITAL, byte_offsets),
-        digits=share(kinds == _DIGIT, byte_offsets),
+        symbols=count(kinds == _SYMBOL, byte_offsets) / n_bytes,
+        capitals=count(kinds == _CAPITAL, byte_offsets) / n_bytes,
+        digits=count(kinds == _DIGIT, byte_offsets) / n_bytes,
         marked_words=share(last_kinds == _SYMBOL),
         bare_symbols=share((last_kinds == _SYMBOL) & (kinds[words.starts] == _SYMBOL)),
         stutters=share(~opens_run(keyed(hashes))),
         repeated_words=share(~opens_run(np.sort(keyed(hashes)))),
         repeated_triples=share(~opens_run(np.sort(keyed(triples)))),
-        repeated_stretches=_repeated_bytes(words, doc) / np.maximum(np.diff(byte_offsets), 1),
+        repeated_stretches=_repeated_bytes(words, doc) / n_bytes,
         gibberish=_gibberish(words.data, byte_offsets),
         insults=share(is_insult),
         suspects=share(is_suspect),
     )
 
 
+def plain_spellings(words: Words) -> np.ndarray:
+    """A hash of each word that ignores letter case and one closing mark."""
+    return _spellings(words, _KIND[words.data[words.ends - 1]] >= _PUNCTUATION)
+
+
 def votes(measures: Measures, aspect: str) -> np.ndarray:
     """One row per text, one column per labeller of the aspect."""
     return np.column_stack([labeller(measures) for labeller in LABELLERS[aspect].values()])
@@ -212,6 +218,15 @@ def spoiled_versions(text: bytes) -> list[bytes]:
     return [bytes(noise % 10 + ord("0")), bytes(drone), bytes(scrambled), b"".join(text.split())]
 
 
+def without_words(texts: pa.Array, listed: tuple[str, ...]) -> pa.Array:
+    """Each text's words but the listed ones, joined by blanks."""
+    words = split_words(texts)
+    (kept,) = np.nonzero(~_is_listed(plain_spellings(words), listed))
+    offsets = np.searchsorted(kept, words.offsets)
+    lists = pa.LargeListArray.from_arrays(offsets, words.strings().take(kept))
+    return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary()))
+
+
 def _repeated_bytes(words: Words, doc: np.ndarray) -> np.ndarray:
     """Per text, the bytes in those stretches of long words that occurred before in the text."""
     n_stretches = (words.ends - words.starts) // _STRETCH_BYTES
@@ -234,7 +249,6 @@ def _gibberish(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _spellings(words: Words, has_mark: np.ndarray | bool = False) -> np.ndarray:
-    """A hash of each word that ignores letter case and one closing mark."""
     case_bit = np.uint8(0x20)
     return hash_slices(words.data | case_bit, words.starts, words.ends - has_mark)
 

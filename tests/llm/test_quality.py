@@ -12,7 +12,7 @@ import pytest
 from reelkin.llm.corpus import read_corpus_table
 from reelkin.llm.label_model import fit_label_model
 from reelkin.llm.quality import drop_rejected, fit_quality_model, score_quality
-from reelkin.llm.quality_signals import WordLists, measure
+from reelkin.llm.quality_signals import WordLists, measure, votes
 from reelkin.llm.texts import split_words
 from tests.llm.corpora import ODD_ROWS, documents, prose, unordered
 
@@ -65,6 +65,27 @@ def test_a_few_labels_reveal_abuse_that_no_listed_insult_does(spark):
     assert kept == {n for n in range(300) if n % 10}
 
 
+def test_the_scorer_beats_the_vote_where_abuse_keeps_the_company_of_listed_words(spark):
+    # The abuse is made up for the test. Every fifth text has the slang, mostly with listed insults.
+    def text(n: int) -> str:
+        slang = "grônk blarg zorp snerk wub " * 2 if n % 5 == 0 else ""
+        return f"{prose(n, 120 + n % 50)} {slang}{'stupid idiot' if slang and n % 40 else ''}"
+
+    seen, held_out = ([(n, text(n)) for n in ids] for ids in (range(1_200), range(1_200, 1_600)))
+    model = fit_quality_model(documents(spark, seen), beyond_lists=True)
+
+    scored = score_quality(documents(spark, held_out), model).collect()
+    measures = measure(split_words(pa.array([text for _, text in held_out])), WordLists())
+    assert (votes(measures, "civility").sum(axis=1) < 0).sum() == 70
+    assert {row.doc.doc_id for row in scored if not row.keep} == set(range(1_200, 1_600, 5))
+
+
+def test_the_white_space_of_other_rows_changes_no_measure():
+    texts = ["50% OFF $$$", " " * 900, "\n" * 900 + "next"]
+    alone, together = (measure(split_words(pa.array(t)), WordLists()) for t in (texts[:1], texts))
+    assert [values[0] for values in alone] == [values[0] for values in together]
+
+
 def test_odd_rows(spark, model):
     good = [(1, prose(1, 200)), (1, prose(1, 200)), (None, prose(2, 50)), (6, "Ünï çödé 漢字 😀")]
     good += [(2, prose(3, 50_000, n_distinct=200_000)), ODD_ROWS[3], *ODD_ROWS[5:]]
