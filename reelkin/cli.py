@@ -77,6 +77,8 @@ COMMANDS: dict[str, Callable] = {
     "compare-models": diagnostics.compare_models,
     "mine-rules": audience.mine_rules,
     "suggest-by-rules": audience.suggest_by_rules,
+    "validate-rules": audience.mine_validated_rules,
+    "evaluate-rules": audience.evaluate_suggestions,
     "chart-movies": audience.publish_chart,
     "next-movies": audience.publish_next_movies,
     "stream-ratings": ratings.ingest_rating_files,

@@ -1,13 +1,22 @@
 """Jobs that find what users have in common: likes, tastes, favourites and visits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import unit_vector
 from reelkin.jobs.model_files import load_model
-from reelkin.operators.associations import RULES_SCHEMA, RuleSettings, also_liked, suggest
+from reelkin.operators.associations import (
+    RULES_SCHEMA,
+    RuleSettings,
+    also_liked,
+    suggest,
+    validate_rules,
+)
 from reelkin.operators.charts import DAMPING, best_unrated, movie_chart
 from reelkin.operators.cleaning import distinct_users, latest_ratings
-from reelkin.operators.recommendation import LIKED_FROM, LIST_LENGTH
+from reelkin.operators.matrix import split_ratings
+from reelkin.operators.partitioning import splittable
+from reelkin.operators.recommendation import LIKED_FROM, LIST_LENGTH, list_quality
 from reelkin.operators.segments import N_SEGMENTS, find_segments
 from reelkin.operators.sessions import MAX_PAUSE_SECONDS, next_movies, session_events, sessions
 from reelkin.sources.tables import read_input, read_pairs, read_ratings, write_table
@@ -44,6 +53,40 @@ def suggest_by_rules(
     return write_table(suggestions, output_path)
 
 
+@scoped
+def mine_validated_rules(
+    spark: SparkSession,
+    ratings_path: str,
+    holdout_path: str,
+    output_path: str,
+    settings: RuleSettings = RuleSettings(),
+) -> DataFrame:
+    """Mine rules without the held-out ratings, and count how often those confirm each rule."""
+    rules, training, held_out = _mine_training(spark, ratings_path, holdout_path, settings)
+    return write_table(validate_rules(rules, training, held_out, settings.liked_from), output_path)
+
+
+@scoped
+def evaluate_suggestions(
+    spark: SparkSession,
+    ratings_path: str,
+    holdout_path: str,
+    output_path: str,
+    settings: RuleSettings = RuleSettings(),
+    n: int = LIST_LENGTH,
+) -> DataFrame:
+    """Judge the suggestions of rules by held-out likes: precision, recall and NDCG per user.
+
+    Every user with a training rating and a held-out like counts, also if no rule applies to them.
+    """
+    rules, training, held_out = _mine_training(spark, ratings_path, holdout_path, settings)
+    liked = held_out.where(F.col("rating") >= settings.liked_from)
+    theirs = materialize(training.join(splittable(distinct_users(liked)), "user_id", "left_semi"))
+    relevant = liked.join(splittable(distinct_users(theirs)), "user_id", "left_semi")
+    lists = suggest(rules, theirs, n, settings.liked_from)
+    return write_table(list_quality(lists, relevant, n), output_path)
+
+
 @scoped
 def segment_users(
     spark: SparkSession, model_path: str, output_path: str, n_segments: int = N_SEGMENTS
@@ -96,3 +139,13 @@ def publish_next_movies(
     events = materialize(session_events(read_ratings(spark, ratings_path), max_pause_seconds))
     alongside(spark, lambda: sessions(events).write.parquet(f"{output_path}/sessions"))
     return write_table(next_movies(events, n), f"{output_path}/next_movies")
+
+
+def _mine_training(
+    spark: SparkSession, ratings_path: str, holdout_path: str, settings: RuleSettings
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rules of the training ratings, those ratings and the held-out ones, all stored."""
+    split = split_ratings(read_ratings(spark, ratings_path), read_pairs(spark, holdout_path))
+    split = materialize(split.drop("rated_at"))
+    training, held_out = split.where("NOT held_out"), split.where("held_out")
+    return materialize(also_liked(training, settings)), training, held_out

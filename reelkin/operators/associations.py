@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY
 from reelkin.functions.salting import block_count, block_of, every_block
+from reelkin.operators.cleaning import distinct_users
 from reelkin.operators.grouping import top_per_group
 from reelkin.operators.itemsets import LIKES_PER_TASK, frequent_sets
-from reelkin.operators.partitioning import fan_out_partitions
+from reelkin.operators.partitioning import fan_out_partitions, splittable
 from reelkin.operators.recommendation import LIKED_FROM, LIST_LENGTH
 from reelkin.sources.workspace import materialize
 
@@ -84,8 +85,39 @@ def suggest(
     return best.select("user_id", "rank", "movie_id", "liked_movie_ids", "n_both", "confidence")
 
 
-def _applicable(rules: DataFrame, likes: DataFrame) -> DataFrame:
-    """Each rule with the users who like all of its movies; it is tried on those of the rarest."""
+def validate_rules(
+    rules: DataFrame, training: DataFrame, held_out: DataFrame, liked_from: float = LIKED_FROM
+) -> DataFrame:
+    """Each stored rule with n_tested, n_confirmed and their ratio, ``holdout_confidence``.
+
+    A held-out rating of a rule's movie tests the rule if its user likes all of ``liked_movie_ids``
+    in training, and confirms it if it is a like. Rules are kept for a high confidence, so that
+    figure flatters them; this one does not. It is null for a rule that nobody tests.
+    """
+    testers = training.join(splittable(distinct_users(held_out)), "user_id", "left_semi")
+    likes = materialize(testers.where(F.col("rating") >= liked_from).select(RATING_KEY))
+    rule = ["liked_movie_ids", "movie_id"]
+    outcomes = (
+        _applicable(rules, likes, held_out)
+        .join(held_out, RATING_KEY)
+        .groupBy(rule)
+        .agg(
+            F.count("*").alias("n_tested"),
+            F.count_if(F.col("rating") >= liked_from).alias("n_confirmed"),
+        )
+    )
+    return (
+        rules.join(outcomes, rule, "left")
+        .fillna(0, ["n_tested", "n_confirmed"])
+        .withColumn("holdout_confidence", F.try_divide("n_confirmed", "n_tested"))
+    )
+
+
+def _applicable(rules: DataFrame, likes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Each rule with the users who like all of its movies; it is tried on those of the rarest.
+
+    With ``wanted`` pairs, it is tried only on users for whom the rule's movie is wanted.
+    """
     fans = materialize(likes.groupBy(F.col("movie_id").alias("liked")).count())
     likes = likes.withColumnRenamed("movie_id", "liked")
     n_blocks = block_count(F.col("count"), _VISITORS_PER_BLOCK)
@@ -101,10 +133,13 @@ def _applicable(rules: DataFrame, likes: DataFrame) -> DataFrame:
     )
     dealt = likes.join(fans, "liked").withColumn("block", block_of("user_id", n_blocks))
     tile, n_partitions = ["liked", "block"], fan_out_partitions(likes)
+    tries = triggers.repartition(n_partitions, *tile).join(
+        dealt.repartition(n_partitions, *tile), tile
+    )
+    if wanted is not None:
+        tries = tries.join(wanted, RATING_KEY, "left_semi")
     return (
-        triggers.repartition(n_partitions, *tile)
-        .join(dealt.repartition(n_partitions, *tile), tile)
-        .select("user_id", *rule, F.explode("liked_movie_ids").alias("liked"))
+        tries.select("user_id", *rule, F.explode("liked_movie_ids").alias("liked"))
         .join(likes, ["user_id", "liked"], "left_semi")
         .groupBy("user_id", *rule)
         .count()

@@ -22,6 +22,18 @@ def also_liked_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.suggest_by_rules(spark, f"{output}/rules", ratings, probes, f"{output}/lists")
 
 
+def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule of the training ratings, with how often held-out ratings test and confirm it."""
+    inputs = paths(data_dir, "ratings", "holdout_pairs")
+    return audience.mine_validated_rules(spark, *inputs, new_folder(spark, "rule_validation"))
+
+
+def rule_holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and NDCG of each user's ten suggestions against their held-out likes."""
+    inputs = paths(data_dir, "ratings", "holdout_pairs")
+    return audience.evaluate_suggestions(spark, *inputs, new_folder(spark, "rule_holdout_quality"))
+
+
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's place among twenty segments of similar learned taste."""
     output = new_folder(spark, "taste_segments")

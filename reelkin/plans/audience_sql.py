@@ -1,9 +1,11 @@
 """SQL statements of the queries on what users have in common."""
 
-from reelkin.plans.common_sql import complete_pairs, current
+from reelkin.plans.common_sql import LIST_QUALITY, complete_pairs, current, split
 
-_RULES = f"""{current()},
-likes AS MATERIALIZED (SELECT user_id, movie_id FROM kept WHERE rating >= 4),
+
+def _rules(source: str) -> str:
+    return f"""
+likes AS MATERIALIZED (SELECT user_id, movie_id FROM {source} WHERE rating >= 4),
 fans AS MATERIALIZED (
   SELECT movie_id, list(user_id) AS users FROM likes GROUP BY movie_id HAVING count(*) >= 10),
 liked_sets(movie_ids, users) AS (
@@ -21,10 +23,11 @@ rules AS (
          confidence / (len(users) / (SELECT count(DISTINCT user_id) FROM likes)) AS lift
   FROM counted JOIN fans USING (movie_id) WHERE n_both >= 10 AND 2 * n_both >= n_liked)"""
 
-ALSO_LIKED_RULES = f"WITH RECURSIVE {_RULES} SELECT * FROM rules"
+
+ALSO_LIKED_RULES = f"WITH RECURSIVE {current()}, {_rules('kept')} SELECT * FROM rules"
 
 ALSO_LIKED_SUGGESTIONS = f"""
-WITH RECURSIVE {_RULES}, {complete_pairs("probe_pairs")},
+WITH RECURSIVE {current()}, {_rules("kept")}, {complete_pairs("probe_pairs")},
 visitors AS (
   SELECT user_id, list(movie_id) AS liked FROM likes SEMI JOIN requested USING (user_id)
   GROUP BY user_id),
@@ -38,6 +41,30 @@ SELECT user_id,
        movie_id, liked_movie_ids, n_both, confidence
 FROM offers ANTI JOIN kept USING (user_id, movie_id) QUALIFY rank <= 10"""
 
+_APPLIED_IN_TRAINING = f"""{current()}, {split()}, {_rules("train")},
+applied AS (
+  SELECT * FROM (SELECT user_id, list(movie_id) AS liked FROM likes GROUP BY user_id)
+  JOIN rules ON list_has_all(liked, liked_movie_ids))"""
+
+RULE_VALIDATION = f"""
+WITH RECURSIVE {_APPLIED_IN_TRAINING}
+SELECT liked_movie_ids, movie_id, n_liked, n_both, confidence, lift,
+       count(rating) AS n_tested, count(*) FILTER (rating >= 4) AS n_confirmed,
+       avg((rating >= 4)::INT) AS holdout_confidence
+FROM applied LEFT JOIN validation USING (user_id, movie_id) GROUP BY ALL"""
+
+RULE_HOLDOUT_QUALITY = f"""
+WITH RECURSIVE {_APPLIED_IN_TRAINING},
+offers AS (
+  SELECT * FROM applied ANTI JOIN train USING (user_id, movie_id)
+  QUALIFY row_number() OVER (
+    PARTITION BY user_id, movie_id ORDER BY confidence DESC, n_both DESC) = 1),
+lists AS (
+  SELECT user_id, movie_id, row_number() OVER (
+    PARTITION BY user_id ORDER BY confidence DESC, n_both DESC, movie_id) AS rank
+  FROM offers),
+{LIST_QUALITY}"""
+
 MOVIE_CHART_JOB = f"""
 WITH {current()}, {complete_pairs("probe_pairs")},
 scores AS (

@@ -130,3 +130,17 @@ ACCURACY = (
     "count(prediction) AS n_scored, count(*) FILTER (n_neighbors > 0) AS n_supported, "
     f"{RMSE} AS rmse"
 )
+
+
+# The end of a statement that judges ranked ``lists`` by the held-out likes.
+LIST_QUALITY = """
+hits AS (
+  SELECT user_id, count(*) AS n_relevant, count(rank) AS n_hits,
+         coalesce(sum(1 / log2(rank + 1)), 0) AS gain
+  FROM validation SEMI JOIN means USING (user_id) LEFT JOIN lists USING (user_id, movie_id)
+  WHERE rating >= 4 GROUP BY user_id)
+SELECT user_id, n_relevant, n_hits, n_hits / 10 AS precision_at_10,
+       n_hits / n_relevant AS recall_at_10,
+       gain / list_sum([1 / log2(r + 1) FOR r IN generate_series(1, least(10, n_relevant))])
+         AS ndcg_at_10
+FROM hits"""

@@ -4,6 +4,7 @@ from reelkin.plans.common_sql import (
     ACCURACY,
     BUCKETS,
     HOLDOUT,
+    LIST_QUALITY,
     LISTS,
     NEAREST,
     RMSE,
@@ -114,16 +115,7 @@ LEFT JOIN outcomes USING (outcome) GROUP BY outcome"""
 
 RANKING_QUALITY = f"""
 WITH {HOLDOUT}, {WEIGHTS}, {LISTS},
-hits AS (
-  SELECT user_id, count(*) AS n_relevant, count(rank) AS n_hits,
-         coalesce(sum(1 / log2(rank + 1)), 0) AS gain
-  FROM validation SEMI JOIN means USING (user_id) LEFT JOIN lists USING (user_id, movie_id)
-  WHERE rating >= 4 GROUP BY user_id)
-SELECT user_id, n_relevant, n_hits, n_hits / 10 AS precision_at_10,
-       n_hits / n_relevant AS recall_at_10,
-       gain / list_sum([1 / log2(r + 1) FOR r IN generate_series(1, least(10, n_relevant))])
-         AS ndcg_at_10
-FROM hits"""
+{LIST_QUALITY}"""
 
 ERROR_BY_SUPPORT = f"""
 WITH {_SCORED}

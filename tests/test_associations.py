@@ -5,10 +5,11 @@ from collections import defaultdict
 
 import pytest
 
+from reelkin.jobs.audience import evaluate_suggestions, mine_validated_rules
 from reelkin.operators.associations import RULES_SCHEMA, RuleSettings, also_liked, suggest
 from reelkin.operators.itemsets import frequent_sets
 from reelkin.sources.tables import PAIRS_SCHEMA, RATINGS_SCHEMA
-from tests.helpers import assert_close, dated, frame
+from tests.helpers import as_dict, assert_close, dated, frame, write_rows
 
 
 def enumerated(likes: set, min_users: int) -> dict:
@@ -98,3 +99,31 @@ def test_a_visitor_gets_unrated_movies_by_their_best_applicable_rule(spark):
         (200, 1, 6, [1]),
         (200, 2, 7, [1]),
     ]
+
+
+@pytest.fixture
+def split_paths(tmp_path) -> list[str]:
+    """Three users like movies 1, 2 and 3. The other users' ratings of movie 3 are held out."""
+    stars = {(user, movie): 5 for user in range(3) for movie in (1, 2, 3)}
+    stars |= {(10, 1): 4, (10, 2): 4, (11, 1): 5, (11, 2): 3.5, (12, 1): 2}
+    held_out = {(10, 3): 4, (11, 3): 3.5, (12, 3): 5, (13, 3): 5}
+    pairs = [*held_out, (10, 3), (None, 3), (0, 404)]
+    return [
+        write_rows(tmp_path / "ratings.parquet", dated(stars | held_out), RATINGS_SCHEMA),
+        write_rows(tmp_path / "holdout.parquet", pairs, PAIRS_SCHEMA),
+        str(tmp_path / "result"),
+    ]
+
+
+def test_held_out_ratings_test_only_the_rules_that_apply_to_their_users(spark, split_paths):
+    rules = mine_validated_rules(spark, *split_paths, RuleSettings(min_users=3)).collect()
+
+    outcomes = {(tuple(rule.liked_movie_ids), rule.movie_id): rule[-3:] for rule in rules}
+    tested = {((1,), 3): (2, 1, 0.5), ((2,), 3): (1, 1, 1.0), ((1, 2), 3): (1, 1, 1.0)}
+    assert len(rules) == 9 and outcomes == dict.fromkeys(outcomes, (0, 0, None)) | tested
+    assert {rule.n_both for rule in rules if rule.movie_id == 3} == {3}
+
+
+def test_a_user_to_whom_no_rule_applies_counts_as_a_miss(spark, split_paths):
+    quality = evaluate_suggestions(spark, *split_paths, RuleSettings(min_users=3), n=2)
+    assert as_dict(quality, 1) == {10: (1, 1, 0.5, 1.0, 1.0), 12: (1, 0, 0.0, 0.0, 0.0)}
