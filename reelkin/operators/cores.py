@@ -7,6 +7,8 @@ shrinks. A wave scans the ratings but rewrites only the table of nodes.
 A chain in which each node brings down the next would take a wave per link. So once the waves drag
 on, the fragile nodes are cut into connected blocks of bounded size, and each task follows the falls
 through its own block. Whatever falls there would also have fallen later, so the result is the same.
+What counts as fragile follows the slack of the nodes that fell last, so a chain of well-rated
+movies is followed in the same way.
 """
 
 import math
@@ -30,7 +32,8 @@ LINKS_PER_BLOCK = 200_000
 
 _NODE = ["is_movie", "id"]
 _WAVES_PER_LAYOUT = 12
-_FRAGILE_BELOW = 8
+_ALWAYS_FRAGILE_BELOW = 8
+_MIN_NODES_PER_BLOCK = 16
 _MAX_BROADCAST_NODES = 1_000_000
 
 
@@ -62,13 +65,14 @@ def _standing_nodes(
     )
     needed = F.when(F.col("is_movie"), min_per_movie).otherwise(min_per_user)
     standing = materialize(links.groupBy(_NODE).agg((F.count("*") - needed).alias("slack")))
-    blocks = None
+    blocks, earlier = None, standing
     for wave in count(1):
         falling = standing.where("slack < 0").select(_NODE)
         if not (n_falling := falling.count()):
             return standing.select(_NODE)
         if wave % _WAVES_PER_LAYOUT == 0:
-            blocks = _FragileBlocks.of(ratings, standing, links_per_block)
+            fragile = _fragile(standing, earlier, links_per_block)
+            blocks, earlier = _FragileBlocks.of(ratings, fragile, links_per_block), standing
         if blocks:
             falling = materialize(falling.union(blocks.brought_down(standing)))
         elif n_falling <= _MAX_BROADCAST_NODES:
@@ -85,25 +89,33 @@ def _standing_nodes(
         )
 
 
+def _fragile(standing: DataFrame, earlier: DataFrame, links_per_block: int) -> DataFrame:
+    """The nodes with less than twice the slack of one that has fallen since ``earlier``."""
+    (used_up,) = earlier.join(standing, _NODE, "left_anti").agg(F.max("slack")).first()
+    limit = min(2 * used_up, links_per_block // _MIN_NODES_PER_BLOCK)
+    return standing.where(F.col("slack") < max(limit, _ALWAYS_FRAGILE_BELOW))
+
+
 @dataclass(frozen=True)
 class _FragileBlocks:
     """Nodes with little slack, each in a ``block``, and the ratings that stay inside a block.
 
-    Such a node has few ratings left, so a hot user or movie is never among them.
+    The ratings that such a node has left are a small part of a block, so no hot one is among them.
+    Blocks are cut to hold about equally many ratings of their users.
     """
 
     nodes: DataFrame
     links: DataFrame
 
     @classmethod
-    def of(cls, ratings: DataFrame, standing: DataFrame, links_per_block: int) -> Self:
-        fragile = standing.where(F.col("slack") < _FRAGILE_BELOW)
+    def of(cls, ratings: DataFrame, fragile: DataFrame, links_per_block: int) -> Self:
         fragile = materialize(fragile.select(*_NODE, F.monotonically_increasing_id().alias("node")))
         links = materialize(_with_ends(ratings, fragile, "node"))
         n_blocks = max(2, math.ceil(links.count() / links_per_block))
         in_order = materialize(fragile.join(contraction_trails(links.select("a", "b")), "node"))
-        cut = in_order.repartitionByRange(n_blocks, "trail")
-        nodes = materialize(cut.select(*_NODE, F.spark_partition_id().alias("block")))
+        per_rating = in_order.join(links.selectExpr("a AS node"), "node", "left")
+        cut = materialize(per_rating).repartitionByRange(n_blocks, "trail")
+        nodes = materialize(cut.select(*_NODE, F.spark_partition_id().alias("block")).distinct())
         inside = _with_ends(links, nodes, "block").where("a = b")
         return cls(nodes, materialize(inside.selectExpr("a AS block", *RATING_KEY)))
 

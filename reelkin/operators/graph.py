@@ -67,20 +67,48 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return members
 
 
-def contraction_trails(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def contraction_trails(edges: DataFrame) -> DataFrame:
     """Each node of stored edges with its ``trail``: its labels from the last pass to the first.
 
     Sorted by it, nodes that were merged early stand together. So any range of that order is made of
     a few connected pieces, even inside a component that is far too large for a task.
     """
     trails = edges.selectExpr("a AS node", "array(b) AS trail").limit(0)
-    for labels in reversed(_contract(edges, edges_per_task)):
+    for labels in reversed(_contract_stars(edges)):
         trail = "array_append(coalesce(trail, array(label)), node) AS trail"
         merged = labels.join(trails.toDF("label", "trail"), "label", "left")
         trails = materialize(merged.selectExpr("node", trail))
     return trails
 
 
+def _contract_stars(edges: DataFrame) -> list[DataFrame]:
+    """Like ``_contract``, but the nodes of a label are connected without the help of any other.
+
+    Each node draws a lot per edge and keeps the lowest, which favours hubs. A node that beats all
+    its neighbours is a centre, and the others join a centre next to them if there is one.
+    """
+    passes = []
+    while not edges.isEmpty():
+        arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        lot = F.min(F.xxhash64(F.lit(len(passes)), "node", "other")).alias("lot")
+        lots = materialize(arcs.groupBy("node").agg(lot))
+        rivals = arcs.join(lots.toDF("other", "rival"), "other")
+        best = rivals.groupBy("node").agg(F.min("rival").alias("rival"))
+        centres = materialize(lots.join(best, "node").where("lot < rival").select("node", "lot"))
+        offers = arcs.join(centres.toDF("other", "lot"), "other", "left")
+        label = F.coalesce(F.min_by("other", "lot"), "node").alias("label")
+        labels = materialize(offers.groupBy("node").agg(label))
+        passes.append(labels)
+        edges = materialize(
+            edges.join(labels.toDF("a", "first"), "a")
+            .join(labels.toDF("b", "second"), "b")
+            .where("first != second")
+            .selectExpr("least(first, second) AS a", "greatest(first, second) AS b")
+            .distinct()
+        )
+    return passes
+
+
 def _contract(edges: DataFrame, edges_per_task: int) -> list[DataFrame]:
     """For each pass, the label that it gives to each of its nodes."""
     n_cores = edges.sparkSession.sparkContext.defaultParallelism
