@@ -65,7 +65,7 @@ def digest(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
 
-SPANS = "assign:6:38,hex:6:38"
+SPANS = "assign:0:38,hex:6:38"
 REPORTS = [
     (queries.secret_report, 45, (1, 0, 1, digest(SPANS), SPANS)),
     (queries.contamination_report, 44, (140, 40, 2, digest("10,9"), True)),

@@ -29,7 +29,7 @@ def model(spark):
 
 def by_rules(text: str | None) -> list[tuple]:
     found = [
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, shortest) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -54,6 +54,14 @@ def test_the_rules_find_what_plain_regular_expressions_do(spark, model):
     assert unordered(actual) == unordered((doc_id, by_rules(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_is_found_from_its_name_and_judged_by_its_value(spark, model):
+    rows = [(1, "😀 Password = 'abcdef' token=abcde"), (2, f"api_key:{HEX}")]
+
+    found = as_dict(find_secrets(documents(spark, rows), model).select("doc_id", "secrets"), 1)
+
+    assert found == {1: [("assign", 2, 20)], 2: [("assign", 0, 40), ("hex", 8, 40)]}
+
+
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     chance = random.Random(1)
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits]
