@@ -5,6 +5,9 @@ size. The geometry of a cell bounds the best score that a query can find in it (
 KDD 2012). A first pass scores each query against a few promising shards, which tells it a score to
 beat. A second pass visits only the cells whose bound is higher. A crowd of identical vectors thus
 costs a query one shard, not the whole crowd.
+
+Shards are dealt to racks of bounded size, one for each task. A query is sent once to a rack,
+however many of its shards it visits.
 """
 
 import math
@@ -17,10 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.arrow import Batches, map_batches, to_matrix
-from reelkin.functions.salting import block_count, block_of, every_block
+from reelkin.functions.arrow import Batches, map_batches, to_lists, to_matrix
+from reelkin.functions.salting import block_count, block_of
 from reelkin.functions.sampling import uniform_hash
-from reelkin.operators.grouping import top_per_group
+from reelkin.operators.grouping import Grouping, top_per_group
 from reelkin.operators.partitioning import fan_out_partitions
 from reelkin.sources.workspace import materialize
 
@@ -28,10 +31,12 @@ SHARD_SIZE = 2_048
 
 # These constants bound all that is collected and broadcast, whatever the number of items.
 _MAX_DIRECTIONS = 8_192
+_ADDRESS_STRIDE = 8_209
 _SAMPLES_PER_DIRECTION = 16
 # Most winners are among the longest items, so the length bands narrow towards the top.
 _BAND_QUANTILES = (0.5, 0.75, 0.9, 0.97)
 
+_ITEMS_PER_RACK = 500_000
 _FIRST_PASS_CELLS = 4
 _QUERIES_PER_VISIT = 1_000
 _MATRIX_ENTRIES = 2_000_000
@@ -132,9 +137,16 @@ class VectorIndex:
             "query_id", "vector", (k + F.coalesce("n_excluded", F.lit(0))).alias("depth")
         )
 
+        barred = excluded.select(*_MATCH_KEY, F.lit(True).alias("barred"))
+        by_query = Grouping.of(barred, "query_id")
+
         def best(matches: DataFrame) -> DataFrame:
-            distinct = matches.groupBy(_MATCH_KEY).agg(F.max("score").alias("score"))
-            allowed = distinct.join(excluded, _MATCH_KEY, "left_anti")
+            allowed = (
+                by_query.colocate(matches.unionByName(barred, allowMissingColumns=True))
+                .groupBy(_MATCH_KEY)
+                .agg(F.when(F.count("barred") == 0, F.max("score")).alias("score"))
+                .where("score IS NOT NULL")
+            )
             return top_per_group(allowed, "query_id", [F.desc("score"), "item_id"], k)
 
         no_score = F.lit(-math.inf)
@@ -148,8 +160,10 @@ class VectorIndex:
         return best(matches).select("query_id", "rank", "item_id", "score")
 
     def _scan(self, queries: DataFrame, exhaustive: bool) -> DataFrame:
-        """Send blocks of queries to the shards they must visit, and score them there."""
+        """Send blocks of queries to the racks of the shards they must visit, and score them."""
         size, summary = self.size, self.cells
+        n_cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_racks = max(n_cores, math.ceil(summary.value["n_items"].sum() / _ITEMS_PER_RACK))
         record = np.dtype(
             [("query_id", "i8"), ("depth", "i8"), ("to_beat", "f8"), ("vector", "f8", (size,))]
         )
@@ -161,34 +175,36 @@ class VectorIndex:
                 block["vector"] = to_matrix(batch["vector"], size)
                 for name in ("query_id", "depth", "to_beat"):
                     block[name] = batch[name]
-                yield _visits(block, cells, exhaustive)
+                yield from _parties(block, *_visits(block, cells, exhaustive), n_racks)
 
         def score(batches: Batches) -> Batches:
+            shards = {}
             for batch in batches:
-                found = [
-                    _best_matches(
-                        np.frombuffer(block.as_buffer(), record),
-                        ids.values.to_numpy(),
-                        vectors.values.to_numpy().reshape(-1, size),
-                    )
-                    for block, ids, vectors in zip(*batch.columns)
-                ]
-                if found:
-                    columns = [np.concatenate(parts) for parts in zip(*found)]
-                    yield pa.record_batch(columns, ["query_id", "item_id", "score"])
+                for address, ids, vectors, block, visitors, visited in zip(*batch.columns):
+                    if address.is_valid:
+                        matrix = vectors.values.to_numpy().reshape(-1, size)
+                        shards[address.as_py()] = ids.values.to_numpy(), matrix
+                    else:
+                        party = np.frombuffer(block.as_buffer(), record)
+                        visits = visitors.values.to_numpy(), visited.values.to_numpy()
+                        yield from _score_party(party, *visits, shards)
 
         n_partitions = fan_out_partitions(queries)
-        visits = map_batches(
+        parties = map_batches(
             queries.select(*record.names).repartition(n_partitions, "query_id"),
             route,
-            "direction int, band int, n_shards int, block binary",
+            "rack int, block binary, visitors array<int>, visited array<bigint>",
         )
-        # Spark would take the visits to be as small as the queries, and broadcast them.
-        work = visits.withColumn("shard", every_block(F.col("n_shards"))).join(
-            self.shards.hint("merge"), ["direction", "band", "shard"]
+        address = _address(*(F.col(name).cast("long") for name in ("direction", "band", "shard")))
+        shards = self.shards.select(address.alias("address"), "item_ids", "item_vectors")
+        work = (
+            shards.withColumn("rack", (F.col("address") % n_racks).cast("int"))
+            .unionByName(parties, allowMissingColumns=True)
+            .repartitionById(n_racks, "rack")
+            .sortWithinPartitions(F.asc_nulls_last("address"))
         )
         return map_batches(
-            work.select("block", "item_ids", "item_vectors"),
+            work.select("address", "item_ids", "item_vectors", "block", "visitors", "visited"),
             score,
             "query_id bigint, item_id bigint, score double",
         )
@@ -244,8 +260,16 @@ def _place(items: DataFrame, size: int, centers: np.ndarray, band_edges: np.ndar
     )
 
 
-def _visits(block: np.ndarray, cells: _Cells, exhaustive: bool) -> pa.RecordBatch:
-    """A block's queries regrouped by the cells they must visit, in rows of bounded size.
+def _address(direction, band, shard):
+    """One number for a shard, from 64-bit arrays or columns.
+
+    The stride is a prime, so that the shards of a cell go to different racks.
+    """
+    return direction + _ADDRESS_STRIDE * (band + _ADDRESS_STRIDE * shard)
+
+
+def _visits(block: np.ndarray, cells: _Cells, exhaustive: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each visit, the query's place in the block and the address of the shard.
 
     The first pass looks at one shard of a cell, and the ``exhaustive`` one at all of them.
     """
@@ -260,19 +284,43 @@ def _visits(block: np.ndarray, cells: _Cells, exhaustive: bool) -> pa.RecordBatc
         visitors.append(numbers[row])
         visited.append(cell)
 
-    by_cell = np.argsort(np.concatenate(visited))
-    visitors, visited = np.concatenate(visitors)[by_cell], np.concatenate(visited)[by_cell]
-    place_in_cell = np.arange(len(visited)) - np.searchsorted(visited, visited)
-    starts = np.flatnonzero(place_in_cell % _QUERIES_PER_VISIT == 0)
-    cell, parties = visited[starts], np.split(visitors, starts)[1:]
-    return pa.record_batch(
-        {
-            "direction": cells.direction[cell],
-            "band": cells.band[cell],
-            "n_shards": cells.n_shards[cell] if exhaustive else np.ones_like(cell, np.int32),
-            "block": pa.array([block[party].tobytes() for party in parties], pa.binary()),
-        }
-    )
+    visitors, cell = np.concatenate(visitors), np.concatenate(visited)
+    n_shards = cells.n_shards[cell] if exhaustive else np.ones_like(cell)
+    shard = np.arange(n_shards.sum()) - np.repeat(np.cumsum(n_shards) - n_shards, n_shards)
+    cell = np.repeat(cell, n_shards)
+    return np.repeat(visitors, n_shards), _address(cells.direction[cell], cells.band[cell], shard)
+
+
+def _parties(block: np.ndarray, visitors: np.ndarray, visited: np.ndarray, n_racks: int) -> Batches:
+    """A row for each visited rack: its queries, each once, and their visits in order of address."""
+    racks = visited % n_racks
+    in_order = np.lexsort((visited, racks))
+    numbers, starts = np.unique(racks[in_order], return_index=True)
+    for rack, visits in zip(numbers, np.split(in_order, starts)[1:]):
+        members, places = np.unique(visitors[visits], return_inverse=True)
+        yield pa.record_batch(
+            {
+                "rack": pa.array([rack], pa.int32()),
+                "block": pa.array([block[members].tobytes()], pa.binary()),
+                "visitors": to_lists(places.astype(np.int32)[None]),
+                "visited": to_lists(visited[visits][None]),
+            }
+        )
+
+
+def _score_party(
+    party: np.ndarray, visitors: np.ndarray, visited: np.ndarray, shards: dict[int, tuple]
+) -> Batches:
+    """The matches of one row of ``_parties``, scoring a bounded number of queries at a time."""
+    place_in_shard = np.arange(len(visited)) - np.searchsorted(visited, visited)
+    starts = np.flatnonzero(place_in_shard % _QUERIES_PER_VISIT == 0)
+    found = [
+        _best_matches(party[members], *shards[address])
+        for address, members in zip(visited[starts].tolist(), np.split(visitors, starts)[1:])
+        if address in shards
+    ]
+    if found:
+        yield pa.record_batch(list(map(np.concatenate, zip(*found))), [*_MATCH_KEY, "score"])
 
 
 def _best_matches(
