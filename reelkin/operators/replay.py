@@ -27,11 +27,7 @@ def replay_history(raw_ratings: DataFrame, weights: DataFrame) -> DataFrame:
     firsts = events.where("replaced IS NULL").select(RATING_COLUMNS)
     states = materialize(_user_states(events))
 
-    raters = firsts.selectExpr("user_id AS neighbor_id", "movie_id", "rated_at AS since")
-    met = join_shared(firsts.drop("rating"), weights, raters, "neighbor_id")
-    terms = materialize(met.where("since < rated_at").drop("since"))
-    stars = events.select(RATING_COLUMNS).withColumnRenamed("user_id", "neighbor_id")
-    terms = materialize(as_of(terms, stars, ["neighbor_id", "movie_id"], "rated_at"))
+    terms = _earlier_opinions(firsts, events.where("replaced IS NOT NULL"), weights)
     means = states.selectExpr("user_id AS neighbor_id", "rated_at", "user_mean")
     terms = as_of(terms, means, ["neighbor_id"], "rated_at")
 
@@ -44,6 +40,23 @@ def replay_history(raw_ratings: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def _earlier_opinions(firsts: DataFrame, revisions: DataFrame, weights: DataFrame) -> DataFrame:
+    """Stored rows of a first rating's pair and time, a neighbour, and their ``rating`` by then.
+
+    Only where the neighbour has ever rated the movie again is their history of it consulted.
+    """
+    rater = ["movie_id", "neighbor_id"]
+    later = revisions.selectExpr("movie_id", "user_id neighbor_id", "rated_at", "rating revised")
+    flags = later.select(rater).distinct().withColumn("is_revised", F.lit(True))
+    raters = firsts.selectExpr("user_id AS neighbor_id", "movie_id", "rated_at AS since", "rating")
+    raters = raters.join(flags, rater, "left")
+    met = join_shared(firsts.drop("rating"), weights, raters, "neighbor_id", sift=True)
+    met = materialize(met.where("since < rated_at").drop("since"))
+    revised = as_of(met.where("is_revised"), later, rater, "rated_at")
+    revised = revised.withColumn("rating", F.coalesce("revised", "rating")).drop("revised")
+    return met.where("is_revised IS NULL").unionByName(materialize(revised)).drop("is_revised")
+
+
 def _events(ratings: DataFrame) -> DataFrame:
     """One stored row per pair and time, with the rating that it has ``replaced``, if any."""
     by_pair = Grouping.of(ratings, *RATING_KEY)
