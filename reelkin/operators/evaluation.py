@@ -23,6 +23,9 @@ from reelkin.operators.tallies import row_per_label, total
 
 SUPPORT_STEPS = (0, 1, 2, 3, 5, 10, 20)
 
+# With more weightings than this, a pair's partial sums are larger than the terms behind them.
+_FEW_WEIGHTINGS = 3
+
 
 def accuracy(included: Column | None = None) -> list[Column]:
     """Aggregates over neighbour-based predictions: n_scored, n_supported and rmse."""
@@ -106,7 +109,9 @@ def predict_each(
         numerator, weight_sum = weighted_sums(weight)
         aggregates.append(numerator.alias(f"numerator_{place}"))
         aggregates.append(weight_sum.alias(f"weight_sum_{place}"))
-    terms = neighbor_terms(matrix, weights, matrix.scorable)
+    terms = neighbor_terms(matrix, weights, matrix.scorable, sift=True)
+    if len(weightings) > _FEW_WEIGHTINGS:
+        terms = terms.hint("rebalance", *RATING_KEY)
     return per_target(matrix.scorable, terms, *aggregates).withColumns(
         {
             f"prediction_{place}": weighted_estimate(f"numerator_{place}", f"weight_sum_{place}")

@@ -56,9 +56,14 @@ def raters(matrix: RatingMatrix) -> DataFrame:
     return matrix.train.selectExpr("user_id AS neighbor_id", "movie_id", "deviation")
 
 
-def neighbor_terms(matrix: RatingMatrix, weights: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per pair and neighbour who rated its movie, with their weight and deviation."""
-    return join_shared(pairs.select(RATING_KEY), weights, raters(matrix), "neighbor_id")
+def neighbor_terms(
+    matrix: RatingMatrix, weights: DataFrame, pairs: DataFrame, sift: bool = False
+) -> DataFrame:
+    """One row per pair and neighbour who rated its movie, with their weight and deviation.
+
+    ``sift`` is as for ``join_shared``, and pays if users have many neighbours.
+    """
+    return join_shared(pairs.select(RATING_KEY), weights, raters(matrix), "neighbor_id", sift=sift)
 
 
 def weighted_sums(weight: Column | None = None) -> tuple[Column, Column]:
