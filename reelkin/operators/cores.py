@@ -53,10 +53,15 @@ def dense_core(
     indices = materialize(numbered.selectExpr(*_NODE, "position + 1 AS index"))
     users = indices.where("NOT is_movie").selectExpr("id AS user_id", "index AS user_index")
     movies = indices.where("is_movie").selectExpr("id AS movie_id", "index AS movie_index")
-    core = ratings.join(users, "user_id").join(movies, "movie_id")
+    core = ratings.join(_hashed(users), "user_id").join(_hashed(movies), "movie_id")
     return core.select(*ratings.columns, "user_index", "movie_index")
 
 
+def _hashed(nodes: DataFrame) -> DataFrame:
+    """Have a join hold its share of the nodes and stream the ratings past them, unsorted."""
+    return nodes.hint("shuffle_hash")
+
+
 def _standing_nodes(
     ratings: DataFrame, min_per_user: int, min_per_movie: int, links_per_block: int
 ) -> DataFrame:
@@ -77,6 +82,8 @@ def _standing_nodes(
             falling = materialize(falling.union(blocks.brought_down(standing)))
         elif n_falling <= _MAX_BROADCAST_NODES:
             falling = F.broadcast(falling)
+        else:
+            falling = _hashed(falling)
         cut = links.join(falling, _NODE, "left_semi")
         losses = cut.selectExpr("NOT is_movie", "other_id", "-1", "false")
         standing = materialize(
