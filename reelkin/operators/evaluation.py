@@ -109,9 +109,8 @@ def predict_each(
         numerator, weight_sum = weighted_sums(weight)
         aggregates.append(numerator.alias(f"numerator_{place}"))
         aggregates.append(weight_sum.alias(f"weight_sum_{place}"))
-    terms = neighbor_terms(matrix, weights, matrix.scorable, sift=True)
-    if len(weightings) > _FEW_WEIGHTINGS:
-        terms = terms.hint("rebalance", *RATING_KEY)
+    gather = len(weightings) > _FEW_WEIGHTINGS
+    terms = neighbor_terms(matrix, weights, matrix.scorable, sift=True, gather=gather)
     return per_target(matrix.scorable, terms, *aggregates).withColumns(
         {
             f"prediction_{place}": weighted_estimate(f"numerator_{place}", f"weight_sum_{place}")

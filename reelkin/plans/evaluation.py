@@ -172,7 +172,7 @@ def _preset_rules(matrix: RatingMatrix) -> tuple[DataFrame, dict[str, Column]]:
         name: preset.rule.accepts() & (F.col("n_shared") >= preset.min_shared)
         for name, preset in PRESETS.items()
     }
-    return as_weights(materialize(user_similarities(matrix, fewest))), rules
+    return as_weights(materialize(user_similarities(matrix, fewest, placed=True))), rules
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
