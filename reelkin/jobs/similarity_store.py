@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.columns import RATING_KEY, WEIGHT_KEY
+from reelkin.columns import WEIGHT_KEY
+from reelkin.functions.bitmaps import sifted
 from reelkin.jobs.rating_store import RatingStore
 from reelkin.operators.matrix import RatingMatrix
-from reelkin.operators.similarity import MIN_SHARED, pairs_involving, user_similarities
+from reelkin.operators.similarity import (
+    MIN_SHARED,
+    pairs_involving,
+    user_communities,
+    user_similarities,
+)
 from reelkin.session import concurrently
 from reelkin.sources.tables import read_feed, read_ratings, write_table
 from reelkin.sources.versions import DELETED, VersionedTable, new_version
@@ -37,6 +43,14 @@ def similarity_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def changes_involving(old: DataFrame, fresh: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``similarity_changes`` to a whole table, given the ``fresh`` pairs of stored users."""
+    found = similarity_changes(sifted(old, users, ["user_id"], ["neighbor_id"]), fresh)
+    # A pair of two other users that slips through has no fresh row, and so looks deleted.
+    is_missing = F.col("change") == "delete"
+    return found.where(~is_missing).unionByName(pairs_involving(found.where(is_missing), users))
+
+
 def apply_changes(table: VersionedTable, changes: DataFrame) -> None:
     """Merge in ``similarity_changes``. They state end values, so a repeat is harmless."""
     table.commit(
@@ -68,25 +82,28 @@ def refresh_similarities(
     ratings = RatingStore(spark, f"{output_path}/ratings")
     outdated = VersionedTable(spark, f"{output_path}/outdated_users", "user_id bigint")
 
-    def build_once() -> None:
-        if not table.has_version():
-            matrix = RatingMatrix.of(read_ratings(spark, ratings_path))
-            table.commit(user_similarities(matrix, min_shared).drop("n_shared"))
+    def build_once() -> DataFrame | None:
+        if table.has_version():
+            return None
+        matrix = RatingMatrix.of(read_ratings(spark, ratings_path))
+        found = user_communities(matrix, min_shared)
+        table.commit(user_similarities(matrix, min_shared, communities=found).drop("n_shared"))
+        return found
 
-    def recompute() -> DataFrame:
+    def add_feed() -> RatingMatrix:
         ratings.load_once(read_ratings(spark, ratings_path))
         arrived = materialize(ratings.changes(read_feed(spark, feed_path)))
         moved = arrived.where("NOT rating <=> replaced_rating").select("user_id")
         outdated.replace(outdated.read().union(moved).distinct())
+        earlier = ratings.table.read()
         ratings.commit(arrived)
-        current, users = ratings.table.read().select(*RATING_KEY, "rating"), outdated.read()
-        matrix = RatingMatrix.around(current, users)
-        return materialize(user_similarities(matrix, min_shared, involving=users))
+        return RatingMatrix.around(earlier, outdated.read(), revised=arrived)
 
-    _, fresh = concurrently(spark, build_once, recompute)
-    stale = pairs_involving(table.read(), outdated.read())
+    communities, matrix = concurrently(spark, build_once, add_feed)
+    users = outdated.read()
+    fresh = user_similarities(matrix, min_shared, involving=users, communities=communities)
     with new_version(spark, f"{output_path}/changes") as folder:
-        changes = write_table(similarity_changes(stale, fresh), folder)
+        changes = write_table(changes_involving(table.read(), fresh, users), folder)
     apply_changes(table, changes)
     outdated.replace(outdated.read().limit(0))
     return changes

@@ -1,8 +1,9 @@
 """Joins whose cost per task hot keys cannot inflate."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.bitmaps import bitmap_place
 from reelkin.functions.salting import every_block
 from reelkin.operators.grouping import has_large_group
 from reelkin.operators.partitioning import splittable
@@ -43,7 +44,8 @@ def join_shared(
     def walk_left(rows: DataFrame) -> DataFrame:
         if sift:
             bitmaps = splittable(_bitmaps(right, right_key, shared))
-            word, bit = _bitmap_place(F.col(shared).try_cast(right.schema[shared].dataType))
+            value = F.col(shared).try_cast(right.schema[shared].dataType)
+            word, bit = bitmap_place(value, _BITMAP_WORDS)
             walked = rows.join(bitmaps, right_key).join(left, left_key)
             walked = walked.where(F.getbit(F.get("bitmap", word), bit) == 1).drop("bitmap")
         else:
@@ -76,15 +78,9 @@ def join_shared(
     return straight.unionByName(walk_right(routed.where("flipped"), long_sizes)).drop("flipped")
 
 
-def _bitmap_place(value: Column) -> tuple[Column, Column]:
-    """The word of a bitmap, and the bit of that word, that stand for a value."""
-    slot = F.pmod(F.hash(value), F.lit(64 * _BITMAP_WORDS))
-    return F.shiftright(slot, 6), slot % 64
-
-
 def _bitmaps(lists: DataFrame, key: list[str], value: str) -> DataFrame:
     """Each key's ``bitmap``, of a fixed size, in which the bits of all its values are set."""
-    word, bit = _bitmap_place(F.col(value))
+    word, bit = bitmap_place(F.col(value), _BITMAP_WORDS)
     placed = lists.select(*key, word.alias("word"), bit.alias("bit"))
     words = (f"bit_or(if(word = {n}, shiftleft(1L, bit), 0L))" for n in range(_BITMAP_WORDS))
     return placed.groupBy(key).agg(F.array(*map(F.expr, words)).alias("bitmap"))

@@ -12,6 +12,9 @@ from reelkin.operators.cleaning import drop_incomplete, recency, usable_ratings
 from reelkin.operators.grouping import Grouping
 from reelkin.sources.workspace import materialize
 
+# A cautious guess at how many ratings the movies of one user have between them.
+_RATINGS_AROUND_A_USER = 100
+
 
 def split_ratings(
     raw_ratings: DataFrame, holdout_pairs: DataFrame | None, keep_undated: bool = False
@@ -79,12 +82,24 @@ class RatingMatrix:
         return cls(materialize(flagged).withColumn("user_mean", mean))
 
     @classmethod
-    def around(cls, ratings: DataFrame, users: DataFrame) -> Self:
+    def around(cls, ratings: DataFrame, users: DataFrame, revised: DataFrame | None = None) -> Self:
         """The part of a stored table of unique ratings that the similarities of ``users`` rest on.
 
         It has every rating of the movies that they have rated. Deviations are still taken from
         each rater's whole mean, which costs a scan of the other ratings but no shuffle of them.
+        Many users rest on most of the table, and get all of it, which is then cheaper.
+
+        The stored, unique ``revised`` ratings are added, or replace those of their user and movie.
         """
+        ratings = ratings.select(*RATING_KEY, "rating")
+        revised = ratings.limit(0) if revised is None else revised.select(ratings.columns)
+        if users.count() * _RATINGS_AROUND_A_USER > ratings.count():
+            both = ratings.withColumn("age", F.lit(1)).union(revised.withColumn("age", F.lit(0)))
+            by_user = Grouping.of(both, "user_id")
+            newest = F.min_by("rating", "age").alias("rating")
+            current = by_user.colocate(both).groupBy(RATING_KEY).agg(newest)
+            return cls.from_split(current.withColumn("held_out", F.lit(False)), by_user)
+        ratings = ratings.join(revised, RATING_KEY, "left_anti").union(revised)
         theirs = ratings.join(users, "user_id", "left_semi")
         movies = materialize(theirs.select("movie_id").distinct())
         shared = materialize(ratings.join(movies, "movie_id", "left_semi"))

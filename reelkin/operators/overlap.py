@@ -107,6 +107,18 @@ def shared_cosines(
     )
 
 
+def row_communities(
+    cells: DataFrame, min_shared: int, limits: OverlapLimits = OverlapLimits()
+) -> DataFrame | None:
+    """The stored ``communities`` that ``shared_cosines`` would search for, if it needs any."""
+    cells = cells.where(F.col("size") >= min_shared)
+    hits = _few_crowded(cells, min_shared, limits)
+    if hits is None:
+        return None
+    rows = _placed_rows(cells, F.col("feature").isin(hits), [], limits, None)
+    return rows.select("id", "community")
+
+
 def cosine_sums(own: str, other: str) -> list[Column]:
     """Aggregates: the sums that ``cosine`` needs, over rows that hold both sides' values."""
     return [F.expr(f"sum({term}) AS {name}") for name, term in zip(_SUMS, _terms(own, other))]

@@ -16,7 +16,13 @@ from reelkin.functions.stars import nine_decimals
 from reelkin.operators.grouping import top_per_group
 from reelkin.operators.joins import join_shared
 from reelkin.operators.matrix import RatingMatrix
-from reelkin.operators.overlap import OverlapLimits, cosine, cosine_sums, shared_cosines
+from reelkin.operators.overlap import (
+    OverlapLimits,
+    cosine,
+    cosine_sums,
+    row_communities,
+    shared_cosines,
+)
 from reelkin.operators.partitioning import fan_out_partitions
 from reelkin.sources.workspace import materialize
 
@@ -67,6 +73,12 @@ def user_similarities(
     return pairs_involving(_named_pairs(cosines, WEIGHT_KEY), involving)
 
 
+def user_communities(matrix: RatingMatrix, min_shared: int = MIN_SHARED) -> DataFrame | None:
+    """The ``communities`` for several calls of ``user_similarities`` on much the same ratings."""
+    found = row_communities(_user_cells(matrix), min_shared)
+    return None if found is None else found.withColumnRenamed("id", "user_id")
+
+
 def likely_neighbors(
     matrix: RatingMatrix,
     k: int = N_NEAREST,

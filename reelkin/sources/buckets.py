@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkin.functions.bitmaps import sifted
 from reelkin.sources.filesystem import exists, read_text, stored_bytes, write_text
 
 _BUCKET = "key_bucket"
@@ -32,6 +33,7 @@ _SMALL_PAGES = {
     "parquet.page.row.count.limit": str(_PAGE_ROWS),
     "parquet.block.size": str(2**25),
     "parquet.enable.dictionary": "false",
+    "compression": "zstd",
 }
 
 # Parquet skips pages value by value only for lists up to this setting, and else by their range.
@@ -58,9 +60,10 @@ class BucketedTable:
         spark = rows.sparkSession
         n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
         table = cls(spark, path, rows.schema, keys, n_buckets)
-        dealt = rows.withColumns({_BUCKET: table._bucket(), _SLOT: table._slot()})
-        ranges = dealt.repartitionByRange(_SLOT, F.xxhash64(*rows.columns))
-        in_order = ranges.sortWithinPartitions(_BUCKET, _SLOT)
+        # Hashes do not compress, so they are computed again after the shuffle.
+        ranges = rows.repartitionByRange(table._slot(), F.xxhash64(*rows.columns))
+        dealt = ranges.withColumns({_BUCKET: table._bucket(), _SLOT: table._slot()})
+        in_order = dealt.sortWithinPartitions(_BUCKET, _SLOT)
         in_order.write.options(**_SMALL_PAGES).parquet(path, partitionBy=_BUCKET)
         layout = {"keys": list(keys), "n_buckets": n_buckets, "n_bytes": stored_bytes(spark, path)}
         write_text(spark, f"{path}/{_LAYOUT}", json.dumps(layout))
@@ -81,7 +84,7 @@ class BucketedTable:
         """All rows whose keys are in the stored table ``wanted``, and perhaps others.
 
         Keys that outnumber the table's pages, or a fixed bound, are not collected. Their buckets
-        are then scanned whole, which by then is no slower.
+        are then scanned whole, which by then is no slower, and sifted.
         """
         if not self.keys or not set(self.keys) <= set(wanted.columns):
             return self.read()
@@ -89,7 +92,8 @@ class BucketedTable:
         slots = sorted(slot for (slot,) in wanted.select(self._slot()).distinct().take(most + 1))
         if not 0 < len(slots) <= most:
             buckets = wanted.select(self._bucket()).distinct().collect()
-            return self._scan_buckets(bucket for (bucket,) in buckets).drop(_SLOT)
+            scanned = self._scan_buckets(bucket for (bucket,) in buckets).drop(_SLOT)
+            return sifted(scanned, wanted.select(*self.keys))
         if int(self.spark.conf.get(_LIST_SETTING)) < _KEYS_PER_LIST:
             self.spark.conf.set(_LIST_SETTING, _KEYS_PER_LIST)
         scans = (
