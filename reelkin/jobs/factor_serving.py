@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.columns import RATING_KEY
+from reelkin.functions.bitmaps import sifted
 from reelkin.jobs.model_files import load_model, save_model
 from reelkin.operators.cleaning import distinct_pairs, distinct_users, latest_ratings
 from reelkin.operators.explanations import explain
@@ -71,5 +72,5 @@ def explain_pairs(
 ) -> DataFrame:
     """Split each requested prediction into the part owed to each of its user's current ratings."""
     pairs = distinct_pairs(read_pairs(spark, probe_path))
-    ratings = latest_ratings(read_ratings(spark, ratings_path))
+    ratings = latest_ratings(sifted(read_ratings(spark, ratings_path), pairs.select("user_id")))
     return write_table(explain(load_model(spark, model_path), ratings, pairs), output_path)

@@ -48,9 +48,12 @@ def explain(
         dot("factors", "moments", size).alias("prediction"),
         block_of("movie_id", F.col("n_lanes")).alias("lane"),
     )
+    # Few users need more than one tile, so this table is small and the histories stay in place.
+    cut = users.where("n_lanes > 1 OR n_blocks > 1").select("user_id", "n_lanes", "n_blocks")
     histories = (
         rated.withColumnsRenamed({"movie_id": "rated_movie_id", "factors": "rated_factors"})
-        .join(users.select("user_id", "n_lanes", "n_blocks"), "user_id")
+        .join(materialize(cut), "user_id", "left")
+        .fillna(1, ["n_lanes", "n_blocks"])
         .withColumn("block", block_of("rated_movie_id", F.col("n_blocks")))
         .drop("n_blocks")
     )
