@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.columns import RATING_KEY
+from reelkin.functions.bitmaps import sifted
 from reelkin.functions.vectors import unit_vector
 from reelkin.operators.factorization import FactorModel
 from reelkin.operators.grouping import top_per_group
@@ -40,10 +41,11 @@ def nearest_users(model: FactorModel, users: DataFrame, k: int) -> DataFrame:
     # than k of them besides its own user.
     hashed = tastes.withColumn("taste", F.xxhash64("vector"))
     contenders = top_per_group(hashed, "taste", ["user_id"], k + 1).select(tastes.columns)
+    asking = sifted(tastes, users.select("user_id")).join(users, "user_id", "left_semi")
     index, queries = concurrently(
         users.sparkSession,
         lambda: VectorIndex.of(materialize(contenders.toDF("item_id", "vector")), size),
-        lambda: materialize(tastes.join(users, "user_id", "left_semi").toDF("query_id", "vector")),
+        lambda: materialize(asking.toDF("query_id", "vector")),
     )
     themselves = queries.select("query_id", F.col("query_id").alias("item_id"))
     return index.search(queries, k, themselves).toDF("user_id", "rank", "neighbor_id", "similarity")
