@@ -50,7 +50,7 @@ def weight_floor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def min_overlap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error and coverage for six numbers of movies that a similarity needs."""
     matrix = holdout_matrix(spark, data_dir)
-    similarities = user_similarities(matrix, min(MIN_SHARED_CHOICES))
+    similarities = user_similarities(matrix, min(MIN_SHARED_CHOICES), placed=True)
     weights = as_weights(materialize(similarities.where(Rule.POSITIVE.accepts("similarity"))))
     rules = {least: F.col("n_shared") >= least for least in MIN_SHARED_CHOICES}
     return compare_rules(matrix, weights, "min_shared", rules)
