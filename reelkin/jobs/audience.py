@@ -99,7 +99,7 @@ def segment_users(
     """
     model = load_model(spark, model_path)
     taste = unit_vector("factors", model.settings.n_factors).alias("taste")
-    tastes = materialize(model.users.select("user_id", "n_ratings", taste))
+    tastes = model.users.select("user_id", "n_ratings", taste)
     segments = find_segments(tastes, n_segments, seed=model.settings.seed)
     segments.table(spark).write.parquet(f"{output_path}/centres")
     return write_table(segments.assign(tastes), f"{output_path}/users")

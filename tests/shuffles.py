@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Shuffled:
-    """What the jobs of a ``count_shuffles`` block wrote to shuffles, known once it has ended."""
+    """What the jobs of a ``count_shuffles`` block shuffled and stored, known once it has ended."""
 
     n_bytes: int = 0
     n_rows: int = 0
+    n_stored_bytes: int = 0
+    n_stored_rows: int = 0
 
 
 def without_broadcasts(spark: SparkSession) -> SparkSession:
@@ -39,3 +41,5 @@ def count_shuffles(spark: SparkSession) -> Iterator[Shuffled]:
         stage = store.lastStageAttempt(number)
         shuffled.n_bytes += stage.shuffleWriteBytes()
         shuffled.n_rows += stage.shuffleWriteRecords()
+        shuffled.n_stored_bytes += stage.outputBytes()
+        shuffled.n_stored_rows += stage.outputRecords()
