@@ -21,7 +21,8 @@ def score_pairs(
 ) -> DataFrame:
     """Score requested pairs, flagging unknown users and movies, beside any rating they have."""
     pairs = materialize(distinct_pairs(read_pairs(spark, probe_path)))
-    asked = latest_ratings(read_ratings(spark, ratings_path)).join(pairs, RATING_KEY, "left_semi")
+    likely = sifted(read_ratings(spark, ratings_path), pairs)
+    asked = latest_ratings(likely).join(pairs, RATING_KEY, "left_semi")
     rated = pairs.join(asked, RATING_KEY, "left")
     scored = load_model(spark, model_path).predict(rated, keep_unknown=True)
     return write_table(scored.select(*RATING_KEY, "status", "rating", "prediction"), output_path)
